@@ -75,6 +75,11 @@ def file_verdicts(
     )
 
 
+def quarantined_files(verdicts: DataFrame, domain: Domain) -> DataFrame:
+    """The ``file_id`` of a domain's files that must not be promoted."""
+    return verdicts.where((F.col("domain") == domain.code) & ~F.col("is_valid")).select("file_id")
+
+
 def _checks(contracts: DataFrame) -> DataFrame:
     """One row per contract, column and check that is switched on, with the column's ``spec``."""
     spec = F.col("spec")

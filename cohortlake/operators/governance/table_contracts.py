@@ -18,6 +18,7 @@ from cohortlake.operators.governance.schema_changes import (
 )
 from cohortlake.operators.relational.cells import cell_value
 from cohortlake.operators.relational.joins import side_by_side, union_all
+from cohortlake.sources.documents import literal_table
 from cohortlake.sources.schemas import COLUMN_SPECS, FILE_SCHEMA
 
 COMPATIBILITY_MODES = ("backward", "forward", "full", "none")
@@ -113,13 +114,13 @@ def check_schema(rows: DataFrame, contract: TableContract) -> DataFrame:
         families = _CONTRACT_TYPES.items()
         return next((name for kind, name in families if isinstance(column.dataType, kind)), "other")
 
-    delivered = [{"name": column.name, "dtype": dtype(column)} for column in rows.schema]
-    pair = named(
-        file_schema=literal(delivered, FILE_SCHEMA),
-        column_specs=_column_specs(contract),
-        compatibility_mode=F.lit(contract.compatibility_mode),
-    )
-    return compare_schemas(rows.sparkSession.range(1, numPartitions=1).select(*pair))
+    pair = {
+        "file_schema": [{"name": column.name, "dtype": dtype(column)} for column in rows.schema],
+        "column_specs": contract.to_document()["columns"],
+        "compatibility_mode": contract.compatibility_mode,
+    }
+    schema = f"file_schema {FILE_SCHEMA}, column_specs {COLUMN_SPECS}, compatibility_mode string"
+    return compare_schemas(literal_table(rows.sparkSession, [pair], schema))
 
 
 def judge_table(
@@ -135,15 +136,11 @@ def judge_table(
     identity = named(
         contract_name=F.lit(contract.name),
         version=F.lit(contract.version),
-        schema_hash=schema_hash(_column_specs(contract)),
+        schema_hash=schema_hash(literal(contract.to_document()["columns"], COLUMN_SPECS)),
     )
     return with_action(totals.select(*identity, "*"))
 
 
-def _column_specs(contract: TableContract) -> Column:
-    return literal(contract.to_document()["columns"], COLUMN_SPECS)
-
-
 def _cell_checks(agreed: ColumnContract, column: T.StructField) -> dict[str, Column]:
     """The conditions under which a cell fails, for the checks that suit the column's type."""
     value = cell_value(column)

@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from cohortlake.operators.relational.joins import lookup
 from cohortlake.sources import formats, scratch
 
 
@@ -36,5 +37,5 @@ def reach(seeds: DataFrame, steps: Sequence[DataFrame], max_depth: int | None =
         level = formats.read(spark, f"{folder}/depth={depth}", schema)
         for step in steps:
             level = level.join(step, "node").selectExpr("origin", "next_node AS node").distinct()
-        level = level.join(reached, ["origin", "node"], "left_anti")
+        level = lookup(level, reached, ["origin", "node"], "left_anti")
     return reached

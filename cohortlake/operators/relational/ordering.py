@@ -68,4 +68,4 @@ def _preceding(key: Sequence[str], order: Sequence[Column]) -> WindowSpec:
 def _with_carry(rows: DataFrame, key: Sequence[str], slices: DataFrame, carry: Column) -> DataFrame:
     carried = slices.select(*key, _SLICE, carry.alias(_CARRY)).where(F.isnotnull(_CARRY))
     # Only a slice's first group can continue an earlier slice: at most one row per partition.
-    return lookup(rows, F.broadcast(carried), [*key, _SLICE])
+    return lookup(rows, F.broadcast(carried), [*key, _SLICE]).drop(_SLICE)

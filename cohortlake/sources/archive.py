@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cohortlake.functions.dates import utc_date
 from cohortlake.functions.paths import folder_name
+from cohortlake.sources.documents import literal_table
 from cohortlake.sources.formats import Schema
 from cohortlake.sources.lake import Lake, folder_writer
 
@@ -39,8 +40,10 @@ class Archive:
         writer.mode("append").save(lake.path(self.table))
 
     def read(self, lake: Lake, schema: Schema) -> DataFrame:
-        """The stored records, with the columns of ``schema``."""
+        """The stored records, with the columns of ``schema``; none before the first append."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if not lake.exists(self.table):
+            return literal_table(lake.spark, [], schema)
         return lake.read(self.table, schema, self.file_format).select(*schema.names)
 
     def location(self, lake: Lake) -> Column:

@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 
 from cohortlake.domains import CORE_DOMAINS, Domain
 from cohortlake.sources import files, formats
+from cohortlake.sources.documents import literal_table
 from cohortlake.sources.schemas import SCHEMAS
 
+BATCH_FILES_SETTING = "spark.cohortlake.stream.maxFilesPerBatch"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -42,17 +45,20 @@ class Inputs:
         """An optional table; without rows if it was not delivered."""
         if self.has(table):
             return self.read(table)
-        return self.spark.createDataFrame([], SCHEMAS[table])
+        return literal_table(self.spark, [], SCHEMAS[table])
 
     def domains(self, domains: Iterable[Domain] = CORE_DOMAINS) -> dict[Domain, DataFrame]:
         """The bronze table of each domain."""
         return {domain: self.read(domain.table) for domain in domains}
 
-    def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files of a table as a stream, with its declared schema."""
+    def stream(self, table: str) -> DataFrame:
+        """The Parquet files of a table as a stream, with its declared schema.
+
+        A backlog is worked off in batches of ``spark.cohortlake.stream.maxFilesPerBatch`` files.
+        """
+        batch_size = self.spark.conf.get(BATCH_FILES_SETTING, "10000")
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", batch_size)
         # As a pattern, the path may name a single file as well as a folder.
         folder = re.sub(r"([*?\[\]{}])", r"\\\1", self.folder.rstrip("/"))
         return reader.parquet(f"{folder}/{{{table}.parquet}}")

@@ -2,10 +2,8 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlake.sources import files, formats, scratch
 from cohortlake.sources.atomic_table import AtomicTable
@@ -13,8 +11,6 @@ from cohortlake.sources.atomic_table import AtomicTable
 DATABASE_SETTING = "spark.cohortlake.database"
 DEVELOPMENT = "dev"
 
-_DAY_FOLDER = "processing_date="
-
 # On mounted storage Hadoop puts a checksum file beside every file, which doubles the cost of a
 # write to thousands of folders. Object stores and HDFS ignore these options.
 _NO_CHECKSUM_FILES = {
@@ -67,6 +63,10 @@ class Lake:
         formats.writer(rows, file_format).mode("overwrite").save(self.path(table))
         return self.read(table, rows.schema, file_format)
 
+    def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Add rows to a log that keeps those of every run."""
+        formats.writer(rows, file_format).mode("append").save(self.path(table))
+
     def overwrite_partitions(
         self, table: str, rows: DataFrame, column: str, file_format: str = "parquet"
     ) -> None:
@@ -74,25 +74,6 @@ class Lake:
         writer = formats.writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(column).save(self.path(table))
 
-    def overwrite_day(self, table: str, rows: DataFrame, day: date) -> int:
-        """Replace one ``processing_date`` of a table and return the number of rows written."""
-        counter = formats.RowCounter(rows.withColumn("processing_date", F.lit(day)))
-        self.overwrite_partitions(table, counter.rows, "processing_date")
-        if counter.count == 0:
-            # Without rows no partition was replaced, and an earlier run's would pass for this one's.
-            self.overwrite(self.day_folder(table, day), rows.limit(0))
-        return counter.count
-
-    def day_folder(self, table: str, day: date) -> str:
-        """The part of a table that holds one ``processing_date``."""
-        return f"{table}/{_DAY_FOLDER}{day}"
-
-    def latest_day(self, table: str) -> date | None:
-        """A table's newest ``processing_date``, found without listing the files of any day."""
-        names = files.list_names(self.spark, self.path(table))
-        days = [name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER)]
-        return date.fromisoformat(max(days)) if days else None
-
     def atomic(self, table: str, key: Sequence[str] = ()) -> AtomicTable:
         """A table that is replaced or upserted all at once."""
         return AtomicTable(self.spark, self.path(table), key)
