@@ -15,7 +15,7 @@ from cohortlake.operators.governance.run_events import run_states, valid_events
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import Lake
-from cohortlake.streaming.runner import run_streams, upserting
+from cohortlake.streaming.runner import run_streams
 
 
 def stream_freshness_daily(
@@ -46,6 +46,13 @@ def stream_serious_event_deadlines(
 def _monitor(
     lake: Lake, name: str, aggregate: DataFrame, key: Sequence[str], interval: str | None
 ) -> DataFrame:
+    """Upsert the groups that each batch changes, which makes replaying a batch harmless."""
     table = lake.atomic(f"monitoring/{name}", key)
-    run_streams(lake, {name: upserting(aggregate, table)}, interval)
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        # An upsert may read its rows twice, but the state must be updated only once.
+        table.upsert(lake.overwrite(f"work/last_batch/{name}", changed))
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    run_streams(lake, {name: writer}, interval)
     return table.read() if table.exists() else literal_table(lake.spark, [], aggregate.schema)

@@ -3,10 +3,8 @@
 from collections.abc import Mapping
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortlake.sources.atomic_table import AtomicTable
 from cohortlake.sources.lake import Lake
 
 _POLL_SECONDS = 5
@@ -28,17 +26,3 @@ def run_streams(
             cleanup.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-
-
-def upserting(aggregate: DataFrame, table: AtomicTable) -> DataStreamWriter:
-    """A writer that upserts the groups which each batch changes. Replaying a batch is harmless."""
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # An upsert may read its rows twice, and the state must be updated only once.
-        changed.persist()
-        try:
-            table.upsert(changed)
-        finally:
-            changed.unpersist()
-
-    return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
