@@ -3,11 +3,14 @@
 Column names match exactly. Nameless entries are ignored, and of a repeated name the first counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import entry_named, first_label, named, record
+from cohortlake.functions.columns import all_present, entry_named, first_label, named, record
 from cohortlake.functions.json_text import ascii_json_string
+from cohortlake.operators.relational.joins import lookup
 
 COLUMN_ADDED = "column_added"
 COLUMN_REMOVED = "column_removed"
@@ -42,10 +45,10 @@ def schema_hash(column_specs: Column) -> Column:
     return F.substring(F.md5(listing), 1, 8)
 
 
-def compare_schemas(pairs: DataFrame) -> DataFrame:
+def compare_schemas(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per column in which ``file_schema`` departs from ``column_specs``.
 
-    ``pairs`` also needs ``compatibility_mode``; its other columns are passed through.
+    ``pairs`` also needs ``compatibility_mode``; the columns in ``keep`` are passed through.
     """
     sent, agreed = F.col("sent"), F.col("agreed")
     sent_type = contract_type(sent["dtype"])
@@ -60,22 +63,31 @@ def compare_schemas(pairs: DataFrame) -> DataFrame:
         new_value=F.when(agreed.isNull(), sent["dtype"]).otherwise(sent_type),
         is_breaking=_is_breaking(type_change=F.lit(True)),
     )
-    passed = pairs.drop("file_schema", "column_specs", "compatibility_mode").columns
     return (
         _by_column(pairs, sent="file_schema", agreed="column_specs")
         .withColumn("change_type", first_label(change_types))
         .where(F.isnotnull("change_type"))
-        .select(*passed, "column_name", "change_type", *change)
+        .select(*keep, "column_name", "change_type", *change)
     )
 
 
 def file_drift(notices: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One row per file and column that departs from the contract that the file cites."""
-    files = notices.select("file_id", "contract_id", "file_schema")
-    agreed = contracts.select("contract_id", "column_specs", "compatibility_mode")
-    changes = compare_schemas(files.join(agreed, "contract_id"))
-    # Repeated notices are removed last, so that only the few changes are shuffled.
-    return changes.select("file_id", "column_name", "contract_id", *CHANGE_COLUMNS).distinct()
+    """One row per file and column that departs from the contract that the file cites.
+
+    Most files repeat a few layouts, so each layout is compared once, and the files are then
+    matched with the layouts that have changes.
+    """
+    layout = ["contract_id", "file_schema"]
+    files = notices.where(all_present(*layout)).select("file_id", *layout)
+    pairs = files.select(*layout).distinct().join(contracts, "contract_id")
+    changes = F.collect_list(F.struct("column_name", *CHANGE_COLUMNS)).alias("changes")
+    drifted = compare_schemas(pairs, keep=layout).groupBy(*layout).agg(changes)
+    return (
+        lookup(files, drifted, layout, "inner")
+        .select("file_id", "contract_id", F.inline("changes"))
+        .select("file_id", "column_name", "contract_id", *CHANGE_COLUMNS)
+        .distinct()
+    )
 
 
 def drift_counts() -> list[Column]:
@@ -127,10 +139,13 @@ def _by_column(pairs: DataFrame, **sides: str) -> DataFrame:
 
     A pair in which one list is null gives no rows.
     """
-    names = F.array_union(*(f"{entries}.name" for entries in sides.values()))
-    return pairs.withColumn("column_name", F.explode(F.array_compact(names))).withColumns(
-        {side: entry_named(entries, "column_name") for side, entries in sides.items()}
-    )
+
+    def entries_of(name: Column) -> Column:
+        entries = {side: entry_named(columns, name) for side, columns in sides.items()}
+        return record(column_name=name, **entries)
+
+    names = F.array_compact(F.array_union(*(f"{columns}.name" for columns in sides.values())))
+    return pairs.select("*", F.inline(F.transform(names, entries_of)))
 
 
 def _is_breaking(type_change: Column) -> Column:

@@ -27,7 +27,7 @@ _OUTCOME_COLUMNS = """file_id source_key file_size_bytes status reason source_sy
     filename file_extension bronze_folder ingestion_id""".split()
 
 
-def ingest(lake: Lake, notices: DataFrame, environment: str) -> None:
+def ingest(lake: Lake, notices: DataFrame, bronze: Archive, environment: str) -> None:
     """Store each admitted file in bronze with a lineage record, and each other as a dead letter.
 
     Files that are stored already are skipped, so notices may be replayed at any time.
@@ -41,17 +41,17 @@ def ingest(lake: Lake, notices: DataFrame, environment: str) -> None:
     )
     locations = named(
         source_location=object_location("bucket", "source_key"),
-        bronze_location=BRONZE_FILES.location(lake),
+        bronze_location=bronze.location(lake),
     )
     admitted = outcomes.where("is_admitted")
-    bronze = admitted.select(*_FILE_COLUMNS, *metadata, "contract_id", "file_schema", "body")
+    files = admitted.select(*_FILE_COLUMNS, *metadata, "contract_id", "file_schema", "body")
     lineage = admitted.select(*_FILE_COLUMNS, *metadata, *locations)
     refused = outcomes.where("NOT is_admitted").select(
         *_FILE_COLUMNS, "object_key", "head_status", "reason"
     )
 
     def admit() -> None:
-        BRONZE_FILES.append(lake, bronze)
+        bronze.append(lake, files)
         INGESTION_LINEAGE.append(lake, lineage)
 
     run_together(lake.spark, admit, lambda: DEAD_LETTERS.append(lake, refused))
@@ -66,7 +66,7 @@ def ingest_landing_to_bronze(
 ) -> DataFrame:
     """Check each landed file, and put it into bronze with lineage or into the dead letters."""
     notices = Inputs(spark, data_dir).read("landing_files")
-    ingest(Lake(spark, lake_root), notices, environment)
+    ingest(Lake(spark, lake_root), notices, BRONZE_FILES, environment)
     return landing.ingestion_outcomes(notices).select(*_OUTCOME_COLUMNS).distinct()
 
 

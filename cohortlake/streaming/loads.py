@@ -1,5 +1,7 @@
 """Incremental loads that store each file or row exactly once, across stops and restarts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import DEVELOPMENT, Lake
 from cohortlake.streaming.runner import run_streams
 
+# Batches are small, so folders by day would split each of them into very many tiny files.
+STREAMED_FILES = replace(BRONZE_FILES, table="bronze/streamed_files", daily=False)
 STREAMED_VITALS = "silver/vs_increments"
 STREAMED_VITALS_DROPPED = "quarantine/dropped/vs_increments"
 
@@ -33,10 +37,12 @@ def stream_landing_to_bronze(
     """
     lake = Lake(spark, lake_root)
     notices = Inputs(spark, data_dir).stream("landing_files")
-    writer = notices.writeStream.foreachBatch(lambda batch, _: ingest(lake, batch, environment))
+    writer = notices.writeStream.foreachBatch(
+        lambda batch, _: ingest(lake, batch, STREAMED_FILES, environment)
+    )
     run_streams(lake, {"landing_to_bronze": writer}, interval)
 
-    admitted = BRONZE_FILES.read(lake, _FILE_FIGURES).withColumn("is_admitted", F.lit(True))
+    admitted = STREAMED_FILES.read(lake, _FILE_FIGURES).withColumn("is_admitted", F.lit(True))
     refused = DEAD_LETTERS.read(lake, _FILE_FIGURES).withColumn("is_admitted", F.lit(False))
     is_admitted = F.col("is_admitted")
     figures = named(
