@@ -24,12 +24,14 @@ def split_records(document: ColumnOrName) -> Column:
 
 def split_fields(text: ColumnOrName) -> Column:
     """The fields of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    return F.when(as_column(text).contains('"'), matched).otherwise(F.split(text, ","))
 
 
 def is_well_quoted(text: ColumnOrName) -> Column:
     """Whether every field of a record that opens with a quote also ends with its closing quote."""
-    return as_column(text).rlike(rf"^{_WELL_QUOTED_FIELD}(?:,{_WELL_QUOTED_FIELD})*+\z")
+    text = as_column(text)
+    return ~text.contains('"') | text.rlike(rf"^{_WELL_QUOTED_FIELD}(?:,{_WELL_QUOTED_FIELD})*+\z")
 
 
 def unquote(field: Column) -> Column:

@@ -26,7 +26,7 @@ def text_date(text: ColumnOrName) -> Column:
 def text_instant(text: ColumnOrName) -> Column:
     """The instant of an ISO 8601 text that ends in ``Z`` or an offset, else null."""
     with_seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(?!:)", "$1:00")
-    instant = F.translate(with_seconds, ",", ".").try_cast("timestamp_ltz")
+    instant = F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp_ltz")
     return F.when(as_column(text).rlike(_ZONED_INSTANT), instant)
 
 

@@ -37,7 +37,11 @@ def content_checksum(columns: Sequence[str]) -> Column:
     return F.md5(F.sum(row_hash.cast("decimal(28,0)")).cast("string"))
 
 
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """An aggregate: a mergeable HyperLogLog sketch of the non-null values, of any type."""
-    # Values are hashed first because the sketch takes few types and would skip empty text.
-    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _SKETCH_BITS)
+def sketch_key(value: ColumnOrName) -> Column:
+    """A value of any type as the number that stands for it in a sketch; null for null."""
+    return F.when(F.isnotnull(value), F.xxhash64(value))
+
+
+def distinct_sketch(key: ColumnOrName) -> Column:
+    """An aggregate: a mergeable HyperLogLog sketch of the non-null :func:`sketch_key` values."""
+    return F.hll_sketch_agg(key, _SKETCH_BITS)

@@ -1,9 +1,12 @@
 """Object keys, asset locations and folder names."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import ColumnOrName, as_column
+from cohortlake.functions.dates import utc_date
 
 _MAX_FOLDER_NAME = 80
 
@@ -12,7 +15,8 @@ def decode_key(key: ColumnOrName) -> Column:
     """URL-decode an object key: ``+`` is a space, malformed escapes stay, bad UTF-8 is U+FFFD."""
     well_formed = F.regexp_replace(key, r"%(?!\p{XDigit}{2})", "%25")
     # Unicode asks for one U+FFFD per byte of an encoded surrogate; the JVM would give one in all.
-    return F.url_decode(F.regexp_replace(well_formed, r"(?i)%ED(?=%[AB])", "%FF"))
+    escaped = F.regexp_replace(well_formed, r"(?i)%ED(?=%[AB])", "%FF")
+    return F.url_decode(F.when(as_column(key).contains("%"), escaped).otherwise(as_column(key)))
 
 
 def last_part(path: ColumnOrName) -> Column:
@@ -22,8 +26,7 @@ def last_part(path: ColumnOrName) -> Column:
 
 def extension(path: ColumnOrName) -> Column:
     """The lower-cased text after the last dot of a path's file name; empty without a dot."""
-    name = last_part(path)
-    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
+    return F.lower(F.regexp_extract(last_part(path), r"\.([^.]*+)\z", 1))
 
 
 def object_location(bucket: ColumnOrName, key: ColumnOrName) -> Column:
@@ -41,3 +44,15 @@ def folder_name(text: ColumnOrName) -> Column:
     return F.when(F.length(text).between(1, _MAX_FOLDER_NAME), safe).otherwise(
         F.coalesce(F.md5(as_column(text)), F.lit("none"))
     )
+
+
+def date_folders(instant: ColumnOrName) -> dict[str, Column]:
+    """The UTC ``year``, ``month`` and ``day`` of an instant as zero-padded folder names."""
+    day = utc_date(instant).cast("string")
+    return {"year": day.substr(1, 4), "month": day.substr(6, 2), "day": day.substr(9, 2)}
+
+
+def partition_path(folders: Mapping[str, Column]) -> Column:
+    """The relative path of a partition, such as ``year=2024/month=03``."""
+    levels = (F.concat(F.lit(f"{name}="), value) for name, value in folders.items())
+    return F.concat_ws("/", *levels)

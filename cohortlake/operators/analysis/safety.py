@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlake.domains import AE
 from cohortlake.functions.columns import all_present, is_true, named
 from cohortlake.functions.dates import study_day, text_date, utc_date
-from cohortlake.functions.hashing import distinct_sketch
+from cohortlake.functions.hashing import distinct_sketch, sketch_key
 from cohortlake.functions.numbers import percent
 from cohortlake.operators.analysis.cohort import with_subject
 from cohortlake.operators.relational.intervals import overlapping_pairs
@@ -66,7 +66,7 @@ def incidence_by_arm(events: DataFrame, subjects: DataFrame, min_events: int) ->
 
 def estimated_event_counts(events: DataFrame, subjects: DataFrame) -> DataFrame:
     """Exact events and estimated subjects per arm, term and severity, from sketches of the ids."""
-    estimate = F.hll_sketch_estimate(distinct_sketch("usubjid"))
+    estimate = F.hll_sketch_estimate(distinct_sketch(sketch_key("usubjid")))
     figures = named(event_count=F.count("*"), subjects_estimate=F.least(estimate, F.count("*")))
     groups = with_subject(events, subjects, "treatment_arm").groupBy(*EVENT_GROUP)
     return groups.agg(*figures).orderBy(F.desc("event_count"), *EVENT_GROUP)

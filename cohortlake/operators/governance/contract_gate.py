@@ -1,7 +1,8 @@
 """Judging every delivered file by the stored contract that it cites.
 
-Contracts stay data. The bronze rows are never joined to them: each task counts, per file, the
-values that some contract could reject, and only these counts are shuffled.
+Contracts stay data, and bronze rows are never joined to them. The scan keeps only the cells that
+one of the domain's contracts could reject and counts them per file and value; these counts are all
+that is shuffled.
 """
 
 from collections.abc import Mapping
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructField
 from cohortlake.domains import Domain
 from cohortlake.functions.columns import any_of, entry_named, first_label, is_true, named, recode
 from cohortlake.functions.numbers import nan_as_null, ratio
-from cohortlake.operators.governance.schema_changes import CHANGE_COLUMNS, drift_counts, file_drift
+from cohortlake.operators.governance.schema_changes import with_layout_changes
 from cohortlake.operators.relational.cells import SLOTS, cell, cell_value, is_missing, slot_of
 from cohortlake.operators.relational.joins import across_domains, lookup
+from cohortlake.sources.scratch import materialize
 
 ACCEPT = "accept"
 ALERT = "alert"
@@ -25,7 +27,6 @@ QUARANTINE = "quarantine"
 FAILURE_LIMIT = 0.05
 
 _FILE = ["domain", "file_id"]
-_COUNTS = ["schema_changes", "breaking_changes", "total_records", "failed_records"]
 
 
 def with_action(counted: DataFrame) -> DataFrame:
@@ -47,32 +48,20 @@ def file_verdicts(
 
     The arrays ``changes`` and ``column_checks`` hold the evidence; a file's columns bound them.
     """
-    checks = _checks(contracts)
-    files = (
-        notices.where(F.isnotnull("file_schema"))
-        .select("file_id", "contract_id", F.col("file_schema.name").alias("delivered"))
-        .distinct()
-    )
-    check_lists = (
-        contracts.join(checks, "contract_id", "left")
-        .groupBy("contract_id")
-        .agg(F.sort_array(F.collect_list(F.struct("column_name", "check_name"))).alias("checks"))
-    )
-    changes = F.sort_array(F.collect_list(F.struct("column_name", *CHANGE_COLUMNS)))
-    drift = file_drift(notices, contracts).groupBy("file_id")
-    sizes = across_domains(tables, lambda _, rows: rows.select("file_id")).groupBy(*_FILE)
-    evidence = (
-        sizes.agg(F.count("*").alias("total_records"))
-        .join(files, "file_id")
-        .join(drift.agg(*drift_counts(), changes.alias("changes")), "file_id", "left")
-        .join(_failures(tables, files, checks), _FILE, "left")
-        .transform(lookup, check_lists, ["contract_id"], "inner")
-        .fillna(0, _COUNTS)
+    files, checks = materialize(_files(tables, notices, contracts)), _checks(contracts)
+    check_lists = checks.groupBy("contract_id").agg(
+        F.sort_array(F.collect_list(F.struct("column_name", "check_name"))).alias("checks")
     )
-    details = named(changes=F.coalesce("changes", F.array()), column_checks=_check_results(tables))
-    return with_action(evidence).select(
-        *_FILE, "contract_id", *_COUNTS, "action", "is_valid", *details
+    evidence = files.join(_failures(tables, files, checks), _FILE, "left")
+    counts = named(
+        schema_changes=F.size("changes").cast("long"),
+        breaking_changes=F.size(F.array_remove("changes.is_breaking", False)).cast("long"),
+        total_records="total_records",
+        failed_records=F.coalesce("failed_records", F.lit(0)),
     )
+    details = ["changes", _check_results().alias("column_checks")]
+    described = lookup(evidence, check_lists, ["contract_id"])
+    return with_action(described.select(*_FILE, "contract_id", *counts, *details))
 
 
 def quarantined_files(verdicts: DataFrame, domain: Domain) -> DataFrame:
@@ -80,6 +69,22 @@ def quarantined_files(verdicts: DataFrame, domain: Domain) -> DataFrame:
     return verdicts.where((F.col("domain") == domain.code) & ~F.col("is_valid")).select("file_id")
 
 
+def _files(
+    tables: Mapping[Domain, DataFrame], notices: DataFrame, contracts: DataFrame
+) -> DataFrame:
+    """The files under contract, with their rows, schema ``changes`` and ``checkable`` columns."""
+    sizes = across_domains(tables, lambda _, rows: rows.select("file_id")).groupBy(*_FILE)
+    cited = notices.where(F.isnotnull("file_schema")).join(contracts, "contract_id", "left_semi")
+    stored = recode("domain", {domain.code: F.lit(rows.columns) for domain, rows in tables.items()})
+    return (
+        sizes.agg(F.count("*").alias("total_records"))
+        .join(with_layout_changes(cited, contracts, "left").distinct(), "file_id")
+        .withColumn("changes", F.coalesce("changes", F.array()))
+        .withColumn("checkable", F.array_intersect("file_schema.name", stored))
+        .drop("file_schema")
+    )
+
+
 def _checks(contracts: DataFrame) -> DataFrame:
     """One row per contract, column and check that is switched on, with the column's ``spec``."""
     spec = F.col("spec")
@@ -98,32 +103,29 @@ def _checks(contracts: DataFrame) -> DataFrame:
     )
 
 
-def _check_results(tables: Mapping[Domain, DataFrame]) -> Column:
-    """A file's checks on the columns that both it and bronze have, each with its failures."""
-    stored = recode("domain", {domain.code: F.lit(rows.columns) for domain, rows in tables.items()})
-
-    def was_made(check: Column) -> Column:
-        name = check["column_name"]
-        return F.array_contains("delivered", name) & F.array_contains(stored, name)
+def _check_results() -> Column:
+    """The checks that were made on a file, each with its number of failing cells."""
 
     def with_count(check: Column) -> Column:
         failed = F.coalesce(F.try_element_at("failures", check), F.lit(0))
         return check.withField("failed_count", failed)
 
-    return F.transform(F.filter("checks", was_made), with_count)
+    made = F.filter("checks", lambda check: F.array_contains("checkable", check["column_name"]))
+    return F.coalesce(F.transform(made, with_count), F.array())
 
 
 def _failures(tables: Mapping[Domain, DataFrame], files: DataFrame, checks: DataFrame) -> DataFrame:
     """Per file with failing cells: their total, and a map from each failed check to its count."""
-    strictest = _strictest_settings(checks, {n for rows in tables.values() for n in rows.columns})
+    strictest = _strictest_settings(files, checks)
 
-    def suspect_cells(_: Domain, rows: DataFrame) -> DataFrame:
-        checked = [column for column in rows.schema if column.name in strictest]
-        doubts = [(column, _could_fail(column, strictest[column.name])) for column in checked]
+    def suspect_cells(domain: Domain, rows: DataFrame) -> DataFrame:
+        settings = [(rows.schema[s.column_name], s) for s in strictest if s.domain == domain.code]
+        doubts = [(column, _could_fail(column, setting)) for column, setting in settings]
         # An array needs one entry to have a type, even if no contract checks anything.
         doubts = doubts or [(rows.schema[0], F.lit(False))]
         cells = F.array(*(F.when(doubt, cell(column, column.name)) for column, doubt in doubts))
-        return rows.select("file_id", F.inline(cells)).where(F.isnotnull("label"))
+        doubtful = rows.where(any_of(doubt for _, doubt in doubts))
+        return doubtful.select("file_id", F.inline(cells)).where(F.isnotnull("label"))
 
     values = (
         across_domains(tables, suspect_cells)
@@ -131,13 +133,11 @@ def _failures(tables: Mapping[Domain, DataFrame], files: DataFrame, checks: Data
         .count()
     )
     return (
-        lookup(values, files, ["file_id"], "inner")
-        .where(F.array_contains("delivered", F.col("column_name")))
+        lookup(values, files, _FILE, "inner")
+        .where(F.array_contains("checkable", F.col("column_name")))
         .join(checks, ["contract_id", "column_name"])
-        .select(*_FILE, "column_name", "check_name", _failing_cells().alias("failed"))
-        .where(F.col("failed") > 0)
         .groupBy(*_FILE, F.struct("column_name", "check_name").alias("check"))
-        .agg(F.sum("failed").alias("failed"))
+        .agg(F.sum(_failing_cells()).alias("failed"))
         .groupBy(*_FILE)
         .agg(
             F.sum("failed").alias("failed_records"),
@@ -146,27 +146,36 @@ def _failures(tables: Mapping[Domain, DataFrame], files: DataFrame, checks: Data
     )
 
 
-def _strictest_settings(checks: DataFrame, column_names: set[str]) -> dict[str, Row]:
-    """Per bronze column: the checks that any contract makes on it, and the tightest bounds."""
+def _strictest_settings(files: DataFrame, checks: DataFrame) -> list[Row]:
+    """One row per checked bronze column: what the contracts of its domain's files ask at most."""
+    allowed = F.collect_set(F.when(F.size("spec.allowed_values") > 0, F.col("spec.allowed_values")))
     settings = named(
         check_names=F.collect_set("check_name"),
+        allowed_by_all=F.array_compact(F.aggregate(allowed, F.get(allowed, 0), F.array_intersect)),
         min_value=F.max(nan_as_null("spec.min_value")),
         max_value=F.min(nan_as_null("spec.max_value")),
     )
-    columns = checks.where(F.col("column_name").isin(*column_names)).groupBy("column_name")
-    return {row.column_name: row for row in columns.agg(*settings).collect()}
+    return (
+        files.select("domain", "contract_id", "checkable")
+        .distinct()
+        .join(checks, "contract_id")
+        .where(F.array_contains("checkable", F.col("column_name")))
+        .groupBy("domain", "column_name")
+        .agg(*settings)
+        .collect()
+    )
 
 
 def _could_fail(column: StructField, strictest: Row) -> Column:
     """Whether any contract might reject a cell. Cells that pass all of them need no counting."""
     value = cell_value(column)
-    doubts = {"unique": F.lit(True), "not_null": value.isNull()}
+    doubts = {"unique": lambda: F.lit(True), "not_null": value.isNull}
     if slot_of(column) == "text":
-        doubts["allowed_values"] = value.isNotNull()
+        doubts["allowed_values"] = lambda: ~value.isin(strictest.allowed_by_all)
     else:
-        doubts["min_value"] = value < strictest.min_value
-        doubts["max_value"] = value > strictest.max_value
-    return any_of(doubt for name, doubt in doubts.items() if name in strictest.check_names)
+        doubts["min_value"] = lambda: value < strictest.min_value
+        doubts["max_value"] = lambda: value > strictest.max_value
+    return any_of(doubt() for name, doubt in doubts.items() if name in strictest.check_names)
 
 
 def _failing_cells() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import named
 from cohortlake.functions.dates import utc_date
 from cohortlake.functions.paths import decode_key, last_part, object_location
-from cohortlake.operators.relational.graph import reach
+from cohortlake.operators.relational.graph import follow, reach
 from cohortlake.operators.relational.joins import lookup, union_all
 from cohortlake.sources.scratch import materialize
 
@@ -105,11 +105,7 @@ class LineageGraph:
 
     def events_from(self, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
         """Per origin the events found, with their smallest ``depth``: 0 next to a start."""
-        seeds = (
-            starts.selectExpr("origin", "location AS node")
-            .join(self._to_events, "node")
-            .selectExpr("origin", "next_node AS node")
-        )
+        seeds = follow(starts.selectExpr("origin", "location AS node"), self._to_events)
         found = reach(seeds, [self._to_locations, self._to_events], max_depth)
         details = self._events.select("event_id", "event_type", "triggered_by")
         return lookup(found.withColumnRenamed("node", "event_id"), details, ["event_id"], "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import named, record
-from cohortlake.functions.hashing import distinct_sketch
+from cohortlake.functions.hashing import distinct_sketch, sketch_key
 from cohortlake.operators.relational.cells import SLOTS, cell, cell_value, is_missing
 
 WHOLE_TABLE = "ALL"
@@ -40,12 +40,17 @@ def approximate_profile(rows: DataFrame, period: Column) -> DataFrame:
 
     Only sketches are shuffled, and the whole table's figures are merged from those of the periods.
     """
-    values = [cell_value(column) for column in rows.schema]
-    indexes = range(len(values))
-    by_period = rows.groupBy(period.alias("period")).agg(
-        F.count("*").alias("row_count"),
-        *(F.count(values[index]).alias(f"filled_{index}") for index in indexes),
-        *(distinct_sketch(values[index]).alias(f"sketch_{index}") for index in indexes),
+    keys = [sketch_key(cell_value(c)).alias(f"key_{index}") for index, c in enumerate(rows.schema)]
+    indexes = range(len(keys))
+    # Hashing in a step of its own keeps it in generated code, which sketch aggregates do not use.
+    by_period = (
+        rows.select(period.alias("period"), *keys)
+        .groupBy("period")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.count(f"key_{index}").alias(f"filled_{index}") for index in indexes),
+            *(distinct_sketch(f"key_{index}").alias(f"sketch_{index}") for index in indexes),
+        )
     )
     merged = (
         by_period.withColumn("period", F.explode(F.array("period", F.lit(WHOLE_TABLE))))

@@ -15,7 +15,8 @@ from cohortlake.operators.relational.joins import lookup
 COLUMN_ADDED = "column_added"
 COLUMN_REMOVED = "column_removed"
 TYPE_CHANGED = "type_changed"
-CHANGE_COLUMNS = ("change_type", "old_value", "new_value", "is_breaking")
+
+_CHANGE_COLUMNS = ("change_type", "old_value", "new_value", "is_breaking")
 
 # Contract types, and what marks a sender's type as one of them. The first match counts.
 _TYPE_MARKS = {
@@ -71,23 +72,24 @@ def compare_schemas(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def file_drift(notices: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One row per file and column that departs from the contract that the file cites.
+def with_layout_changes(notices: DataFrame, contracts: DataFrame, how: str) -> DataFrame:
+    """Join each notice's file to the array of ``changes`` of its schema against its contract.
 
-    Most files repeat a few layouts, so each layout is compared once, and the files are then
-    matched with the layouts that have changes.
+    Most files repeat a few layouts, so each layout is compared once. Files without changes drop
+    out of an ``inner`` join and have null in a ``left`` one.
     """
     layout = ["contract_id", "file_schema"]
     files = notices.where(all_present(*layout)).select("file_id", *layout)
     pairs = files.select(*layout).distinct().join(contracts, "contract_id")
-    changes = F.collect_list(F.struct("column_name", *CHANGE_COLUMNS)).alias("changes")
-    drifted = compare_schemas(pairs, keep=layout).groupBy(*layout).agg(changes)
-    return (
-        lookup(files, drifted, layout, "inner")
-        .select("file_id", "contract_id", F.inline("changes"))
-        .select("file_id", "column_name", "contract_id", *CHANGE_COLUMNS)
-        .distinct()
-    )
+    changes = F.sort_array(F.collect_list(F.struct("column_name", *_CHANGE_COLUMNS)))
+    drifted = compare_schemas(pairs, keep=layout).groupBy(*layout).agg(changes.alias("changes"))
+    return lookup(files, drifted, layout, how)
+
+
+def file_drift(notices: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row per file and column that departs from the contract that the file cites."""
+    changes = with_layout_changes(notices, contracts, "inner").select("*", F.inline("changes"))
+    return changes.select("file_id", "column_name", "contract_id", *_CHANGE_COLUMNS).distinct()
 
 
 def drift_counts() -> list[Column]:

@@ -25,9 +25,10 @@ def cell_value(column: StructField) -> Column:
 
 def cell(column: StructField, label: str | int) -> Column:
     """A column's value and a label for it, in a struct that has the same type for every column."""
-    slots = {slot: F.lit(None).cast(kind) for slot, kind in SLOTS.items()}
-    slots[slot_of(column)] = cell_value(column).cast(SLOTS[slot_of(column)])
-    return record(label=F.lit(label), **slots)
+    slot, name = slot_of(column), f"`{column.name}`"
+    values = dict.fromkeys(SLOTS, "NULL") | {slot: f"nanvl({name}, NULL)" if slot == "real" else name}
+    slots = ", ".join(f"CAST({values[slot]} AS {kind}) AS {slot}" for slot, kind in SLOTS.items())
+    return F.expr(f"struct({label!r} AS label, {slots})")
 
 
 def is_missing() -> Column:

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.operators.relational.joins import lookup
 from cohortlake.sources import formats, scratch
 
 
@@ -35,7 +35,21 @@ def reach(seeds: DataFrame, steps: Sequence[DataFrame], max_depth: int | None =
         if counter.count == 0 or depth == max_depth:
             break
         level = formats.read(spark, f"{folder}/depth={depth}", schema)
-        for step in steps:
-            level = level.join(step, "node").selectExpr("origin", "next_node AS node").distinct()
-        level = lookup(level, reached, ["origin", "node"], "left_anti")
+        for step in steps[:-1]:
+            level = follow(level, step).distinct()
+        level = _unseen(follow(level, steps[-1]), reached)
     return reached
+
+
+def follow(nodes: DataFrame, step: DataFrame) -> DataFrame:
+    """Move each ``origin`` from its ``node`` along all links of a step."""
+    return nodes.join(step, "node").selectExpr("origin", "next_node AS node")
+
+
+def _unseen(candidates: DataFrame, reached: DataFrame) -> DataFrame:
+    """The distinct new candidates, by one aggregation instead of a distinct and an anti join."""
+    both = candidates.selectExpr("*", "true AS is_new").union(
+        reached.selectExpr("origin", "node", "false")
+    )
+    verdicts = both.groupBy("origin", "node").agg(F.bool_and("is_new").alias("is_new"))
+    return verdicts.where("is_new").drop("is_new")

@@ -42,23 +42,26 @@ def read_deliveries(
 
 def _csv_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     header = F.transform(csv_text.split_fields(F.get("lines", 0)), csv_text.unquote)
+    positions = F.transform(
+        F.lit([name.upper() for name in columns]),
+        lambda name: F.array_position("header", name).cast("int") - 1,
+    )
     lines = (
         files.select("file_id", "file_format", csv_text.split_records("body").alias("lines"))
         .withColumn("header", header)
-        .select("file_id", "file_format", "header", F.posexplode("lines").alias("number", "line"))
+        .withColumns({"positions": positions, "field_count": F.size("header")})
+        .select("*", F.posexplode("lines").alias("number", "line"))
         .where(F.col("number") > 0)
         .withColumn("fields", csv_text.split_fields("line"))
     )
-
-    def field(name: str) -> Column:
-        position = F.array_position("header", name.upper()).cast("int")
-        return csv_text.unquote(F.get("fields", position - 1))
-
     problems = {
         "broken quoting": ~csv_text.is_well_quoted("line"),
-        "wrong field count": F.size("fields") != F.size("header"),
+        "wrong field count": F.size("fields") != F.col("field_count"),
     }
-    values = [_typed(field(name), kind).alias(name) for name, kind in columns.items()]
+    values = [
+        _typed(csv_text.unquote(F.get("fields", F.get("positions", index))), kind).alias(name)
+        for index, (name, kind) in enumerate(columns.items())
+    ]
     return _records(lines, values, first_label(problems), "line")
 
 

@@ -111,16 +111,18 @@ def link_subjects(facts: DataFrame, subjects: DataFrame) -> DataFrame:
     return linked.select(*names[:split], "subject_key", has_subject, *names[split:])
 
 
-def link_all_dimensions(
-    domain: Domain, facts: DataFrame, subjects: DataFrame, sites: DataFrame
-) -> DataFrame:
+def with_site_key(subjects: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add to each subject the key of its site and country."""
+    place = ["site_id", "country"]
+    return lookup(subjects, sites.select(*place, "site_key"), place)
+
+
+def link_all_dimensions(domain: Domain, facts: DataFrame, sited_subjects: DataFrame) -> DataFrame:
     """Add ``subject_key``, ``site_key`` and ``date_key``, each null without a match.
 
     The facts take one join: site keys reach them through the subjects, and a date is its own key.
     """
-    keys = lookup(subjects, sites, ["site_id", "country"]).select(
-        "usubjid", "subject_key", "site_key"
-    )
+    keys = sited_subjects.select("usubjid", "subject_key", "site_key")
     return lookup(facts, keys, ["usubjid"]).withColumn("date_key", date_key(FACTS[domain].date))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import paths
 from cohortlake.functions.columns import first_label, named, record
-from cohortlake.functions.dates import seconds_between, utc_date
+from cohortlake.functions.dates import seconds_between
 from cohortlake.operators.relational.ordering import nearest_value
 
 MAX_FILE_BYTES = 5 * 1024**3
@@ -52,15 +52,8 @@ def ingestion_outcomes(notices: DataFrame) -> DataFrame:
     The id follows from the file's, so a retried task or run gives the same one.
     """
     admitted = F.col("is_admitted")
-    day = utc_date("event_time")
-    folder = F.format_string(
-        "bronze/%s/%s/year=%04d/month=%02d/day=%02d/",
-        "source_system",
-        "domain",
-        F.year(day),
-        F.month(day),
-        F.dayofmonth(day),
-    )
+    day = paths.partition_path(paths.date_folders("event_time"))
+    folder = F.concat_ws("/", F.lit("bronze"), "source_system", "domain", day, F.lit(""))
     return judge_notices(notices).withColumns(
         {
             "status": F.when(admitted, "success").otherwise("error"),

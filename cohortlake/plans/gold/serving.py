@@ -30,11 +30,12 @@ def fact_volume_by_region_quarter(
     """
     star, tables = Star(spark, data_dir), GoldTables(Lake(spark, lake_root))
     registered = Inputs(spark, data_dir).read_or_empty("study_sites")
-    subjects = tables.replace("regional_dim_subject", star.subjects())
-    sites = tables.replace("regional_dim_site", gold.site_dimension(subjects, registered))
+    enrolled = star.subjects()
+    sites = tables.replace("regional_dim_site", gold.site_dimension(enrolled, registered))
+    subjects = tables.replace("regional_dim_subject", gold.with_site_key(enrolled, sites))
 
     def store(domain: Domain) -> DataFrame:
-        keyed = gold.link_all_dimensions(domain, star.table(domain), subjects, sites)
+        keyed = gold.link_all_dimensions(domain, star.table(domain), subjects)
         return tables.replace(f"regional_{gold.FACTS[domain].table}", keyed)
 
     facts = run_for_each(spark, store, gold.FACTS)

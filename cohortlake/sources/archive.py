@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.dates import utc_date
-from cohortlake.functions.paths import folder_name
+from cohortlake.functions.paths import date_folders, folder_name, partition_path
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.formats import Schema
 from cohortlake.sources.lake import Lake, folder_writer
@@ -48,16 +48,13 @@ class Archive:
 
     def location(self, lake: Lake) -> Column:
         """The folder in which a record is stored."""
-        levels = (F.concat(F.lit(f"{name}="), value) for name, value in self._folders().items())
-        return F.concat_ws("/", F.lit(lake.path(self.table)), *levels)
+        return F.concat(F.lit(f"{lake.path(self.table)}/"), partition_path(self._folders()))
 
     def _folders(self) -> dict[str, Column]:
-        day = utc_date(self.dated_by)
         folders = {name: folder_name(column) for name, column in self.grouped_by.items()}
-        folders["year"] = F.year(day).cast("string")
-        folders["month"] = F.lpad(F.month(day).cast("string"), 2, "0")
-        if self.daily:
-            folders["day"] = F.lpad(F.dayofmonth(day).cast("string"), 2, "0")
+        folders |= date_folders(self.dated_by)
+        if not self.daily:
+            del folders["day"]
         return folders
 
     def _stored_keys(self, lake: Lake, rows: DataFrame) -> DataFrame:
