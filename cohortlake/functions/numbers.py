@@ -42,10 +42,10 @@ def percent(part: ColumnOrName, whole: ColumnOrName, decimals: int | None = None
 
 
 def round_statistic(value: ColumnOrName, decimals: int) -> Column:
-    """Round a statistic of floating-point values, halves away from zero.
+    """Round a figure that was computed from floating-point values, halves away from zero.
 
-    The last bits of a distributed sum depend on the order of the rows. They are rounded off
-    first, so that a mean of exactly 7.25 is reported as 7.3 on every run.
+    Its last bits are noise, and in a distributed sum they even depend on the order of the rows.
+    They are rounded off first, so that a mean of exactly 7.25 is reported as 7.3 on every run.
     """
     return F.round(F.round(value, _NOISE_FREE_DECIMALS), decimals)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import all_present, named
-from cohortlake.functions.numbers import NOISE, percent
+from cohortlake.functions.numbers import NOISE, percent, round_statistic
 from cohortlake.operators.analysis.cohort import with_subject
 from cohortlake.terminology import BASELINE, OUT_OF_RANGE_FLAGS
 
@@ -26,7 +26,7 @@ def furthest_outside_range(labs: DataFrame, subjects: DataFrame, top: int) -> Da
     return (
         labs.where(flag.isin(*OUT_OF_RANGE_FLAGS))
         .transform(with_subject, subjects, "site_id", "treatment_arm")
-        .select(*columns.split(), F.round(excess * 100, 1).alias("pct_outside_range"))
+        .select(*columns.split(), round_statistic(excess * 100, 1).alias("pct_outside_range"))
         .orderBy(F.abs("pct_outside_range").desc_nulls_last(), "row_id")
         .limit(top)
     )

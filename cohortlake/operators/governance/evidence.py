@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.domains import Domain
 from cohortlake.operators.governance.lineage import LineageGraph, source_locations
 from cohortlake.operators.governance.rule_sets import rules_for
-from cohortlake.operators.governance.run_events import parse_messages
+from cohortlake.operators.governance.run_events import dataset_field, parse_messages
 from cohortlake.operators.governance.validation import validation_reports
 from cohortlake.operators.relational.joins import across_domains, lookup, union_all
 from cohortlake.sources.scratch import materialize
@@ -41,8 +41,9 @@ def run_messages(tables: Mapping[Domain, DataFrame], messages: DataFrame) -> Dat
 
     A dataset belongs to the study whose id, in any case, is a segment of its name.
     """
-    names = (F.coalesce(f"{side}.name", F.array()) for side in ("inputs", "outputs"))
-    segments = F.split(F.lower(F.array_join(F.concat(*names), "/")), "/").alias("segments")
+    datasets = F.concat(*(F.coalesce(side, F.array()) for side in ("inputs", "outputs")))
+    names = F.transform(datasets, lambda dataset: dataset_field(dataset, "name"))
+    segments = F.split(F.lower(F.array_join(names, "/")), "/").alias("segments")
     described = "message_id run_id job_name event_type event_time payload".split()
     events = materialize(
         parse_messages(messages).where(F.isnull("problem")).select(*described, segments).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import first_label, is_true, named
+from cohortlake.functions.columns import ColumnOrName, first_label, is_true, named
 from cohortlake.functions.dates import seconds_between, text_instant
 from cohortlake.functions.json_text import is_json_string, parse_document
 from cohortlake.operators.governance.quality import PASS_RATE_TARGET
@@ -12,14 +12,13 @@ from cohortlake.operators.relational.ordering import nearest_value
 FINAL_STATES = ("COMPLETE", "ABORT", "FAIL")
 RUN_STATES = ("START", "RUNNING", *FINAL_STATES)
 
-# Facets are open-ended and kept whole as variants. So are the two ids, which must be JSON strings
-# and would otherwise be coerced from numbers.
-_DATASETS = "array<struct<namespace: string, name: string, facets: variant>>"
-PAYLOAD_SCHEMA = f"""struct<
+# Facets and datasets are open-ended, so they are kept whole as variants and one odd entry cannot
+# spoil the others. The two ids are variants because they must be strings and not coerced numbers.
+PAYLOAD_SCHEMA = """struct<
     eventType: string, eventTime: string, producer: string,
     job: struct<namespace: string, name: variant, facets: variant>,
     run: struct<runId: variant, facets: variant>,
-    inputs: {_DATASETS}, outputs: {_DATASETS}>"""
+    inputs: array<variant>, outputs: array<variant>>"""
 _QUALITY_FACET = """struct<
     rowCount: bigint, validationPassRate: double, nullCount: map<string, bigint>>"""
 
@@ -29,6 +28,11 @@ def run_facet(path: str, kind: str) -> Column:
     return F.try_variant_get("run_facets", f"$.{path}", kind)
 
 
+def dataset_field(dataset: ColumnOrName, path: str, kind: str = "string") -> Column:
+    """A field of one of a parsed event's inputs or outputs, such as ``name``, or null."""
+    return F.try_variant_get(dataset, f"$.{path}", kind)
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed fields of each ``payload``, and the ``problem`` that invalidates it, if any."""
     event = F.col("document")
@@ -111,8 +115,8 @@ def quality_history(events: DataFrame) -> DataFrame:
     figures = named(
         message_id="message_id",
         output_position=F.col("index") + 1,
-        dataset_namespace="output.namespace",
-        dataset_name="output.name",
+        dataset_namespace=dataset_field("output", "namespace"),
+        dataset_name=dataset_field("output", "name"),
         event_time="event_time",
         row_count="facet.rowCount",
         pass_rate="facet.validationPassRate",
@@ -122,7 +126,7 @@ def quality_history(events: DataFrame) -> DataFrame:
     reports = (
         events.where(F.col("event_type") == "COMPLETE")
         .select("message_id", "event_time", F.posexplode("outputs").alias("index", "output"))
-        .withColumn("facet", F.try_variant_get("output.facets", "$.dataQuality", _QUALITY_FACET))
+        .withColumn("facet", dataset_field("output", "facets.dataQuality", _QUALITY_FACET))
         .where(F.isnotnull("facet"))
         .select(*figures)
         .distinct()

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
-from cohortlake.functions.columns import record
 from cohortlake.functions.numbers import nan_as_null
 
 # A cell keeps its value in the slot for its type; the other slots are null.
@@ -25,8 +24,9 @@ def cell_value(column: StructField) -> Column:
 
 def cell(column: StructField, label: str | int) -> Column:
     """A column's value and a label for it, in a struct that has the same type for every column."""
-    slot, name = slot_of(column), f"`{column.name}`"
-    values = dict.fromkeys(SLOTS, "NULL") | {slot: f"nanvl({name}, NULL)" if slot == "real" else name}
+    own_slot, name = slot_of(column), f"`{column.name}`"
+    values = dict.fromkeys(SLOTS, "NULL")
+    values[own_slot] = f"nanvl({name}, NULL)" if own_slot == "real" else name
     slots = ", ".join(f"CAST({values[slot]} AS {kind}) AS {slot}" for slot, kind in SLOTS.items())
     return F.expr(f"struct({label!r} AS label, {slots})")
 

@@ -81,7 +81,8 @@ def _json_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _xml_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     fields = ", ".join(f"{name.upper()}: string" for name in columns)
-    document = F.from_xml("body", f"row array<struct<{fields}>>, unparsed string", _XML_OPTIONS)
+    body = _with_exact_tags(F.col("body"), ["row", *map(str.upper, columns)])
+    document = F.from_xml(body, f"row array<struct<{fields}>>, unparsed string", _XML_OPTIONS)
     parsed = files.select("*", F.inline(F.array(document)))
     is_sound = F.isnull("unparsed") & _ends_with_root(F.col("body"))
     values = [
@@ -90,6 +91,12 @@ def _xml_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return _entries(parsed, F.col("row"), is_sound, values)
 
 
+def _with_exact_tags(body: Column, tags: Sequence[str]) -> Column:
+    """Rename the tags that differ from wanted ones only in case, or the parser takes them."""
+    wanted = rf"(?:{'|'.join(tags)})(?=[\s/>])"
+    return F.regexp_replace(body, rf"</?(?!{wanted})(?i:{wanted})", "$0_")
+
+
 def _ends_with_root(body: Column) -> Column:
     """Whether only comments follow the root element. The parser stops there without looking."""
     remarks = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<![^>]*+>)*+"

@@ -19,7 +19,7 @@ def vital_sign_trends(
 def vital_change_from_baseline(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """An analysis dataset of each subject's vital signs per visit and their change from baseline."""
+    """Each subject's vital signs per visit, with the change from its own baseline."""
     star = Star(spark, data_dir, lake_root)
     changes = vitals.changes_from_baseline(star.vitals(), star.subjects())
     return changes.withColumn("change_from_baseline", round_statistic("change_from_baseline", 6))
@@ -72,7 +72,7 @@ def labs_outside_range_top(
 def lab_percentiles_approx(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Estimate each lab test's distribution per arm, to see the shifts and tails that means hide."""
+    """Estimate each lab test's distribution per arm, to see shifts and tails that means hide."""
     star = Star(spark, data_dir, lake_root)
     return labs.distributions(star.labs(), star.subjects())
 

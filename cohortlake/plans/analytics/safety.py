@@ -80,12 +80,18 @@ def adverse_event_medications(
 def adverse_event_dose_model(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Fit the risk of a serious event on dose, age and sex, save the model, score the subjects."""
-    star = Star(spark, data_dir, lake_root)
+    """Fit the risk of a serious event on dose, age and sex, and score every randomised subject.
+
+    The model is always fitted on bronze; ``lake_root`` is where its coefficients are saved.
+    """
+    star = Star(spark, data_dir)
     observations = materialize(dose_models.risk_observations(star.events(), star.subjects()))
     coefficients = dose_models.fit_serious_event_risk(observations)
-    model = literal_table(spark, [{"coefficients": coefficients}], "coefficients map<string,double>")
-    described = {"odds_ratio_per_dose_step": F.exp("coefficients.dose"), "fitted_at": F.now()}
-    Lake(spark, lake_root).overwrite(RISK_MODEL, model.withColumns(described), "json")
+    model = (
+        literal_table(spark, [{"coefficients": coefficients}], "coefficients map<string, double>")
+        .withColumn("odds_ratio_per_dose_step", F.exp("coefficients.dose"))
+        .withColumn("fitted_at", F.now())
+    )
+    Lake(spark, lake_root).overwrite(RISK_MODEL, model, "json")
     risk = dose_models.predicted_risk(coefficients).alias("risk")
     return observations.select("usubjid", "treatment_arm", "had_serious_event", risk)

@@ -1,7 +1,7 @@
 """The refresh from bronze to gold under contracts and rules, with an audit trail.
 
 The first three stages only decide which rows to set aside, and store ids and reasons. Whole rows
-are touched once, when silver and the quarantine are written.
+are not moved until silver and the quarantine are written.
 """
 
 import uuid
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.domains import CORE_DOMAINS, Domain
-from cohortlake.functions.columns import first_label, named
+from cohortlake.functions.columns import named
+from cohortlake.operators.governance import promotion
 from cohortlake.operators.governance.contract_gate import file_verdicts
-from cohortlake.operators.governance.validation import screen
-from cohortlake.operators.relational.joins import across_domains, lookup
-from cohortlake.operators.warehouse.silver import mark_superseded, standardize
+from cohortlake.operators.relational.joins import across_domains
+from cohortlake.operators.warehouse.silver import standardize
 from cohortlake.plans.gold.build import build_star, fact_counts
 from cohortlake.plans.gold.tables import MAIN_TABLES
 from cohortlake.plans.silver.load import silver_table
@@ -32,11 +32,9 @@ from cohortlake.sources.stage_log import Asset, StageLog, StageResult
 
 JOB_NAME = "governed-refresh"
 REFRESHES = "metadata/refreshes"
-OUTCOMES = ("held_by_contract", "held_by_rules", "superseded")
 
 _LAST_STAGE = "gold"
-_DECISIONS = "domain string, row_id bigint, outcome string, reason string"
-_ACCOUNT = """domain string, received bigint, held_by_contract bigint, held_by_rules bigint,
+_ACCOUNT_SCHEMA = """domain string, received bigint, held_by_contract bigint, held_by_rules bigint,
     superseded bigint, published bigint, without_subject bigint"""
 
 
@@ -88,7 +86,7 @@ class GovernedRefresh:
             for number, stage in enumerate(stages, start=1):
                 log.run_once(*stage)
                 run.report_progress(100 * number / len(stages))
-        return lake.read(self._work("account"), _ACCOUNT)
+        return lake.read(self._work("account"), _ACCOUNT_SCHEMA)
 
     def gate_files(self) -> StageResult:
         """Judge every file by its contract."""
@@ -96,133 +94,98 @@ class GovernedRefresh:
         verdicts = file_verdicts(self._bronze, notices, contracts).drop("column_checks")
         stored = self._store(self._work("verdicts"), verdicts)
         held = self._lake.read(self._work("verdicts"), verdicts.schema).where("NOT is_valid")
-        held_rows = held.agg(F.sum("total_records")).first()[0]
-        return StageResult(self._bronze_assets(), [stored], held_rows or 0)
+        (held_rows,) = held.agg(F.sum("total_records")).first()
+        return StageResult(self._sources(), [stored], held_rows or 0)
 
     def hold_rows(self) -> StageResult:
         """List the rows of quarantined files, and the other rows that break a rule."""
-        reason = F.format_string(
-            "contract %d: %d breaking changes, %d failing cells",
-            "contract_id",
-            "breaking_changes",
-            "failed_records",
-        )
-        held_files = self._lake.read(self._work("verdicts")).where("NOT is_valid")
-        held_files = held_files.select("domain", "file_id", reason.alias("file_reason"))
-        screened = across_domains(
-            self._bronze,
-            lambda d, rows: screen(d, rows).select("row_id", "file_id", "is_rejected", "failed_rules"),
-        )
-        causes = {"held_by_contract": F.isnotnull("file_reason"), "held_by_rules": F.col("is_rejected")}
-        decision = named(outcome=first_label(causes), reason=F.coalesce("file_reason", "failed_rules"))
-        held = (
-            lookup(screened, held_files, ["domain", "file_id"])
-            .select("domain", "row_id", *decision)
-            .where(F.isnotnull("outcome"))
-        )
-        return self._decide("held", held, after="verdicts")
+        verdicts = self._lake.read(self._work("verdicts"))
+        stored = self._store(self._work("held"), promotion.held_rows(self._bronze, verdicts))
+        return StageResult(self._sources("verdicts"), [stored], stored.record_count)
 
     def find_superseded(self) -> StageResult:
         """Among the rows that are not held, list those that a later version replaces."""
-
-        def superseded(domain: Domain, rows: DataFrame) -> DataFrame:
-            remaining = rows.join(self._decisions(domain, "held"), "row_id", "left_anti")
-            reason = F.concat(F.lit("replaced by row "), "superseded_by")
-            return (
-                mark_superseded(domain, remaining)
-                .where(F.isnotnull("superseded_by"))
-                .select("row_id", *named(outcome=F.lit("superseded"), reason=reason))
-            )
-
-        return self._decide("superseded", across_domains(self._bronze, superseded), after="held")
+        superseded = promotion.superseded_rows(self._bronze, self._decisions("held"))
+        stored = self._store(self._work("superseded"), superseded)
+        return StageResult(self._sources("held"), [stored], stored.record_count)
 
     def write_silver(self) -> StageResult:
         """Write the rows that were set aside to quarantine, and all others to silver."""
+        spark, decisions = self._lake.spark, self._decisions("held", "superseded")
 
-        def write(domain: Domain) -> list[Asset]:
-            rows, set_aside = self._bronze[domain], self._decisions(domain, "held", "superseded")
-            table = silver_table(self._lake, domain)
+        def write(domain: Domain) -> tuple[Asset, Asset]:
+            rows = self._bronze[domain]
+            published = standardize(domain, promotion.without_decided(domain, rows, decisions))
             quarantine = f"quarantine/refresh/{self.refresh_id}/{domain.name}"
-            published = standardize(domain, rows.join(set_aside, "row_id", "left_anti"))
-            count, quarantined = run_together(
-                self._lake.spark,
-                partial(table.write, published, self._day),
-                partial(self._store, quarantine, rows.join(set_aside, "row_id")),
+            count, set_aside = run_together(
+                spark,
+                partial(silver_table(self._lake, domain).write, published, self._day),
+                partial(self._store, quarantine, promotion.with_decision(domain, rows, decisions)),
             )
-            return [Asset(self._lake.path(table.folder(self._day)), "silver", count), quarantined]
+            return self._silver_asset(domain, count), set_aside
 
-        silver, quarantined = zip(*run_for_each(self._lake.spark, write, CORE_DOMAINS).values())
-        sources = [*self._bronze_assets(), self._work_asset("held"), self._work_asset("superseded")]
+        silver, quarantined = zip(*run_for_each(spark, write, CORE_DOMAINS).values())
         rejected = sum(asset.record_count for asset in quarantined)
-        return StageResult(sources, [*silver, *quarantined], rejected)
+        return StageResult(self._sources("held", "superseded"), [*silver, *quarantined], rejected)
 
     def write_gold(self) -> StageResult:
         """Build the star schema from the written silver tables, and store the final account."""
         lake = self._lake
-        sources = {domain: silver_table(lake, domain) for domain in CORE_DOMAINS}
-        silver = {
-            domain: table.read(self._day, standardize(domain, self._bronze[domain]).schema)
-            for domain, table in sources.items()
-        }
+        silver = {domain: silver_table(lake, domain).read(self._day) for domain in CORE_DOMAINS}
         stored = build_star(lake, silver, self._inputs.read_or_empty("study_sites"))
-        gold = {domain: stored[name] for domain, name in MAIN_TABLES.items()}
-        account = lake.overwrite(self._work("account"), self._account(gold))
+        account = self._account({domain: stored[name] for domain, name in MAIN_TABLES.items()})
+        account = lake.overwrite(self._work("account"), account)
         published = dict(account.select("domain", "published").collect())
-        return StageResult(
-            [Asset(lake.path(t.folder(self._day)), "silver", published[d.code]) for d, t in sources.items()],
-            [Asset(lake.path(f"gold/{n}"), "gold", published[d.code]) for d, n in MAIN_TABLES.items()],
-        )
+        sources = [self._silver_asset(domain, published[domain.code]) for domain in CORE_DOMAINS]
+        targets = [
+            Asset(lake.path(f"gold/{name}"), "gold", published[domain.code])
+            for domain, name in MAIN_TABLES.items()
+        ]
+        return StageResult(sources, targets)
 
     def _account(self, gold: dict[Domain, DataFrame]) -> DataFrame:
         counts = [{"domain": code, "received": count} for code, count in self._received.items()]
-        set_aside = self._all_decisions("held", "superseded").groupBy("domain")
-        outcomes = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
         published = across_domains(
             gold, lambda _, rows: fact_counts(rows).toDF("published", "without_subject")
         )
         return (
             literal_table(self._lake.spark, counts, "domain string, received bigint")
-            .join(set_aside.agg(*outcomes), "domain", "left")
+            .join(promotion.outcome_counts(self._decisions("held", "superseded")), "domain", "left")
             .join(published, "domain")
             .fillna(0)
         )
 
-    def _decide(self, name: str, decisions: DataFrame, after: str) -> StageResult:
-        stored = self._store(self._work(name), decisions)
-        sources = [*self._bronze_assets(), self._work_asset(after)]
-        return StageResult(sources, [stored], stored.record_count)
+    def _work(self, name: str) -> str:
+        return f"work/refresh/{self.refresh_id}/{name}"
 
-    def _all_decisions(self, *names: str) -> DataFrame:
+    def _decisions(self, *names: str) -> DataFrame:
         paths = (self._lake.path(self._work(name)) for name in names)
-        return self._lake.spark.read.schema(_DECISIONS).parquet(*paths)
-
-    def _decisions(self, domain: Domain, *names: str) -> DataFrame:
-        return self._all_decisions(*names).where(F.col("domain") == domain.code).drop("domain")
+        return self._lake.spark.read.schema(promotion.DECISION_SCHEMA).parquet(*paths)
 
     def _store(self, table: str, rows: DataFrame) -> Asset:
         counter = RowCounter(rows)
         self._lake.overwrite(table, counter.rows)
         return Asset(self._lake.path(table), "bronze", counter.count)
 
-    def _work(self, name: str) -> str:
-        return f"work/refresh/{self.refresh_id}/{name}"
-
-    def _work_asset(self, name: str) -> Asset:
-        return Asset(self._lake.path(self._work(name)), "bronze")
-
-    def _bronze_assets(self) -> list[Asset]:
-        return [
+    def _sources(self, *work_tables: str) -> list[Asset]:
+        """What a stage reads: the bronze domains and the named results of earlier stages."""
+        bronze = [
             Asset(self._inputs.path(domain.table), "bronze", self._received[domain.code])
             for domain in CORE_DOMAINS
         ]
+        return bronze + [Asset(self._lake.path(self._work(name)), "bronze") for name in work_tables]
+
+    def _silver_asset(self, domain: Domain, count: int) -> Asset:
+        folder = silver_table(self._lake, domain).folder(self._day)
+        return Asset(self._lake.path(folder), "silver", count)
 
 
 def _unfinished_refresh(lake: Lake) -> str | None:
     names = files.list_names(lake.spark, lake.path(REFRESHES))
-    latest = max((name.removesuffix(".json") for name in names if name.endswith(".json")), default=None)
-    if latest is None or StageLog(lake, JOB_NAME, latest).is_done(_LAST_STAGE):
-        return None
-    return latest
+    ids = [name.removesuffix(".json") for name in names if name.endswith(".json")]
+    if ids and not StageLog(lake, JOB_NAME, ids[-1]).is_done(_LAST_STAGE):
+        return ids[-1]
+    return None
 
 
 def _new_refresh(inputs: Inputs, lake: Lake) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.domains import CORE_DOMAINS, Domain
 from cohortlake.functions.columns import named
 from cohortlake.operators.governance.profiling import exact_profile
-from cohortlake.operators.governance.run_events import run_facet, valid_events
+from cohortlake.operators.governance.run_events import dataset_field, run_facet, valid_events
 from cohortlake.operators.warehouse.silver import SILVER_COLUMNS, standardize
 from cohortlake.plans.silver.load import LoadCounts, load_domain, silver_table
 from cohortlake.session import run_for_each
@@ -37,13 +37,13 @@ def run_event_emission(
 
     run_ids = run_for_each(spark, load, CORE_DOMAINS).values()
     source, target = F.get("inputs", 0), F.get("outputs", 0)
-    subjects = "$.dataQuality.distinctCount.usubjid"
+    subjects = "facets.dataQuality.distinctCount.usubjid"
     facts = named(
-        input_name=source["name"],
-        output_name=target["name"],
+        input_name=dataset_field(source, "name"),
+        output_name=dataset_field(target, "name"),
         rows_read=run_facet("processingStats.rowsRead", "bigint"),
         rows_written=run_facet("processingStats.rowsWritten", "bigint"),
-        distinct_subjects=F.try_variant_get(target["facets"], subjects, "bigint"),
+        distinct_subjects=dataset_field(target, subjects, "bigint"),
     )
     return (
         valid_events(emitted_payloads(lake))

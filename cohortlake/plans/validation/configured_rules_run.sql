@@ -11,7 +11,8 @@ SELECT studyid, rule_name,
     if(rule_name = 'age_range', 'warning', 'error') AS severity,
     count(*) AS records_checked,
     count(*) FILTER (fails) AS records_failed,
-    round((100 * records_failed / records_checked)::DECIMAL(28, 10), 2)::DOUBLE AS failure_percentage,
+    round((100 * records_failed / records_checked)::DECIMAL(28, 10), 2)::DOUBLE
+        AS failure_percentage,
     records_failed = 0 AS passed,
     rule_name = 'birth_date_not_null' AS rule_broken
 FROM outcomes UNPIVOT INCLUDE NULLS (fails FOR rule_name IN (COLUMNS(* EXCLUDE (studyid))))

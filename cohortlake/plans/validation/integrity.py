@@ -33,7 +33,7 @@ def controlled_term_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the common issues in vital signs and labs per site, to send queries to the right one."""
+    """Count the common issues in vital signs and labs per site, to know whom to query."""
     measurements = Inputs(spark, data_dir).domains(MEASURED_DOMAINS)
     return integrity.issues_by_site(measurements, Star(spark, data_dir).subjects())
 

@@ -19,6 +19,7 @@ class _Written:
     version: int
     folder: str
     schema: StructType
+    key: list[str]
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class AtomicTable:
         rows, changes = self._current()
         if changes is None:
             return self._load(rows)
-        return self._overlay(self._load(rows), self._load(changes))
+        return _overlay(self._load(rows), self._load(changes), changes.key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be computed from the current content."""
@@ -60,9 +61,9 @@ class AtomicTable:
         if changes is None:
             self._write("changes", rows.select(*base.schema.names))
         elif changes.version - base.version + 1 < UPSERTS_PER_REWRITE:
-            self._write("changes", self._overlay(self._load(changes), rows))
+            self._write("changes", _overlay(self._load(changes), rows, self.key))
         else:
-            self.replace(self._overlay(self.read(), rows))
+            self.replace(_overlay(self.read(), rows, self.key))
 
     def as_sql(self) -> str:
         """A query for the current content, to define a catalog view with."""
@@ -71,13 +72,9 @@ class AtomicTable:
         if changes is None:
             return query
         changed = f"parquet.`{changes.folder}`"
-        same_key = " AND ".join(f"r.{name} = c.{name}" for name in self.key)
+        same_key = " AND ".join(f"r.{name} = c.{name}" for name in changes.key)
         return f"{query} r ANTI JOIN {changed} c ON {same_key} UNION ALL SELECT * FROM {changed}"
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        unchanged = older.join(newer.select(*self.key), list(self.key), "left_anti")
-        return unchanged.select(*older.columns).unionByName(newer)
-
     def _load(self, written: _Written) -> DataFrame:
         return formats.read(self.spark, written.folder, written.schema)
 
@@ -90,7 +87,7 @@ class AtomicTable:
             if files.exists(self.spark, f"{folder}/_VERSION"):
                 marker = json.loads(files.read_text(self.spark, f"{folder}/_VERSION"))
                 schema = StructType.fromJson(marker["schema"])
-                finished.append(_Written(marker["version"], folder, schema))
+                finished.append(_Written(marker["version"], folder, schema, marker["key"]))
         return max(finished, key=lambda written: written.version, default=None)
 
     def _current(self) -> tuple[_Written, _Written | None]:
@@ -104,5 +101,10 @@ class AtomicTable:
         spare = min(set(self._folders(part)) - {written.folder for written in in_use})
         formats.writer(rows).mode("overwrite").save(spare)
         version = 1 + max((written.version for written in in_use), default=0)
-        marker = {"version": version, "schema": rows.schema.jsonValue()}
+        marker = {"version": version, "schema": rows.schema.jsonValue(), "key": [*self.key]}
         files.create_text(self.spark, f"{spare}/_VERSION", json.dumps(marker))
+
+
+def _overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    unchanged = older.join(newer.select(*key), list(key), "left_anti")
+    return unchanged.select(*older.columns).unionByName(newer)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cohortlake.domains import CORE_DOMAINS, Domain
 from cohortlake.sources import files, formats
 from cohortlake.sources.documents import literal_table
+from cohortlake.sources.landing_zone import list_landed_files
 from cohortlake.sources.schemas import SCHEMAS
 
 BATCH_FILES_SETTING = "spark.cohortlake.stream.maxFilesPerBatch"
@@ -18,7 +19,10 @@ BATCH_FILES_SETTING = "spark.cohortlake.stream.maxFilesPerBatch"
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table as a file or folder ``<name>.parquet`` or ``<name>.csv``."""
+    """A folder that holds each table as a file or folder ``<name>.parquet`` or ``<name>.csv``.
+
+    In place of the arrival notices ``landing_files`` it may hold the files, under ``landing/``.
+    """
 
     spark: SparkSession
     folder: str
@@ -37,6 +41,8 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
         path = self.path(table)
+        if table == "landing_files" and self._has_only_landing_folder():
+            return list_landed_files(self.spark, self.folder)
         if path.endswith(".csv"):
             return self._read_csv(path, StructType.fromDDL(SCHEMAS[table]))
         return formats.read(self.spark, path, SCHEMAS[table])
@@ -63,6 +69,9 @@ class Inputs:
         folder = re.sub(r"([*?\[\]{}])", r"\\\1", self.folder.rstrip("/"))
         return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
+    def _has_only_landing_folder(self) -> bool:
+        return not self.has("landing_files") and files.exists(self.spark, f"{self.folder}/landing")
+
     def _read_csv(self, path: str, schema: StructType) -> DataFrame:
         """Match all-text columns by name in any case; text that is not of its type is null."""
         texts = self.spark.read.options(**formats.RFC_4180, enforceSchema=False).csv(path)

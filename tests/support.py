@@ -1,5 +1,6 @@
 """Building small input tables, and comparing results with DuckDB's."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,12 @@ from cohortlake.sources.schemas import SCHEMAS
 
 START = datetime(2024, 1, 1, 8, tzinfo=UTC)
 
+# Rows that break no rule, for tests to vary.
+SUBJECT = {"usubjid": "a", "age": 40, "sex": "F", "arm": "PLACEBO", "rfstdtc": "2024-01-10"}
+EVENT = {"usubjid": "a", "aeseq": 1, "aeterm": "Headache", "aesev": "MILD", "aeser": "N"}
+VITAL = {"usubjid": "a", "vsseq": 1, "vstestcd": "SYSBP", "vsstresn": 120.0}
+LAB = {"usubjid": "a", "lbseq": 1, "lbtestcd": "ALT", "lbornrlo": 7.0, "lbornrhi": 56.0}
+
 
 def at(**offset: float) -> datetime:
     """An instant so many days, hours or minutes after 2024-01-01 08:00 UTC."""
@@ -46,6 +54,11 @@ def deliver(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver_study(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Like :func:`deliver`, but all other input tables are delivered too, without rows."""
+    return deliver(folder, **{**dict.fromkeys(SCHEMAS, ()), **tables})
+
+
 def bronze(*rows: Mapping, first_id: int = 1, **shared: object) -> list[dict]:
     """Rows with ``shared`` values and loader columns: running ids, one file, a minute apart."""
     return [
@@ -54,6 +67,42 @@ def bronze(*rows: Mapping, first_id: int = 1, **shared: object) -> list[dict]:
     ]
 
 
+def notice(file_id: int, object_key: str, **values: object) -> dict:
+    """The arrival notice of a small readable file, unless ``values`` say otherwise."""
+    usual = {"request_id": 1, "event_time": at(), "bucket": "drop", "head_status": 200}
+    return {"file_id": file_id, "object_key": object_key, "size_bytes": 10, **usual, **values}
+
+
+def contract_version(*column_specs: Mapping) -> dict:
+    """The stored contract with the id 1 and the given columns."""
+    identity = {"contract_id": 1, "contract_name": "feed", "version": "1.0", "domain": "DM"}
+    terms = {"compatibility_mode": "backward", "column_specs": column_specs}
+    return {**identity, **terms, "created_at": at()}
+
+
+def lineage_step(source: str, target: str) -> dict:
+    """The lineage event ``source>target``, which reads one location and writes another."""
+    return {
+        "event_id": f"{source}>{target}",
+        "event_type": "transformation",
+        "event_time": at(),
+        "triggered_by": "job",
+        "input_assets": [{"location": source}],
+        "output_assets": [{"location": target, "record_count": 5}],
+    }
+
+
+def run_message(message_id: int, event_type: str, facets: Mapping | None = None) -> dict:
+    """A message of one and the same run, sent ``message_id`` seconds after the start."""
+    event = {
+        "eventType": event_type,
+        "eventTime": at(seconds=message_id).isoformat(),
+        "job": {"name": "load"},
+        "run": {"runId": "run-1", "facets": facets},
+    }
+    return {"message_id": message_id, "received_at": at(), "payload": json.dumps(event)}
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A result as plain dictionaries, with instants in UTC."""
     return rows.toArrow().to_pylist()
@@ -70,6 +119,12 @@ def column(rows: DataFrame, name: str) -> list:
     return [value for (value,) in tuples(rows, name)]
 
 
+def json_lines(folder: str) -> list[dict]:
+    """The records in all JSON files below a folder, in the order of the files' paths."""
+    texts = (path.read_text("utf-8") for path in sorted(Path(folder).rglob("[!.]*.json")))
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL files over the tables in a folder."""
     with duckdb.connect() as database:
@@ -84,7 +139,7 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal columns, types and rows in any order, up to floating-point noise."""
     assert actual.column_names == expected.column_names
-    assert [_type_name(t) for t in actual.schema.types] == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     actual_rows, expected_rows = (
         sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected)
     )
@@ -93,6 +148,21 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def t_distribution_tails(t: float, degrees_of_freedom: float) -> float:
+    """The two-sided p-value of Student's t, by integrating its density."""
+    half = (degrees_of_freedom + 1) / 2
+    log_scale = math.lgamma(half) - math.lgamma(half - 0.5)
+    grid = np.linspace(0, abs(t), 100_001)
+    density = np.exp(log_scale - half * np.log1p(grid**2 / degrees_of_freedom))
+    return 1 - 2 * np.trapezoid(density, grid) / math.sqrt(math.pi * degrees_of_freedom)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan of a frame after it has run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -109,8 +179,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def _type_name(kind: pa.DataType) -> str:
-    return "instant" if pa.types.is_timestamp(kind) and kind.tz else str(kind)
+def _type_names(table: pa.Table) -> list[str]:
+    return ["instant" if getattr(kind, "tz", None) else str(kind) for kind in table.schema.types]
 
 
 def _is_close(got: object, wanted: object) -> bool:
