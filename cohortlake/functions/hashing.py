@@ -30,11 +30,14 @@ def hmac_sha256(secret: str, text: ColumnOrName) -> Column:
     return digest(_OUTER_PAD, F.unhex(digest(_INNER_PAD, as_column(text).cast("binary"))))
 
 
-def content_checksum(columns: Sequence[str]) -> Column:
-    """An aggregate that changes with any cell of a group but not with the order of its rows."""
-    # The hash skips nulls, so their positions are hashed too.
-    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-    return F.md5(F.sum(row_hash.cast("decimal(28,0)")).cast("string"))
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of a row's cells. The built-in skips nulls, so their positions are hashed too."""
+    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+
+
+def checksum(row_hashes: ColumnOrName) -> Column:
+    """An aggregate that changes with any row of a group but not with the order of the rows."""
+    return F.md5(F.sum(as_column(row_hashes).cast("decimal(28,0)")).cast("string"))
 
 
 def sketch_key(value: ColumnOrName) -> Column:

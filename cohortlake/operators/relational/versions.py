@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import named
+from cohortlake.operators.relational.joins import lookup
 
 
 def arrival_order() -> Column:
@@ -43,7 +44,8 @@ def changed_versions(
     """
     values = [name for name in arrived.columns if name not in key]
     # A small load filters the stored table by broadcast, so the table itself is not shuffled.
-    affected = stored.join(arrived.select(*key), list(key), "left_semi")
+    # With a plain semi join, Spark 4.1 misjudges the partitioning of a table that is a union.
+    affected = lookup(stored, arrived.select(*key), key, "left_semi")
     pairs = arrived.join(affected.select(*key, F.struct(*values).alias("_old")), list(key), "left")
     old = F.col("_old")
     is_newer = old.isNull() | (arrival_order() > F.struct("_old.ingested_at", "_old.row_id"))

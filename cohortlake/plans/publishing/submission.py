@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import named, record
-from cohortlake.functions.hashing import content_checksum
+from cohortlake.functions.hashing import checksum, row_hash
 from cohortlake.functions.paths import folder_name
 from cohortlake.operators.governance import evidence
 from cohortlake.operators.governance.contract_gate import file_verdicts
@@ -51,15 +51,15 @@ def regulatory_audit_package(
         rows, table = items[item](), f"{package}/{item}"
         by_study = rows.withColumn("study", folder_name("studyid"))
         by_study.write.partitionBy("study").parquet(lake.path(table))
-        figures = record(record_count=F.count("*"), checksum=content_checksum(rows.columns))
-        entry = record(item=F.lit(item), figures=figures).alias("entry")
-        return lake.read(table, rows.schema).groupBy("studyid").agg(entry)
+        hashed = named(item=F.lit(item), row_hash=row_hash(rows.columns))
+        return lake.read(table, rows.schema).select("studyid", *hashed)
 
-    entries = union_all(run_for_each(spark, export, items).values())
-    return lake.overwrite(f"{package}/manifest", _manifest(entries, items), "json")
+    stored = union_all(run_for_each(spark, export, items).values())
+    return lake.overwrite(f"{package}/manifest", _manifest(stored, items), "json")
 
 
-def _manifest(entries: DataFrame, items: Iterable[str]) -> DataFrame:
+def _manifest(stored: DataFrame, items: Iterable[str]) -> DataFrame:
+    entry = F.struct("item", record(record_count=F.count("*"), checksum=checksum("row_hash")))
     figures = F.try_element_at("entries", "item")
     folder = F.format_string("%s/study=%s", "item", folder_name("studyid"))
     listing = named(
@@ -68,7 +68,9 @@ def _manifest(entries: DataFrame, items: Iterable[str]) -> DataFrame:
         checksum=figures["checksum"],
     )
     return (
-        entries.groupBy("studyid")
+        stored.groupBy("studyid", "item")
+        .agg(entry.alias("entry"))
+        .groupBy("studyid")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("entries"))
         .withColumn("item", F.explode(F.lit([*items])))
         .select("studyid", "item", *listing)

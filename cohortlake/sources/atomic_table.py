@@ -60,10 +60,14 @@ class AtomicTable:
         base, changes = self._current()
         if changes is None:
             self._write("changes", rows.select(*base.schema.names))
-        elif changes.version - base.version + 1 < UPSERTS_PER_REWRITE:
-            self._write("changes", _overlay(self._load(changes), rows, self.key))
+            return
+        # An overlay reads the new rows twice, so they are computed into a folder first.
+        formats.writer(rows).mode("overwrite").save(f"{self.path}/incoming")
+        incoming = formats.read(self.spark, f"{self.path}/incoming", rows.schema)
+        if changes.version - base.version + 1 < UPSERTS_PER_REWRITE:
+            self._write("changes", _overlay(self._load(changes), incoming, self.key))
         else:
-            self.replace(_overlay(self.read(), rows, self.key))
+            self.replace(_overlay(self.read(), incoming, self.key))
 
     def as_sql(self) -> str:
         """A query for the current content, to define a catalog view with."""

@@ -48,11 +48,7 @@ def _monitor(
 ) -> DataFrame:
     """Upsert the groups that each batch changes, which makes replaying a batch harmless."""
     table = lake.atomic(f"monitoring/{name}", key)
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # An upsert may read its rows twice, but the state must be updated only once.
-        table.upsert(lake.overwrite(f"work/last_batch/{name}", changed))
-
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    changes = aggregate.writeStream.outputMode("update")
+    writer = changes.foreachBatch(lambda changed, _: table.upsert(changed))
     run_streams(lake, {name: writer}, interval)
     return table.read() if table.exists() else literal_table(lake.spark, [], aggregate.schema)

@@ -149,7 +149,8 @@ def test_hmac_is_the_standard_one(apply, secret):
 
 def test_checksum_ignores_order_but_no_cell(spark):
     def checksum(*rows):
-        return frame(spark, "a string, b string", rows).agg(hashing.content_checksum("ab")).first()
+        table = frame(spark, "a string, b string", rows)
+        return table.agg(hashing.checksum(hashing.row_hash(table.columns))).first()
 
     rows = [("x", None), ("y", "z")]
     assert checksum(*rows) == checksum(*reversed(rows))

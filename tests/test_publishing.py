@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from cohortlake.domains import AE
-from cohortlake.functions.hashing import content_checksum
+from cohortlake.functions.hashing import checksum, row_hash
 from cohortlake.operators.governance.lineage import edges
 from cohortlake.plans import publishing
 from cohortlake.plans.publishing.exports import MANIFEST
@@ -95,7 +95,7 @@ def test_package_holds_all_evidence_of_each_study(spark, study_data, lake):
     (package,) = Path(lake.path("submissions")).iterdir()
     for entry in records(manifest.where("item = 'dataset_ae' AND record_count > 0")):
         rows = spark.read.parquet(str(package / entry["folder"]))
-        assert rows.agg(content_checksum(rows.columns)).first()[0] == entry["checksum"]
+        assert rows.agg(checksum(row_hash(rows.columns))).first()[0] == entry["checksum"]
 
 
 def test_package_of_one_study_holds_nothing_of_the_others(spark, odd_data):

@@ -6,9 +6,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from cohortlake.registry import has_sql, plans
-from tests.support import assert_same_rows, deliver_study, sql_result
+from tests.support import assert_same_rows, deliver_study, settings, sql_result
 
 PLANS_AT_ONCE = 6
+# The odd tables are joined by shuffles, as large tables are.
+WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -22,16 +24,17 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+def results(request, spark, data_dir, odd_data) -> Iterator[dict[str, Future]]:
     """The selected plans, started side by side because each leaves most cores idle."""
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
     pool = ThreadPoolExecutor(PLANS_AT_ONCE)
-    yield {
-        name: pool.submit(lambda plan: plan(spark, data_dir).toArrow(), plans()[name])
-        for name in names
-    }
-    pool.shutdown(cancel_futures=True)
+    with settings(spark, WITHOUT_BROADCASTS if data_dir == odd_data else {}):
+        yield {
+            name: pool.submit(lambda plan: plan(spark, data_dir).toArrow(), plans()[name])
+            for name in names
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in plans() if has_sql(name)])

@@ -69,7 +69,7 @@ def test_upserts_overlay_and_are_folded_in_without_growing_the_folders(spark, la
         table.upsert(pairs(spark, *changes.items()))
         expected |= changes
     assert tuples(table.read()) == tuples(spark.sql(table.as_sql())) == sorted(expected.items())
-    assert len(list(Path(table.path).iterdir())) == 4
+    assert len(list(Path(table.path).iterdir())) == 5
     table.replace(pairs(spark, (1, "only")))
     assert tuples(table.read()) == [(1, "only")]
 
