@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import named
+from cohortlake.functions.columns import is_true, named
 from cohortlake.functions.dates import utc_date
 from cohortlake.functions.paths import decode_key, last_part, object_location
 from cohortlake.operators.relational.graph import follow, reach
@@ -15,6 +15,8 @@ from cohortlake.sources.scratch import materialize
 INPUTS = "input_assets"
 OUTPUTS = "output_assets"
 
+_FEW_LOCATIONS = 4
+
 
 def with_totals(events: DataFrame) -> DataFrame:
     """Add each event's date, its numbers of assets and its totals of records."""
@@ -93,28 +95,41 @@ def source_locations(tables: Iterable[DataFrame], owner: str, notices: DataFrame
 class LineageGraph:
     """The events' links in one direction, stored once and then searched from many origins.
 
-    Searches take ``starts`` with the columns ``origin`` and ``location``. Locations and events
-    alternate on a path, so an event with many inputs and outputs is never expanded into pairs.
+    Searches take ``starts`` with the columns ``origin`` and ``location``. An ordinary event is
+    crossed in one join, from each of its near locations to each far one. An event with many on
+    both sides is entered first and left in a second join, which costs their sum, not their product.
     """
 
     def __init__(self, events: DataFrame, *, downstream: bool) -> None:
         near, far = (INPUTS, OUTPUTS) if downstream else (OUTPUTS, INPUTS)
-        self._events = materialize(_distinct_events(events, "event_type", "triggered_by"))
-        self._to_events = self._events.selectExpr(f"explode({near}) node", "event_id next_node")
-        self._to_locations = self._events.selectExpr("event_id node", f"explode({far}) next_node")
-
-    def events_from(self, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
-        """Per origin the events found, with their smallest ``depth``: 0 next to a start."""
-        seeds = follow(starts.selectExpr("origin", "location AS node"), self._to_events)
-        found = reach(seeds, [self._to_locations, self._to_events], max_depth)
-        details = self._events.select("event_id", "event_type", "triggered_by")
-        return lookup(found.withColumnRenamed("node", "event_id"), details, ["event_id"], "inner")
+        stored = materialize(_distinct_events(events, "event_type", "triggered_by"))
+        is_wide = is_true((F.size(near) > _FEW_LOCATIONS) & (F.size(far) > _FEW_LOCATIONS))
+        leave = F.explode(far).alias("next_node")
+        self._entered = stored.withColumn("node", F.explode(near))
+        self._across = self._entered.where(~is_wide).select("node", leave)
+        self._into_wide = self._entered.where(is_wide).selectExpr("node", "event_id AS next_node")
+        self._out_of_wide = stored.where(is_wide).select(F.col("event_id").alias("node"), leave)
+        self._has_wide = not self._out_of_wide.isEmpty()
 
     def locations_from(self, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
         """Per origin the locations reached, with their smallest ``depth``: 0 for the starts."""
-        seeds = starts.selectExpr("origin", "location AS node")
-        found = reach(seeds, [self._to_events, self._to_locations], max_depth)
-        return found.withColumnRenamed("node", "location")
+        return self._search(starts, max_depth).withColumnRenamed("node", "location")
+
+    def events_from(self, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
+        """Per origin the events found, with their smallest ``depth``: 0 next to a start."""
+        found = self._search(starts, max_depth).join(self._entered, "node")
+        events = found.groupBy("origin", "event_id", "event_type", "triggered_by")
+        return events.agg(F.min("depth").alias("depth"))
+
+    def _search(self, starts: DataFrame, max_depth: int | None) -> DataFrame:
+        return reach(starts.selectExpr("origin", "location AS node"), self._advance, max_depth)
+
+    def _advance(self, locations: DataFrame) -> DataFrame:
+        neighbours = follow(locations, self._across)
+        if not self._has_wide:
+            return neighbours
+        wide_events = follow(locations, self._into_wide).distinct()
+        return neighbours.union(follow(wide_events, self._out_of_wide))
 
 
 def _distinct_events(events: DataFrame, *details: str) -> DataFrame:

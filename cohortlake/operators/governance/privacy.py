@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.functions.columns import named
 from cohortlake.functions.dates import completed_years, text_date
 from cohortlake.functions.hashing import hmac_sha256
 from cohortlake.operators.relational.joins import lookup, union_all
@@ -46,3 +47,14 @@ def without_subjects(rows: DataFrame, forgotten: DataFrame) -> DataFrame:
 def of_subjects(rows: DataFrame, forgotten: DataFrame) -> DataFrame:
     """The rows that belong to one of the tombstoned subjects."""
     return lookup(rows, forgotten, ["usubjid"], "left_semi")
+
+
+def erasure_counts(rows: DataFrame, forgotten: DataFrame) -> DataFrame:
+    """One row: the rows there are, and how many rows and subjects the tombstones cover."""
+    marked = forgotten.withColumn("is_erased", F.lit(True))
+    figures = named(
+        rows_before=F.sum("count"),
+        rows_erased=F.sum(F.when(F.col("is_erased"), F.col("count"))),
+        subjects_erased=F.count("is_erased"),
+    )
+    return rows.groupBy("usubjid").count().join(marked, "usubjid", "left").agg(*figures).fillna(0)

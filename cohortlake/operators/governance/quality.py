@@ -94,6 +94,12 @@ def daily_metrics(tables: Mapping[Domain, DataFrame], drift: DataFrame) -> DataF
     return days.join(changes, _DAY, "left").fillna(0, ["schema_changes", "breaking_changes"])
 
 
+def period_start(report_type: str) -> Column:
+    """The first day of the daily or weekly period that an ``arrival_date`` falls into."""
+    start = week_start("arrival_date") if report_type == "weekly" else F.col("arrival_date")
+    return start.alias("period_start")
+
+
 def period_reports(daily: DataFrame, report_type: str) -> DataFrame:
     """Per day or week: totals, compliance, health, alerts, trends and the nested daily metrics."""
     # The daily rates are weighted as whole numbers, which keeps their mean exact.
@@ -118,8 +124,7 @@ def period_reports(daily: DataFrame, report_type: str) -> DataFrame:
         late_domains=F.concat_ws(", ", *late),
         domain_metrics=F.sort_array(F.collect_list(F.struct(*daily.columns))),
     )
-    start = week_start("arrival_date") if report_type == "weekly" else F.col("arrival_date")
-    periods = daily.groupBy(start.alias("period_start")).agg(*totals)
+    periods = daily.groupBy(period_start(report_type)).agg(*totals)
     return with_trends(periods.withColumns(_judgement()), report_type)
 
 

@@ -1,6 +1,6 @@
 """Breadth-first search from many origins at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,18 @@ from pyspark.sql.types import StructType
 from cohortlake.sources import formats, scratch
 
 
-def reach(seeds: DataFrame, steps: Sequence[DataFrame], max_depth: int | None = None) -> DataFrame:
+def follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Move each ``origin`` from its ``node`` along all ``links`` to their ``next_node``."""
+    return nodes.join(links, "node").selectExpr("origin", "next_node AS node")
+
+
+def reach(
+    seeds: DataFrame, advance: Callable[[DataFrame], DataFrame], max_depth: int | None = None
+) -> DataFrame:
     """Every ``origin`` and ``node`` that can be reached, with its smallest ``depth``.
 
-    ``seeds`` holds the origins' nodes at depth 0. Going one level deeper follows each of ``steps``
-    (``node``, ``next_node``) in turn; duplicates are removed in between, so a node with many ways
-    in and out costs their sum and not their product. Without ``max_depth`` the search ends when a
-    level finds nothing new.
+    ``seeds`` holds the origins' nodes at depth 0, and ``advance`` leads from such rows to their
+    neighbours. Without ``max_depth`` the search ends when a level finds nothing new.
 
     Each level is written once to the shared checkpoint folder. That keeps plans short, lets a lost
     executor cost one level at most, and the levels together are the result. Rows are distributed
@@ -34,21 +39,13 @@ def reach(seeds: DataFrame, steps: Sequence[DataFrame], max_depth: int | None =
         reached = formats.read(spark, folder, StructType([*schema]).add("depth", "integer"))
         if counter.count == 0 or depth == max_depth:
             break
-        level = formats.read(spark, f"{folder}/depth={depth}", schema)
-        for step in steps[:-1]:
-            level = follow(level, step).distinct()
-        level = _unseen(follow(level, steps[-1]), reached)
+        level = _unseen(advance(formats.read(spark, f"{folder}/depth={depth}", schema)), reached)
     return reached
 
 
-def follow(nodes: DataFrame, step: DataFrame) -> DataFrame:
-    """Move each ``origin`` from its ``node`` along all links of a step."""
-    return nodes.join(step, "node").selectExpr("origin", "next_node AS node")
-
-
 def _unseen(candidates: DataFrame, reached: DataFrame) -> DataFrame:
     """The distinct new candidates, by one aggregation instead of a distinct and an anti join."""
-    both = candidates.selectExpr("*", "true AS is_new").union(
+    both = candidates.selectExpr("origin", "node", "true AS is_new").union(
         reached.selectExpr("origin", "node", "false")
     )
     verdicts = both.groupBy("origin", "node").agg(F.bool_and("is_new").alias("is_new"))

@@ -4,7 +4,6 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlake.domains import ALL_DOMAINS, CORE_DOMAINS, Domain
 from cohortlake.operators.governance import lineage, privacy
@@ -35,19 +34,12 @@ def subject_erasure(spark: SparkSession, data_dir: str, lake_root: str | None =
         for day in set(table.days()) - {today}:
             if not privacy.of_subjects(table.read(day), forgotten).isEmpty():
                 table.write(privacy.without_subjects(table.read(day), forgotten), day)
-        erased = privacy.of_subjects(rows, forgotten)
-        rows_after, (rows_erased, subjects_erased) = run_together(
+        rows_after, expected = run_together(
             spark,
             lambda: table.write(privacy.without_subjects(rows, forgotten), today),
-            erased.agg(F.count("*"), F.count_distinct("usubjid")).first,
+            privacy.erasure_counts(rows, forgotten).first,
         )
-        return {
-            "domain": domain.code,
-            "rows_before": rows_erased + rows_after,
-            "rows_erased": rows_erased,
-            "subjects_erased": subjects_erased,
-            "rows_after": rows_after,
-        }
+        return {"domain": domain.code, **expected.asDict(), "rows_after": rows_after}
 
     counts = list(run_for_each(spark, erase, CORE_DOMAINS).values())
     audit_record = {"erased_at": datetime.now(UTC).isoformat(), "domains": counts}

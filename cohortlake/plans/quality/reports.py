@@ -58,13 +58,19 @@ def quality_report_run(
     first_day: str | None = None,
     last_day: str | None = None,
 ) -> DataFrame:
-    """Write a daily or weekly quality report: figures, compliance, health status and alerts."""
+    """Write a daily or weekly quality report: figures, compliance, health status and alerts.
+
+    The days between the two limits are measured anew. Each period that they touch is then reported
+    from all stored days, so a run for one day updates its week and compares it with the last.
+    """
     if report_type not in quality.PERIOD_DAYS:
         raise ValueError(f"Unknown report type {report_type!r}; expected daily or weekly")
     lake = Lake(spark, lake_root)
     daily = quality_domain_daily(spark, data_dir, lake.root, first_day=first_day, last_day=last_day)
-    periods = quality.period_reports(daily, report_type).withColumnsRenamed(
-        {"processed": "total_processed", "quarantined": "total_quarantined"}
+    periods = materialize(
+        quality.period_reports(lake.atomic(DAILY_METRICS).read(), report_type)
+        .join(daily.select(quality.period_start(report_type)), "period_start", "left_semi")
+        .withColumnsRenamed({"processed": "total_processed", "quarantined": "total_quarantined"})
     )
     documents = _report_documents(periods, report_type, environment)
     lake.overwrite_partitions(f"metadata/quality/{report_type}", documents, "period_start", "json")

@@ -1,7 +1,9 @@
 """Result tables that are kept up to date as rows arrive.
 
-A report counts however late it comes, so these streams set no watermark and keep one small state
-row per result row. Tasks combine their rows before they reach the state, so hot keys cost nothing.
+A report counts however late it comes, so these streams set no watermark and their state never
+expires: one small row per result row, and for run states also the id of each message. Give them the
+RocksDB state store, as ``build_session`` does. Tasks combine the rows of a result key before the
+shuffle, so a hot day, run or event updates its state only once per batch.
 """
 
 from collections.abc import Sequence

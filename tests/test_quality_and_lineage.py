@@ -53,6 +53,16 @@ def test_daily_reports_carry_health_alerts_trends_and_domain_metrics(spark, inbo
         quality.quality_report_run(spark, data_dir, report_type="hourly")
 
 
+def test_report_on_one_day_covers_its_week_and_compares_with_stored_ones(spark, inbox, lake):
+    days = [{"ingested_at": at(days=day)} for day in (0, 7, 8)]
+    data_dir = deliver_study(inbox, raw_vs=bronze(*days, **VITAL))
+    quality.quality_report_run(spark, data_dir, lake.root, last_day="2024-01-08")
+    reports = quality.quality_report_run(spark, data_dir, lake.root, first_day="2024-01-09")
+    assert tuples(reports, "week_start", "total_processed") == [(date(2024, 1, 8), 2)]
+    _, latest = json_lines(lake.path("metadata/quality/weekly"))
+    assert latest["comparison"]["volume_change_pct"] == 100
+
+
 def test_searches_take_given_starts_and_depths(spark, inbox):
     chain = [lineage_step(f"t{n}", f"t{n + 1}") for n in range(4)]
     data_dir = deliver(inbox, lineage_events=[*chain, lineage_step("t4", "t2")])
@@ -62,6 +72,17 @@ def test_searches_take_given_starts_and_depths(spark, inbox):
     assert tuples(upstream, "depth", "event_id") == [(0, "t2>t3"), (1, "t1>t2"), (1, "t4>t2")]
 
 
+def test_search_crosses_an_event_with_many_inputs_and_outputs(spark, inbox):
+    sides = {
+        side: [{"location": f"{side[0]}{n}"} for n in range(50)]
+        for side in ("input_assets", "output_assets")
+    }
+    events = [lineage_step("start", "i7"), lineage_step("i", "o") | sides, lineage_step("o9", "i8")]
+    data_dir = deliver(inbox, lineage_events=events)
+    found = lineage.lineage_downstream(spark, data_dir, starts=["start"])
+    assert tuples(found, "depth", "event_id") == [(0, "start>i7"), (1, "i>o"), (2, "o9>i8")]
+
+
 def test_rerun_archives_no_event_twice(spark, inbox, lake):
     for steps in (["a"], ["a", "b"]):
         data_dir = deliver(inbox, lineage_events=[lineage_step(name, "z") for name in steps])

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.operators.relational.graph import reach
+from cohortlake.operators.relational.graph import follow, reach
 from cohortlake.operators.relational.intervals import overlapping_pairs
 from cohortlake.operators.relational.joins import lookup
 from cohortlake.operators.relational.ordering import nearest_value, number_in_group
@@ -112,7 +112,8 @@ def test_search_equals_a_queue_on_a_graph_with_cycles_and_a_hub(spark, max_depth
                 expected[origin, node] = depth
                 queue.extend((end, depth + 1) for start, end in links if start == node)
     seeds = frame(spark, "origin int, node int", [(0, 0), (0, 0), (4, 4), (99, 99)])
-    found = reach(seeds, [frame(spark, "node int, next_node int", links)], max_depth)
+    graph = frame(spark, "node int, next_node int", links)
+    found = reach(seeds, lambda nodes: follow(nodes, graph), max_depth)
     assert tuples(found) == sorted((*pair, depth) for pair, depth in expected.items())
 
 
