@@ -13,7 +13,7 @@ from cohortlake.domains import Domain
 from cohortlake.functions.columns import first_label, named
 from cohortlake.operators.governance.validation import screen
 from cohortlake.operators.relational.joins import across_domains, lookup
-from cohortlake.operators.warehouse.silver import mark_superseded
+from cohortlake.operators.warehouse.silver import mark_superseded, repeated_records
 
 HELD_BY_CONTRACT = "held_by_contract"
 HELD_BY_RULES = "held_by_rules"
@@ -49,8 +49,9 @@ def superseded_rows(tables: Mapping[Domain, DataFrame], held: DataFrame) -> Data
     reason = F.concat(F.lit("replaced by row "), "superseded_by")
 
     def superseded(domain: Domain, rows: DataFrame) -> DataFrame:
+        remaining = without_decided(domain, rows, held)
         return (
-            mark_superseded(domain, without_decided(domain, rows, held))
+            mark_superseded(domain, remaining, repeated_records(domain, remaining))
             .where(F.isnotnull("superseded_by"))
             .select("row_id", *named(outcome=F.lit(SUPERSEDED), reason=reason))
         )

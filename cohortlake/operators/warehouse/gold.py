@@ -7,7 +7,7 @@ at any size, and unlike running numbers they need no global sort and survive a r
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.domains import AE, LB, VS, Domain
@@ -64,10 +64,10 @@ def subject_dimension(demographics: DataFrame) -> DataFrame:
 def site_dimension(subjects: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per site and country among the subjects, keyed by its first subject."""
     places = subjects.groupBy("site_id", "country").agg(F.min("subject_key").alias("site_key"))
-    conflicts = places.groupBy("site_id").agg((F.count("*") > 1).alias("country_conflict"))
-    regions = sites.selectExpr("siteid AS site_id", "region")
-    described = lookup(lookup(places, conflicts, ["site_id"], "inner"), regions, ["site_id"])
-    return described.select("site_key", "site_id", "country", "region", "country_conflict")
+    # The window sees one row per country, however many subjects a site has.
+    conflict = (F.count("*").over(Window.partitionBy("site_id")) > 1).alias("country_conflict")
+    located = lookup(places, sites.selectExpr("siteid AS site_id", "region"), ["site_id"])
+    return located.select("site_key", "site_id", "country", "region", conflict)
 
 
 def date_dimension(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import paths
 from cohortlake.functions.columns import first_label, named, record
 from cohortlake.functions.dates import seconds_between
+from cohortlake.operators.relational.joins import lookup
 from cohortlake.operators.relational.ordering import nearest_value
 
 MAX_FILE_BYTES = 5 * 1024**3
@@ -85,9 +86,10 @@ def triage_refused(notices: DataFrame) -> DataFrame:
     files = judge_notices(notices).selectExpr(
         *key, "event_time", "NOT is_admitted AS is_refused", "file_id", "reason"
     )
+    refused_keys = files.where("is_refused").select(*key).distinct()
     # At equal times admitted files sort first, so that only strictly later ones lie ahead.
     followed = nearest_value(
-        files.distinct(),
+        lookup(files, refused_keys, key, "left_semi").distinct(),
         key,
         ["event_time", "is_refused", "file_id"],
         F.when(~F.col("is_refused"), record(file_id="file_id", event_time="event_time")),

@@ -75,20 +75,22 @@ def dropped_rows(domain: Domain, rows: DataFrame) -> DataFrame:
     return rows.where(~is_true(is_kept(domain))).withColumn("drop_reason", drop_reason(domain))
 
 
-def mark_superseded(domain: Domain, rows: DataFrame) -> DataFrame:
-    """Add ``version_count`` and, to all but a record's latest version, ``superseded_by``.
+def repeated_records(domain: Domain, rows: DataFrame) -> DataFrame:
+    """The natural keys that have several versions, found without shuffling the rows' contents.
 
-    A row with an incomplete natural key is a record of its own. Versions are compared by key and
-    arrival alone, so the rows' contents need no shuffle while the repeated keys are few.
+    A row with an incomplete key is a record of its own.
     """
-    key = domain.natural_key
     latest = F.max_by("row_id", arrival_order()).alias("latest_row_id")
-    repeated = repeated_keys(rows.where(all_present(*key)), key, latest)
+    return repeated_keys(rows.where(all_present(*domain.natural_key)), domain.natural_key, latest)
+
+
+def mark_superseded(domain: Domain, rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``version_count`` and, to all but a record's latest version, ``superseded_by``."""
     marks = {
         "version_count": F.coalesce("version_count", F.lit(1)),
         "superseded_by": F.nullif("latest_row_id", "row_id"),
     }
-    return lookup(rows, repeated, key).withColumns(marks).drop("latest_row_id")
+    return lookup(rows, repeated, domain.natural_key).withColumns(marks).drop("latest_row_id")
 
 
 def enrollments_to_demographics(forms: DataFrame) -> DataFrame:

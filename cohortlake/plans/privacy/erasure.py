@@ -26,7 +26,8 @@ def subject_erasure(spark: SparkSession, data_dir: str, lake_root: str | None =
 
     Earlier processing dates are cleared of them too. Bronze stays as it was delivered.
     """
-    inputs, lake, today = Inputs(spark, data_dir), Lake(spark, lake_root), processing_day()
+    inputs = Inputs(spark, data_dir, sees_erased=True)
+    lake, today = Lake(spark, lake_root), processing_day()
     forgotten = privacy.tombstones(inputs.read("erasure_requests"))
 
     def erase(domain: Domain) -> dict:
@@ -49,7 +50,7 @@ def subject_erasure(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 def erasure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every location that the data of subjects who asked to be forgotten may have reached."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, sees_erased=True)
     forgotten = privacy.tombstones(inputs.read("erasure_requests"))
     their_rows = (privacy.of_subjects(r, forgotten) for r in inputs.domains(ALL_DOMAINS).values())
     landed = lineage.source_locations(their_rows, "usubjid", inputs.read("landing_files"))

@@ -49,7 +49,7 @@ def regulatory_audit_package(
 
     def export(item: str) -> DataFrame:
         rows, table = items[item](), f"{package}/{item}"
-        by_study = rows.withColumn("study", folder_name("studyid"))
+        by_study = rows.withColumn("study", folder_name("studyid")).hint("rebalance", "study")
         by_study.write.partitionBy("study").parquet(lake.path(table))
         hashed = named(item=F.lit(item), row_hash=row_hash(rows.columns))
         return lake.read(table, rows.schema).select("studyid", *hashed)

@@ -15,6 +15,7 @@ from cohortlake.sources.archive import Archive
 from cohortlake.sources.atomic_table import AtomicTable
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import Lake
+from cohortlake.sources.scratch import materialize
 
 UNKEYED_EVENTS = Archive("quarantine/unkeyed/ae", key="row_id", dated_by="ingested_at")
 
@@ -28,7 +29,7 @@ def silver_lab_dedup(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Keep the latest version of each lab result, and quarantine the versions it replaces."""
     lake = Lake(spark, lake_root)
     results = Inputs(spark, data_dir).read(LB.table).where(silver.is_kept(LB))
-    marked = silver.mark_superseded(LB, results)
+    marked = silver.mark_superseded(LB, results, materialize(silver.repeated_records(LB, results)))
     numbers = {name: finite(name) for name in ("lbstresn", "lbornrlo", "lbornrhi")}
     latest = marked.where(F.isnull("superseded_by")).drop("superseded_by").withColumns(numbers)
     replaced = marked.where(F.isnotnull("superseded_by"))

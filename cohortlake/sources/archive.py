@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.functions.dates import utc_date
 from cohortlake.functions.paths import date_folders, folder_name, partition_path
+from cohortlake.sources import files
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.formats import Schema
 from cohortlake.sources.lake import Lake, folder_writer
@@ -33,8 +33,10 @@ class Archive:
     def append(self, lake: Lake, rows: DataFrame) -> None:
         """Add the records that are not stored yet, so that a repeated or resumed run is safe."""
         fresh = rows.dropDuplicates([self.key])
-        if lake.exists(self.table):
-            fresh = fresh.join(self._stored_keys(lake, rows), self.key, "left_anti")
+        if months := self._stored_months(lake, rows):
+            key_only = StructType([rows.schema[self.key]])
+            reader = lake.spark.read.option("recursiveFileLookup", True)
+            fresh = fresh.join(reader.load(months, self.file_format, key_only), self.key, "anti")
         folders = self._folders()
         writer = folder_writer(fresh.withColumns(folders), [*folders], self.key, self.file_format)
         writer.mode("append").save(lake.path(self.table))
@@ -57,12 +59,16 @@ class Archive:
             del folders["day"]
         return folders
 
-    def _stored_keys(self, lake: Lake, rows: DataFrame) -> DataFrame:
-        """Keys in the months that ``rows`` span. A copy cannot lie in any other folder."""
-        day = utc_date(self.dated_by)
-        month = F.year(day) * 12 + F.month(day)
-        first, last = rows.agg(F.min(month), F.max(month)).first()
-        schema = StructType([rows.schema[self.key]]).add("year", "integer").add("month", "integer")
-        stored = lake.read(self.table, schema, self.file_format)
-        in_span = (F.col("year") * 12 + F.col("month")).between(first, last)
-        return stored.where(in_span).select(self.key)
+    def _stored_months(self, lake: Lake, rows: DataFrame) -> str | None:
+        """A pattern for the stored months that ``rows`` fall into, if there are any.
+
+        A copy cannot lie in another month, so the rest of the archive is not even listed.
+        """
+        if not lake.exists(self.table):
+            return None
+        dated = date_folders(self.dated_by)
+        month = partition_path({part: dated[part] for part in ("year", "month")})
+        months = ",".join(path for (path,) in rows.select(month).distinct().collect())
+        groups = "".join(f"/{name}=*" for name in self.grouped_by)
+        pattern = f"{files.escape_pattern(lake.path(self.table))}{groups}/{{{months}}}"
+        return pattern if months and files.any_match(lake.spark, pattern) else None

@@ -1,5 +1,6 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -32,6 +33,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def escape_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches any file or folder."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

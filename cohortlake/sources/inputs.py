@@ -1,6 +1,5 @@
 """The input tables: bronze domains, arrival notices, contracts, sites and event feeds."""
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -8,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.domains import CORE_DOMAINS, Domain
+from cohortlake.domains import ALL_DOMAINS, CORE_DOMAINS, Domain
 from cohortlake.sources import files, formats
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.landing_zone import list_landed_files
 from cohortlake.sources.schemas import SCHEMAS
 
 BATCH_FILES_SETTING = "spark.cohortlake.stream.maxFilesPerBatch"
+HIDE_ERASED_SETTING = "spark.cohortlake.hideErasedSubjects"
 
 
 @dataclass(frozen=True)
@@ -22,10 +22,15 @@ class Inputs:
     """A folder that holds each table as a file or folder ``<name>.parquet`` or ``<name>.csv``.
 
     In place of the arrival notices ``landing_files`` it may hold the files, under ``landing/``.
+
+    Bronze keeps the rows of subjects who asked to be forgotten. With the setting
+    ``spark.cohortlake.hideErasedSubjects`` they are left out of every read, so that no rebuild
+    brings them back; only the jobs that account for them ask for ``sees_erased``.
     """
 
     spark: SparkSession
     folder: str
+    sees_erased: bool = False
 
     def path(self, table: str) -> str:
         """Where a table lies. CSV is used only if there is no Parquet."""
@@ -44,8 +49,8 @@ class Inputs:
         if table == "landing_files" and self._has_only_landing_folder():
             return list_landed_files(self.spark, self.folder)
         if path.endswith(".csv"):
-            return self._read_csv(path, StructType.fromDDL(SCHEMAS[table]))
-        return formats.read(self.spark, path, SCHEMAS[table])
+            return self._visible(table, self._read_csv(path, StructType.fromDDL(SCHEMAS[table])))
+        return self._visible(table, formats.read(self.spark, path, SCHEMAS[table]))
 
     def read_or_empty(self, table: str) -> DataFrame:
         """An optional table; without rows if it was not delivered."""
@@ -66,8 +71,16 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         reader = reader.option("maxFilesPerTrigger", batch_size)
         # As a pattern, the path may name a single file as well as a folder.
-        folder = re.sub(r"([*?\[\]{}])", r"\\\1", self.folder.rstrip("/"))
-        return reader.parquet(f"{folder}/{{{table}.parquet}}")
+        pattern = f"{files.escape_pattern(self.folder.rstrip('/'))}/{{{table}.parquet}}"
+        return self._visible(table, reader.parquet(pattern))
+
+    def _visible(self, table: str, rows: DataFrame) -> DataFrame:
+        if self.sees_erased or table not in {domain.table for domain in ALL_DOMAINS}:
+            return rows
+        if self.spark.conf.get(HIDE_ERASED_SETTING, "false").lower() != "true":
+            return rows
+        requests = self.read("erasure_requests").select("usubjid")
+        return rows.join(requests, "usubjid", "left_anti").select(*rows.columns)
 
     def _has_only_landing_folder(self) -> bool:
         return not self.has("landing_files") and files.exists(self.spark, f"{self.folder}/landing")

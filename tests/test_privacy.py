@@ -5,14 +5,16 @@ from datetime import date
 
 import pytest
 
+from cohortlake import streaming
 from cohortlake.domains import ALL_DOMAINS, DM
-from cohortlake.plans import privacy, silver
+from cohortlake.plans import gold, privacy, silver
 from cohortlake.plans.privacy.deidentify import SECRET_SETTING
 from cohortlake.plans.privacy.erasure import ERASURE_AUDIT
 from cohortlake.plans.silver.load import silver_table
-from cohortlake.sources.inputs import Inputs
+from cohortlake.sources.inputs import HIDE_ERASED_SETTING, Inputs
 from tests.support import (
     SUBJECT,
+    VITAL,
     assert_same_rows,
     at,
     bronze,
@@ -73,6 +75,20 @@ def test_erasure_also_clears_earlier_days_and_leaves_bronze(spark, inbox, lake):
     assert audit_record["domains"][0]["rows_erased"] == 2
 
 
+def test_hidden_subjects_reach_no_job_but_the_erasure_itself(spark, inbox):
+    owners = [{}, {"usubjid": "b"}, {"usubjid": None}]
+    data_dir = deliver_study(
+        inbox,
+        raw_dm=bronze(*owners, **SUBJECT),
+        raw_vs=bronze(*owners, **VITAL),
+        erasure_requests=[REQUEST, {**REQUEST, "erasure_id": 2, "usubjid": None}],
+    )
+    with settings(spark, {HIDE_ERASED_SETTING: "true"}):
+        assert column(gold.dim_subject(spark, data_dir), "usubjid") == ["b"]
+        assert tuples(streaming.stream_bronze_to_silver(spark, data_dir)) == [(1, 1, 1, 1)]
+        assert ("DM", 2, 1, 1, 1) in tuples(privacy.subject_erasure(spark, data_dir))
+
+
 def test_impact_is_traced_beyond_ten_steps(spark, inbox):
     places = ["s3://drop/a b.csv", *(f"t{n}" for n in range(12))]
     data_dir = deliver_study(
