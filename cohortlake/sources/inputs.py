@@ -3,11 +3,12 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from cohortlake.domains import ALL_DOMAINS, CORE_DOMAINS, Domain
+from cohortlake.functions.numbers import whole_part
 from cohortlake.sources import files, formats
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.landing_zone import list_landed_files
@@ -16,6 +17,9 @@ from cohortlake.sources.schemas import SCHEMAS
 BATCH_FILES_SETTING = "spark.cohortlake.stream.maxFilesPerBatch"
 HIDE_ERASED_SETTING = "spark.cohortlake.hideErasedSubjects"
 
+# By default a stream skips files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -69,7 +73,7 @@ class Inputs:
         """
         batch_size = self.spark.conf.get(BATCH_FILES_SETTING, "10000")
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        reader = reader.option("maxFilesPerTrigger", batch_size)
+        reader = reader.options(maxFilesPerTrigger=batch_size, maxFileAge=_ANY_AGE)
         # As a pattern, the path may name a single file as well as a folder.
         pattern = f"{files.escape_pattern(self.folder.rstrip('/'))}/{{{table}.parquet}}"
         return self._visible(table, reader.parquet(pattern))
@@ -89,9 +93,10 @@ class Inputs:
         """Match all-text columns by name in any case; text that is not of its type is null."""
         texts = self.spark.read.options(**formats.RFC_4180, enforceSchema=False).csv(path)
         delivered = {name.lower(): texts[index] for index, name in enumerate(texts.columns)}
-        return texts.select(
-            *(
-                delivered.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name)
-                for field in schema
-            )
-        )
+
+        def typed(field: StructField) -> Column:
+            text = delivered.get(field.name, F.lit(None))
+            value = whole_part(text) if isinstance(field.dataType, IntegralType) else text
+            return value.try_cast(field.dataType).alias(field.name)
+
+        return texts.select(*map(typed, schema))

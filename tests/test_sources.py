@@ -44,7 +44,7 @@ def test_every_value_survives_each_format(spark, lake, file_format):
 
 
 def test_csv_input_is_matched_by_name_and_cast_leniently(spark, tmp_path):
-    (tmp_path / "raw_dm.csv").write_text('AGE,Extra,USUBJID\n41,x,"a,b"\nold,x,c\n')
+    (tmp_path / "raw_dm.csv").write_text('AGE,Extra,USUBJID\n41.5,x,"a,b"\nold,x,c\n')
     rows = Inputs(spark, str(tmp_path)).read("raw_dm")
     assert tuples(rows, "usubjid", "age", "sex") == [("a,b", 41, None), ("c", None, None)]
 

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order, the batches and the restarts."""
 
+import os
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -13,8 +14,10 @@ from cohortlake.sources.archive import Archive
 from cohortlake.sources.atomic_table import AtomicTable
 from cohortlake.sources.inputs import BATCH_FILES_SETTING
 from tests.support import (
+    VITAL,
     assert_same_rows,
     at,
+    bronze,
     deliver,
     notice,
     run_message,
@@ -52,6 +55,13 @@ def test_stream_without_any_file_has_an_empty_result(spark, inbox, name):
     assert getattr(streaming, name)(spark, str(inbox)).count() == 0
 
 
+def test_file_that_is_copied_in_with_an_old_date_is_not_skipped(spark, inbox, lake):
+    streaming.stream_bronze_to_silver(spark, deliver(inbox, raw_vs=bronze(VITAL)), lake.root)
+    data_dir = deliver(inbox, raw_vs=bronze(VITAL, first_id=2))
+    os.utime(inbox / "raw_vs.parquet" / "part-1.parquet", (at().timestamp(), at().timestamp()))
+    assert tuples(streaming.stream_bronze_to_silver(spark, data_dir, lake.root)) == [(1, 2, 0, 1)]
+
+
 def run_with_a_crash(stream, monkeypatch, owner, write_name):
     """Let a batch fail after it has written, so that the next run has to replay it."""
     write = getattr(owner, write_name)
