@@ -48,7 +48,7 @@ def stream_landing_to_bronze(
     figures = named(
         files_admitted=F.count_if(is_admitted),
         files_refused=F.count_if(~is_admitted),
-        bytes_admitted=F.sum(F.when(is_admitted, F.col("file_size_bytes")).otherwise(0)),
+        bytes_admitted=F.try_sum(F.when(is_admitted, F.col("file_size_bytes")).otherwise(0)),
     )
     day = utc_date("event_time").alias("arrival_date")
     return admitted.union(refused).groupBy("source_system", "domain", day).agg(*figures)
