@@ -50,7 +50,8 @@ def deliver(folder: Path, **tables: Iterable[Mapping]) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         file = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(arrow_table(SCHEMAS[name], rows), file)
+        pq.write_table(arrow_table(SCHEMAS[name], rows), table / ".upload")
+        (table / ".upload").rename(file)
     return str(folder)
 
 

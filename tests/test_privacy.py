@@ -63,13 +63,16 @@ def test_only_development_runs_without_a_secret(spark, odd_data):
 
 def test_erasure_also_clears_earlier_days_and_leaves_bronze(spark, inbox, lake):
     subjects = bronze({}, {}, {"usubjid": "A"}, **SUBJECT)
-    data_dir = deliver_study(inbox, raw_dm=subjects, erasure_requests=[REQUEST] * 2)
+    data_dir = deliver_study(
+        inbox, raw_dm=subjects, raw_vs=bronze(VITAL), erasure_requests=[REQUEST] * 2
+    )
     silver.bronze_to_silver_run(spark, data_dir, lake.root, processing_date="2024-05-01")
     counts = privacy.subject_erasure(spark, data_dir, lake.root)
 
     assert ("DM", 3, 2, 1, 1) in tuples(counts)
     assert column(silver_table(lake, DM).read(date(2024, 5, 1)), "usubjid") == ["A"]
     assert column(lake.read("silver/dm"), "usubjid") == ["A", "A"]
+    assert lake.read("silver/vs").count() == 0
     assert Inputs(spark, data_dir).read(DM.table).count() == 3
     (audit_record,) = json_lines(lake.path(ERASURE_AUDIT))
     assert audit_record["domains"][0]["rows_erased"] == 2

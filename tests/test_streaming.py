@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order, the batches and the restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -14,6 +16,7 @@ from cohortlake.sources.archive import Archive
 from cohortlake.sources.atomic_table import AtomicTable
 from cohortlake.sources.inputs import BATCH_FILES_SETTING
 from tests.support import (
+    EVENT,
     VITAL,
     assert_same_rows,
     at,
@@ -62,6 +65,27 @@ def test_file_that_is_copied_in_with_an_old_date_is_not_skipped(spark, inbox, la
     assert tuples(streaming.stream_bronze_to_silver(spark, data_dir, lake.root)) == [(1, 2, 0, 1)]
 
 
+def test_stream_with_an_interval_keeps_its_table_current_until_stopped(spark, inbox, lake):
+    alerts = lake.atomic("monitoring/serious_events")
+    data_dir = deliver(inbox, raw_ae=[])
+    with ThreadPoolExecutor(1) as pool:
+        stream = streaming.stream_serious_event_deadlines
+        running = pool.submit(stream, spark, data_dir, lake.root, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for reports in (1, 2):
+                deliver(inbox, raw_ae=bronze({"aeser": "Y"}, first_id=reports, **EVENT))
+                # A batch that was under way may not have seen the file; the next one has.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert tuples(alerts.read(), "usubjid", "report_count") == [("a", reports)]
+        finally:
+            query.stop()
+    assert running.result().count() == 1
+
+
 def run_with_a_crash(stream, monkeypatch, owner, write_name):
     """Let a batch fail after it has written, so that the next run has to replay it."""
     write = getattr(owner, write_name)
