@@ -14,6 +14,7 @@ from cohortlake.operators.relational.joins import lookup
 from cohortlake.operators.relational.ordering import number_in_group
 from cohortlake.operators.relational.versions import arrival_order
 from cohortlake.operators.warehouse.silver import is_kept
+from cohortlake.sources.scratch import materialize
 from cohortlake.terminology import HIGH_DOSE, LOW_DOSE, PLACEBO, SEVERITIES
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -156,16 +157,15 @@ def concurrent_medications(events: DataFrame, medications: DataFrame) -> DataFra
     episodes = events.selectExpr(
         "row_id AS ae_row_id", "usubjid", "ae_preferred_term AS aedecod", "start_date", "end_date"
     ).where(in_order)
-    pairs = overlapping_pairs(episodes, courses, "usubjid").select(
-        *named(
-            ae_row_id="left.ae_row_id",
-            cm_row_id="right.row_id",
-            usubjid="left.usubjid",
-            aedecod="left.aedecod",
-            cmtrt="right.cmtrt",
-            started_during_event=F.col("right.start_date") >= F.col("left.start_date"),
-        )
+    pair = named(
+        ae_row_id="left.ae_row_id",
+        cm_row_id="right.row_id",
+        usubjid="left.usubjid",
+        aedecod="left.aedecod",
+        cmtrt="right.cmtrt",
+        started_during_event=F.col("right.start_date") >= F.col("left.start_date"),
     )
+    pairs = materialize(overlapping_pairs(episodes, courses, "usubjid").select(*pair))
     untreated = episodes.join(pairs.select("ae_row_id").distinct(), "ae_row_id", "left_anti")
     return pairs.unionByName(untreated.drop("start_date", "end_date"), allowMissingColumns=True)
 
