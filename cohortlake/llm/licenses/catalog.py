@@ -147,7 +147,7 @@ def _named_licenses() -> Iterator[tuple[str, str, str]]:
         for version in versions:
             issued = f"{name}( as published by the free software foundation)?( either)?"
             issued += _version(version)
-            later = " or (at your option )?(any )?later"
+            later = "( of the license)? or (at your option )?(any )?later"
             yield f"{family}-{version}-or-later", "copyleft", issued + later
             yield f"{family}-{version}", "copyleft", issued
         yield family, "copyleft", name

@@ -1,6 +1,7 @@
+-- The exact columns of perplexity_scores. DuckDB has no crc32; the caller defines it.
 WITH tokens AS (
     SELECT doc_id,
-           doc_id IN (SELECT doc_id FROM held_out_documents) AS held_out,
+           crc32(doc_id::TEXT) % 5 = 1 AS held_out,
            unnest(list_append(
                regexp_extract_all(
                    translate(
