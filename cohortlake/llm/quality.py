@@ -172,11 +172,13 @@ def _quantiles(ranked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_cut(cuts: np.ndarray, strengths: np.ndarray, is_good: np.ndarray) -> int:
-    """The index of the cut that misjudges the fewest examples; of several, the most central."""
+    """The index of the cut that misjudges the fewest examples, and is furthest from any of them."""
     good, bad = np.sort(strengths[is_good]), np.sort(strengths[~is_good])
     errors = good.searchsorted(cuts) - bad.searchsorted(cuts)
-    best = np.flatnonzero(errors == errors.min())
-    return best[np.abs(cuts[best] - (cuts[best[0]] + cuts[best[-1]]) / 2).argmin()]
+    neighbours = np.concatenate([[-np.inf], np.sort(strengths), [np.inf]])
+    above = neighbours.searchsorted(cuts)
+    margins = np.minimum(neighbours[above] - cuts, cuts - neighbours[above - 1])
+    return np.lexsort((-margins, errors))[0]
 
 
 def _judge(ranked: DataFrame, cuts: np.ndarray, shares: np.ndarray, share: float) -> DataFrame:
