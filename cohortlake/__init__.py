@@ -1,3 +1,10 @@
 """A governed lake for clinical-study data: landing, bronze, silver and gold on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python tasks carry the library's code with them, so executors need only its third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import ColumnOrName, as_column
+from cohortlake.functions.columns import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -24,10 +24,12 @@ def text_date(text: ColumnOrName) -> Column:
 
 
 def text_instant(text: ColumnOrName) -> Column:
-    """The instant of an ISO 8601 text that ends in ``Z`` or an offset, else null."""
+    """The instant of an ISO 8601 text, basic or extended, with ``Z`` or an offset, else null."""
+    text = F.regexp_replace(text, r"^(\d{8}T\d{4})(\d\d)", "$1:$2")
+    text = F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\dT\d\d)(\d\d)", "$1-$2-$3:$4")
     with_seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(?!:)", "$1:00")
     instant = F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp_ltz")
-    return F.when(as_column(text).rlike(_ZONED_INSTANT), instant)
+    return F.when(text.rlike(_ZONED_INSTANT), instant)
 
 
 def utc_date(instant: ColumnOrName) -> Column:

@@ -3,7 +3,8 @@
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import ColumnOrName, as_column
@@ -17,15 +18,19 @@ _OUTER_PAD = 0x5C
 _SKETCH_BITS = 14
 
 
-def hmac_sha256(secret: str, text: ColumnOrName) -> Column:
-    """The HMAC-SHA-256 of a text in hex; null for null."""
+def hmac_sha256(spark: SparkSession, secret: str, text: ColumnOrName) -> Column:
+    """The HMAC-SHA-256 of a text in hex; null for null.
+
+    The key enters the query as data and not as a literal, so no plan or event log shows it.
+    """
     key = secret.encode()
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
 
     def digest(pad: int, message: Column) -> Column:
         block = bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0"))
-        return F.sha2(F.concat(F.lit(block), message), 256)
+        hidden = spark.createDataFrame(pa.table({"block": [block]})).scalar()
+        return F.sha2(F.concat(hidden, message), 256)
 
     return digest(_OUTER_PAD, F.unhex(digest(_INNER_PAD, as_column(text).cast("binary"))))
 

@@ -1,13 +1,15 @@
 """Strict reading and canonical writing of JSON text."""
 
 import json
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import ColumnOrName, recode
+from cohortlake.functions.columns import ColumnOrName, recode, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CLOSING = f"end_{uuid.uuid4().hex}"
 
 # The two-character escapes of JSON strings.
 _SHORT_ESCAPES = {
@@ -24,13 +26,18 @@ _SHORT_ESCAPES = {
 def parse_document(text: ColumnOrName, schema: str) -> Column:
     """A generator of the columns ``document`` and ``is_complete`` for a JSON text.
 
-    ``from_json`` alone forgives text after the document. Here the text is parsed inside an
-    envelope whose last field is reached only if the text is one whole value. Being a generator,
-    the parse runs once per row however many later filters look at its fields.
+    ``from_json`` alone forgives text after the document. Here the text is a member of an envelope,
+    and is exactly one value if the only other member is the closing one, whose name no text can
+    know. Being a generator, the parse runs once per row however often its fields are used.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"is_complete":true}'))
-    parsed = F.from_json(envelope, f"document {schema}, is_complete boolean", _STANDARD_JSON)
-    return F.inline(F.array(parsed))
+    envelope = F.concat(F.lit('{"document":'), text, F.lit(f',"{_CLOSING}":true}}'))
+    parsed = F.from_json(envelope, f"document {schema}, {_CLOSING} boolean", _STANDARD_JSON)
+    is_alone = F.size(F.json_object_keys(envelope)) == 2
+
+    def opened(members: Column) -> Column:
+        return record(document=members["document"], is_complete=members[_CLOSING] & is_alone)
+
+    return F.inline(F.transform(F.array(parsed), opened))
 
 
 def literal(value: list | dict, schema: str) -> Column:

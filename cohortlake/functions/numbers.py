@@ -61,6 +61,11 @@ def whole_part(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, r"^ *([+-]?\d+)(\.\d+)? *\z", 1).try_cast("long")
 
 
+def lenient_cast(text: ColumnOrName, kind: str) -> Column:
+    """A text as a value of a type, or null; whole numbers drop their fraction."""
+    return (whole_part(text) if kind in ("int", "bigint") else as_column(text)).try_cast(kind)
+
+
 def student_t_p_value(t: Column, degrees_of_freedom: Column) -> Column:
     """The two-sided p-value of a t statistic, by the beta function that ships with Spark."""
     x = F.try_divide(degrees_of_freedom, degrees_of_freedom + t * t)

@@ -35,15 +35,16 @@ def object_location(bucket: ColumnOrName, key: ColumnOrName) -> Column:
 
 
 def folder_name(text: ColumnOrName) -> Column:
-    """A folder name for a sender's text that every file system accepts.
+    """A folder name for a sender's text that every file system accepts and no other text gets.
 
-    Plain names stay. Other characters become ``_`` and overlong names their MD5, so that one
-    odd value cannot fail a write. Tables keep the true value in a column of its own.
+    A short plain name stays. Any other is shown as far as it can be, followed by ``~`` and its
+    SHA-256. Tables keep the true value in a column of its own.
     """
-    safe = F.regexp_replace(text, r"[^\w.-]", "_")
-    return F.when(F.length(text).between(1, _MAX_FOLDER_NAME), safe).otherwise(
-        F.coalesce(F.md5(as_column(text)), F.lit("none"))
-    )
+    text = as_column(text)
+    shown = F.regexp_replace(F.substring(text, 1, _MAX_FOLDER_NAME), r"[^\w.-]", "_")
+    is_plain = (shown == text) & text.rlike("^[A-Za-z0-9]")
+    marked = F.concat(shown, F.lit("~"), F.sha2(text, 256))
+    return F.coalesce(F.when(is_plain, text), marked, F.lit("~null"))
 
 
 def date_folders(instant: ColumnOrName) -> dict[str, Column]:

@@ -24,6 +24,8 @@ RISK_FEATURES = ("dose", "age", "is_female")
 _SINGULAR = 1e-10
 _MAX_NEWTON_STEPS = 100
 _CONVERGED = 1e-10
+# Beyond these odds a step vanishes in rounding although the likelihood has no maximum.
+_CERTAIN_LOG_ODDS = 30
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,14 @@ class LinearFit:
     std_errors: Mapping[str, float]
 
 
+@dataclass(frozen=True)
+class LogisticFit:
+    """Coefficients by term, and whether the steps came to rest; separable outcomes prevent that."""
+
+    coefficients: Mapping[str, float]
+    converged: bool
+
+
 def dosed_subjects(subjects: DataFrame) -> DataFrame:
     """The randomised subjects of known age, with ``dose`` in steps and ``is_female`` as 0 or 1."""
     features = named(
@@ -86,14 +96,14 @@ def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str]) ->
     )
 
 
-def fit_serious_event_risk(observations: DataFrame) -> dict[str, float]:
+def fit_serious_event_risk(observations: DataFrame) -> LogisticFit:
     """Maximum-likelihood logistic coefficients by term, from :func:`risk_observations`."""
     # Three doses, 121 ages and two sexes make at most 726 cells.
     cells = observations.groupBy(*RISK_FEATURES).agg(F.count("*"), F.count_if("had_serious_event"))
     table = np.array(sorted(cells.collect()), dtype=float).reshape(-1, len(cells.columns))
     design = np.column_stack([np.ones(len(table)), table[:, :-2]])
-    weights = _maximise_likelihood(design, trials=table[:, -2], cases=table[:, -1])
-    return dict(zip([INTERCEPT, *RISK_FEATURES], weights.tolist()))
+    weights, converged = _maximise_likelihood(design, trials=table[:, -2], cases=table[:, -1])
+    return LogisticFit(dict(zip([INTERCEPT, *RISK_FEATURES], weights.tolist())), converged)
 
 
 def predicted_risk(coefficients: Mapping[str, float]) -> Column:
@@ -110,7 +120,9 @@ def _is_singular(covariance: np.ndarray, centre: np.ndarray) -> bool:
     return np.linalg.eigvalsh(covariance / np.outer(spread, spread))[0] < _SINGULAR
 
 
-def _maximise_likelihood(design: np.ndarray, trials: np.ndarray, cases: np.ndarray) -> np.ndarray:
+def _maximise_likelihood(
+    design: np.ndarray, trials: np.ndarray, cases: np.ndarray
+) -> tuple[np.ndarray, bool]:
     """Damped Newton steps. They stay finite for collinear features and separable outcomes."""
 
     def loss(weights: np.ndarray) -> float:
@@ -126,5 +138,5 @@ def _maximise_likelihood(design: np.ndarray, trials: np.ndarray, cases: np.ndarr
             step /= 2
         weights += step
         if np.abs(step).max() < _CONVERGED:
-            break
-    return weights
+            return weights, bool(np.all(np.abs(design @ weights) < _CERTAIN_LOG_ODDS))
+    return weights, False

@@ -39,7 +39,8 @@ def lineage_events(
 def run_messages(tables: Mapping[Domain, DataFrame], messages: DataFrame) -> DataFrame:
     """Per study, all valid messages of the runs that read or wrote one of its datasets.
 
-    A dataset belongs to the study whose id, in any case, is a segment of its name.
+    A dataset belongs to the study whose id, in any case, is a segment of its name. The messages of
+    runs without any such dataset have no ``studyid``.
     """
     datasets = F.concat(*(F.coalesce(side, F.array()) for side in ("inputs", "outputs")))
     names = F.transform(datasets, lambda dataset: dataset_field(dataset, "name"))
@@ -55,4 +56,4 @@ def run_messages(tables: Mapping[Domain, DataFrame], messages: DataFrame) -> Dat
         .select("studyid", "run_id")
         .distinct()
     )
-    return events.join(runs, "run_id").select("studyid", *described)
+    return events.join(runs, "run_id", "left").select("studyid", *described)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import is_true, named
 from cohortlake.functions.dates import utc_date
 from cohortlake.functions.paths import decode_key, last_part, object_location
-from cohortlake.operators.relational.graph import follow, reach
+from cohortlake.operators.relational.graph import Links, reach
 from cohortlake.operators.relational.joins import lookup, union_all
+from cohortlake.session import run_for_each
 from cohortlake.sources.scratch import materialize
 
 INPUTS = "input_assets"
@@ -105,11 +106,16 @@ class LineageGraph:
         stored = materialize(_distinct_events(events, "event_type", "triggered_by"))
         is_wide = is_true((F.size(near) > _FEW_LOCATIONS) & (F.size(far) > _FEW_LOCATIONS))
         leave = F.explode(far).alias("next_node")
-        self._entered = stored.withColumn("node", F.explode(near))
-        self._across = self._entered.where(~is_wide).select("node", leave)
-        self._into_wide = self._entered.where(is_wide).selectExpr("node", "event_id AS next_node")
-        self._out_of_wide = stored.where(is_wide).select(F.col("event_id").alias("node"), leave)
-        self._has_wide = not self._out_of_wide.isEmpty()
+        entered = stored.withColumn("node", F.explode(near))
+        kinds = {
+            "entering": entered.drop(INPUTS, OUTPUTS),
+            "across": entered.where(~is_wide).select("node", leave),
+        }
+        if not stored.where(is_wide).isEmpty():
+            wide = stored.where(is_wide).withColumnRenamed("event_id", "node")
+            kinds["into_wide"] = entered.where(is_wide).selectExpr("node", "event_id AS next_node")
+            kinds["out_of_wide"] = wide.select("node", leave)
+        self._links = run_for_each(events.sparkSession, lambda kind: Links(kinds[kind]), kinds)
 
     def locations_from(self, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
         """Per origin the locations reached, with their smallest ``depth``: 0 for the starts."""
@@ -117,7 +123,7 @@ class LineageGraph:
 
     def events_from(self, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
         """Per origin the events found, with their smallest ``depth``: 0 next to a start."""
-        found = self._search(starts, max_depth).join(self._entered, "node")
+        found = self._links["entering"].joined_to(self._search(starts, max_depth))
         events = found.groupBy("origin", "event_id", "event_type", "triggered_by")
         return events.agg(F.min("depth").alias("depth"))
 
@@ -125,11 +131,11 @@ class LineageGraph:
         return reach(starts.selectExpr("origin", "location AS node"), self._advance, max_depth)
 
     def _advance(self, locations: DataFrame) -> DataFrame:
-        neighbours = follow(locations, self._across)
-        if not self._has_wide:
+        neighbours = self._links["across"].follow(locations)
+        if "into_wide" not in self._links:
             return neighbours
-        wide_events = follow(locations, self._into_wide).distinct()
-        return neighbours.union(follow(wide_events, self._out_of_wide))
+        wide_events = self._links["into_wide"].follow(locations).distinct()
+        return neighbours.union(self._links["out_of_wide"].follow(wide_events))
 
 
 def _distinct_events(events: DataFrame, *details: str) -> DataFrame:

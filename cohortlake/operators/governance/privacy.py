@@ -15,15 +15,16 @@ DIRECT_IDENTIFIERS = ("usubjid", "subjid")
 
 def pseudonymize(rows: DataFrame, secret: str) -> DataFrame:
     """Replace the subject's identifiers by a ``subject_token``, row by row, without a shuffle."""
-    tokenized = rows.withColumn("subject_token", hmac_sha256(secret, "usubjid"))
+    tokenized = rows.withColumn("subject_token", hmac_sha256(rows.sparkSession, secret, "usubjid"))
     return tokenized.drop(*DIRECT_IDENTIFIERS)
 
 
 def token_vault(tables: Iterable[DataFrame], secret: str) -> DataFrame:
     """One row per subject id with its token and the ``token_rows`` that carry it."""
     ids = union_all(rows.select("usubjid") for rows in tables).where(F.isnotnull("usubjid"))
-    token = hmac_sha256(secret, "usubjid").alias("subject_token")
-    return ids.groupBy("usubjid").agg(token, F.count("*").alias("token_rows"))
+    token = hmac_sha256(ids.sparkSession, secret, "usubjid")
+    counted = ids.groupBy("usubjid").count()
+    return counted.select("usubjid", *named(subject_token=token, token_rows="count"))
 
 
 def generalize(forms: DataFrame, sites: DataFrame) -> DataFrame:
@@ -39,11 +40,6 @@ def tombstones(requests: DataFrame) -> DataFrame:
     return requests.select("usubjid").where(F.isnotnull("usubjid")).distinct()
 
 
-def without_subjects(rows: DataFrame, forgotten: DataFrame) -> DataFrame:
-    """The rows that belong to none of the tombstoned subjects."""
-    return lookup(rows, forgotten, ["usubjid"], "left_anti")
-
-
 def of_subjects(rows: DataFrame, forgotten: DataFrame) -> DataFrame:
     """The rows that belong to one of the tombstoned subjects."""
     return lookup(rows, forgotten, ["usubjid"], "left_semi")

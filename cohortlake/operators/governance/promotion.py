@@ -1,80 +1,66 @@
 """Deciding which bronze rows must not be published, and why.
 
-A decision is a row's ``domain`` and ``row_id`` with an ``outcome`` and a ``reason``. Only such
-narrow rows are shuffled to reach it.
+Rules are evaluated as rows are read. Rows meet only the files that are held and the keys that have
+several versions, never a list of single rows.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.domains import Domain
 from cohortlake.functions.columns import first_label, named
 from cohortlake.operators.governance.validation import screen
-from cohortlake.operators.relational.joins import across_domains, lookup
-from cohortlake.operators.warehouse.silver import mark_superseded, repeated_records
+from cohortlake.operators.relational.joins import lookup
+from cohortlake.operators.warehouse.silver import mark_superseded
 
 HELD_BY_CONTRACT = "held_by_contract"
 HELD_BY_RULES = "held_by_rules"
 SUPERSEDED = "superseded"
 
-DECISION_SCHEMA = "domain string, row_id bigint, outcome string, reason string"
-
-
-def held_rows(tables: Mapping[Domain, DataFrame], verdicts: DataFrame) -> DataFrame:
-    """The rows of quarantined files, and the other rows that break a rule of severity error."""
-
-    def screened(domain: Domain, rows: DataFrame) -> DataFrame:
-        return screen(domain, rows).select("row_id", "file_id", "is_rejected", "failed_rules")
 
+def held_files(verdicts: DataFrame) -> DataFrame:
+    """The ``domain`` and ``file_id`` of the quarantined files, with their ``breach``."""
     breach = F.format_string(
         "contract %d: %d breaking changes, %d failing cells",
         "contract_id",
         "breaking_changes",
         "failed_records",
     )
-    held_files = verdicts.where("NOT is_valid").select("domain", "file_id", breach.alias("breach"))
-    causes = {HELD_BY_CONTRACT: F.isnotnull("breach"), HELD_BY_RULES: F.col("is_rejected")}
-    decision = named(outcome=first_label(causes), reason=F.coalesce("breach", "failed_rules"))
-    return (
-        lookup(across_domains(tables, screened), held_files, ["domain", "file_id"])
-        .select("domain", "row_id", *decision)
-        .where(F.isnotnull("outcome"))
-    )
+    return verdicts.where("NOT is_valid").select("domain", "file_id", breach.alias("breach"))
 
 
-def superseded_rows(tables: Mapping[Domain, DataFrame], held: DataFrame) -> DataFrame:
-    """The rows that a later version replaces. Held rows neither replace nor are replaced."""
-    reason = F.concat(F.lit("replaced by row "), "superseded_by")
+def held_rows(domain: Domain, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of held files and those that break a rule, with ``outcome`` and ``reason``."""
+    return _judged(domain, rows, files).where(F.isnotnull("outcome"))
 
-    def superseded(domain: Domain, rows: DataFrame) -> DataFrame:
-        remaining = without_decided(domain, rows, held)
-        return (
-            mark_superseded(domain, remaining, repeated_records(domain, remaining))
-            .where(F.isnotnull("superseded_by"))
-            .select("row_id", *named(outcome=F.lit(SUPERSEDED), reason=reason))
-        )
 
-    return across_domains(tables, superseded)
+def passing_rows(domain: Domain, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """All other rows."""
+    return _judged(domain, rows, files).where(F.isnull("outcome")).select(*rows.columns)
 
 
-def without_decided(domain: Domain, rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    """A domain's rows that no decision sets aside."""
-    return rows.join(_of_domain(decisions, domain), "row_id", "left_anti")
+def superseded_rows(domain: Domain, passing: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The passing rows that a later version replaces, with ``outcome`` and ``reason``."""
+    reason = F.concat(F.lit("replaced by row "), "superseded_by")
+    replaced = mark_superseded(domain, passing, repeated).where(F.isnotnull("superseded_by"))
+    return replaced.select(*passing.columns, *named(outcome=F.lit(SUPERSEDED), reason=reason))
 
 
-def with_decision(domain: Domain, rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    """A domain's rows that are set aside, each with its outcome and reason."""
-    return rows.join(_of_domain(decisions, domain), "row_id")
+def latest_rows(domain: Domain, passing: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The passing rows that no later version replaces."""
+    latest = mark_superseded(domain, passing, repeated).where(F.isnull("superseded_by"))
+    return latest.select(*passing.columns)
 
 
-def outcome_counts(decisions: DataFrame) -> DataFrame:
+def outcome_counts(set_aside: DataFrame) -> DataFrame:
     """Per domain, one column for each outcome with its number of rows."""
     outcomes = (HELD_BY_CONTRACT, HELD_BY_RULES, SUPERSEDED)
     counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
-    return decisions.groupBy("domain").agg(*counts)
+    return set_aside.groupBy("domain").agg(*counts)
 
 
-def _of_domain(decisions: DataFrame, domain: Domain) -> DataFrame:
-    return decisions.where(F.col("domain") == domain.code).drop("domain")
+def _judged(domain: Domain, rows: DataFrame, files: DataFrame) -> DataFrame:
+    own_files = files.where(F.col("domain") == domain.code).drop("domain")
+    causes = {HELD_BY_CONTRACT: F.isnotnull("breach"), HELD_BY_RULES: F.col("is_rejected")}
+    decision = named(outcome=first_label(causes), reason=F.coalesce("breach", "failed_rules"))
+    return lookup(screen(domain, rows), own_files, ["file_id"]).select(*rows.columns, *decision)

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortlake import terminology
@@ -33,19 +35,27 @@ def rules_from_config(document: Mapping) -> list[Rule]:
     no sense becomes a broken rule, so that it shows in the report.
     """
     rules = []
-    for entry in document["rules"]:
+    for number, entry in enumerate(document["rules"], start=1):
+        stated = entry if isinstance(entry, Mapping) else {}
+        name = str(stated.get("name") or f"entry {number}")
         try:
-            rules.append(_configured(entry))
-        except (KeyError, TypeError, ValueError) as error:
-            description = entry.get("description", "")
-            rules.append(BrokenRule(entry["name"], description, ERROR, repr(error)))
+            rules.append(_configured(name, entry))
+        except (KeyError, TypeError, ValueError, PySparkException) as error:
+            rules.append(BrokenRule(name, str(stated.get("description", "")), ERROR, repr(error)))
     return rules
 
 
-def _configured(entry: Mapping) -> Rule:
+def _configured(name: str, entry: Mapping) -> Rule:
+    if not isinstance(entry, Mapping) or not entry.get("name"):
+        raise ValueError("A rule must be a mapping with a name")
+    if not isinstance(entry["column"], str):
+        raise TypeError(f"The column must be one name, not {entry['column']!r}")
+    settings = [entry.get("min", 0), entry.get("max", 0), *entry.get("values", ())]
+    if not all(isinstance(value, str | int | float | date) for value in settings):
+        raise TypeError("Limits and allowed values must be plain values")
     column = entry["column"].lower()
-    description = entry.get("description", f"{entry['type']} check on {column}")
-    head = (entry["name"], description, entry.get("severity", ERROR))
+    description = str(entry.get("description", f"{entry['type']} check on {column}"))
+    head = (name, description, entry.get("severity", ERROR))
     match entry["type"]:
         case "uniqueness":
             return UniqueRule(*head, [column])

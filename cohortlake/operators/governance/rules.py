@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark import errors
 from pyspark.sql import Column, DataFrame
@@ -108,7 +109,8 @@ def replace_broken(rows: DataFrame, rules: Sequence[Rule], *, on_data: bool = Fa
     """Swap each rule that cannot run on ``rows`` for a :class:`BrokenRule` of severity error.
 
     By default rules are only planned, which reads no data and finds missing columns and wrong
-    types. ``on_data`` also runs each by itself, to find those that fail on some value.
+    types. ``on_data`` also runs each by itself, to find those that fail on some value. A rule
+    that repeats an earlier one's name is broken too, and is reported under a numbered name.
     """
 
     def broken(rule: Rule, error: Exception) -> BrokenRule:
@@ -128,7 +130,13 @@ def replace_broken(rows: DataFrame, rules: Sequence[Rule], *, on_data: bool = Fa
                 return broken(rule, error)
         return rule
 
-    return [vet(rule) for rule in rules]
+    vetted = {}
+    for rule in rules:
+        numbered = (f"{rule.name} ({number})" for number in count(2))
+        name = next(name for name in chain([rule.name], numbered) if name not in vetted)
+        repeat = BrokenRule(name, rule.description, ERROR, "An earlier rule has the same name")
+        vetted[name] = vet(rule) if name == rule.name else repeat
+    return list(vetted.values())
 
 
 def _flag_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:

@@ -107,29 +107,37 @@ def check_values(
     return union_all(checks).withColumn("passed", F.col("failed_count") == 0)
 
 
-def check_schema(rows: DataFrame, contract: TableContract) -> DataFrame:
-    """One row per column in which a DataFrame's schema departs from a contract."""
+def check_schema(
+    rows: DataFrame, contract: TableContract, schemas: Sequence[T.StructType] = ()
+) -> DataFrame:
+    """One row per way in which a table's schema, or any of its files', departs from a contract."""
 
     def dtype(column: T.StructField) -> str:
         families = _CONTRACT_TYPES.items()
         return next((name for kind, name in families if isinstance(column.dataType, kind)), "other")
 
-    pair = {
-        "file_schema": [{"name": column.name, "dtype": dtype(column)} for column in rows.schema],
-        "column_specs": contract.to_document()["columns"],
-        "compatibility_mode": contract.compatibility_mode,
-    }
+    pairs = [
+        {
+            "file_schema": [{"name": column.name, "dtype": dtype(column)} for column in columns],
+            "column_specs": contract.to_document()["columns"],
+            "compatibility_mode": contract.compatibility_mode,
+        }
+        for columns in schemas or [rows.schema]
+    ]
     schema = f"file_schema {FILE_SCHEMA}, column_specs {COLUMN_SPECS}, compatibility_mode string"
-    return compare_schemas(literal_table(rows.sparkSession, [pair], schema))
+    return compare_schemas(literal_table(rows.sparkSession, pairs, schema)).distinct()
 
 
 def judge_table(
-    rows: DataFrame, contract: TableContract, parents: Mapping[str, DataFrame] | None = None
+    rows: DataFrame,
+    contract: TableContract,
+    parents: Mapping[str, DataFrame] | None = None,
+    schemas: Sequence[T.StructType] = (),
 ) -> DataFrame:
     """One row that says whether to accept a whole table, to alert, or to quarantine it."""
     failed = F.coalesce(F.sum("failed_count"), F.lit(0))
     totals = side_by_side(
-        check_schema(rows, contract).agg(*drift_counts()),
+        check_schema(rows, contract, schemas).agg(*drift_counts()),
         rows.agg(F.count("*").alias("total_records")),
         check_values(rows, contract, parents).agg(failed.alias("failed_records")),
     )

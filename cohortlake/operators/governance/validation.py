@@ -12,6 +12,8 @@ from cohortlake.operators.governance.rule_sets import rules_for
 from cohortlake.operators.governance.rules import ERROR, WARNING, BrokenRule, Rule, evaluate
 from cohortlake.sources.scratch import materialize
 
+LISTED_IDS = 100
+
 _RANKING_GROUPS = 256
 
 
@@ -63,12 +65,46 @@ def screen(domain: Domain, rows: DataFrame) -> DataFrame:
     return label_rows(rows, rules_for(domain), ["file_id"])
 
 
-def rule_failures(rows: DataFrame, rules: Sequence[Rule], id_column: str = "usubjid") -> DataFrame:
-    """One row per ``rule_name`` and failing row, with its ``row_id`` and its id."""
-    checked, failures = evaluate(rows, rules)
+def rule_failures(rows: DataFrame, rules: Sequence[Rule], scope: Sequence[str] = ()) -> DataFrame:
+    """One row per ``rule_name`` and failing row, with its dataset, ``row_id`` and ``usubjid``."""
+    checked, failures = evaluate(rows, rules, scope)
     names = F.array_compact(F.array(*(F.when(f, rule.name) for rule, f in failures.items())))
     failing = checked.where(any_of(failures.values()))
-    return failing.select(F.explode(names).alias("rule_name"), "row_id", id_column)
+    return failing.select(F.explode(names).alias("rule_name"), *scope, "row_id", "usubjid")
+
+
+def file_reports(rows: DataFrame, rules: Sequence[Rule], per_rule: int = LISTED_IDS) -> DataFrame:
+    """One report per file, in which each rule's result lists its first ``failed_records``."""
+    listing = Window.partitionBy("file_id", "rule_name").orderBy("row_id")
+    records = F.sort_array(F.collect_list(F.struct("row_id", "usubjid"))).alias("records")
+    listed = (
+        rule_failures(rows, rules, ["file_id"])
+        .withColumn("position", F.row_number().over(listing))
+        .where(F.col("position") <= per_rule)
+        .groupBy("file_id", "rule_name")
+        .agg(records)
+        .groupBy("file_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rule_name", "records"))).alias("listed"))
+    )
+
+    def with_records(result: Column) -> Column:
+        failed = F.try_element_at("listed", result["rule_name"])
+        return result.withField("failed_records", F.coalesce(failed, F.array()))
+
+    reports = validation_reports(rows, rules, ["file_id"]).join(listed, "file_id", "left")
+    return reports.withColumn("results", F.transform("results", with_records)).drop("listed")
+
+
+def listed_failures(reports: DataFrame) -> DataFrame:
+    """One row per record that file reports list, and one for each file that fails no rule."""
+    failed = F.filter("results", lambda result: ~result["passed"])
+    return (
+        reports.select("file_id", "status", F.inline_outer(failed))
+        .select("*", F.posexplode_outer("failed_records"))
+        .fillna({"records_failed": 0})
+        .withColumn("list_position", F.col("pos") + 1)
+        .select("file_id", "status", "rule_name", "records_failed", "list_position", "col.*")
+    )
 
 
 def first_failures(failures: DataFrame, per_rule: int) -> DataFrame:

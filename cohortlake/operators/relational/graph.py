@@ -5,14 +5,43 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortlake.sources import formats, scratch
+from cohortlake.sources.bucketed import BucketedTable
+from cohortlake.sources.scratch import materialize
 
+LINKS_PER_SHARE = 256
 
-def follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Move each ``origin`` from its ``node`` along all ``links`` to their ``next_node``."""
-    return nodes.join(links, "node").selectExpr("origin", "next_node AS node")
+_VISIT = ["origin", "node"]
+
+
+class Links:
+    """Rows that lead away from a ``node``, with those of a hub cut into shares.
+
+    Adaptive execution splits a join by the bytes that go in, so it cannot see that a hub gives
+    the product of its visitors and its links. Here each share of a hub is a key of its own.
+    """
+
+    def __init__(self, links: DataFrame, links_per_share: int = LINKS_PER_SHARE) -> None:
+        shares = F.ceil(F.count("*") / links_per_share).alias("_shares")
+        hubs = materialize(links.groupBy("node").agg(shares).where("_shares > 1"))
+        self._links, self._hubs = links, None if hubs.isEmpty() else hubs
+
+    def joined_to(self, visits: DataFrame) -> DataFrame:
+        """Each visit of a ``node`` with each of that node's links."""
+        if self._hubs is None:
+            return visits.join(self._links, "node")
+        own_share = F.pmod(F.xxhash64(*self._links.columns), "_shares")
+        every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+        sides = (
+            rows.join(self._hubs, "node", "left").fillna({"_shares": 1}).withColumn("_share", share)
+            for rows, share in ((visits, every_share), (self._links, own_share))
+        )
+        visitors, links = (side.drop("_shares") for side in sides)
+        return visitors.join(links, ["node", "_share"]).drop("_share")
+
+    def follow(self, visits: DataFrame) -> DataFrame:
+        """Move each ``origin`` from its ``node`` along all links to their ``next_node``."""
+        return self.joined_to(visits).selectExpr("origin", "next_node AS node")
 
 
 def reach(
@@ -23,30 +52,24 @@ def reach(
     ``seeds`` holds the origins' nodes at depth 0, and ``advance`` leads from such rows to their
     neighbours. Without ``max_depth`` the search ends when a level finds nothing new.
 
-    Each level is written once to the shared checkpoint folder. That keeps plans short, lets a lost
-    executor cost one level at most, and the levels together are the result. Rows are distributed
-    by origin and node, so neither a far-reaching origin nor a popular node gathers in one task.
+    Each level is added to a table in the shared checkpoint folder, so a lost executor costs one
+    level at most. The table is bucketed by origin and node: only a level's candidates are
+    shuffled, and neither a far-reaching origin nor a popular node gathers in one task.
     """
     if max_depth is not None and max_depth < 0:
         raise ValueError("max_depth must not be negative")
-    spark = seeds.sparkSession
-    folder = scratch.new_folder(spark, "search")
-    level = seeds.select("origin", "node").distinct()
-    schema = level.schema
-    for depth in count():
-        counter = formats.RowCounter(level)
-        formats.writer(counter.rows).save(f"{folder}/depth={depth}")
-        reached = formats.read(spark, folder, StructType([*schema]).add("depth", "integer"))
-        if counter.count == 0 or depth == max_depth:
-            break
-        level = _unseen(advance(formats.read(spark, f"{folder}/depth={depth}", schema)), reached)
-    return reached
-
-
-def _unseen(candidates: DataFrame, reached: DataFrame) -> DataFrame:
-    """The distinct new candidates, by one aggregation instead of a distinct and an anti join."""
-    both = candidates.selectExpr("origin", "node", "true AS is_new").union(
-        reached.selectExpr("origin", "node", "false")
-    )
-    verdicts = both.groupBy("origin", "node").agg(F.bool_and("is_new").alias("is_new"))
-    return verdicts.where("is_new").drop("is_new")
+    with BucketedTable(seeds.sparkSession, _VISIT, "depth") as visited:
+        level = visited.dealt(seeds.select(*_VISIT)).distinct()
+        for depth in count():
+            if visited.append(level, depth) == 0 or depth == max_depth:
+                break
+            frontier = visited.read().where(F.col("depth") == depth).drop("depth")
+            level = unseen(advance(frontier), visited)
+        return visited.files()
+
+
+def unseen(candidates: DataFrame, visited: BucketedTable) -> DataFrame:
+    """The distinct candidates that are not visited yet, by one shuffle of the candidates alone."""
+    # Spark would push an anti join below that shuffle, and then need a second one.
+    compared = visited.dealt(candidates).join(visited.read().hint("merge"), _VISIT, "left")
+    return compared.where(F.isnull("depth")).select(*_VISIT).distinct()

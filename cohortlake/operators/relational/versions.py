@@ -18,9 +18,11 @@ def arrival_order() -> Column:
     return F.struct("ingested_at", "row_id")
 
 
-def current_versions(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+def current_versions(
+    rows: DataFrame, key: Sequence[str], *aggregates: Column, order: Column | None = None
+) -> DataFrame:
     """Each key's latest row, nulls included, with ``first_ingested_at`` and further aggregates."""
-    order = arrival_order()
+    order = arrival_order() if order is None else order
     # One aggregate per column lets Spark prune the columns that a query does not use.
     latest = [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]
     first = F.min("ingested_at").alias("first_ingested_at")

@@ -1,23 +1,28 @@
-"""A catalog of the bronze tables' columns, crawled from the schemas of delivered files."""
+"""Catalogs of columns: of bronze from the schemas of delivered files, of silver from its own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import entry_named, named
-from cohortlake.operators.relational.joins import lookup
+from cohortlake.functions.columns import entry_named, named, record
+from cohortlake.operators.relational.joins import lookup, union_all
 from cohortlake.operators.warehouse.landing import judge_notices
 
 TABLE_KEY = ["source_system", "domain"]
 COLUMN_KEY = [*TABLE_KEY, "column_name"]
+DAY_KEY = ["table_name", "day"]
+STORED_COLUMN_KEY = ["table_name", "column_name"]
 
+_DAY_COLUMN = "processing_date"
 
-def crawl(notices: DataFrame) -> DataFrame:
-    """Every column ever seen per source and domain, its latest type, and whether it vanished."""
-    files = (
-        judge_notices(notices.where(F.isnotnull("file_schema")))
-        .select(*TABLE_KEY, "file_id", "event_time", "file_schema")
-        .distinct()
-    )
+
+def described_files(notices: DataFrame) -> DataFrame:
+    """The notices that state a schema, with the table that their file belongs to."""
+    judged = judge_notices(notices.where(F.isnotnull("file_schema")))
+    return judged.select(*TABLE_KEY, "file_id", "event_time", "file_schema")
+
+
+def crawl(files: DataFrame) -> DataFrame:
+    """Every column of distinct described files, its latest type, and whether it vanished."""
     # Most files repeat a few layouts, so columns are unpacked per layout and not per file.
     layouts = files.groupBy(*TABLE_KEY, "file_schema").agg(
         F.count("*").alias("file_count"),
@@ -43,7 +48,60 @@ def crawl(notices: DataFrame) -> DataFrame:
     )
 
 
-def carry_over(crawled: DataFrame, stored: DataFrame) -> DataFrame:
-    """A new crawl plus, as missing, the stored columns whose files are no longer listed."""
-    gone = stored.join(crawled, COLUMN_KEY, "left_anti").withColumn("is_missing", F.lit(True))
+def stored_days(footers: DataFrame) -> DataFrame:
+    """From the footers of silver's files: each table's days with their rows and ``columns``."""
+    place = r"/silver/([^/]+)/(?:[^/]+=[^/]*/)*processing_date=([^/]+)/[^/]+\z"
+    parts = (F.regexp_extract("path", place, number) for number in (1, 2))
+    days = footers.withColumns(dict(zip(DAY_KEY, parts)))
+    days = days.withColumn("day", F.col("day").try_cast("date")).where(F.isnotnull("day"))
+    figures = named(
+        record_count=F.sum("row_count"),
+        columns=F.array_distinct(F.flatten(F.sort_array(F.collect_set("columns")))),
+        is_missing=F.lit(False),
+    )
+    return days.where("row_count > 0").groupBy(*DAY_KEY).agg(*figures)
+
+
+def stored_columns(days: DataFrame) -> DataFrame:
+    """Each column of the stored days, with its latest type and the figures of its table."""
+    extent = named(
+        partition_count=F.count("*"),
+        first_partition=F.min("day"),
+        last_partition=F.max("day"),
+        record_count=F.sum("record_count"),
+    )
+    all_columns = F.array_append("columns", record(name=F.lit(_DAY_COLUMN), dtype=F.lit("date")))
+    latest = named(
+        dtype=F.max_by("col.dtype", F.struct("day", "pos")),
+        is_partition_key=F.bool_or(F.col("col.name") == _DAY_COLUMN),
+        position=F.max("pos"),
+        last_day=F.max("day"),
+    )
+    return (
+        days.select(*DAY_KEY, F.posexplode(all_columns))
+        .groupBy("table_name", F.col("col.name").alias("column_name"))
+        .agg(*latest)
+        .join(days.groupBy("table_name").agg(*extent), "table_name")
+        .withColumn("is_missing", F.col("last_day") < F.col("last_partition"))
+        .drop("last_day")
+    )
+
+
+def carry_over(crawled: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """A new crawl plus, as missing, the stored entries that it did not find."""
+    gone = stored.join(crawled, key, "left_anti").withColumn("is_missing", F.lit(True))
     return crawled.unionByName(gone)
+
+
+def vanished_entries(days: DataFrame, columns: DataFrame) -> DataFrame:
+    """The ``kind`` and ``name`` of each catalogued table, partition and column that is missing."""
+    tables = days.groupBy("table_name").agg(F.bool_and("is_missing").alias("is_missing"))
+    kinds = {
+        "table": (tables, "table_name"),
+        "partition": (days, "string(day)"),
+        "column": (columns, "column_name"),
+    }
+    return union_all(
+        rows.where("is_missing").selectExpr("table_name", f"'{kind}' AS kind", f"{name} AS name")
+        for kind, (rows, name) in kinds.items()
+    )

@@ -1,8 +1,8 @@
 """Records from the text bodies of CSV, JSON and XML deliveries.
 
-Every reader takes a mapping from column name to type (``string`` or ``double``) and fills each
-column from the field with its upper-cased name. It gives one row per record, with a null
-``problem``, and one row with the offending ``text`` per record or file that it cannot read.
+A document is a ``body`` with its ``file_id``, its ``file_format`` and the ``first_position`` of
+its records in the file. One pass cuts documents of all formats into records, which are then spread
+over the tasks, so a large delivery is not typed and written by one task alone.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,13 +10,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.domains import Domain
+from cohortlake.domains import DM, VS, Domain
 from cohortlake.functions import csv_text, paths
-from cohortlake.functions.columns import first_label, is_true
+from cohortlake.functions.columns import first_label, is_true, named, recode
 from cohortlake.functions.json_text import is_json_string, parse_document
-from cohortlake.functions.numbers import plain_decimal
-from cohortlake.operators.relational.joins import union_all
+from cohortlake.functions.numbers import lenient_cast, plain_decimal
+from cohortlake.operators.relational.versions import repeated_keys
+from cohortlake.sources.scratch import materialize
 
+# The formats in which arrival notices carry the deliveries of a domain.
+BODY_FORMATS = {DM: ("csv",), VS: ("csv", "json", "xml")}
+
+_RECORDS_PER_SHARE = 1024
 _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "excludeAttribute": "true",
@@ -24,71 +29,94 @@ _XML_OPTIONS = {
 }
 
 
-def read_deliveries(
-    notices: DataFrame, domain: Domain, columns: Mapping[str, str], file_formats: Sequence[str]
-) -> DataFrame:
-    """The records of a domain's deliveries in the given formats, each file counting once."""
-    readers = {"csv": _csv_records, "json": _json_records, "xml": _xml_records}
-    files = (
-        notices.where(F.isnotnull("body"))
-        .where(F.col("object_key").rlike(f"^landing/[^/]*/{domain.name}/"))
-        .select("file_id", paths.extension("object_key").alias("file_format"), "body")
-    )
-    return union_all(
-        readers[name](files.where(F.col("file_format") == name).distinct(), columns)
-        for name in file_formats
-    )
-
+def carried_documents(notices: DataFrame, domain: Domain) -> DataFrame:
+    """The documents that a domain's notices carry, each file once.
 
-def _csv_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    header = F.transform(csv_text.split_fields(F.get("lines", 0)), csv_text.unquote)
-    positions = F.transform(
-        F.lit([name.upper() for name in columns]),
-        lambda name: F.array_position("header", name).cast("int") - 1,
-    )
-    lines = (
-        files.select("file_id", "file_format", csv_text.split_records("body").alias("lines"))
-        .withColumn("header", header)
-        .withColumns({"positions": positions, "field_count": F.size("header")})
-        .select("*", F.posexplode("lines").alias("number", "line"))
-        .where(F.col("number") > 0)
-        .withColumn("fields", csv_text.split_fields("line"))
+    Repeated notices are found by their ids, so that only their bodies have to be shuffled.
+    """
+    documents = (
+        notices.where(F.col("object_key").rlike(f"^landing/[^/]*/{domain.name}/"))
+        .withColumn("file_format", paths.extension("object_key"))
+        .where(F.col("file_format").isin(*BODY_FORMATS[domain]))
+        .selectExpr("file_id", "file_format", "0L AS first_position", "body")
     )
+    repeated = materialize(repeated_keys(documents, ["file_id"]))
+    single, copies = (documents.join(repeated, "file_id", how) for how in ("anti", "semi"))
+    return single.union(copies.dropDuplicates(["file_id"])).where(F.isnotnull("body"))
+
+
+def read_records(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One row per record, with its ``position`` in the file and the ``columns`` of given types.
+
+    Each column is filled from the field with its upper-cased name. A record or file that cannot be
+    read gives one row with its ``problem`` and the offending ``text``.
+    """
+    share = F.floor(F.col("position") / _RECORDS_PER_SHARE)
+    records = _cut(documents, list(map(str.upper, columns))).repartition("file_id", share)
+    records = records.withColumn("fields", csv_text.split_fields("csv"))
+
+    def value(index: int, name: str, kind: str) -> Column:
+        member = F.col(f"json.{name.upper()}")
+        as_text = member.try_cast("string")
+        by_format = {
+            "csv": _typed(csv_text.unquote(F.get("fields", F.get("places", index))), kind),
+            "json": F.when(is_json_string(member), _typed(as_text, kind)).otherwise(
+                lenient_cast(as_text, kind)
+            ),
+            "xml": _typed(F.col(f"xml.{name.upper()}"), kind),
+        }
+        return recode("file_format", by_format).alias(name)
+
     problems = {
-        "broken quoting": ~csv_text.is_well_quoted("line"),
-        "wrong field count": F.size("fields") != F.col("field_count"),
+        "malformed file": F.isnotnull("broken"),
+        "broken quoting": ~csv_text.is_well_quoted("csv"),
+        "wrong field count": F.array_size("fields") != F.col("field_count"),
     }
-    values = [
-        _typed(csv_text.unquote(F.get("fields", F.get("positions", index))), kind).alias(name)
-        for index, (name, kind) in enumerate(columns.items())
-    ]
-    return _records(lines, values, first_label(problems), "line")
-
+    values = (value(index, *column) for index, column in enumerate(columns.items()))
+    text = F.when(F.isnotnull("problem"), F.coalesce("broken", "csv")).alias("text")
+    return records.withColumn("problem", first_label(problems)).select(
+        "file_id", "file_format", "position", *values, "problem", text
+    )
 
-def _json_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    fields = ", ".join(f"{name.upper()}: variant" for name in columns)
-    parsed = files.select("*", parse_document("body", f"array<struct<{fields}>>"))
-    is_sound = F.col("is_complete") & F.forall("document", F.isnotnull)
 
-    def value(name: str, kind: str) -> Column:
-        field = F.col(f"entry.{name.upper()}")
-        text = field.try_cast("string")
-        return F.when(is_json_string(field), _typed(text, kind)).otherwise(text.try_cast(kind))
+def _cut(documents: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record, in the column of its format, or one with the ``broken`` body."""
 
-    values = [value(name, kind).alias(name) for name, kind in columns.items()]
-    return _entries(parsed, F.col("document"), is_sound, values)
+    def body(file_format: str) -> Column:
+        return F.when(F.col("file_format") == file_format, F.col("body"))
 
+    def array_of(kind: str) -> str:
+        return f"array<struct<{', '.join(f'{name}: {kind}' for name in names)}>>"
 
-def _xml_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    fields = ", ".join(f"{name.upper()}: string" for name in columns)
-    body = _with_exact_tags(F.col("body"), ["row", *map(str.upper, columns)])
-    document = F.from_xml(body, f"row array<struct<{fields}>>, unparsed string", _XML_OPTIONS)
-    parsed = files.select("*", F.inline(F.array(document)))
-    is_sound = F.isnull("unparsed") & _ends_with_root(F.col("body"))
-    values = [
-        _typed(F.col(f"entry.{name.upper()}"), kind).alias(name) for name, kind in columns.items()
-    ]
-    return _entries(parsed, F.col("row"), is_sound, values)
+    exact_xml = _with_exact_tags(body("xml"), ["row", *names])
+    xml = F.from_xml(exact_xml, f"row {array_of('string')}, unparsed string", _XML_OPTIONS)
+    header = F.transform(csv_text.split_fields(F.get("lines", 0)), csv_text.unquote)
+    soundness = {
+        "csv": F.lit(True),
+        "json": F.col("is_complete") & F.forall("document", F.isnotnull),
+        "xml": F.isnull("unparsed") & _ends_with_root(body("xml")),
+    }
+    is_sound = F.col("is_sound")
+    pieces = {
+        "csv": F.slice("lines", 2, F.array_size("lines")),
+        "json": F.when(is_sound, F.col("document")),
+        "xml": F.when(is_sound, F.col("row")),
+        "broken": F.when(~is_sound, F.array("body")),
+    }
+    places = F.transform(F.lit([*names]), lambda name: F.array_position("header", name) - 1)
+    layout = named(places=places.cast("array<int>"), field_count=F.array_size("header"))
+    records = F.arrays_zip(*named(**{name: F.coalesce(p, F.array()) for name, p in pieces.items()}))
+    return (
+        documents.select("*", parse_document(body("json"), array_of("variant")))
+        .select("*", F.inline(F.array(xml)))
+        .withColumn("lines", F.explode(F.array(csv_text.split_records(body("csv")))))
+        .withColumns({"header": header, "is_sound": is_true(recode("file_format", soundness))})
+        # The body is dropped before the records are unpacked, or each would carry a copy of it.
+        .select("file_id", "file_format", "first_position", *layout, records.alias("records"))
+        .select("*", F.posexplode("records").alias("number", "record"))
+        .withColumn("position", F.col("first_position") + F.col("number"))
+        .select("file_id", "file_format", "position", "places", "field_count", "record.*")
+    )
 
 
 def _with_exact_tags(body: Column, tags: Sequence[str]) -> Column:
@@ -104,28 +132,7 @@ def _ends_with_root(body: Column) -> Column:
     return body.rlike(rf"(?s)^{remarks}{root}{remarks}\z")
 
 
-def _entries(
-    files: DataFrame, entries: Column, is_sound: Column, values: Sequence[Column]
-) -> DataFrame:
-    """One row per entry of a sound file, and one row for each other file."""
-    is_sound = is_true(is_sound)
-    # The body is dropped before the entries are unpacked, or each would carry a copy of it.
-    unpacked = files.select(
-        "file_id",
-        "file_format",
-        F.when(is_sound, entries).otherwise(F.array(F.lit(None))).alias("entries"),
-        F.when(~is_sound, F.col("body")).alias("broken_body"),
-    ).withColumn("entry", F.explode("entries"))
-    problem = F.when(F.isnotnull("broken_body"), "malformed file")
-    return _records(unpacked, values, problem, "broken_body")
-
-
-def _records(rows: DataFrame, values: Sequence[Column], problem: Column, text: str) -> DataFrame:
-    offending_text = F.when(F.isnotnull("problem"), F.col(text)).alias("text")
-    return rows.withColumn("problem", problem).select(
-        "file_id", "file_format", *values, "problem", offending_text
-    )
-
-
 def _typed(text: Column, kind: str) -> Column:
-    return plain_decimal(text) if kind == "double" else F.nullif(text, F.lit(""))
+    if kind == "double":
+        return plain_decimal(text)
+    return lenient_cast(F.nullif(text, F.lit("")), kind)

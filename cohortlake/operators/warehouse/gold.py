@@ -36,12 +36,19 @@ FACTS = {
 }
 
 
-def subject_dimension(demographics: DataFrame) -> DataFrame:
-    """One row per subject, from its latest silver row.
+def subject_keys(demographics: DataFrame) -> DataFrame:
+    """Each ``usubjid`` with its ``subject_key``: the id of its first row that silver would keep."""
+    return demographics.groupBy("usubjid").agg(_first_row())
 
-    The key is the id of the subject's first row, which later deliveries do not change.
-    """
-    first_row = F.min_by("row_id", arrival_order()).alias("subject_key")
+
+def with_keys_of(subjects: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Give the subjects that ``keyed`` knows the ``subject_key`` that they have there."""
+    known = lookup(subjects, keyed.selectExpr("usubjid", "subject_key AS _key"), ["usubjid"])
+    return known.withColumn("subject_key", F.coalesce("_key", "subject_key")).drop("_key")
+
+
+def subject_dimension(demographics: DataFrame, order: Column | None = None) -> DataFrame:
+    """One row per subject, from its latest silver row, with the key of :func:`subject_keys`."""
     attributes = named(
         study_id="studyid",
         subject_id="subjid",
@@ -56,7 +63,7 @@ def subject_dimension(demographics: DataFrame) -> DataFrame:
         enrollment_date=text_date("rfstdtc"),
         end_date=text_date("rfendtc"),
     )
-    return current_versions(demographics, ["usubjid"], first_row).select(
+    return current_versions(demographics, ["usubjid"], _first_row(), order=order).select(
         "subject_key", "usubjid", *attributes, "row_id", "ingested_at", "first_ingested_at"
     )
 
@@ -138,6 +145,10 @@ def subjects_by_site(subjects: DataFrame) -> DataFrame:
     )
 
 
+def _first_row() -> Column:
+    return F.min_by("row_id", arrival_order()).alias("subject_key")
+
+
 def _event_columns() -> list[Column]:
     start, end = text_date("aestdtc"), text_date("aeendtc")
     return named(

@@ -73,7 +73,7 @@ def adverse_event_medications(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Pair each adverse event with the medication taken while it lasted, if there was any."""
-    medications = Inputs(spark, data_dir).read(CM.table)
+    medications = Inputs(spark, data_dir, lake_root).read(CM.table)
     return safety.concurrent_medications(Star(spark, data_dir, lake_root).events(), medications)
 
 
@@ -84,14 +84,14 @@ def adverse_event_dose_model(
 
     The model is always fitted on bronze; ``lake_root`` is where its coefficients are saved.
     """
-    star = Star(spark, data_dir)
+    star = Star.of_bronze(spark, data_dir, lake_root)
     observations = materialize(dose_models.risk_observations(star.events(), star.subjects()))
-    coefficients = dose_models.fit_serious_event_risk(observations)
+    fit = dose_models.fit_serious_event_risk(observations)
     model = (
-        literal_table(spark, [{"coefficients": coefficients}], "coefficients map<string, double>")
+        literal_table(spark, [vars(fit)], "coefficients map<string, double>, converged boolean")
         .withColumn("odds_ratio_per_dose_step", F.exp("coefficients.dose"))
         .withColumn("fitted_at", F.now())
     )
     Lake(spark, lake_root).overwrite(RISK_MODEL, model, "json")
-    risk = dose_models.predicted_risk(coefficients).alias("risk")
+    risk = dose_models.predicted_risk(fit.coefficients).alias("risk")
     return observations.select("usubjid", "treatment_arm", "had_serious_event", risk)

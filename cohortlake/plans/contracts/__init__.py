@@ -3,6 +3,7 @@
 from cohortlake.plans.contracts.enforcement import (
     contract_checks_adverse_events,
     contract_checks_demographics,
+    contract_checks_measurements,
     contract_gate_run,
     contract_table_verdicts,
     schema_drift,
@@ -12,6 +13,7 @@ from cohortlake.plans.contracts.store import contract_registry, contract_version
 __all__ = [
     "contract_checks_adverse_events",
     "contract_checks_demographics",
+    "contract_checks_measurements",
     "contract_gate_run",
     "contract_registry",
     "contract_table_verdicts",

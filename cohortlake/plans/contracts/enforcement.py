@@ -1,25 +1,27 @@
 """Checking files and whole tables against their contracts."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.domains import AE, DM, LOADER_COLUMNS, Domain, core_domain
+from cohortlake.domains import AE, DM, LOADER_COLUMNS, MEASURED_DOMAINS, Domain, core_domain
 from cohortlake.operators.governance import contract_gate, table_contracts
 from cohortlake.operators.governance.schema_changes import file_drift
 from cohortlake.operators.governance.table_contracts import TableContract
-from cohortlake.operators.relational.joins import lookup, union_all
-from cohortlake.session import run_together
+from cohortlake.operators.relational.joins import across_domains, lookup, union_all
+from cohortlake.session import run_for_each, run_together
 from cohortlake.sources.documents import built_in_document, load_document
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import Lake
+from cohortlake.sources.schemas import schema_of
 from cohortlake.sources.scratch import materialize
 
 
 def built_in_contract(domain: Domain) -> TableContract:
-    """The standard contract of demographics or adverse events."""
+    """The standard contract of a core domain."""
     return TableContract.from_document(built_in_document(f"{domain.name}_contract.json"))
 
 
@@ -32,23 +34,26 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_gate_run(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Check each file against the contract it cites, then accept it, alert, or quarantine it."""
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_root)
+    """Check each file against the contract it cites, then accept it, alert, or quarantine it.
+
+    All outputs keep what they hold on the files that this run was not given.
+    """
+    inputs, lake = Inputs(spark, data_dir, lake_root, sees_erased=True), Lake(spark, lake_root)
     bronze = inputs.domains()
     notices, contracts = inputs.read("landing_files"), inputs.read("contract_versions")
     verdicts = materialize(contract_gate.file_verdicts(bronze, notices, contracts))
 
-    records = verdicts.withColumn("checked_at", F.now())
+    records, writes = verdicts.withColumn("checked_at", F.now()), []
     alerts = records.where(F.col("action") == contract_gate.ALERT)
-    writes = [
-        partial(lake.overwrite, "metadata/contracts/results", records, "json"),
-        partial(lake.overwrite, "metadata/contracts/alerts", alerts, "json"),
-    ]
+    for name, rows in (("results", records), ("alerts", alerts)):
+        table = lake.atomic(f"metadata/contracts/{name}", ["domain", "file_id"], "json")
+        writes.append(partial(table.replace_keys, verdicts, rows))
     for domain, rows in bronze.items():
         held = contract_gate.quarantined_files(verdicts, domain)
         for zone, how in (("quarantine/contract", "left_semi"), ("promoted", "left_anti")):
-            routed = lookup(rows, held, ["file_id"], how)
-            writes.append(partial(lake.overwrite, f"{zone}/{domain.name}", routed))
+            routed = lookup(inputs.visible(rows), held, ["file_id"], how)
+            table = lake.atomic(f"{zone}/{domain.name}", ["file_id"])
+            writes.append(partial(table.replace_keys, rows, routed))
     run_together(spark, *writes)
     return verdicts.drop("changes", "column_checks")
 
@@ -65,19 +70,45 @@ def contract_checks_adverse_events(spark: SparkSession, data_dir: str) -> DataFr
     return table_contracts.check_values(bronze[AE], built_in_contract(AE), {DM.code: bronze[DM]})
 
 
+def contract_checks_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check all vital signs and lab results against their standard contracts, keys included."""
+    inputs = Inputs(spark, data_dir)
+    parents = {DM.code: inputs.read(DM.table)}
+    return across_domains(
+        inputs.domains(MEASURED_DOMAINS),
+        lambda domain, rows: table_contracts.check_values(rows, built_in_contract(domain), parents),
+    )
+
+
 def contract_table_verdicts(
     spark: SparkSession, data_dir: str, *, contract_files: Sequence[str] = ()
 ) -> DataFrame:
     """Judge whole bronze tables by contract documents: accept, alert or quarantine.
 
-    Without ``contract_files`` the standard contracts of demographics and adverse events apply.
+    Schemas are those of the tables' files, and a change in any file counts. Without
+    ``contract_files`` the standard contracts of demographics and adverse events apply.
     """
+    inputs = Inputs(spark, data_dir)
     given = [TableContract.from_document(load_document(spark, path)) for path in contract_files]
-    sent = {
-        domain.code: rows.drop(*LOADER_COLUMNS)
-        for domain, rows in Inputs(spark, data_dir).domains().items()
-    }
-    return union_all(
-        table_contracts.judge_table(sent[core_domain(contract.domain).code], contract, sent)
-        for contract in given or map(built_in_contract, (DM, AE))
-    )
+    contracts = given or [built_in_contract(DM), built_in_contract(AE)]
+    targets = (key.partition(".")[0] for one in contracts for key in one.foreign_keys.values())
+    domains = set(map(core_domain, [*targets, *(contract.domain for contract in contracts)]))
+    layouts = run_for_each(spark, lambda domain: inputs.layouts(domain.table), domains)
+
+    def sent(domain: Domain, layout: Mapping[str, str]) -> DataFrame:
+        return inputs.read_columns(domain.table, layout).drop(*LOADER_COLUMNS)
+
+    def judge(contract: TableContract) -> DataFrame:
+        domain = core_domain(contract.domain)
+        schemas = [schema_of(layout, without=LOADER_COLUMNS) for layout in layouts[domain]]
+        return table_contracts.judge_table(readable[domain.code], contract, readable, schemas)
+
+    readable = {domain.code: sent(domain, _agreed_columns(layouts[domain])) for domain in domains}
+    return union_all(map(judge, contracts))
+
+
+def _agreed_columns(layouts: Sequence[Mapping[str, str]]) -> dict[str, str]:
+    """The columns that have one type in all files that have them. No other can be read."""
+    typed = sorted({column for layout in layouts for column in layout.items()})
+    types_per_name = Counter(name for name, _ in typed)
+    return {name: kind for name, kind in typed if types_per_name[name] == 1}

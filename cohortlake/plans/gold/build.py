@@ -18,14 +18,14 @@ from cohortlake.sources.run_log import Dataset, ReportedRun
 
 
 def build_star(
-    lake: Lake, silver: Mapping[Domain, DataFrame], sites: DataFrame
+    lake: Lake, subjects: DataFrame, silver: Mapping[Domain, DataFrame], sites: DataFrame
 ) -> dict[str, DataFrame]:
-    """Write the star schema from silver and return the stored tables by name.
+    """Write the star schema from subjects and silver facts, and return the stored tables by name.
 
     The subject dimension is written first; all other tables read it back and carry its keys.
     """
     tables = GoldTables(lake)
-    subjects = tables.replace(SUBJECTS, gold.subject_dimension(silver[DM]))
+    subjects = tables.replace(SUBJECTS, tables.with_stored_keys(subjects))
     dependents = {
         "dim_site": gold.site_dimension(subjects, sites),
         "summary_subjects_by_site": gold.subjects_by_site(subjects),
@@ -70,7 +70,8 @@ def silver_to_gold_run(
         code_location=__name__,
     ):
         silver = run_for_each(spark, lambda domain: sources[domain].read(latest[domain]), latest)
-        stored = build_star(lake, silver, Inputs(spark, data_dir).read_or_empty("study_sites"))
+        sites = Inputs(spark, data_dir).read_or_empty("study_sites")
+        stored = build_star(lake, gold.subject_dimension(silver[DM]), silver, sites)
     return union_all(
         fact_counts(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in stored.items()
@@ -79,15 +80,17 @@ def silver_to_gold_run(
 
 def dim_subject(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the subject dimension: one current row per enrolled subject, with a stable key."""
-    stored = GoldTables(Lake(spark, lake_root)).replace(SUBJECTS, Star(spark, data_dir).subjects())
+    star, tables = Star.of_bronze(spark, data_dir, lake_root), GoldTables(Lake(spark, lake_root))
+    stored = tables.replace(SUBJECTS, tables.with_stored_keys(star.subjects()))
     return stored.drop("row_id", "ingested_at", "first_ingested_at")
 
 
 def dim_site(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the site dimension, with each site's region and a flag for conflicting countries."""
     registered = Inputs(spark, data_dir).read_or_empty("study_sites")
-    sites = gold.site_dimension(Star(spark, data_dir).subjects(), registered)
-    return GoldTables(Lake(spark, lake_root)).replace("dim_site", sites)
+    star, tables = Star.of_bronze(spark, data_dir, lake_root), GoldTables(Lake(spark, lake_root))
+    sites = gold.site_dimension(tables.with_stored_keys(star.subjects()), registered)
+    return tables.replace("dim_site", sites)
 
 
 def dim_date(
@@ -101,7 +104,7 @@ def dim_date(
 
     ``holidays`` holds ``MM-dd`` for days that recur every year and ``yyyy-MM-dd`` for others.
     """
-    dates = gold.date_dimension(Star(spark, data_dir).facts(), holidays)
+    dates = gold.date_dimension(Star.of_bronze(spark, data_dir, lake_root).facts(), holidays)
     return GoldTables(Lake(spark, lake_root)).replace("dim_date", dates)
 
 
@@ -109,27 +112,30 @@ def fact_adverse_events(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Build the adverse-event facts, with subject keys, typed dates and durations."""
-    return _build_fact(AE, Star(spark, data_dir), Lake(spark, lake_root))
+    return _build_fact(AE, Star.of_bronze(spark, data_dir, lake_root), Lake(spark, lake_root))
 
 
 def fact_vital_signs(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the vital-sign facts, with subject keys and typed dates."""
-    return _build_fact(VS, Star(spark, data_dir), Lake(spark, lake_root))
+    return _build_fact(VS, Star.of_bronze(spark, data_dir, lake_root), Lake(spark, lake_root))
 
 
 def fact_lab_results(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the lab-result facts, with subject keys, range bounds and typed dates."""
-    return _build_fact(LB, Star(spark, data_dir), Lake(spark, lake_root))
+    return _build_fact(LB, Star.of_bronze(spark, data_dir, lake_root), Lake(spark, lake_root))
 
 
 def summary_subjects_by_site(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Build the summary of subjects and their ages per site and treatment arm."""
-    summary = gold.subjects_by_site(Star(spark, data_dir).subjects())
+    summary = gold.subjects_by_site(Star.of_bronze(spark, data_dir, lake_root).subjects())
     return GoldTables(Lake(spark, lake_root)).replace("summary_subjects_by_site", summary)
 
 
 def _build_fact(domain: Domain, star: Star, lake: Lake) -> DataFrame:
-    facts = gold.link_subjects(star.table(domain), star.subjects())
-    return GoldTables(lake).replace(MAIN_TABLES[domain], facts).drop("ingested_at")
+    """Link facts to the stored subjects, or to those that a lake without any would get."""
+    tables = GoldTables(lake)
+    subjects = tables.read(SUBJECTS) if tables.exists(SUBJECTS) else star.subjects()
+    facts = gold.link_subjects(star.table(domain), subjects)
+    return tables.replace(MAIN_TABLES[domain], facts).drop("ingested_at")

@@ -43,7 +43,7 @@ def gold_incremental_refresh(
 
     A lake without these gold tables is first built from the older rows.
     """
-    bronze = Inputs(spark, data_dir).domains([DM, AE])
+    bronze = Inputs(spark, data_dir, lake_root).domains([DM, AE])
     tables = GoldTables(Lake(spark, lake_root))
     cutoff = utc_midnight(F.lit(processing_day(since)))
     is_old = F.col("ingested_at") < cutoff

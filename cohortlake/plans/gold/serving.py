@@ -15,7 +15,7 @@ def subject_overview_refresh(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Materialise ``subject_overview``: one row of safety figures per subject, from all domains."""
-    star = Star(spark, data_dir)
+    star = Star.of_bronze(spark, data_dir, lake_root)
     overview = operations.subject_overview(star.subjects(), star.events(), star.measurements())
     return GoldTables(Lake(spark, lake_root)).replace("subject_overview", overview)
 
@@ -28,9 +28,9 @@ def fact_volume_by_region_quarter(
     The tables form a star of their own, named ``regional_*``: a fact's site key goes stale when
     its subject moves, so they are only ever rebuilt together.
     """
-    star, tables = Star(spark, data_dir), GoldTables(Lake(spark, lake_root))
+    star, tables = Star.of_bronze(spark, data_dir, lake_root), GoldTables(Lake(spark, lake_root))
     registered = Inputs(spark, data_dir).read_or_empty("study_sites")
-    enrolled = star.subjects()
+    enrolled = tables.with_stored_keys(star.subjects())
     sites = tables.replace("regional_dim_site", gold.site_dimension(enrolled, registered))
     subjects = tables.replace("regional_dim_subject", gold.with_site_key(enrolled, sites))
 

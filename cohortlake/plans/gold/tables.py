@@ -1,6 +1,8 @@
 """Access to the gold tables, stored or derived from bronze on the fly."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,16 @@ class GoldTables:
         self._table(name).upsert(rows.withColumn(_STAMP, F.current_timestamp()))
         return self._publish(name)
 
+    def with_stored_keys(self, subjects: DataFrame) -> DataFrame:
+        """Let the subjects that the stored dimension knows keep their keys."""
+        if not self.exists(SUBJECTS):
+            return subjects
+        return gold.with_keys_of(subjects, self.read(SUBJECTS))
+
+    def folders(self, names: Iterable[str]) -> list[str]:
+        """The folders that hold the current rows of some tables."""
+        return [folder for name in names for folder in self._table(name).folders_in_use()]
+
     def _table(self, name: str) -> AtomicTable:
         return self.lake.atomic(f"gold/{name}", _KEYS.get(name, ()))
 
@@ -60,9 +72,16 @@ class Star:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, lake_root: str | None = None) -> None:
-        self._inputs = Inputs(spark, data_dir)
+        self._inputs = Inputs(spark, data_dir, lake_root)
         self._stored = GoldTables(Lake(spark, lake_root)) if lake_root else None
 
+    @classmethod
+    def of_bronze(cls, spark: SparkSession, data_dir: str, lake_root: str | None) -> Self:
+        """Views of the bronze tables, for a job that writes to the lake at ``lake_root``."""
+        star = cls(spark, data_dir, lake_root)
+        star._stored = None
+        return star
+
     def table(self, domain: Domain) -> DataFrame:
         """The subjects for demographics, and the facts for any other domain."""
         if self._stored:

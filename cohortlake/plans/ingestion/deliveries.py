@@ -1,13 +1,16 @@
 """Loading deliveries that come as CSV, JSON or XML text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.domains import DM, VS
+from cohortlake.domains import DM, VS, Domain
 from cohortlake.functions.numbers import whole_part
-from cohortlake.operators.warehouse import silver
-from cohortlake.operators.warehouse.deliveries import read_deliveries
+from cohortlake.operators.warehouse import deliveries, silver
+from cohortlake.operators.warehouse.landing import judge_notices
 from cohortlake.session import run_together
+from cohortlake.sources import files, landing_zone
 from cohortlake.sources.daily_table import DailyTable, processing_day
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import Lake
@@ -26,8 +29,8 @@ def landing_vitals_multi_format(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Read vital signs in CSV, JSON and XML into one bronze table, setting broken text aside."""
-    notices, lake = Inputs(spark, data_dir).read("landing_files"), Lake(spark, lake_root)
-    parsed = materialize(read_deliveries(notices, VS, VITAL_SIGN_COLUMNS, ("csv", "json", "xml")))
+    inputs, lake = Inputs(spark, data_dir, lake_root), Lake(spark, lake_root)
+    parsed = _text_records(inputs, VS, VITAL_SIGN_COLUMNS)
     sound = parsed.where(F.isnull("problem")).drop("problem", "text")
     broken = parsed.where(F.isnotnull("problem")).drop(*VITAL_SIGN_COLUMNS)
     stored, _ = run_together(
@@ -46,11 +49,11 @@ def silver_demographics_from_csv(
     processing_date: str | None = None,
 ) -> DataFrame:
     """Cast, standardise and filter demographics that were delivered as all-text CSV."""
-    notices, lake = Inputs(spark, data_dir).read("landing_files"), Lake(spark, lake_root)
+    inputs, lake = Inputs(spark, data_dir, lake_root), Lake(spark, lake_root)
     day = processing_day(processing_date)
     texts = dict.fromkeys(silver.SILVER_COLUMNS[DM], "string")
     records = (
-        materialize(read_deliveries(notices, DM, texts, ["csv"]))
+        inputs.visible(_text_records(inputs, DM, texts))
         .withColumns({"age_text": F.col("age"), "age": whole_part("age")})
         .withColumn("problem", F.coalesce("problem", silver.drop_reason(DM)))
     )
@@ -62,3 +65,19 @@ def silver_demographics_from_csv(
         lambda: quarantine.write(records.where(F.isnotnull("problem")), day),
     )
     return table.read(day, kept.schema)
+
+
+def _text_records(inputs: Inputs, domain: Domain, columns: Mapping[str, str]) -> DataFrame:
+    """The stored records of the notices' bodies, or of a landing folder's admissible files."""
+    notices = inputs.read("landing_files")
+    if inputs.has_only_landing_folder():
+        root = files.qualified(inputs.spark, inputs.folder)
+        admitted = judge_notices(notices).where("is_admitted").where(F.col("domain") == domain.name)
+        documents = landing_zone.text_documents(
+            admitted.withColumn("path", F.concat(F.lit(f"{root}/"), "source_key"))
+            .withColumnRenamed("file_extension", "file_format")
+            .where(F.col("file_format").isin(*deliveries.BODY_FORMATS[domain]))
+        )
+    else:
+        documents = deliveries.carried_documents(notices, domain)
+    return materialize(deliveries.read_records(documents, columns).drop("position"))

@@ -1,15 +1,20 @@
 """Admitting landed files to bronze, following up on refused ones, and cataloguing their columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import named
 from cohortlake.functions.paths import object_location
 from cohortlake.operators.warehouse import catalog, landing
 from cohortlake.session import run_together
+from cohortlake.sources import files, object_store
 from cohortlake.sources.archive import Archive
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import DEVELOPMENT, Lake
+from cohortlake.sources.scratch import materialize
 
 BRONZE_FILES = Archive(
     "bronze/files",
@@ -18,43 +23,66 @@ BRONZE_FILES = Archive(
     grouped_by={"source": "source_system", "dataset": "domain"},
     daily=True,
 )
+BRONZE_OBJECTS = replace(BRONZE_FILES, table="bronze/objects")
+CRAWLED_FILES = Archive("metadata/catalog_files", "file_id", "event_time")
 INGESTION_LINEAGE = Archive("metadata/ingestion", "file_id", "event_time", file_format="json")
 DEAD_LETTERS = Archive("quarantine/dead_letters", "file_id", "event_time")
 
+_CONTENT = ("contract_id", "file_schema", "body")
 _FILE_COLUMNS = """file_id request_id event_time bucket source_key source_system domain filename
     file_extension file_size_bytes""".split()
 _OUTCOME_COLUMNS = """file_id source_key file_size_bytes status reason source_system domain
     filename file_extension bronze_folder ingestion_id""".split()
 
 
-def ingest(lake: Lake, notices: DataFrame, bronze: Archive, environment: str) -> None:
+def object_path(lake: Lake) -> Column:
+    """Where bronze keeps its copy of a file from a landing folder."""
+    name = F.concat(F.lit("/"), "ingestion_id", F.lit("."), "file_extension")
+    qualified = Lake(lake.spark, files.qualified(lake.spark, lake.root))
+    return F.concat(BRONZE_OBJECTS.location(qualified), name)
+
+
+def ingest(lake: Lake, notices: DataFrame, environment: str, store: str | None = None) -> DataFrame:
     """Store each admitted file in bronze with a lineage record, and each other as a dead letter.
 
-    Files that are stored already are skipped, so notices may be replayed at any time.
+    Notices carry their content, or the files lie under their keys in the folder ``store``. Files
+    that are stored already are skipped, so notices may be replayed at any time. Returns one judged
+    notice per file, without its content.
     """
-    outcomes = landing.ingestion_outcomes(notices)
+    locations = {
+        "source_location": object_location("bucket", "source_key"),
+        "bronze_location": BRONZE_FILES.location(lake),
+    }
+    if store:
+        source = F.concat(F.lit(f"{files.qualified(lake.spark, store)}/"), "source_key")
+        locations = {"source_location": source, "bronze_location": object_path(lake)}
+        notices = _copy_admitted(notices, *locations.values())
+    judged = landing.ingestion_outcomes(notices)
+    outcomes = materialize(judged.drop(*_CONTENT).distinct())
     metadata = named(
         ingestion_id="ingestion_id",
-        ingestion_timestamp=F.current_timestamp(),
+        ingestion_timestamp=F.lit(datetime.now(UTC)),
         environment=F.lit(environment),
         bronze_folder="bronze_folder",
     )
-    locations = named(
-        source_location=object_location("bucket", "source_key"),
-        bronze_location=bronze.location(lake),
-    )
-    admitted = outcomes.where("is_admitted")
-    files = admitted.select(*_FILE_COLUMNS, *metadata, "contract_id", "file_schema", "body")
-    lineage = admitted.select(*_FILE_COLUMNS, *metadata, *locations)
+    contents = judged.where("is_admitted").select(*_FILE_COLUMNS, *metadata, *_CONTENT)
+    lineage = outcomes.where("is_admitted").select(*_FILE_COLUMNS, *metadata, *named(**locations))
     refused = outcomes.where("NOT is_admitted").select(
         *_FILE_COLUMNS, "object_key", "head_status", "reason"
     )
 
     def admit() -> None:
-        bronze.append(lake, files)
+        BRONZE_FILES.append(lake, contents)
         INGESTION_LINEAGE.append(lake, lineage)
 
     run_together(lake.spark, admit, lambda: DEAD_LETTERS.append(lake, refused))
+    return outcomes
+
+
+def ingest_inputs(inputs: Inputs, lake: Lake, environment: str) -> DataFrame:
+    """:func:`ingest` the notices of a data folder, or else the files of its landing folder."""
+    store = inputs.folder if inputs.has_only_landing_folder() else None
+    return ingest(lake, inputs.read("landing_files"), environment, store)
 
 
 def ingest_landing_to_bronze(
@@ -65,9 +93,8 @@ def ingest_landing_to_bronze(
     environment: str = DEVELOPMENT,
 ) -> DataFrame:
     """Check each landed file, and put it into bronze with lineage or into the dead letters."""
-    notices = Inputs(spark, data_dir).read("landing_files")
-    ingest(Lake(spark, lake_root), notices, BRONZE_FILES, environment)
-    return landing.ingestion_outcomes(notices).select(*_OUTCOME_COLUMNS).distinct()
+    outcomes = ingest_inputs(Inputs(spark, data_dir), Lake(spark, lake_root), environment)
+    return outcomes.select(*_OUTCOME_COLUMNS)
 
 
 def ingest_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +114,25 @@ def dead_letter_retry(
 
 
 def catalog_crawl(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Keep a catalog of bronze columns: take over new ones and new types, only log the vanished."""
+    """Keep a catalog of bronze columns: take over new ones and new types, only log the vanished.
+
+    The schemas of all files ever crawled are kept, so a crawl needs only the notices that are new.
+    """
     lake = Lake(spark, lake_root)
     table = lake.atomic("metadata/catalog")
-    crawled = catalog.crawl(Inputs(spark, data_dir).read("landing_files"))
-    table.replace(catalog.carry_over(crawled, table.read()) if table.exists() else crawled)
+    arrived = catalog.described_files(Inputs(spark, data_dir).read("landing_files"))
+    CRAWLED_FILES.append(lake, arrived)
+    table.replace(catalog.crawl(CRAWLED_FILES.read(lake, arrived.schema)))
     columns = table.read()
     vanished = columns.where("is_missing").select(*catalog.COLUMN_KEY, "last_seen")
     lake.append("metadata/catalog_log", vanished.withColumn("crawled_at", F.now()), "json")
     return columns
+
+
+def _copy_admitted(notices: DataFrame, source: Column, target: Column) -> DataFrame:
+    """Copy the files that pass by their metadata; the notices then say which were unreadable."""
+    admitted = landing.ingestion_outcomes(notices).where("is_admitted")
+    orders = admitted.select("file_id", *named(source=source, target=target))
+    failed = orders.join(object_store.copy_files(orders), "source").select("file_id", "source")
+    status = F.when(F.isnull("source"), F.col("head_status"))
+    return notices.join(failed, "file_id", "left").withColumn("head_status", status).drop("source")

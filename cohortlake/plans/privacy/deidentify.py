@@ -19,12 +19,12 @@ _DEVELOPMENT_PLACEHOLDER = "development only"
 logger = logging.getLogger(__name__)
 
 
-def pseudonym_secret(spark: SparkSession, environment: str) -> str:
-    """The configured secret. Only development may do without, and its tokens protect nothing."""
+def pseudonym_secret(spark: SparkSession, is_trial: bool) -> str:
+    """The configured secret. Only a trial may do without, and its tokens protect nothing."""
     if secret := spark.conf.get(SECRET_SETTING, None):
         return secret
-    if environment != DEVELOPMENT:
-        raise ValueError(f"{SECRET_SETTING} must be set in the environment {environment!r}")
+    if not is_trial:
+        raise ValueError(f"{SECRET_SETTING} must be set, but for a scratch lake in development")
     logger.warning("%s is not set; the tokens are fit for development only", SECRET_SETTING)
     return _DEVELOPMENT_PLACEHOLDER
 
@@ -41,8 +41,8 @@ def pseudonymize_subjects(
 
     The vault that maps ids to tokens goes to ``restricted/`` under ``vault_root`` or the lake's.
     """
-    secret = pseudonym_secret(spark, environment)
-    bronze, lake = Inputs(spark, data_dir).domains(ALL_DOMAINS), Lake(spark, lake_root)
+    secret = pseudonym_secret(spark, environment == DEVELOPMENT and not (lake_root or vault_root))
+    bronze, lake = Inputs(spark, data_dir, lake_root).domains(ALL_DOMAINS), Lake(spark, lake_root)
     vault_lake = Lake(spark, vault_root or lake.root)
 
     def store(domain: Domain) -> DataFrame:

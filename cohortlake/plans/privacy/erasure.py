@@ -10,6 +10,7 @@ from cohortlake.operators.governance import lineage, privacy
 from cohortlake.operators.warehouse.silver import to_silver
 from cohortlake.plans.silver.load import silver_table
 from cohortlake.session import run_for_each, run_together
+from cohortlake.sources import tombstones
 from cohortlake.sources.daily_table import processing_day
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.inputs import Inputs
@@ -21,30 +22,34 @@ _COUNTS_SCHEMA = """domain string, rows_before bigint, rows_erased bigint, subje
     rows_after bigint"""
 
 
+def record_erasure(lake: Lake, counts: list[dict]) -> None:
+    """Store the audit record of an erasure, with its figures for each domain."""
+    audit_record = {"erased_at": datetime.now(UTC).isoformat(), "domains": counts}
+    lake.create_document(f"{ERASURE_AUDIT}/{uuid.uuid4()}.json", audit_record)
+
+
 def subject_erasure(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild silver without the subjects who asked to be forgotten, and account for the removal.
 
-    Earlier processing dates are cleared of them too. Bronze stays as it was delivered.
+    Their tombstones stay in the lake, so that no later job brings them back, and their rows leave
+    every other derived table: earlier days, governed silver, gold, quarantines and the token vault.
+    Bronze stays as it was delivered.
     """
     inputs = Inputs(spark, data_dir, sees_erased=True)
     lake, today = Lake(spark, lake_root), processing_day()
-    forgotten = privacy.tombstones(inputs.read("erasure_requests"))
+    forgotten = tombstones.erase(lake, inputs.read("erasure_requests"))
 
-    def erase(domain: Domain) -> dict:
+    def rebuild(domain: Domain) -> dict:
         rows, table = to_silver(domain, inputs.read(domain.table)), silver_table(lake, domain)
-        for day in set(table.days()) - {today}:
-            if not privacy.of_subjects(table.read(day), forgotten).isEmpty():
-                table.write(privacy.without_subjects(table.read(day), forgotten), day)
         rows_after, expected = run_together(
             spark,
-            lambda: table.write(privacy.without_subjects(rows, forgotten), today),
+            lambda: table.write(tombstones.without_subjects(rows, forgotten), today),
             privacy.erasure_counts(rows, forgotten).first,
         )
         return {"domain": domain.code, **expected.asDict(), "rows_after": rows_after}
 
-    counts = list(run_for_each(spark, erase, CORE_DOMAINS).values())
-    audit_record = {"erased_at": datetime.now(UTC).isoformat(), "domains": counts}
-    lake.create_document(f"{ERASURE_AUDIT}/{uuid.uuid4()}.json", audit_record)
+    counts = list(run_for_each(spark, rebuild, CORE_DOMAINS).values())
+    record_erasure(lake, counts)
     return literal_table(spark, counts, _COUNTS_SCHEMA)
 
 

@@ -28,7 +28,7 @@ def export_domain_files(
 
     The manifest is written last, and only if every export's figures equal those of its source.
     """
-    bronze, lake = Inputs(spark, data_dir).domains(), Lake(spark, lake_root)
+    bronze, lake = Inputs(spark, data_dir, lake_root).domains(), Lake(spark, lake_root)
 
     def export(target: tuple[Domain, str]) -> dict:
         domain, file_format = target

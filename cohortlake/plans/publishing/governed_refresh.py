@@ -1,28 +1,28 @@
 """The refresh from bronze to gold under contracts and rules, with an audit trail.
 
-The first three stages only decide which rows to set aside, and store ids and reasons. Whole rows
-are not moved until silver and the quarantine are written.
+It keeps its silver tables apart from those of the basic load, so no other job can put a held row
+into them.
 """
 
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.domains import CORE_DOMAINS, Domain
+from cohortlake.domains import CORE_DOMAINS, DM, Domain
 from cohortlake.functions.columns import named
 from cohortlake.operators.governance import promotion
 from cohortlake.operators.governance.contract_gate import file_verdicts
 from cohortlake.operators.relational.joins import across_domains
-from cohortlake.operators.warehouse.silver import standardize
+from cohortlake.operators.warehouse import gold, silver
 from cohortlake.plans.gold.build import build_star, fact_counts
-from cohortlake.plans.gold.tables import MAIN_TABLES
-from cohortlake.plans.silver.load import silver_table
-from cohortlake.session import run_for_each, run_together
-from cohortlake.sources import files
-from cohortlake.sources.daily_table import processing_day
+from cohortlake.plans.gold.tables import MAIN_TABLES, GoldTables
+from cohortlake.plans.privacy.erasure import record_erasure
+from cohortlake.session import run_for_each
+from cohortlake.sources import files, tombstones
+from cohortlake.sources.daily_table import DailyTable, processing_day
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.formats import RowCounter
 from cohortlake.sources.inputs import Inputs
@@ -34,8 +34,10 @@ JOB_NAME = "governed-refresh"
 REFRESHES = "metadata/refreshes"
 
 _LAST_STAGE = "gold"
-_ACCOUNT_SCHEMA = """domain string, received bigint, held_by_contract bigint, held_by_rules bigint,
-    superseded bigint, published bigint, without_subject bigint"""
+_HELD_FILES = "domain string, file_id bigint, breach string"
+_ARRIVALS = "domain string, received bigint, erased bigint, subjects_erased bigint"
+_ACCOUNT = f"""{_ARRIVALS}, held_by_contract bigint, held_by_rules bigint, superseded bigint,
+    published bigint, without_subject bigint"""
 
 
 def governed_refresh_run(
@@ -47,9 +49,47 @@ def governed_refresh_run(
 ) -> DataFrame:
     """Refresh gold from bronze through contract gate, rules and de-duplication, and account for it.
 
-    If the lake's last refresh did not finish, this run resumes it at its unfinished stage.
+    If the lake's last refresh did not finish, this run resumes it at its unfinished stage. The rows
+    of subjects whom the lake has erased do not count as received.
     """
-    return GovernedRefresh(Inputs(spark, data_dir), Lake(spark, lake_root)).run(environment)
+    account = _refresh(spark, data_dir, Lake(spark, lake_root), environment, erases=False)
+    received = F.col("received") - F.col("erased")
+    return account.withColumn("received", received).drop("erased", "subjects_erased")
+
+
+def governed_refresh_with_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    *,
+    environment: str = DEVELOPMENT,
+) -> DataFrame:
+    """Erase for good the subjects who asked to be forgotten, then do the governed refresh.
+
+    Their rows are a class of their own in the account. Files are still judged as they were
+    delivered, so an erasure neither releases nor holds any other row.
+    """
+    return _refresh(spark, data_dir, Lake(spark, lake_root), environment, erases=True)
+
+
+def governed_table(lake: Lake, domain: Domain) -> DailyTable:
+    """The silver table of a domain that holds only published rows."""
+    return DailyTable(lake, f"silver_governed/{domain.name}")
+
+
+def _refresh(
+    spark: SparkSession, data_dir: str, lake: Lake, environment: str, *, erases: bool
+) -> DataFrame:
+    with ReportedRun(
+        lake,
+        JOB_NAME,
+        inputs=[Dataset(data_dir, f"bronze/{domain.name}") for domain in CORE_DOMAINS],
+        outputs=[Dataset(lake.root, f"gold/{name}") for name in MAIN_TABLES.values()],
+        environment=environment,
+        code_location=__name__,
+    ) as run:
+        inputs = Inputs(spark, data_dir, lake.root, sees_erased=True)
+        return GovernedRefresh(inputs, lake).run(run, erases)
 
 
 class GovernedRefresh:
@@ -64,75 +104,79 @@ class GovernedRefresh:
         in_scope = F.col("ingested_at") <= F.timestamp_micros(F.lit(scope["last_arrival_micros"]))
         self._bronze = {domain: rows.where(in_scope) for domain, rows in inputs.domains().items()}
 
-    def run(self, environment: str = DEVELOPMENT) -> DataFrame:
+    def run(self, run: ReportedRun, erases: bool) -> DataFrame:
         """Run the stages that are not done yet; per domain, say what became of its rows."""
-        lake = self._lake
         stages = [
+            *([("erasure", "transformation", self.erase_subjects)] if erases else []),
             ("contract_gate", "validation", self.gate_files),
             ("rules", "validation", self.hold_rows),
             ("deduplication", "transformation", self.find_superseded),
             ("silver", "transformation", self.write_silver),
             (_LAST_STAGE, "promotion", self.write_gold),
         ]
-        log = StageLog(lake, JOB_NAME, self.refresh_id)
-        with ReportedRun(
-            lake,
-            JOB_NAME,
-            inputs=[Dataset(self._inputs.folder, f"bronze/{d.name}") for d in CORE_DOMAINS],
-            outputs=[Dataset(lake.root, f"gold/{name}") for name in MAIN_TABLES.values()],
-            environment=environment,
-            code_location=__name__,
-        ) as run:
-            for number, stage in enumerate(stages, start=1):
-                log.run_once(*stage)
-                run.report_progress(100 * number / len(stages))
-        return lake.read(self._work("account"), _ACCOUNT_SCHEMA)
+        log = StageLog(self._lake, JOB_NAME, self.refresh_id)
+        for number, stage in enumerate(stages, start=1):
+            log.run_once(*stage)
+            run.report_progress(100 * number / len(stages))
+        published = sum(asset.record_count for asset in log.result(_LAST_STAGE).output_assets)
+        run.record_rows(sum(self._received.values()), published)
+        sources = (asset.location for asset in self._sources())
+        run.record_bytes(sources, GoldTables(self._lake).folders(MAIN_TABLES.values()))
+        return self._lake.read(self._work("account"), _ACCOUNT)
+
+    def erase_subjects(self) -> StageResult:
+        """Store the tombstones and clear the tables of earlier runs."""
+        tombstones.erase(self._lake, self._inputs.read("erasure_requests"))
+        counts = self._arrivals()
+        record_erasure(self._lake, counts)
+        requests = Asset(self._inputs.path("erasure_requests"), "bronze")
+        stored = Asset(self._lake.path(tombstones.TOMBSTONES), "bronze")
+        return StageResult([*self._sources(), requests], [stored], sum(n["erased"] for n in counts))
 
     def gate_files(self) -> StageResult:
         """Judge every file by its contract."""
         notices, contracts = map(self._inputs.read, ("landing_files", "contract_versions"))
         verdicts = file_verdicts(self._bronze, notices, contracts).drop("column_checks")
-        stored = self._store(self._work("verdicts"), verdicts)
-        held = self._lake.read(self._work("verdicts"), verdicts.schema).where("NOT is_valid")
-        (held_rows,) = held.agg(F.sum("total_records")).first()
-        return StageResult(self._sources(), [stored], held_rows or 0)
+        verdicts = self._lake.overwrite(self._work("verdicts"), verdicts)
+        held = self._store(self._work("held_files"), promotion.held_files(verdicts))
+        (held_rows,) = verdicts.where("NOT is_valid").agg(F.sum("total_records")).first()
+        return StageResult(self._sources(), [held], held_rows or 0)
 
     def hold_rows(self) -> StageResult:
-        """List the rows of quarantined files, and the other rows that break a rule."""
-        verdicts = self._lake.read(self._work("verdicts"))
-        stored = self._store(self._work("held"), promotion.held_rows(self._bronze, verdicts))
-        return StageResult(self._sources("verdicts"), [stored], stored.record_count)
+        """Quarantine the rows of held files, and the other rows that break a rule."""
+        held_files = self._held_files()
+        return self._set_aside("held", lambda d: promotion.held_rows(d, self._rows(d), held_files))
 
     def find_superseded(self) -> StageResult:
-        """Among the rows that are not held, list those that a later version replaces."""
-        superseded = promotion.superseded_rows(self._bronze, self._decisions("held"))
-        stored = self._store(self._work("superseded"), superseded)
-        return StageResult(self._sources("held"), [stored], stored.record_count)
+        """Among the rows that are not held, quarantine those that a later version replaces."""
+
+        def superseded(domain: Domain) -> DataFrame:
+            passing, table = self._passing(domain), self._work(f"repeated/{domain.name}")
+            repeated = self._lake.overwrite(table, silver.repeated_records(domain, passing))
+            return promotion.superseded_rows(domain, passing, repeated)
+
+        return self._set_aside("superseded", superseded)
 
     def write_silver(self) -> StageResult:
-        """Write the rows that were set aside to quarantine, and all others to silver."""
-        spark, decisions = self._lake.spark, self._decisions("held", "superseded")
-
-        def write(domain: Domain) -> tuple[Asset, Asset]:
-            rows = self._bronze[domain]
-            published = standardize(domain, promotion.without_decided(domain, rows, decisions))
-            quarantine = f"quarantine/refresh/{self.refresh_id}/{domain.name}"
-            count, set_aside = run_together(
-                spark,
-                partial(silver_table(self._lake, domain).write, published, self._day),
-                partial(self._store, quarantine, promotion.with_decision(domain, rows, decisions)),
-            )
-            return self._silver_asset(domain, count), set_aside
-
-        silver, quarantined = zip(*run_for_each(spark, write, CORE_DOMAINS).values())
-        rejected = sum(asset.record_count for asset in quarantined)
-        return StageResult(self._sources("held", "superseded"), [*silver, *quarantined], rejected)
+        """Write all rows that were not set aside."""
+
+        def write(domain: Domain) -> Asset:
+            repeated = self._lake.read(self._work(f"repeated/{domain.name}"))
+            latest = promotion.latest_rows(domain, self._passing(domain), repeated)
+            table, rows = governed_table(self._lake, domain), silver.standardize(domain, latest)
+            return self._silver_asset(domain, table.write(rows, self._day))
+
+        written = run_for_each(self._lake.spark, write, CORE_DOMAINS)
+        return StageResult(self._sources("held_files", "repeated"), [*written.values()])
 
     def write_gold(self) -> StageResult:
         """Build the star schema from the written silver tables, and store the final account."""
-        lake = self._lake
-        silver = {domain: silver_table(lake, domain).read(self._day) for domain in CORE_DOMAINS}
-        stored = build_star(lake, silver, self._inputs.read_or_empty("study_sites"))
+        lake, day = self._lake, self._day
+        rows = run_for_each(lake.spark, lambda d: governed_table(lake, d).read(day), CORE_DOMAINS)
+        # Silver has lost the first rows of subjects, which give them their keys in every job.
+        keys = gold.subject_keys(silver.to_silver(DM, self._bronze[DM]))
+        subjects = gold.with_keys_of(gold.subject_dimension(rows[DM]), keys)
+        stored = build_star(lake, subjects, rows, self._inputs.read_or_empty("study_sites"))
         account = self._account({domain: stored[name] for domain, name in MAIN_TABLES.items()})
         account = lake.overwrite(self._work("account"), account)
         published = dict(account.select("domain", "published").collect())
@@ -143,25 +187,55 @@ class GovernedRefresh:
         ]
         return StageResult(sources, targets)
 
-    def _account(self, gold: dict[Domain, DataFrame]) -> DataFrame:
-        counts = [{"domain": code, "received": count} for code, count in self._received.items()]
+    def _account(self, tables: dict[Domain, DataFrame]) -> DataFrame:
+        def outcomes(domain: Domain, _: DataFrame) -> DataFrame:
+            return self._lake.read(self._quarantine(domain), "outcome string").select("outcome")
+
         published = across_domains(
-            gold, lambda _, rows: fact_counts(rows).toDF("published", "without_subject")
+            tables, lambda _, rows: fact_counts(rows).toDF("published", "without_subject")
         )
         return (
-            literal_table(self._lake.spark, counts, "domain string, received bigint")
-            .join(promotion.outcome_counts(self._decisions("held", "superseded")), "domain", "left")
+            literal_table(self._lake.spark, self._arrivals(), _ARRIVALS)
+            .join(promotion.outcome_counts(across_domains(tables, outcomes)), "domain", "left")
             .join(published, "domain")
             .fillna(0)
         )
 
+    def _arrivals(self) -> list[dict]:
+        """Per domain, the rows in scope and how many rows and subjects of them are erased."""
+        found = {}
+        if (erased := self._inputs.erased_subjects()) is not None:
+            ids = across_domains(self._bronze, lambda _, rows: rows.select("usubjid"))
+            figures = named(erased=F.count("*"), subjects_erased=F.count_distinct("usubjid"))
+            counts = ids.join(erased, "usubjid", "left_semi").groupBy("domain").agg(*figures)
+            found = {row.domain: row.asDict() for row in counts.collect()}
+        return [
+            {"domain": code, "received": n, "erased": 0, "subjects_erased": 0} | found.get(code, {})
+            for code, n in self._received.items()
+        ]
+
+    def _rows(self, domain: Domain) -> DataFrame:
+        return self._inputs.visible(self._bronze[domain])
+
+    def _passing(self, domain: Domain) -> DataFrame:
+        return promotion.passing_rows(domain, self._rows(domain), self._held_files())
+
+    def _held_files(self) -> DataFrame:
+        return self._lake.read(self._work("held_files"), _HELD_FILES)
+
+    def _set_aside(self, step: str, choose: Callable[[Domain], DataFrame]) -> StageResult:
+        def write(domain: Domain) -> Asset:
+            return self._store(f"{self._quarantine(domain)}/step={step}", choose(domain))
+
+        assets = [*run_for_each(self._lake.spark, write, CORE_DOMAINS).values()]
+        return StageResult(self._sources("held_files"), assets, sum(a.record_count for a in assets))
+
+    def _quarantine(self, domain: Domain) -> str:
+        return f"quarantine/refresh/{self.refresh_id}/{domain.name}"
+
     def _work(self, name: str) -> str:
         return f"work/refresh/{self.refresh_id}/{name}"
 
-    def _decisions(self, *names: str) -> DataFrame:
-        paths = (self._lake.path(self._work(name)) for name in names)
-        return self._lake.spark.read.schema(promotion.DECISION_SCHEMA).parquet(*paths)
-
     def _store(self, table: str, rows: DataFrame) -> Asset:
         counter = RowCounter(rows)
         self._lake.overwrite(table, counter.rows)
@@ -176,7 +250,7 @@ class GovernedRefresh:
         return bronze + [Asset(self._lake.path(self._work(name)), "bronze") for name in work_tables]
 
     def _silver_asset(self, domain: Domain, count: int) -> Asset:
-        folder = silver_table(self._lake, domain).folder(self._day)
+        folder = governed_table(self._lake, domain).folder(self._day)
         return Asset(self._lake.path(folder), "silver", count)
 
 

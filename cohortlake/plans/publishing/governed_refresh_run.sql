@@ -1,18 +1,3 @@
-WITH gated AS (
-    SELECT *,
-        CASE WHEN NOT is_valid THEN 'contract' WHEN is_rejected THEN 'rules' END AS held_by
-    FROM ${screened_rows} LEFT JOIN ${contract_gate_run} USING (domain, file_id)
-), ranked AS (
-    SELECT *,
-        held_by IS NULL AND (
-            (domain <> 'DM' AND sequence_number IS NULL) OR row_number() OVER (
-                PARTITION BY domain, usubjid, sequence_number, held_by
-                ORDER BY ingested_at DESC, row_id DESC) = 1) AS is_published
-    FROM gated
-), linked AS (
-    SELECT *, bool_or(domain = 'DM' AND is_published) OVER (PARTITION BY usubjid) AS has_subject
-    FROM ranked
-)
 SELECT domain,
     count(row_id) AS received,
     count(*) FILTER (held_by = 'contract') AS held_by_contract,
@@ -21,5 +6,5 @@ SELECT domain,
     count(*) FILTER (is_published) AS published,
     count(*) FILTER (is_published AND NOT has_subject) AS without_subject
 FROM unnest(['DM', 'AE', 'VS', 'LB']) AS core(domain)
-LEFT JOIN linked USING (domain)
+LEFT JOIN ${governed_rows} USING (domain)
 GROUP BY domain

@@ -18,6 +18,8 @@ from cohortlake.session import run_for_each
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import Lake
 
+UNATTRIBUTED = "unattributed_run_events"
+
 
 def regulatory_audit_package(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, *, study: str | None = None
@@ -26,25 +28,28 @@ def regulatory_audit_package(
 
     Each run writes a new package, for all studies or the given one, with a folder per item and
     study. The result is its manifest: the folder, number and checksum of the records as read back.
-    An item without records is listed with 0, so that gaps in the evidence show.
+    An item without records is listed with 0, so that gaps in the evidence show. The messages of
+    runs that name no study are packaged too, as ``unattributed_run_events`` without a study id.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_root)
+    inputs, lake = Inputs(spark, data_dir, lake_root, sees_erased=True), Lake(spark, lake_root)
     package = f"submissions/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     notices, all_rows = inputs.read("landing_files"), inputs.domains()
     is_wanted = F.col("studyid") == study if study else F.lit(True)
-    bronze = {domain: rows.where(is_wanted) for domain, rows in all_rows.items()}
+    bronze = {domain: inputs.visible(rows.where(is_wanted)) for domain, rows in all_rows.items()}
 
     def contract_results() -> DataFrame:
         # A file is judged whole, also if it holds rows of other studies.
         verdicts = file_verdicts(all_rows, notices, inputs.read("contract_versions"))
         return evidence.contract_results(bronze, verdicts)
 
+    messages = evidence.run_messages(all_rows, inputs.read("run_events"))
     items = {
         **{f"dataset_{d.name}": partial(to_silver, d, rows) for d, rows in bronze.items()},
         "validation_reports": partial(evidence.file_reports, bronze),
         "contract_results": contract_results,
         "lineage": partial(evidence.lineage_events, bronze, notices, inputs.read("lineage_events")),
-        "run_events": partial(evidence.run_messages, bronze, inputs.read("run_events")),
+        "run_events": lambda: messages.where(F.isnotnull("studyid") & is_wanted),
+        UNATTRIBUTED: lambda: messages.where(F.isnull("studyid")),
     }
 
     def export(item: str) -> DataFrame:
@@ -73,5 +78,6 @@ def _manifest(stored: DataFrame, items: Iterable[str]) -> DataFrame:
         .groupBy("studyid")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("entries"))
         .withColumn("item", F.explode(F.lit([*items])))
+        .where(F.isnull("studyid") | (F.col("item") != UNATTRIBUTED))
         .select("studyid", "item", *listing)
     )

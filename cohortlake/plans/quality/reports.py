@@ -18,6 +18,7 @@ DAILY_METRICS = "metadata/quality/daily_metrics"
 
 _OVERALL = """total_processed total_quarantined schema_changes breaking_changes overall_pass_rate
     quarantine_rate freshness_compliance quality_compliance health""".split()
+_ALERTS = ("late_domains", "breaking_alert", "quarantine_alert")
 _COMPARISON = """volume_change_pct quality_change_pct quarantine_change_pct volume_trend
     quality_trend""".split()
 
@@ -67,15 +68,33 @@ def quality_report_run(
         raise ValueError(f"Unknown report type {report_type!r}; expected daily or weekly")
     lake = Lake(spark, lake_root)
     daily = quality_domain_daily(spark, data_dir, lake.root, first_day=first_day, last_day=last_day)
-    periods = materialize(
-        quality.period_reports(lake.atomic(DAILY_METRICS).read(), report_type)
-        .join(daily.select(quality.period_start(report_type)), "period_start", "left_semi")
-        .withColumnsRenamed({"processed": "total_processed", "quarantined": "total_quarantined"})
-    )
-    documents = _report_documents(periods, report_type, environment)
-    lake.overwrite_partitions(f"metadata/quality/{report_type}", documents, "period_start", "json")
+    periods = _report(lake, daily, report_type, environment)
     start = F.col("period_start").alias("week_start" if report_type == "weekly" else "report_date")
-    return periods.select(start, *_OVERALL, "late_domains", "breaking_alert", "quarantine_alert")
+    return periods.select(start, *_OVERALL, *_ALERTS)
+
+
+def quality_report_daily(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    *,
+    environment: str = DEVELOPMENT,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Write each day's quality report: figures, health and alerts, compared with the day before.
+
+    The reports of the days between the two limits are replaced. The day before the first is
+    measured too, so that it can be compared with in any lake.
+    """
+    lake, first = Lake(spark, lake_root), first_day and date.fromisoformat(first_day)
+    eve = first and (first - timedelta(days=1)).isoformat()
+    daily = quality_domain_daily(spark, data_dir, lake.root, first_day=eve, last_day=last_day)
+    covered = daily.where(F.col("arrival_date") >= first) if first else daily
+    return _report(lake, covered, "daily", environment).select(
+        *named(report_date="period_start", total_received="received"),
+        *(*_OVERALL, *_ALERTS, *_COMPARISON),
+    )
 
 
 def quality_weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +102,18 @@ def quality_weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.weekly_trends(Inputs(spark, data_dir).domains())
 
 
+def _report(lake: Lake, days: DataFrame, report_type: str, environment: str) -> DataFrame:
+    """Write the reports on the periods that ``days`` fall into, from all stored daily metrics."""
+    periods = materialize(
+        quality.period_reports(lake.atomic(DAILY_METRICS).read(), report_type)
+        .join(days.select(quality.period_start(report_type)), "period_start", "left_semi")
+        .withColumnsRenamed({"processed": "total_processed", "quarantined": "total_quarantined"})
+    )
+    documents = _report_documents(periods, report_type, environment)
+    lake.overwrite_partitions(f"metadata/quality/{report_type}", documents, "period_start", "json")
+    return periods
+
+
 def _report_documents(periods: DataFrame, report_type: str, environment: str) -> DataFrame:
     quarantined = percent("total_quarantined", "received", 1)
     alerts = F.array(

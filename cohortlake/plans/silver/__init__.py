@@ -1,5 +1,6 @@
 """From bronze to the typed and filtered silver tables."""
 
+from cohortlake.plans.silver.crawl import silver_catalog_crawl
 from cohortlake.plans.silver.load import (
     bronze_to_silver_run,
     edc_to_sdtm_demographics,
@@ -18,6 +19,7 @@ __all__ = [
     "run_event_emission",
     "silver_adverse_event_upsert",
     "silver_adverse_events",
+    "silver_catalog_crawl",
     "silver_demographics",
     "silver_lab_dedup",
     "silver_lab_results",

@@ -64,7 +64,7 @@ def bronze_to_silver_run(
 
     A domain that was not delivered is skipped, except demographics, without which the run fails.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_root)
+    inputs, lake = Inputs(spark, data_dir, lake_root), Lake(spark, lake_root)
     started, day = datetime.now(UTC), processing_day(processing_date)
     bronze = inputs.domains(d for d in CORE_DOMAINS if d == DM or inputs.has(d.table))
     loaded = run_for_each(spark, lambda d: load_domain(lake, d, bronze[d], day), bronze)
@@ -94,28 +94,28 @@ def silver_demographics(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Load demographics into silver: rows with a subject id, a possible age and a known sex."""
-    return _load_one(DM, Inputs(spark, data_dir), Lake(spark, lake_root))
+    return _load_one(DM, Inputs(spark, data_dir, lake_root), Lake(spark, lake_root))
 
 
 def silver_adverse_events(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Load adverse events into silver: rows with a subject id and a reported term."""
-    return _load_one(AE, Inputs(spark, data_dir), Lake(spark, lake_root))
+    return _load_one(AE, Inputs(spark, data_dir, lake_root), Lake(spark, lake_root))
 
 
 def silver_vital_signs(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Load vital signs into silver: rows with a subject id, non-finite results made null."""
-    return _load_one(VS, Inputs(spark, data_dir), Lake(spark, lake_root))
+    return _load_one(VS, Inputs(spark, data_dir, lake_root), Lake(spark, lake_root))
 
 
 def silver_lab_results(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Load lab results into silver: rows with a subject id, non-finite numbers made null."""
-    return _load_one(LB, Inputs(spark, data_dir), Lake(spark, lake_root))
+    return _load_one(LB, Inputs(spark, data_dir, lake_root), Lake(spark, lake_root))
 
 
 def silver_reprocess_diff(
@@ -123,7 +123,8 @@ def silver_reprocess_diff(
 ) -> DataFrame:
     """Rebuild silver beside the old under the full rule set, and list the rows that change."""
     lake, day = Lake(spark, lake_root), processing_day()
-    screened = {d: screen(d, rows) for d, rows in Inputs(spark, data_dir).domains().items()}
+    bronze = Inputs(spark, data_dir, lake_root).domains()
+    screened = {domain: screen(domain, rows) for domain, rows in bronze.items()}
 
     def rebuild(domain: Domain) -> None:
         kept = silver.standardize(domain, screened[domain].where("NOT is_rejected"))

@@ -12,10 +12,13 @@ from cohortlake.operators.governance.run_events import dataset_field, run_facet,
 from cohortlake.operators.warehouse.silver import SILVER_COLUMNS, standardize
 from cohortlake.plans.silver.load import LoadCounts, load_domain, silver_table
 from cohortlake.session import run_for_each
+from cohortlake.sources import files
 from cohortlake.sources.daily_table import processing_day
+from cohortlake.sources.documents import literal_table
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import DEVELOPMENT, Lake
 from cohortlake.sources.run_log import Dataset, ReportedRun, emitted_payloads, schema_facet
+from cohortlake.sources.schemas import SCHEMAS
 
 
 def run_event_emission(
@@ -30,7 +33,7 @@ def run_event_emission(
 
     The result shows the START and COMPLETE events of these runs as they are stored.
     """
-    inputs, lake, day = Inputs(spark, data_dir), Lake(spark, lake_root), processing_day()
+    inputs, lake, day = Inputs(spark, data_dir, lake_root), Lake(spark, lake_root), processing_day()
 
     def load(domain: Domain) -> str:
         return _reported_load(inputs, lake, domain, day, environment, source_system)
@@ -56,9 +59,10 @@ def _reported_load(
     inputs: Inputs, lake: Lake, domain: Domain, day: date, environment: str, source_system: str
 ) -> str:
     """Load one domain and return the id of its run."""
-    bronze = inputs.read(domain.table)
-    silver_schema = standardize(domain, bronze).schema
-    origin = {"schema": schema_facet(bronze.schema), "lineageInfo": {"sourceSystem": source_system}}
+    declared = literal_table(lake.spark, [], SCHEMAS[domain.table])
+    silver_schema, table = standardize(domain, declared).schema, silver_table(lake, domain)
+    provenance = {"sourceSystem": source_system}
+    origin = {"schema": schema_facet(declared.schema), "lineageInfo": provenance}
     target = Dataset(lake.root, f"silver/{domain.name}", {"schema": schema_facet(silver_schema)})
     with ReportedRun(
         lake,
@@ -68,10 +72,13 @@ def _reported_load(
         environment=environment,
         code_location=__name__,
     ) as run:
+        bronze, source = inputs.read(domain.table), inputs.path(domain.table)
+        provenance["ingestionTime"] = files.modified(lake.spark, source).isoformat()
         counts = load_domain(lake, domain, bronze, day)
         run.report_progress(50)
         run.record_rows(counts.read, counts.written)
-        written = silver_table(lake, domain).read(day, silver_schema)
+        run.record_bytes([source], [lake.path(table.folder(day))])
+        written = table.read(day, silver_schema)
         target.facets["dataQuality"] = _quality_facet(written, SILVER_COLUMNS[domain], counts)
     return run.run_id
 

@@ -28,7 +28,7 @@ _EVENT_COLUMNS = """usubjid aeseq row_id aeterm aedecod aesev aeser aeout aestdt
 def silver_lab_dedup(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep the latest version of each lab result, and quarantine the versions it replaces."""
     lake = Lake(spark, lake_root)
-    results = Inputs(spark, data_dir).read(LB.table).where(silver.is_kept(LB))
+    results = Inputs(spark, data_dir, lake_root).read(LB.table).where(silver.is_kept(LB))
     marked = silver.mark_superseded(LB, results, materialize(silver.repeated_records(LB, results)))
     numbers = {name: finite(name) for name in ("lbstresn", "lbornrlo", "lbornrhi")}
     latest = marked.where(F.isnull("superseded_by")).drop("superseded_by").withColumns(numbers)
@@ -74,7 +74,7 @@ def silver_adverse_event_upsert(
     """
     if loads < 1:
         raise ValueError("loads must be at least 1")
-    events, lake = Inputs(spark, data_dir).read(AE.table), Lake(spark, lake_root)
+    events, lake = Inputs(spark, data_dir, lake_root).read(AE.table), Lake(spark, lake_root)
     arrival = F.col("ingested_at")
     first, last = events.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
     first, span = (0, 0) if first is None else (first, last + 1 - first)

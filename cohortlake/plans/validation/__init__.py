@@ -1,5 +1,6 @@
 """Rules and integrity checks on the bronze domains."""
 
+from cohortlake.plans.validation.follow_up import quarantine_resolution, record_change_audit
 from cohortlake.plans.validation.integrity import (
     adverse_events_before_start,
     controlled_term_violations,
@@ -17,6 +18,7 @@ from cohortlake.plans.validation.rules import (
     validate_lab_results,
     validate_vital_signs,
     validation_failed_ids,
+    validation_report_archive,
     validation_report_run,
     validation_summary,
 )
@@ -28,7 +30,9 @@ __all__ = [
     "orphan_subjects",
     "primary_key_violations",
     "quarantine_records",
+    "quarantine_resolution",
     "range_flag_audit",
+    "record_change_audit",
     "result_standardization_audit",
     "site_data_issues",
     "validate_adverse_events",
@@ -36,6 +40,7 @@ __all__ = [
     "validate_lab_results",
     "validate_vital_signs",
     "validation_failed_ids",
+    "validation_report_archive",
     "validation_report_run",
     "validation_summary",
 ]

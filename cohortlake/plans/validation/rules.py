@@ -15,9 +15,11 @@ from cohortlake.operators.governance.rule_sets import rules_for, rules_from_conf
 from cohortlake.operators.governance.rules import VALUE_ERRORS, Rule, replace_broken
 from cohortlake.operators.relational.joins import across_domains, union_all
 from cohortlake.session import run_for_each, run_together
+from cohortlake.sources.atomic_table import AtomicTable
 from cohortlake.sources.documents import built_in_document, load_document
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import Lake
+from cohortlake.sources.scratch import materialize
 
 _SUMMARY = "total_records total_checks checks_passed errors warnings status".split()
 
@@ -42,16 +44,22 @@ def validate_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate(LB, Inputs(spark, data_dir))
 
 
+def stored_file_reports(lake: Lake, domain: Domain) -> AtomicTable:
+    """The current JSON report on every file of a domain that was ever validated."""
+    return lake.atomic(f"metadata/quality/file_reports/{domain.name}", ["file_id"], "json")
+
+
 def report_on_files(lake: Lake, domain_code: str, rows: DataFrame, source: str) -> DataFrame:
     """Validate each file among a domain's rows by itself, and store one JSON report per file.
 
-    ``source`` says in the reports where the rows came from. An unknown domain is refused.
+    The reports on other files stay. ``source`` says in the reports where the rows came from. An
+    unknown domain is refused.
     """
     domain = core_domain(domain_code)
     context = named(domain=F.lit(domain.code), source=F.lit(source), validated_at=F.now())
-    reports = validation.validation_reports(rows, rules_for(domain), ["file_id"])
-    table = f"metadata/quality/file_reports/{domain.name}"
-    return lake.overwrite(table, reports.select(*context, "*"), "json")
+    reports = materialize(validation.file_reports(rows, rules_for(domain)).select(*context, "*"))
+    stored_file_reports(lake, domain).upsert(reports)
+    return reports
 
 
 def validation_report_run(
@@ -62,7 +70,7 @@ def validation_report_run(
     domain: str | None = None,
 ) -> DataFrame:
     """Check every delivered file of one domain or all, and store the report that gates it."""
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, lake_root)
+    inputs, lake = Inputs(spark, data_dir, lake_root), Lake(spark, lake_root)
 
     def report(each: Domain) -> DataFrame:
         return report_on_files(lake, each.code, inputs.read(each.table), inputs.path(each.table))
@@ -71,23 +79,46 @@ def validation_report_run(
     return union_all(stored.values()).select("domain", "file_id", *_SUMMARY)
 
 
+def validation_report_archive(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Validate the given files, and list the failing records in the reports of all runs so far."""
+    lake = Lake(spark, lake_root)
+    validation_report_run(spark, data_dir, lake.root)
+    return archived_failures(lake)
+
+
+def archived_failures(lake: Lake) -> DataFrame:
+    """Per stored file report and failed rule, the first failing records."""
+    reports = {domain: stored_file_reports(lake, domain).read() for domain in CORE_DOMAINS}
+    return across_domains(reports, lambda _, stored: validation.listed_failures(stored))
+
+
 def quarantine_records(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Split each domain into rows that go on and rows quarantined with the rules they broke."""
+    """Split each domain into rows that go on and rows quarantined with the rules they broke.
+
+    Both outputs keep the rows of the files that this run was not given.
+    """
     lake, run_id = Lake(spark, lake_root), F.lit(str(uuid.uuid4()))
-    bronze = Inputs(spark, data_dir).domains()
+    bronze = Inputs(spark, data_dir, lake_root).domains()
 
     def split(domain: Domain) -> DataFrame:
         rows = validation.screen(domain, bronze[domain]).withColumn("run_id", run_id)
         rejected = rows.where("is_rejected").drop("is_rejected")
         passed = rows.where("NOT is_rejected").drop("is_rejected")
         flagged = passed.withColumnRenamed("failed_rules", "warnings")
-        stored, _ = run_together(
+        quarantine, validated = (
+            lake.atomic(f"{zone}/{domain.name}", ["file_id"])
+            for zone in ("quarantine/rejected", "validated")
+        )
+        run_together(
             spark,
-            partial(lake.overwrite, f"quarantine/rejected/{domain.name}", rejected),
-            partial(lake.overwrite, f"validated/{domain.name}", flagged),
+            partial(quarantine.replace_keys, bronze[domain], rejected),
+            partial(validated.replace_keys, bronze[domain], flagged),
         )
+        stored = quarantine.read().where(F.col("run_id") == run_id)
         return stored.select("row_id", "file_id", "usubjid", "failed_rules")
 
     return across_domains(run_for_each(spark, split, bronze), lambda _, rows: rows)
@@ -137,7 +168,7 @@ def configured_rules_run(
     lake = Lake(spark, lake_root)
     config = load_document(spark, rules_file) if rules_file else built_in_document("dm_rules.json")
     domain = core_domain(config["domain"])
-    rows = Inputs(spark, data_dir).read(domain.table)
+    rows = Inputs(spark, data_dir, lake_root).read(domain.table)
     rules = [*rules_from_config(config), *extra_rules]
 
     def store(runnable: Sequence[Rule]) -> DataFrame:

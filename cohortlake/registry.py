@@ -54,7 +54,11 @@ def result_sql(name: str) -> str:
 
     In the ``.sql`` files, ``${other}`` stands for the query of that name.
     """
-    text = _sql_files()[name].read_text("utf-8")
+    return expand_sql(_sql_files()[name].read_text("utf-8"))
+
+
+def expand_sql(text: str) -> str:
+    """Replace each ``${name}`` by the query of that name."""
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{result_sql(other[1])})", text)
 
 

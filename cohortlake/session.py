@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_STEPS_AT_ONCE = 16
+
 # Results do not depend on these settings; speed under skew and the size of stream state do.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,7 +40,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     Small tables then use the cores that a large one leaves idle. Every step runs to its end
     before the first failure is raised, so no write is still under way when the caller sees it.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 

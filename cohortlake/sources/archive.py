@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +11,7 @@ from cohortlake.functions.paths import date_folders, folder_name, partition_path
 from cohortlake.sources import files
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.formats import Schema
-from cohortlake.sources.lake import Lake, folder_writer
+from cohortlake.sources.lake import Lake, by_folders, folder_writer
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,25 @@ class Archive:
     file_format: str = "parquet"
 
     def append(self, lake: Lake, rows: DataFrame) -> None:
-        """Add the records that are not stored yet, so that a repeated or resumed run is safe."""
-        fresh = rows.dropDuplicates([self.key])
+        """Add the records that are not stored yet, so that a repeated or resumed run is safe.
+
+        One shuffle and one sort serve the folders, the removal of copies and the comparison with
+        the stored records, of which only the keys take part.
+        """
+        folders, candidates = self._folders(), rows.withColumn("_is_new", F.lit(True))
         if months := self._stored_months(lake, rows):
-            key_only = StructType([rows.schema[self.key]])
+            placing = rows.select(self.key, self.dated_by, *self.grouped_by.values()).schema
             reader = lake.spark.read.option("recursiveFileLookup", True)
-            fresh = fresh.join(reader.load(months, self.file_format, key_only), self.key, "anti")
-        folders = self._folders()
-        writer = folder_writer(fresh.withColumns(folders), [*folders], self.key, self.file_format)
+            stored = reader.load(months, self.file_format, placing)
+            candidates = candidates.unionByName(stored, allowMissingColumns=True)
+        stored_first = Window.partitionBy(*folders, self.key).orderBy(F.asc_nulls_first("_is_new"))
+        fresh = (
+            by_folders(candidates.withColumns(folders), [*folders], self.key)
+            .withColumn("_copy", F.row_number().over(stored_first))
+            .where("_copy = 1 AND _is_new")
+            .drop("_copy", "_is_new")
+        )
+        writer = folder_writer(fresh, [*folders], self.file_format)
         writer.mode("append").save(lake.path(self.table))
 
     def read(self, lake: Lake, schema: Schema) -> DataFrame:

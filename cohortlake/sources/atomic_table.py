@@ -1,4 +1,4 @@
-"""Parquet tables that readers see either before or after a write, never in between."""
+"""Tables that readers see either before or after a write, never in between."""
 
 import json
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ class _Written:
     folder: str
     schema: StructType
     key: list[str]
+    file_format: str
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class AtomicTable:
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -69,18 +71,40 @@ class AtomicTable:
         else:
             self.replace(_overlay(self.read(), incoming, self.key))
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Like :meth:`upsert`, but all of ``keys`` lose their rows, even without new ones."""
+        if self.exists():
+            others = self.read().join(keys.select(*self.key).distinct(), [*self.key], "left_anti")
+            rows = rows.unionByName(others)
+        self.replace(rows)
+
+    def folders_in_use(self) -> list[str]:
+        """The folders that make up the current content."""
+        return [written.folder for written in self._current() if written]
+
+    def clear_earlier_versions(self) -> None:
+        """Overwrite all other folders with no rows."""
+        in_use, nothing = self.folders_in_use(), self.read().limit(0)
+        for folder in (*self._folders("rows"), *self._folders("changes"), f"{self.path}/incoming"):
+            if folder not in in_use and files.exists(self.spark, folder):
+                formats.writer(nothing, self.stored_format()).mode("overwrite").save(folder)
+
+    def stored_format(self) -> str:
+        """The file format of the current content."""
+        return self._current()[0].file_format
+
     def as_sql(self) -> str:
         """A query for the current content, to define a catalog view with."""
         rows, changes = self._current()
-        query = f"SELECT * FROM parquet.`{rows.folder}`"
+        query = f"SELECT * FROM {rows.file_format}.`{rows.folder}`"
         if changes is None:
             return query
-        changed = f"parquet.`{changes.folder}`"
+        changed = f"{changes.file_format}.`{changes.folder}`"
         same_key = " AND ".join(f"r.{name} = c.{name}" for name in changes.key)
         return f"{query} r ANTI JOIN {changed} c ON {same_key} UNION ALL SELECT * FROM {changed}"
 
     def _load(self, written: _Written) -> DataFrame:
-        return formats.read(self.spark, written.folder, written.schema)
+        return formats.read(self.spark, written.folder, written.schema, written.file_format)
 
     def _folders(self, part: str) -> list[str]:
         return [f"{self.path}/{part}-a", f"{self.path}/{part}-b"]
@@ -91,7 +115,8 @@ class AtomicTable:
             if files.exists(self.spark, f"{folder}/_VERSION"):
                 marker = json.loads(files.read_text(self.spark, f"{folder}/_VERSION"))
                 schema = StructType.fromJson(marker["schema"])
-                finished.append(_Written(marker["version"], folder, schema, marker["key"]))
+                details = marker["key"], marker.get("format", "parquet")
+                finished.append(_Written(marker["version"], folder, schema, *details))
         return max(finished, key=lambda written: written.version, default=None)
 
     def _current(self) -> tuple[_Written, _Written | None]:
@@ -103,9 +128,10 @@ class AtomicTable:
     def _write(self, part: str, rows: DataFrame) -> None:
         in_use = [written for name in ("rows", "changes") if (written := self._newest(name))]
         spare = min(set(self._folders(part)) - {written.folder for written in in_use})
-        formats.writer(rows).mode("overwrite").save(spare)
+        formats.writer(rows, self.file_format).mode("overwrite").save(spare)
         version = 1 + max((written.version for written in in_use), default=0)
         marker = {"version": version, "schema": rows.schema.jsonValue(), "key": [*self.key]}
+        marker["format"] = self.file_format
         files.create_text(self.spark, f"{spare}/_VERSION", json.dumps(marker))
 
 

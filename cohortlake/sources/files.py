@@ -3,6 +3,7 @@
 import re
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +35,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders in a folder; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in entries if status.isDirectory())
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder; 0 if it does not exist."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
+
+
+def modified(spark: SparkSession, path: str) -> datetime:
+    """When a file was written, or when a folder last gained one."""
+    file_system, location = locate(spark, path)
+    milliseconds = file_system.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
+
 def escape_pattern(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

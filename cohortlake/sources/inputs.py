@@ -1,18 +1,21 @@
 """The input tables: bronze domains, arrival notices, contracts, sites and event feeds."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from cohortlake.domains import ALL_DOMAINS, CORE_DOMAINS, Domain
-from cohortlake.functions.numbers import whole_part
-from cohortlake.sources import files, formats
+from cohortlake.domains import ALL_DOMAINS, CORE_DOMAINS, LOADER_COLUMNS, Domain
+from cohortlake.functions.numbers import lenient_cast
+from cohortlake.sources import files, formats, object_store
 from cohortlake.sources.documents import literal_table
+from cohortlake.sources.lake import Lake
 from cohortlake.sources.landing_zone import list_landed_files
-from cohortlake.sources.schemas import SCHEMAS
+from cohortlake.sources.schemas import SCHEMAS, column_types, schema_of
+from cohortlake.sources.tombstones import stored_tombstones, without_subjects
 
 BATCH_FILES_SETTING = "spark.cohortlake.stream.maxFilesPerBatch"
 HIDE_ERASED_SETTING = "spark.cohortlake.hideErasedSubjects"
@@ -27,13 +30,15 @@ class Inputs:
 
     In place of the arrival notices ``landing_files`` it may hold the files, under ``landing/``.
 
-    Bronze keeps the rows of subjects who asked to be forgotten. With the setting
-    ``spark.cohortlake.hideErasedSubjects`` they are left out of every read, so that no rebuild
-    brings them back; only the jobs that account for them ask for ``sees_erased``.
+    Bronze keeps the rows of subjects who asked to be forgotten. Those whom the lake at
+    ``lake_root`` has erased are left out of every read, so that no job brings them back. The
+    setting ``spark.cohortlake.hideErasedSubjects`` does the same for all who asked, in any lake.
+    Only the jobs that account for such rows or judge whole files ask for ``sees_erased``.
     """
 
     spark: SparkSession
     folder: str
+    lake_root: str | None = None
     sees_erased: bool = False
 
     def path(self, table: str) -> str:
@@ -50,12 +55,32 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
         path = self.path(table)
-        if table == "landing_files" and self._has_only_landing_folder():
+        if table == "landing_files" and self.has_only_landing_folder():
             return list_landed_files(self.spark, self.folder)
         if path.endswith(".csv"):
             return self._visible(table, self._read_csv(path, StructType.fromDDL(SCHEMAS[table])))
         return self._visible(table, formats.read(self.spark, path, SCHEMAS[table]))
 
+    def layouts(self, table: str) -> list[dict[str, str]]:
+        """The different sets of columns, with their types, that a table's files really have.
+
+        CSV has no types; there a declared column has its declared type, and any other is text.
+        """
+        path, declared = self.path(table), column_types(table)
+        if path.endswith(".csv"):
+            names = map(str.lower, self._csv_texts(path).columns)
+            return [{name: declared.get(name, "string") for name in names}]
+        footers = object_store.parquet_footers(self.spark, path)
+        layouts = footers.select(F.sort_array("columns")).distinct().collect()
+        return [dict(columns) for (columns,) in layouts] or [declared]
+
+    def read_columns(self, table: str, types: Mapping[str, str]) -> DataFrame:
+        """Columns of a table as :meth:`layouts` describes them, whatever is declared."""
+        if (path := self.path(table)).endswith(".csv"):
+            rows = self.read(table)
+            return rows.select(*(name for name in rows.columns if name in types))
+        return formats.read(self.spark, path, schema_of(types))
+
     def read_or_empty(self, table: str) -> DataFrame:
         """An optional table; without rows if it was not delivered."""
         if self.has(table):
@@ -78,25 +103,45 @@ class Inputs:
         pattern = f"{files.escape_pattern(self.folder.rstrip('/'))}/{{{table}.parquet}}"
         return self._visible(table, reader.parquet(pattern))
 
-    def _visible(self, table: str, rows: DataFrame) -> DataFrame:
-        if self.sees_erased or table not in {domain.table for domain in ALL_DOMAINS}:
-            return rows
-        if self.spark.conf.get(HIDE_ERASED_SETTING, "false").lower() != "true":
-            return rows
-        requests = self.read("erasure_requests").select("usubjid")
-        return rows.join(requests, "usubjid", "left_anti").select(*rows.columns)
-
-    def _has_only_landing_folder(self) -> bool:
+    def erased_subjects(self) -> DataFrame | None:
+        """The ``usubjid`` of erased and hidden subjects, or ``None`` if there can be none."""
+        lists = [stored_tombstones(Lake(self.spark, self.lake_root))] if self.lake_root else []
+        if self.spark.conf.get(HIDE_ERASED_SETTING, "false").lower() == "true":
+            lists.append(self.read("erasure_requests").select("usubjid"))
+        lists = [subjects for subjects in lists if subjects is not None]
+        return reduce(DataFrame.union, lists) if lists else None
+
+    def visible(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other subjects."""
+        return without_subjects(rows, self.erased_subjects())
+
+    def has_only_landing_folder(self) -> bool:
+        """Whether the landed files themselves stand in for the arrival notices."""
         return not self.has("landing_files") and files.exists(self.spark, f"{self.folder}/landing")
 
+    def _visible(self, table: str, rows: DataFrame) -> DataFrame:
+        is_personal = table in {domain.table for domain in ALL_DOMAINS}
+        return self.visible(rows) if is_personal and not self.sees_erased else rows
+
+    def _csv_texts(self, path: str) -> DataFrame:
+        return self.spark.read.options(**formats.RFC_4180, enforceSchema=False).csv(path)
+
     def _read_csv(self, path: str, schema: StructType) -> DataFrame:
-        """Match all-text columns by name in any case; text that is not of its type is null."""
-        texts = self.spark.read.options(**formats.RFC_4180, enforceSchema=False).csv(path)
+        """Match all-text columns by name in any case; text that is not of its type is null.
+
+        Keys and versions rest on the loader's columns, so a row without them is refused.
+        """
+        texts = self._csv_texts(path)
         delivered = {name.lower(): texts[index] for index, name in enumerate(texts.columns)}
+        required = [name for name in LOADER_COLUMNS if name in schema.names]
+        if missing := [name for name in required if name not in delivered]:
+            raise ValueError(f"{path} lacks {', '.join(missing)}; deliver it to the landing folder")
 
         def typed(field: StructField) -> Column:
             text = delivered.get(field.name, F.lit(None))
-            value = whole_part(text) if isinstance(field.dataType, IntegralType) else text
-            return value.try_cast(field.dataType).alias(field.name)
+            value = lenient_cast(text, field.dataType.simpleString())
+            if field.name in required:
+                value = F.coalesce(value, F.raise_error(f"A row of {path} has no {field.name}"))
+            return value.alias(field.name)
 
         return texts.select(*map(typed, schema))

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cohortlake.sources import files, formats, scratch
 from cohortlake.sources.atomic_table import AtomicTable
@@ -19,17 +19,19 @@ _NO_CHECKSUM_FILES = {
 }
 
 
-def folder_writer(
-    rows: DataFrame, folders: Sequence[str], spread_by: Column | str, file_format: str
-) -> DataFrameWriter:
-    """A writer for a table with many partition folders.
+def by_folders(rows: DataFrame, folders: Sequence[str], spread_by: str) -> DataFrame:
+    """Rows dealt out for a table with many partition folders.
 
     Ranges over the folders and a fine-grained column give all tasks equal shares: a small folder
     gets one file, and a folder with a third of the rows gets a third of the tasks.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    balanced = rows.repartitionByRange(tasks, *folders, spread_by)
-    return formats.writer(balanced, file_format).options(**_NO_CHECKSUM_FILES).partitionBy(*folders)
+    return rows.repartitionByRange(tasks, *folders, spread_by)
+
+
+def folder_writer(rows: DataFrame, folders: Sequence[str], file_format: str) -> DataFrameWriter:
+    """A writer for rows that :func:`by_folders` has dealt out."""
+    return formats.writer(rows, file_format).options(**_NO_CHECKSUM_FILES).partitionBy(*folders)
 
 
 class Lake:
@@ -74,9 +76,11 @@ class Lake:
         writer = formats.writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(column).save(self.path(table))
 
-    def atomic(self, table: str, key: Sequence[str] = ()) -> AtomicTable:
+    def atomic(
+        self, table: str, key: Sequence[str] = (), file_format: str = "parquet"
+    ) -> AtomicTable:
         """A table that is replaced or upserted all at once."""
-        return AtomicTable(self.spark, self.path(table), key)
+        return AtomicTable(self.spark, self.path(table), key, file_format)
 
     def expose(self, name: str, table: AtomicTable) -> None:
         """Let SQL read a table's current content by name.
@@ -90,6 +94,20 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {table.as_sql()}")
 
+    def expose_days(self, name: str, table: str, columns: str) -> None:
+        """Like :meth:`expose`, for a table with the given columns in folders by processing date."""
+        if self.database is None:
+            self.read(table, columns).createOrReplaceTempView(f"`{name}`")
+            return
+        external = f"`{self.database}`.`{name}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS {external}")
+        self.spark.sql(
+            f"""CREATE TABLE {external} ({columns}) USING parquet
+                PARTITIONED BY (processing_date) LOCATION {self.path(table)!r}"""
+        )
+        self.spark.catalog.recoverPartitions(external)
+
     def create_document(self, name: str, document: Mapping) -> None:
         """Store one JSON record as a new file. A folder of them reads as a JSON table."""
         files.create_text(self.spark, self.path(name), json.dumps(document) + "\n")

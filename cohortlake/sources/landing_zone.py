@@ -1,39 +1,122 @@
-"""Arrival notices for a store that sends none, made by listing its landing folder."""
+"""A store that sends no arrival notices: its landing folder is listed, and its files are read."""
 
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from io import TextIOWrapper
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import named
-from cohortlake.functions.paths import extension
-from cohortlake.sources import files
+from cohortlake.functions.numbers import lenient_cast
+from cohortlake.sources import files, object_store
 from cohortlake.sources.schemas import FILE_SCHEMA
+from cohortlake.sources.text_segments import MALFORMED, RECORDS_PER_SEGMENT, SPLITTERS
 
-TEXT_FORMATS = ("csv", "json", "xml")
+# A larger text file is cut into segments of whole records, which gives the same records.
+WHOLE_FILE_BYTES = 8 << 20
 
 
 def list_landed_files(spark: SparkSession, store: str) -> DataFrame:
-    """One notice per non-empty file below ``<store>/landing``, in the layout of ``landing_files``.
+    """One notice per file below ``<store>/landing``, in the layout of ``landing_files``.
 
-    A file's id follows from its key and its time of change, so listing it again repeats the notice
-    and uploading it again makes a new one. Only text deliveries are opened, for their ``body``.
+    No file is opened, so the notices have no ``body``. A file's id follows from its key and its
+    time of change: listing it again repeats the notice, and uploading it again makes a new one.
     Files that landed in the same minute count as one request.
     """
-    listing = spark.read.load(f"{store}/landing", "binaryFile", recursiveFileLookup=True)
-    store_parts = files.qualified(spark, store).rstrip("/").split("/")
-    encoded_key = F.regexp_replace("_metadata.file_path", f"^([^/]*/){{{len(store_parts)}}}", "")
-    landed = F.col("modificationTime")
+    root = files.qualified(spark, store).rstrip("/")
+    key = F.substr("path", F.lit(len(root) + 2))
+    landed = F.coalesce("modified", F.timestamp_seconds(F.lit(0)))
     notice = named(
-        file_id=F.xxhash64(encoded_key, landed),
+        file_id=F.xxhash64(key, landed),
         request_id=F.floor(F.unix_seconds(landed) / 60),
         event_time=landed,
-        bucket=F.lit(store_parts[-1]),
-        object_key=F.replace(encoded_key, F.lit("+"), F.lit("%2B")),
-        size_bytes="length",
+        bucket=F.lit(root.rpartition("/")[2]),
+        object_key=F.replace(F.url_encode(key), F.lit("%2F"), F.lit("/")),
+        size_bytes="size",
         head_status=F.lit(200),
         contract_id=F.lit(None).cast("long"),
         file_schema=F.lit(None).cast(FILE_SCHEMA),
+        body=F.lit(None).cast("string"),
+    )
+    return object_store.list_files(spark, f"{root}/landing").select(*notice)
+
+
+def text_documents(stored: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The ``body`` of each text file with a ``file_id``, ``file_format`` and ``path``.
+
+    A large file gives several bodies, each with the ``first_position`` of its records in the file.
+    """
+    return object_store.for_each_row(
+        stored.select("file_id", "file_format", "path"),
+        partial(_documents, whole_file_bytes),
+        "file_id long, file_format string, first_position long, body string",
+        batch_rows=8,
+    )
+
+
+def parquet_records(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows of Parquet files, each with a schema of its own, in the layout of text records.
+
+    Columns match by name in any case, and a value that is not of its column's type is null. A
+    damaged file gives one row with its ``problem`` and none of its records.
+    """
+    names = list(columns)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            yield from _parquet_batches(file["file_id"], file["path"], names)
+
+    texts = ", ".join(f"{name} string" for name in (*names, "text"))
+    rows = object_store.spread(stored.select("file_id", "path"))
+    return rows.mapInArrow(read, f"file_id long, position long, {texts}").select(
+        "file_id",
+        F.lit("parquet").alias("file_format"),
+        "position",
+        *(lenient_cast(name, kind).alias(name) for name, kind in columns.items()),
+        F.when(F.isnotnull("text"), "malformed file").alias("problem"),
+        "text",
     )
-    is_text = extension("_metadata.file_name").isin(*TEXT_FORMATS)
-    body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
-    texts = listing.where(is_text).select(*notice, body)
-    return texts.union(listing.where(~is_text).select(*notice, F.lit(None)))
+
+
+def _documents(whole_file_bytes: int, file_id: int, file_format: str, path: str) -> Iterator[dict]:
+    def segments() -> Iterator[str]:
+        content = object_store.open_file(path)
+        with TextIOWrapper(content, "utf-8-sig", "replace", newline="") as text:
+            is_small = content.size() <= whole_file_bytes
+            yield from [text.read()] if is_small else SPLITTERS[file_format](text)
+
+    try:
+        # A malformed file gives no records at all, so it is read to its end before any is used.
+        count, last = max(enumerate(segments(), start=1), default=(0, None))
+        bodies = [last] if count == 1 else segments()
+    except MALFORMED as error:
+        bodies = [f"Not well-formed: {error}"]
+    for number, body in enumerate(bodies):
+        place = {"first_position": number * RECORDS_PER_SEGMENT}
+        yield {"file_id": file_id, "file_format": file_format, **place, "body": body}
+
+
+def _parquet_batches(file_id: int, path: str, names: list[str]) -> Iterator[pa.RecordBatch]:
+    def as_texts(first: int, count: int, values: Mapping[str, pa.Array]) -> pa.RecordBatch:
+        missing = pa.nulls(count, pa.string())
+        texts = {name: values.get(name, missing).cast(pa.string()) for name in (*names, "text")}
+        place = {"file_id": pa.repeat(file_id, count), "position": pa.arange(first, first + count)}
+        return pa.record_batch(place | texts)
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        with object_store.open_file(path) as content:
+            parquet, first = pq.ParquetFile(content), 0
+            sent = [name for name in parquet.schema_arrow.names if name.lower() in names]
+            for batch in parquet.iter_batches(RECORDS_PER_SEGMENT, columns=sent):
+                yield as_texts(first, len(batch), {name.lower(): batch[name] for name in sent})
+                first += len(batch)
+
+    try:
+        count, last = max(enumerate(batches(), start=1), default=(0, None))
+    except (pa.ArrowException, OSError, KeyError) as error:
+        yield as_texts(0, 1, {"text": pa.array([str(error)])})
+    else:
+        yield from [last] if count == 1 else batches()

@@ -2,7 +2,7 @@
 
 import traceback
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import count
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortlake import __version__
+from cohortlake.sources import files
 from cohortlake.sources.lake import DEVELOPMENT, Lake
 
 EMITTED_EVENTS = "metadata/emitted_run_events"
@@ -21,6 +22,18 @@ EMITTED_EVENTS = "metadata/emitted_run_events"
 _PRODUCER = f"urn:cohortlake:{__version__}"
 _EVENT_SCHEMA_URL = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs/RunEvent"
 
+# The OpenLineage schemas of the standard facets. The others follow the one that all facets share.
+_FACET_SCHEMAS = {
+    "schema": "SchemaDatasetFacet",
+    "dataQuality": "DataQualityMetricsInputDatasetFacet",
+    "sql": "SQLJobFacet",
+    "sourceCodeLocation": "SourceCodeLocationJobFacet",
+    "nominalTime": "NominalTimeRunFacet",
+    "errorMessage": "ErrorMessageRunFacet",
+}
+_FACET_SCHEMA_URL = "https://openlineage.io/spec/facets/1-0-0/{}.json"
+_BASE_FACET_URL = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs/BaseFacet"
+
 
 @dataclass
 class Dataset:
@@ -78,6 +91,7 @@ class ReportedRun:
         error: BaseException | None,
         trace: TracebackType | None,
     ) -> None:
+        self._run_facets["nominalTime"]["nominalEndTime"] = datetime.now(UTC).isoformat()
         if error is None:
             self._emit("COMPLETE")
         elif isinstance(error, Exception):
@@ -96,7 +110,14 @@ class ReportedRun:
 
     def record_rows(self, read: int, written: int) -> None:
         """Attach row counts to the events that are still to come."""
-        self._run_facets["processingStats"] = {"rowsRead": read, "rowsWritten": written}
+        stats = self._run_facets.setdefault("processingStats", {})
+        stats |= {"rowsRead": read, "rowsWritten": written}
+
+    def record_bytes(self, read: Iterable[str], written: Iterable[str]) -> None:
+        """Attach the stored sizes of the files and folders that the run read and wrote."""
+        stats = self._run_facets.setdefault("processingStats", {})
+        for name, paths in (("bytesRead", read), ("bytesWritten", written)):
+            stats[name] = sum(files.size(self._lake.spark, path) for path in paths)
 
     def _emit(self, event_type: str, facets: dict[str, dict] | None = None) -> None:
         now = datetime.now(UTC)
@@ -105,10 +126,10 @@ class ReportedRun:
             "eventTime": now.isoformat(),
             "producer": _PRODUCER,
             "schemaURL": _EVENT_SCHEMA_URL,
-            "job": self._job,
-            "run": {"runId": self.run_id, "facets": {**self._run_facets, **(facets or {})}},
-            "inputs": [vars(dataset) for dataset in self._inputs],
-            "outputs": [vars(dataset) for dataset in self._outputs],
+            "job": _signed(self._job),
+            "run": _signed({"runId": self.run_id, "facets": self._run_facets | (facets or {})}),
+            "inputs": [_signed(vars(dataset)) for dataset in self._inputs],
+            "outputs": [_signed(vars(dataset)) for dataset in self._outputs],
         }
         folder = f"{EMITTED_EVENTS}/job_name={quote(self._job['name'], safe='')}/date={now.date()}"
         name = f"{self.run_id}-{next(self._event_numbers):04d}.json"
@@ -118,3 +139,14 @@ class ReportedRun:
 def emitted_payloads(lake: Lake) -> DataFrame:
     """The JSON text of every event emitted into a lake, in the column ``payload``."""
     return lake.spark.read.text(lake.path(EMITTED_EVENTS)).selectExpr("value AS payload")
+
+
+def _signed(part: dict) -> dict:
+    """A job, run or dataset whose facets name their producer and their schema."""
+
+    def signature(name: str) -> dict:
+        schema = _FACET_SCHEMAS.get(name)
+        url = _FACET_SCHEMA_URL.format(schema) if schema else _BASE_FACET_URL
+        return {"_producer": _PRODUCER, "_schemaURL": url}
+
+    return part | {"facets": {name: signature(name) | f for name, f in part["facets"].items()}}

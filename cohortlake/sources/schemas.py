@@ -1,5 +1,9 @@
 """Declared schemas of the input tables. Nothing is ever inferred from a sender's file."""
 
+from collections.abc import Container, Mapping
+
+from pyspark.sql.types import DataType, StructField, StructType
+
 _BRONZE_HEAD = """
     row_id bigint, file_id bigint, ingested_at timestamp_ltz,
     studyid string, domain string, usubjid string"""
@@ -52,3 +56,15 @@ SCHEMAS = {
         validation_status string, records_rejected bigint, duration_seconds double""",
     "run_events": "message_id bigint, received_at timestamp_ltz, payload string",
 }
+
+
+def column_types(table: str) -> dict[str, str]:
+    """The declared columns of a table with the names of their types."""
+    fields = StructType.fromDDL(SCHEMAS[table])
+    return {field.name: field.dataType.simpleString() for field in fields}
+
+
+def schema_of(types: Mapping[str, str], without: Container[str] = ()) -> StructType:
+    """The schema with the given columns and names of types."""
+    kept = ((name, kind) for name, kind in types.items() if name not in without)
+    return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in kept])

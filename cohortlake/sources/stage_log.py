@@ -65,6 +65,12 @@ class StageLog:
         }
         self.lake.create_document(self._document(stage), event)
 
+    def result(self, stage: str) -> StageResult:
+        """What a finished stage said about its work."""
+        event = self.lake.read_document(self._document(stage))
+        sides = ([Asset(**asset) for asset in event[s]] for s in ("input_assets", "output_assets"))
+        return StageResult(*sides, event["records_rejected"])
+
     def _document(self, stage: str) -> str:
         return f"{STAGE_EVENTS}/execution_id={self.execution_id}/{stage}.json"
 

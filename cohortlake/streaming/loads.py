@@ -1,7 +1,5 @@
 """Incremental loads that store each file or row exactly once, across stops and restarts."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +8,12 @@ from cohortlake.functions.columns import named
 from cohortlake.functions.dates import utc_date
 from cohortlake.operators.warehouse import silver
 from cohortlake.plans.ingestion.landing import BRONZE_FILES, DEAD_LETTERS, ingest
+from cohortlake.session import run_for_each
+from cohortlake.sources.documents import literal_table
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import DEVELOPMENT, Lake
 from cohortlake.streaming.runner import run_streams
 
-# Batches are small, so folders by day would split each of them into very many tiny files.
-STREAMED_FILES = replace(BRONZE_FILES, table="bronze/streamed_files", daily=False)
 STREAMED_VITALS = "silver/vs_increments"
 STREAMED_VITALS_DROPPED = "quarantine/dropped/vs_increments"
 
@@ -32,17 +30,15 @@ def stream_landing_to_bronze(
 ) -> DataFrame:
     """Ingest files as their notices arrive, and count what is stored per source, domain and day.
 
-    Each batch goes through the same ingestion as the batch job, which skips the files it has
-    stored. So the stream holds no state, and a notice may be repeated however late.
+    Each batch goes through the same ingestion as the batch job, into the same tables, and stored
+    files are skipped. So the stream holds no state, and a notice may be repeated however late.
     """
     lake = Lake(spark, lake_root)
     notices = Inputs(spark, data_dir).stream("landing_files")
-    writer = notices.writeStream.foreachBatch(
-        lambda batch, _: ingest(lake, batch, STREAMED_FILES, environment)
-    )
+    writer = notices.writeStream.foreachBatch(lambda batch, _: ingest(lake, batch, environment))
     run_streams(lake, {"landing_to_bronze": writer}, interval)
 
-    admitted = STREAMED_FILES.read(lake, _FILE_FIGURES).withColumn("is_admitted", F.lit(True))
+    admitted = BRONZE_FILES.read(lake, _FILE_FIGURES).withColumn("is_admitted", F.lit(True))
     refused = DEAD_LETTERS.read(lake, _FILE_FIGURES).withColumn("is_admitted", F.lit(False))
     is_admitted = F.col("is_admitted")
     figures = named(
@@ -58,25 +54,27 @@ def stream_bronze_to_silver(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
     """Append new bronze vital signs to silver or quarantine, and count what is stored per file."""
-    lake, bronze = Lake(spark, lake_root), Inputs(spark, data_dir).stream(VS.table)
-    now = F.current_timestamp()
-    stamps = {"processing_ts": now, "processing_date": utc_date(now)}
-    outputs = {
-        STREAMED_VITALS: silver.to_silver(VS, bronze),
-        STREAMED_VITALS_DROPPED: silver.dropped_rows(VS, bronze),
-    }
-    writers = {
-        table: rows.withColumns(stamps)
-        .writeStream.format("parquet")
-        .partitionBy("processing_date")
-        .option("path", lake.path(table))
-        for table, rows in outputs.items()
-    }
-    run_streams(lake, writers, interval)
+    inputs, lake = Inputs(spark, data_dir, lake_root, sees_erased=True), Lake(spark, lake_root)
+    bronze = inputs.stream(VS.table)
+    outputs = {STREAMED_VITALS: silver.to_silver, STREAMED_VITALS_DROPPED: silver.dropped_rows}
+
+    def store(batch: DataFrame, number: int) -> None:
+        """Give each batch a folder of its own, which a replay replaces and an erasure can clear."""
+        rows = inputs.visible(batch)
+        stamps = {"processing_ts": F.now(), "processing_date": utc_date(F.now())}
+
+        def write(table: str) -> None:
+            writer = outputs[table](VS, rows).withColumns(stamps).write.mode("overwrite")
+            writer.partitionBy("processing_date").parquet(lake.path(f"{table}/batch={number}"))
+
+        run_for_each(spark, write, outputs)
+
+    run_streams(lake, {STREAMED_VITALS: bronze.writeStream.foreachBatch(store)}, interval)
 
     def stored(table: str) -> DataFrame:
-        in_silver = F.lit(table == STREAMED_VITALS).alias("in_silver")
-        return lake.read(table, outputs[table].schema).select("file_id", "usubjid", in_silver)
+        schema = "file_id bigint, usubjid string"
+        rows = lake.read(table, schema) if lake.exists(table) else literal_table(spark, [], schema)
+        return rows.select("file_id", "usubjid", F.lit(table == STREAMED_VITALS).alias("in_silver"))
 
     in_silver = F.col("in_silver")
     figures = named(

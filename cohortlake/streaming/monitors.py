@@ -17,6 +17,7 @@ from cohortlake.operators.governance.run_events import run_states, valid_events
 from cohortlake.sources.documents import literal_table
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import Lake
+from cohortlake.sources.tombstones import stored_tombstones, without_subjects
 from cohortlake.streaming.runner import run_streams
 
 
@@ -50,7 +51,11 @@ def _monitor(
 ) -> DataFrame:
     """Upsert the groups that each batch changes, which makes replaying a batch harmless."""
     table = lake.atomic(f"monitoring/{name}", key)
-    changes = aggregate.writeStream.outputMode("update")
-    writer = changes.foreachBatch(lambda changed, _: table.upsert(changed))
+
+    def store(changed: DataFrame, _: int) -> None:
+        erased = stored_tombstones(lake) if "usubjid" in key else None
+        table.upsert(without_subjects(changed, erased))
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     run_streams(lake, {name: writer}, interval)
     return table.read() if table.exists() else literal_table(lake.spark, [], aggregate.schema)

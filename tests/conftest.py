@@ -1,6 +1,5 @@
 """The Spark session and the folders that tests share."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,6 +9,7 @@ from pyspark.sql import SparkSession
 from cohortlake.session import build_session
 from cohortlake.sources.lake import Lake
 from tests.odd_tables import write_odd_tables
+from tests.support import given_path
 
 
 @pytest.fixture(scope="session")
@@ -34,13 +34,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def study_data() -> str:
     """The folder of the smallest given study tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_path("TEST_DATA_DIR", "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_study_data() -> str:
     """A folder of study tables with enough subjects for statistics."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_path("TEST_DATA_DIR", "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,16 +2,19 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,13 @@ VITAL = {"usubjid": "a", "vsseq": 1, "vstestcd": "SYSBP", "vsstresn": 120.0}
 LAB = {"usubjid": "a", "lbseq": 1, "lbtestcd": "ALT", "lbornrlo": 7.0, "lbornrhi": 56.0}
 
 
+def given_path(variable: str, name: str) -> str:
+    """A path in the folder that an environment variable names. Without it, the test is skipped."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return os.path.join(os.environ[variable], name)
+
+
 def at(**offset: float) -> datetime:
     """An instant so many days, hours or minutes after 2024-01-01 08:00 UTC."""
     return START + timedelta(**offset)
@@ -128,13 +138,18 @@ def json_lines(folder: str) -> list[dict]:
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL files over the tables in a folder."""
+    return run_sql(result_sql(name), data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
-        return pa.table(database.sql(result_sql(name)))
+        return pa.table(database.sql(statement))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
@@ -164,6 +179,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[dict[str, str]]:
+    """Collects, by path, the plan of each frame that a block writes, with broadcasts off."""
+    plans, save = {}, DataFrameWriter.save
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        save(writer, path)
+
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), patch.object(DataFrameWriter, "save", noting):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -127,6 +127,7 @@ def test_risk_model_is_at_the_maximum_of_the_likelihood(spark, data_dir, lake):
     (model,) = json_lines(lake.path(RISK_MODEL))
     weights = [model["coefficients"][term] for term in ("intercept", *dose_models.RISK_FEATURES)]
     assert risk == pytest.approx(1 / (1 + np.exp(-design @ weights)))
+    assert model["converged"]
     assert model["odds_ratio_per_dose_step"] == pytest.approx(math.exp(weights[1]))
 
 
@@ -134,7 +135,9 @@ def test_risk_model_is_at_the_maximum_of_the_likelihood(spark, data_dir, lake):
 def test_risk_stays_a_probability_if_age_separates_the_outcomes(spark, affected_from):
     rows = [(1, age, 0, age >= affected_from) for age in range(20, 80)]
     observed = frame(spark, "dose int, age int, is_female int, had_serious_event boolean", rows)
-    risk = dose_models.predicted_risk(dose_models.fit_serious_event_risk(observed))
+    fit = dose_models.fit_serious_event_risk(observed)
+    assert not fit.converged
+    risk = dose_models.predicted_risk(fit.coefficients)
     expected = sorted(float(row[-1]) for row in rows)
     assert column(observed.withColumn("risk", risk), "risk") == pytest.approx(expected, abs=1e-6)
 

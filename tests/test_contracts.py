@@ -5,6 +5,7 @@ import json
 import math
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortlake.domains import AE, DM
@@ -19,10 +20,15 @@ from cohortlake.plans.contracts.enforcement import built_in_contract
 from cohortlake.plans.contracts.store import CONTRACT_DOCUMENTS
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.schemas import SCHEMAS
+from cohortlake.sources.schemas import SCHEMAS
 from tests.support import (
+    EVENT,
+    SUBJECT,
+    arrow_table,
     bronze,
     column,
     contract_version,
+    deliver,
     deliver_study,
     frame,
     json_lines,
@@ -51,8 +57,8 @@ def test_gate_accepts_alerts_and_quarantines(spark, inbox, lake):
 
     actions = ["accept", "alert", "quarantine", "quarantine"]
     assert tuples(verdicts, "file_id", "action") == list(enumerate(actions, start=1))
-    assert column(lake.read("promoted/dm"), "file_id") == [1, *[2] * 20, 5]
-    assert column(lake.read("quarantine/contract/dm"), "file_id") == [*[3] * 19, 4]
+    assert column(lake.atomic("promoted/dm").read(), "file_id") == [1, *[2] * 20, 5]
+    assert column(lake.atomic("quarantine/contract/dm").read(), "file_id") == [*[3] * 19, 4]
     (alert,) = json_lines(lake.path("metadata/contracts/alerts"))
     assert alert["column_checks"] == [
         {"column_name": "age", "check_name": "max_value", "failed_count": 1},
@@ -113,3 +119,39 @@ def test_contract_documents_give_the_verdicts_of_their_checks(spark, study_data,
     assert tuples(contracts.contract_table_verdicts(spark, study_data), *shown) == expected
     given = contracts.contract_table_verdicts(spark, study_data, contract_files=[str(document)])
     assert tuples(given, *shown) == expected[:1]
+
+
+def test_gate_keeps_earlier_files_and_moves_one_whose_verdict_changes(spark, tmp_path, lake):
+    def gate(file_id, max_value):
+        schema = [{"name": "age", "dtype": "int64"}]
+        data_dir = deliver_study(
+            tmp_path / f"{file_id}-{max_value}",
+            raw_dm=bronze({"file_id": file_id, "age": 130}, first_id=file_id),
+            landing_files=[notice(file_id, "a.parquet", contract_id=1, file_schema=schema)],
+            contract_versions=[contract_version({**schema[0], "max_value": max_value})],
+        )
+        contracts.contract_gate_run(spark, data_dir, lake.root)
+
+    for file_id, max_value in [(1, 120.0), (2, 120.0), (2, 140.0)]:
+        gate(file_id, max_value)
+    results = lake.atomic("metadata/contracts/results").read()
+    assert tuples(results, "file_id", "action") == [(1, "quarantine"), (2, "accept")]
+    assert column(lake.atomic("quarantine/contract/dm").read(), "file_id") == [1]
+    assert column(lake.atomic("promoted/dm").read(), "file_id") == [2]
+
+
+def test_table_verdicts_see_the_columns_that_files_really_have(spark, inbox):
+    def verdict():
+        verdicts = contracts.contract_table_verdicts(spark, str(inbox))
+        shown = ("schema_changes", "breaking_changes", "total_records", "action")
+        return tuples(verdicts.where("contract_name = 'standard_ae'"), *shown)
+
+    deliver(inbox, raw_dm=bronze(SUBJECT))
+    sound = arrow_table(SCHEMAS["raw_ae"], bronze(EVENT, studyid="s", domain="AE")).drop(["aeacn"])
+    (inbox / "raw_ae.parquet").mkdir()
+    pq.write_table(sound, inbox / "raw_ae.parquet" / "first.parquet")
+    assert verdict() == [(0, 0, 1, "accept")]
+    drifted = sound.drop(["aedecod", "aebodsys", "aeseq"])
+    drifted = drifted.append_column("aeseq", [["one"]]).append_column("extra", [[1]])
+    pq.write_table(drifted, inbox / "raw_ae.parquet" / "second.parquet")
+    assert verdict() == [(4, 3, 2, "quarantine")]

@@ -5,6 +5,7 @@ import hmac
 import io
 import json
 import math
+import re
 from datetime import UTC, date, datetime
 from random import Random
 from urllib.parse import unquote_plus
@@ -47,7 +48,7 @@ def test_text_date_takes_only_full_dates(apply):
 
 def test_text_instant_needs_a_zone(apply):
     zoned = ["2024-03-05T08:30:00Z", "2024-03-05T10:30+02:00", "2024-03-05T03:00:00,25-0530"]
-    zoned += ["2024-03-05T09:30:00.123456789+01"]
+    zoned += ["2024-03-05T09:30:00.123456789+01", "20240101T000000Z", "20240101T0830+0100"]
     assert apply(dates.text_instant("x"), zoned) == list(map(datetime.fromisoformat, zoned))
     others = ["2024-03-05T08:30:00", "2024-03-05", "2024-03-05T25:00:00Z", "yesterday", None]
     assert apply(dates.text_instant("x"), others) == [None] * len(others)
@@ -104,10 +105,19 @@ def test_extension_is_that_of_the_file_name(apply):
     assert apply(paths.extension("x"), keys) == ["csv", "", "json", "", ""]
 
 
-def test_folder_names_are_short_and_plain(apply):
-    names = apply(paths.folder_name("x"), ["core-lab_1.0", "a/b=c\0ü", "", "x" * 999, None])
-    assert names[:2] == ["core-lab_1.0", "a_b_c__"]
-    assert all(0 < len(name) <= 80 for name in names)
+def test_folder_names_are_short_plain_and_never_shared(apply):
+    odd = ["ST/1", "ST 1", "ST_1", "a=b\0ü", "", "..", "x" * 999, "x" * 998, "none", "~null", None]
+    plain, *names = apply(paths.folder_name("x"), ["core-lab_1.0", *odd])
+    assert plain == "core-lab_1.0" and len(set(names)) == len(odd)
+    assert all(re.fullmatch(r"[\w.~-]{1,145}", name, re.ASCII) for name in names)
+
+
+def test_json_text_must_be_exactly_one_value(spark):
+    # All but the first two texts are malformed on purpose.
+    tails = ["", " \n", ',"x":1', ',"document":[]', ',"is_complete":true}', "}", " []", ","]
+    texts = frame(spark, "x string", [('[{"a":1}]' + tail,) for tail in tails])
+    parsed = texts.select("x", json_text.parse_document("x", "array<struct<a: int>>"))
+    assert [row.x for row in parsed.where("is_complete").collect()] == ['[{"a":1}]', '[{"a":1}] \n']
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -140,11 +150,14 @@ def test_json_strings_are_escaped_like_json_dumps(apply):
 
 
 @pytest.mark.parametrize("secret", ["short", "long" * 40])
-def test_hmac_is_the_standard_one(apply, secret):
+def test_hmac_is_the_standard_one_and_no_plan_shows_its_key(spark, apply, secret):
     # Both secrets are made up for this test.
     texts = ["ST-1-01", "", "Ünï"]
     expected = [hmac.digest(secret.encode(), text.encode(), "sha256").hex() for text in texts]
-    assert apply(hashing.hmac_sha256(secret, "x"), [*texts, None]) == [*expected, None]
+    token = hashing.hmac_sha256(spark, secret, "x")
+    assert apply(token, [*texts, None]) == [*expected, None]
+    plans = spark.range(1).selectExpr("string(id) AS x").select(token)._jdf.queryExecution()
+    assert not re.search("(?i)3636|5C5C", plans.toString())
 
 
 def test_checksum_ignores_order_but_no_cell(spark):

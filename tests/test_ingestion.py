@@ -9,10 +9,25 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from cohortlake.domains import VS
+from cohortlake.operators.warehouse.deliveries import carried_documents, read_records
 from cohortlake.plans import ingestion
 from cohortlake.plans.ingestion.landing import BRONZE_FILES, DEAD_LETTERS, INGESTION_LINEAGE
-from tests.support import at, column, deliver, json_lines, notice, records, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    deliver,
+    frame,
+    json_lines,
+    notice,
+    records,
+    settings,
+    sql_result,
+    tuples,
+)
 
 
 def test_files_are_refused_for_the_first_reason_that_applies(spark, inbox, lake):
@@ -69,8 +84,25 @@ def test_later_crawl_updates_types_and_keeps_vanished_columns(spark, tmp_path, l
     assert logged["column_name"] == "old"
 
 
+def test_partial_crawls_equal_one_full_crawl(spark, odd_data, tmp_path, lake):
+    notices = pq.read_table(Path(odd_data, "landing_files.parquet")).to_pylist()
+    for number, some in enumerate([notices[:70], notices[60:], notices[:1]]):
+        data_dir = deliver(tmp_path / str(number), landing_files=some)
+        catalog = ingestion.catalog_crawl(spark, data_dir, lake.root)
+    assert_same_rows(catalog.toArrow(), sql_result("catalog_crawl", odd_data))
+
+
+def test_one_large_delivery_is_spread_over_tasks(spark):
+    body = "USUBJID\n" + "".join(f"{n}\n" for n in range(50_000))
+    notices = frame(spark, "landing_files", [notice(1, "landing/s/vs/f.csv", body=body)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = read_records(carried_documents(notices, VS), {"usubjid": "string"})
+        sizes = dict(tuples(rows.groupBy(F.spark_partition_id()).count())).values()
+    assert max(sizes) < sum(sizes) / 3 and rows.where("usubjid = position").count() == 50_000
+
+
 def test_broken_records_and_files_are_set_aside(spark, inbox, lake):
-    # The bodies are made up for this test, and the last seven are corrupted on purpose.
+    # The bodies are made up for this test, and the last eight are corrupted on purpose.
     bodies = [
         ("CSV", '\r\nVSSTRESN,X,"USUBJID"\r\n-1.5,,"a,""b""\r\nc"\r\n\r\n1e3,, d \r\n1,2\n7,,""'),
         ("json", '[{"VSSTRESN": 1e3, "USUBJID": ""}, {"VSSTRESN": "1e3", "usubjid": "no"}]'),
@@ -82,6 +114,7 @@ def test_broken_records_and_files_are_set_aside(spark, inbox, lake):
         ("csv", ""),
         ("json", '[{"USUBJID": "a"}, {"USUB'),
         ("json", '[{"USUBJID": "a"}] tail'),
+        ("json", '[{"USUBJID": "a"}],"x":1'),
         ("json", '{"USUBJID": "a"}'),
         ("json", '[{"USUBJID": "a"}, 3]'),
         ("xml", "<rows><row><USUBJID>a</USUBJID></row>"),
@@ -104,7 +137,7 @@ def test_broken_records_and_files_are_set_aside(spark, inbox, lake):
         (3, " < ", None),
         (4, None, 5.0),
     ]
-    malformed = [(n, body) for n, (_, body) in enumerate(bodies)][-7:]
+    malformed = [(n, body) for n, (_, body) in enumerate(bodies)][-8:]
     quarantine = lake.read("quarantine/vs_text_deliveries")
     assert tuples(quarantine, "file_id", "text") == [(0, "1,2"), *malformed]
 

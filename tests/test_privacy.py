@@ -2,12 +2,14 @@
 
 import hmac
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortlake import streaming
 from cohortlake.domains import ALL_DOMAINS, DM
-from cohortlake.plans import gold, privacy, silver
+from cohortlake.plans import gold, privacy, publishing, silver, validation
 from cohortlake.plans.privacy.deidentify import SECRET_SETTING
 from cohortlake.plans.privacy.erasure import ERASURE_AUDIT
 from cohortlake.plans.silver.load import silver_table
@@ -19,6 +21,8 @@ from tests.support import (
     at,
     bronze,
     column,
+    contract_version,
+    deliver,
     deliver_study,
     json_lines,
     lineage_step,
@@ -56,9 +60,64 @@ def test_tokens_are_keyed_hashes_and_ids_stay_in_the_vault(spark, odd_data, lake
         assert not {"usubjid", "subjid"} & set(lake.read(f"deidentified/{domain.name}").columns)
 
 
-def test_only_development_runs_without_a_secret(spark, odd_data):
-    with pytest.raises(ValueError, match=SECRET_SETTING):
-        privacy.pseudonymize_subjects(spark, odd_data, environment="prod")
+def test_only_a_trial_runs_without_a_secret(spark, odd_data, lake):
+    for options in ({"environment": "prod"}, {"lake_root": lake.root}):
+        with pytest.raises(ValueError, match=SECRET_SETTING):
+            privacy.pseudonymize_subjects(spark, odd_data, **options)
+
+
+def folders_holding(lake, usubjid):
+    """The top folders of the lake in which any Parquet file, current or not, has the subject."""
+    tables = ((path, pq.ParquetFile(path).read()) for path in Path(lake.root).rglob("*.parquet"))
+    return {
+        path.relative_to(lake.root).parts[0]
+        for path, rows in tables
+        if "usubjid" in rows.column_names and usubjid in rows["usubjid"].to_pylist()
+    }
+
+
+def test_erasure_lasts_and_publishes_no_held_row(spark, inbox, lake):
+    owners = [{}, {"file_id": 2}, {"usubjid": "b"}, {"usubjid": "held", "rfstdtc": "UNK"}]
+    data_dir = deliver_study(
+        inbox, raw_dm=bronze(*owners, **SUBJECT), raw_vs=bronze(VITAL), erasure_requests=[REQUEST]
+    )
+    jobs = [
+        silver.bronze_to_silver_run,
+        streaming.stream_bronze_to_silver,
+        validation.quarantine_records,
+        publishing.governed_refresh_run,
+        gold.fact_vital_signs,
+    ]
+    for job in jobs:
+        job(spark, data_dir, lake.root)
+    assert folders_holding(lake, "a") >= {"silver", "silver_governed", "gold", "quarantine"}
+    privacy.subject_erasure(spark, data_dir, lake.root)
+    assert folders_holding(lake, "a") == {"restricted"}
+    assert column(lake.read("silver_governed/dm"), "usubjid") == ["b"]
+    assert tuples(spark.table("dim_subject"), "usubjid", "subject_key") == [("b", 3)]
+
+    deliver(inbox, raw_dm=bronze(SUBJECT, first_id=9), raw_vs=bronze(VITAL, first_id=9))
+    for job in (*jobs, gold.dim_subject):
+        job(spark, data_dir, lake.root)
+    assert folders_holding(lake, "a") == {"restricted"}
+
+
+def test_refresh_with_erasure_clears_earlier_runs_and_judges_files_whole(spark, inbox, lake):
+    rows = bronze({"age": None}, {"usubjid": "b"}, {"usubjid": "c", "file_id": 2}, **SUBJECT)
+    schema = [{"name": "age", "dtype": "int64"}]
+    data_dir = deliver_study(
+        inbox,
+        raw_dm=rows,
+        erasure_requests=[REQUEST],
+        landing_files=[notice(1, "a.parquet", contract_id=1, file_schema=schema)],
+        contract_versions=[contract_version({**schema[0], "nullable": False})],
+    )
+    publishing.governed_refresh_run(spark, data_dir, lake.root)
+    account = publishing.governed_refresh_with_erasure(spark, data_dir, lake.root)
+    assert ("DM", 3, 1, 1, 1, 0, 0, 1, 0) in tuples(account)
+    assert folders_holding(lake, "a") == {"restricted"}
+    (audit_record,) = json_lines(lake.path(ERASURE_AUDIT))
+    assert audit_record["domains"][0]["erased"] == 1
 
 
 def test_erasure_also_clears_earlier_days_and_leaves_bronze(spark, inbox, lake):

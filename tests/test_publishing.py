@@ -1,16 +1,20 @@
 """The governed refresh, file exports and submission packages."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from cohortlake.domains import AE
 from cohortlake.functions.hashing import checksum, row_hash
 from cohortlake.operators.governance.lineage import edges
-from cohortlake.plans import publishing
+from cohortlake.plans import gold, publishing
 from cohortlake.plans.publishing.exports import MANIFEST
 from cohortlake.plans.publishing.governed_refresh import GovernedRefresh
+from cohortlake.plans.publishing.submission import UNATTRIBUTED
+from cohortlake.plans.silver import run_event_emission
 from cohortlake.sources.formats import FILE_FORMATS
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.run_log import EMITTED_EVENTS
@@ -18,7 +22,9 @@ from cohortlake.sources.stage_log import stage_events
 from tests.support import (
     EVENT,
     SUBJECT,
+    VITAL,
     assert_same_rows,
+    at,
     bronze,
     column,
     contract_version,
@@ -27,8 +33,10 @@ from tests.support import (
     json_lines,
     notice,
     records,
+    run_message,
     sql_result,
     tuples,
+    written_plans,
 )
 
 
@@ -63,12 +71,12 @@ def test_stopped_refresh_resumes_without_doubling_or_taking_in_new_rows(
     account = publishing.governed_refresh_run(spark, data_dir, lake.root)
 
     assert tuples(account)[:2] == [("AE", 2, 0, 0, 0, 2, 1), ("DM", 4, 1, 1, 1, 1, 0)]
-    assert tuples(lake.read("quarantine/refresh/*/dm"), "row_id", "outcome", "reason") == [
+    assert tuples(lake.read("quarantine/refresh/*/dm/*"), "row_id", "outcome", "reason") == [
         (1, "held_by_contract", "contract 1: 1 breaking changes, 0 failing cells"),
         (2, "held_by_rules", "DM_004"),
         (3, "superseded", "replaced by row 4"),
     ]
-    assert column(lake.read("silver/dm"), "row_id") == [4]
+    assert column(lake.read("silver_governed/dm"), "row_id") == [4]
     trail = stage_events(lake)
     stages = [stage for _, stage in tuples(trail, "event_time", "transformation_logic")]
     assert stages == ["contract_gate", "rules", "deduplication", "silver", "gold"]
@@ -77,6 +85,47 @@ def test_stopped_refresh_resumes_without_doubling_or_taking_in_new_rows(
     assert (emitted["START"], emitted["FAIL"], emitted["COMPLETE"]) == (2, 1, 1)
 
 
+def test_subjects_keep_one_key_in_all_jobs(spark, inbox, lake):
+    def keys(rows):
+        return set(tuples(rows, "usubjid", "subject_key"))
+
+    rows = bronze({}, {"file_id": 2, "age": 41}, **SUBJECT)
+    data_dir = deliver_study(inbox, raw_dm=rows, raw_ae=bronze(EVENT), raw_vs=bronze(VITAL))
+    publishing.governed_refresh_run(spark, data_dir, lake.root)
+    assert keys(spark.table("dim_subject")) == keys(gold.dim_subject(spark, data_dir)) == {("a", 1)}
+    late = {"file_id": 4, "ingested_at": at(days=-1)}
+    deliver(inbox, raw_dm=bronze({"file_id": 3}, late, first_id=9, **SUBJECT))
+    publishing.governed_refresh_run(spark, data_dir, lake.root)
+    assert keys(spark.table("dim_subject")) == {("a", 1)}
+    for job in (gold.fact_adverse_events, gold.fact_vital_signs, gold.dim_subject):
+        assert keys(job(spark, data_dir, lake.root)) == {("a", 1)}
+
+
+def test_refresh_shuffles_no_rows_by_their_ids(spark, odd_data, lake):
+    with written_plans(spark) as plans:
+        publishing.governed_refresh_run(spark, odd_data, lake.root)
+    assert any("silver_governed" in path for path in plans)
+    assert not [path for path, plan in plans.items() if re.search(r"partitioning\(row_id", plan)]
+
+
+@pytest.mark.parametrize(
+    "job", [publishing.governed_refresh_run, publishing.landing_to_gold_run, run_event_emission]
+)
+def test_run_with_a_missing_input_reports_its_failure(spark, inbox, lake, job):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job(spark, str(inbox), lake.root)
+    emitted = Counter(event["eventType"] for event in json_lines(lake.path(EMITTED_EVENTS)))
+    assert emitted.keys() == {"START", "FAIL"} and emitted["START"] == emitted["FAIL"]
+
+
+def test_similar_study_ids_get_their_own_folders_and_other_runs_are_counted(spark, inbox):
+    rows = bronze(*({"studyid": name} for name in ("ST/1", "ST 1", "ST_1")), **SUBJECT)
+    data_dir = deliver_study(inbox, raw_dm=rows, run_events=[run_message(1, "START")])
+    manifest = publishing.regulatory_audit_package(spark, data_dir).where("record_count > 0")
+    assert len(set(column(manifest.where("item = 'dataset_dm'"), "folder"))) == 3
+    assert (None, UNATTRIBUTED, 1) in tuples(manifest, "studyid", "item", "record_count")
+
+
 def test_exports_read_back_cell_by_cell(spark, odd_data, lake):
     publishing.export_domain_files(spark, odd_data, lake.root)
     source = Inputs(spark, odd_data).read(AE.table)
@@ -89,7 +138,8 @@ def test_exports_read_back_cell_by_cell(spark, odd_data, lake):
 
 def test_package_holds_all_evidence_of_each_study(spark, study_data, lake):
     manifest = publishing.regulatory_audit_package(spark, study_data, lake.root)
-    listed = manifest.where("record_count > 0").select("studyid", "item", "record_count")
+    listed = manifest.where(f"record_count > 0 AND item != '{UNATTRIBUTED}'")
+    listed = listed.select("studyid", "item", "record_count")
     assert_same_rows(listed.toArrow(), sql_result("evidence_per_study", study_data))
 
     (package,) = Path(lake.path("submissions")).iterdir()
@@ -102,4 +152,5 @@ def test_package_of_one_study_holds_nothing_of_the_others(spark, odd_data):
     manifest = publishing.regulatory_audit_package(spark, odd_data, study="ST-2")
     everything = sql_result("evidence_per_study", odd_data).to_pylist()
     expected = sorted(tuple(row.values()) for row in everything if row["studyid"] == "ST-2")
-    assert tuples(manifest, "studyid", "item", "record_count") == expected
+    own = manifest.where(f"item != '{UNATTRIBUTED}' AND record_count > 0")
+    assert tuples(own, "studyid", "item", "record_count") == expected

@@ -104,3 +104,15 @@ def test_run_archive_keeps_all_facets_and_broken_payloads_once(spark, inbox, lak
     assert stored["run_facets"] == facets
     broken = BROKEN_MESSAGES.read(lake, "payload string, problem string")
     assert tuples(broken) == [('{"run', "no JSON object")]
+
+
+def test_first_day_of_a_daily_report_is_compared_and_other_days_stay(spark, inbox, lake):
+    days = [{"ingested_at": at(days=day)} for day in (0, 1, 1, 3)]
+    data_dir = deliver_study(inbox, raw_vs=bronze(*days, **VITAL))
+    one_day = {"first_day": "2024-01-02", "last_day": "2024-01-02"}
+    report = quality.quality_report_daily(spark, data_dir, lake.root, **one_day)
+    assert tuples(report, "total_received", "volume_change_pct") == [(2, 100.0)]
+    quality.quality_report_daily(spark, data_dir, lake.root, first_day="2024-01-03")
+    stored = json_lines(lake.path("metadata/quality/daily"))
+    assert [report["report_id"][-4:] for report in stored] == ["0102", "0104"]
+    assert [report["comparison"].get("volume_trend") for report in stored] == ["increasing", None]

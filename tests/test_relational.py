@@ -7,11 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.operators.relational.graph import follow, reach
+from cohortlake.operators.relational.graph import Links, reach, unseen
 from cohortlake.operators.relational.intervals import overlapping_pairs
 from cohortlake.operators.relational.joins import lookup
 from cohortlake.operators.relational.ordering import nearest_value, number_in_group
 from cohortlake.operators.relational.versions import changed_versions, current_versions
+from cohortlake.sources import bucketed
 from tests.support import at, final_plan, frame, settings, tuples
 
 KEYS = ["hot"] * 12 + ["a", "z", None]
@@ -99,7 +100,7 @@ def test_overlapping_pairs_equal_all_pairs_filtered(spark):
 
 
 @pytest.mark.parametrize("max_depth", [0, 2, None])
-def test_search_equals_a_queue_on_a_graph_with_cycles_and_a_hub(spark, max_depth):
+def test_search_equals_a_queue_on_a_graph_with_cycles_and_a_hub(spark, monkeypatch, max_depth):
     random = Random(9)
     links = [(random.randrange(30), random.randrange(30)) for _ in range(45)]
     links += [(0, node) for node in range(0, 30, 3)] + [(7, 7)]
@@ -112,11 +113,30 @@ def test_search_equals_a_queue_on_a_graph_with_cycles_and_a_hub(spark, max_depth
                 expected[origin, node] = depth
                 queue.extend((end, depth + 1) for start, end in links if start == node)
     seeds = frame(spark, "origin int, node int", [(0, 0), (0, 0), (4, 4), (99, 99)])
-    graph = frame(spark, "node int, next_node int", links)
-    found = reach(seeds, lambda nodes: follow(nodes, graph), max_depth)
+    graph = Links(frame(spark, "node int, next_node int", links), links_per_share=2)
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 2)
+    found = reach(seeds, graph.follow, max_depth)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
     assert tuples(found) == sorted((*pair, depth) for pair, depth in expected.items())
 
 
+def test_a_level_of_the_search_does_not_shuffle_what_was_visited(spark):
+    visits = spark.range(100).selectExpr("id % 7 AS origin", "id AS node")
+    with bucketed.BucketedTable(spark, ["origin", "node"], "depth") as visited:
+        visited.append(visited.dealt(visits.where("node < 60")), 0)
+        level = unseen(visits.union(visits), visited)
+        plan = final_plan(level)
+        assert level.count() == 40 and plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_a_hub_is_joined_in_many_tasks(spark, many_slices):
+    links = Links(spark.range(400).selectExpr("0 AS node", "id AS next_node"), links_per_share=10)
+    visits = spark.range(50).selectExpr("id AS origin", "int(id / 99) AS node")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = dict(tuples(links.follow(visits).groupBy(F.spark_partition_id()).count())).values()
+    assert sum(sizes) == 50 * 400 and max(sizes) < sum(sizes) / 3
+
+
 def test_only_newer_versions_change_the_stored_values(spark):
     def versions(*rows):
         schema = "k string, row_id int, ingested_at timestamp, v string, fixed int"

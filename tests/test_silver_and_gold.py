@@ -9,13 +9,15 @@ from cohortlake.domains import DM
 from cohortlake.plans import analytics, gold, silver
 from cohortlake.plans.gold.incremental import EVENTS
 from cohortlake.plans.gold.tables import SUBJECTS, GoldTables
+from cohortlake.plans.silver.crawl import SILVER_CATALOG_LOG
 from cohortlake.plans.silver.load import LOAD_METRICS, silver_table
 from cohortlake.plans.silver.versions import (
     UNKEYED_EVENTS,
     apply_event_load,
     current_adverse_events,
 )
-from cohortlake.sources.lake import Lake
+from cohortlake.sources.daily_table import DailyTable
+from cohortlake.sources.lake import DATABASE_SETTING, Lake
 from cohortlake.sources.run_log import EMITTED_EVENTS
 from tests.support import (
     EVENT,
@@ -31,6 +33,7 @@ from tests.support import (
     frame,
     json_lines,
     records,
+    settings,
     sql_result,
     tuples,
 )
@@ -119,6 +122,9 @@ def test_run_events_of_the_silver_load(spark, odd_data, lake):
     start, _, complete = json_lines(lake.path(f"{EMITTED_EVENTS}/job_name=bronze-to-silver-dm"))
     assert set(start["inputs"][0]["facets"]) == {"schema", "lineageInfo"}
     assert "sourceCodeLocation" in start["job"]["facets"]
+    stats = complete["run"]["facets"]["processingStats"]
+    assert stats["bytesRead"] > 0 and stats["bytesWritten"] > 0
+    assert complete["inputs"][0]["facets"]["lineageInfo"]["ingestionTime"]
     facet = complete["outputs"][0]["facets"]["dataQuality"]
     arms = sql_result("silver_demographics", odd_data)["arm"]
     assert facet["nullCount"]["arm"] == arms.null_count
@@ -155,3 +161,33 @@ def test_holidays_follow_the_given_calendar(spark, inbox):
     rows = bronze({"vsdtc": "2023-12-31"}, {"vsdtc": "2024-1-3"}, **VITAL)
     days = gold.dim_date(spark, deliver_study(inbox, raw_vs=rows), holidays=["12-31", "2024-01-02"])
     assert [day["is_holiday"] for day in records(days)] == [True, False, True, False]
+
+
+def test_silver_crawl_takes_over_what_is_new_and_logs_what_vanished(spark, inbox, lake):
+    def store(table, day, schema, *rows):
+        DailyTable(lake, f"silver/{table}").write(frame(spark, schema, rows), date(2024, 5, day))
+
+    store("dm", 1, "age int, old string", (1, "x"), (2, "y"))
+    store("gone", 1, "n long", (1,))
+    silver.silver_catalog_crawl(spark, str(inbox), lake.root)
+    assert column(spark.table("silver_dm"), "old") == ["x", "y"]
+    store("dm", 2, "age double, new boolean", (3.0, True))
+    store("gone", 1, "n long")
+    with settings(spark, {DATABASE_SETTING: "crawled"}):
+        catalog = silver.silver_catalog_crawl(spark, str(inbox), lake.root)
+
+    described = tuples(catalog.where("table_name = 'dm'"), "column_name", "dtype", "is_missing")
+    assert described == [
+        ("age", "double", False),
+        ("new", "boolean", False),
+        ("old", "string", True),
+        ("processing_date", "date", False),
+        ("processing_ts", "timestamp", False),
+    ]
+    extents = tuples(
+        catalog.where("is_partition_key"), "partition_count", "record_count", "is_missing"
+    )
+    assert extents == [(1, 1, True), (2, 3, False)]
+    assert column(spark.table("crawled.silver_dm"), "new") == [None, None, True]
+    logged = {(entry["kind"], entry["name"]) for entry in json_lines(lake.path(SILVER_CATALOG_LOG))}
+    assert logged >= {("table", "gone"), ("partition", "2024-05-01"), ("column", "old")}

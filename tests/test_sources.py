@@ -20,7 +20,16 @@ from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import DATABASE_SETTING, Lake
 from cohortlake.sources.run_log import EMITTED_EVENTS, Dataset, ReportedRun
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, at, column, frame, json_lines, settings, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    frame,
+    json_lines,
+    settings,
+    tuples,
+    written_plans,
+)
 
 
 def pairs(spark, *rows):
@@ -44,11 +53,21 @@ def test_every_value_survives_each_format(spark, lake, file_format):
 
 
 def test_csv_input_is_matched_by_name_and_cast_leniently(spark, tmp_path):
-    (tmp_path / "raw_dm.csv").write_text('AGE,Extra,USUBJID\n41.5,x,"a,b"\nold,x,c\n')
+    header, loaded = "AGE,Extra,USUBJID,ROW_ID,FILE_ID,INGESTED_AT", "1,2024-01-01T08:00:00Z"
+    (tmp_path / "raw_dm.csv").write_text(f'{header}\n41.5,x,"a,b",1,{loaded}\nold,x,c,2,{loaded}\n')
     rows = Inputs(spark, str(tmp_path)).read("raw_dm")
     assert tuples(rows, "usubjid", "age", "sex") == [("a,b", 41, None), ("c", None, None)]
 
 
+def test_csv_domain_without_the_loaders_columns_is_refused(spark, tmp_path):
+    (tmp_path / "raw_dm.csv").write_text("USUBJID,FILE_ID\na,1\n")
+    (tmp_path / "raw_ae.csv").write_text("ROW_ID,FILE_ID,INGESTED_AT\n,1,2024-01-01T08:00:00Z\n")
+    with pytest.raises(ValueError, match="lacks row_id, ingested_at"):
+        Inputs(spark, str(tmp_path)).read("raw_dm")
+    with pytest.raises(PySparkException, match="has no row_id"):
+        Inputs(spark, str(tmp_path)).read("raw_ae").collect()
+
+
 def test_listing_a_landing_folder_gives_notices(spark, tmp_path):
     folder = tmp_path / "a store" / "landing" / "edc" / "dm"
     folder.mkdir(parents=True)
@@ -56,9 +75,9 @@ def test_listing_a_landing_folder_gives_notices(spark, tmp_path):
     (folder / "tool.exe").write_bytes(b"\xff")
     notices = Inputs(spark, str(tmp_path / "a store")).read("landing_files")
     assert notices.dtypes == frame(spark, "landing_files", []).dtypes
-    assert tuples(judge_notices(notices), "source_key", "body", "reason") == [
-        ("landing/edc/dm/100% a+b.CSV", "AGE\n4\n", None),
-        ("landing/edc/dm/tool.exe", None, "Invalid file type"),
+    assert tuples(judge_notices(notices), "source_key", "size_bytes", "reason") == [
+        ("landing/edc/dm/100% a+b.CSV", 6, None),
+        ("landing/edc/dm/tool.exe", 1, "Invalid file type"),
     ]
 
 
@@ -108,7 +127,7 @@ def test_day_is_replaced_alone_even_by_no_rows(spark, lake):
 def test_archive_stores_each_key_once(spark, lake):
     schema = "k int, kind string, t timestamp"
     archive = Archive("log", "k", "t", {"type": "kind"}, daily=True)
-    rows = [(1, "a/b", at(days=-1)), (2, "", at(days=0)), (3, None, at(days=40))]
+    rows = [(1, "a_b", at(days=-1)), (2, "a/b", at(days=0)), (3, None, at(days=40))]
     assert tuples(archive.read(lake, schema)) == []
     for batch in (rows[:2] * 2, [], rows[1:], rows):
         archive.append(lake, frame(spark, schema, batch))
@@ -118,6 +137,17 @@ def test_archive_stores_each_key_once(spark, lake):
     assert all(Path(folder).is_dir() for folder in folders)
 
 
+def test_archive_shuffles_and_sorts_its_records_once(spark, lake):
+    archive = Archive("log", "k", "t", {"type": "kind"}, daily=True)
+    for key in (1, 2):
+        with written_plans(spark) as plans:
+            archive.append(
+                lake, frame(spark, "k int, kind string, t timestamp", [(key, "a", at())])
+            )
+        (plan,) = plans.values()
+        assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(conf={"spark.master": "yarn"})
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
@@ -134,10 +164,14 @@ def test_later_facets_do_not_alter_earlier_events(lake):
         output.facets["dataQuality"] = {"rowCount": 4}
     start, running, complete = json_lines(lake.path(EMITTED_EVENTS))
     assert [e["eventType"] for e in (start, running, complete)] == ["START", "RUNNING", "COMPLETE"]
-    assert start["job"]["facets"]["sql"] == {"query": "SELECT 1"}
+    assert start["job"]["facets"]["sql"]["query"] == "SELECT 1"
     assert list(start["run"]["facets"]) == ["nominalTime"] and not start["outputs"][0]["facets"]
-    assert running["run"]["facets"]["progress"] == {"percentComplete": 50}
-    assert complete["run"]["facets"]["processingStats"] == {"rowsRead": 5, "rowsWritten": 4}
+    assert running["run"]["facets"]["progress"]["percentComplete"] == 50
+    facets = complete["run"]["facets"]
+    assert facets["processingStats"].items() >= {"rowsRead": 5, "rowsWritten": 4}.items()
+    assert "nominalEndTime" in facets["nominalTime"].keys() - start["run"]["facets"]["nominalTime"]
+    signed = [*facets.values(), *complete["outputs"][0]["facets"].values()]
+    assert all(facet["_producer"] and facet["_schemaURL"] for facet in signed)
 
 
 def test_failing_run_reports_its_error_and_an_interrupted_one_aborts(lake):

@@ -1,5 +1,6 @@
 """Built-in, configured and custom rules, and the jobs that store their results."""
 
+import json
 import math
 
 import pytest
@@ -9,15 +10,19 @@ from cohortlake.domains import AE, DM, LB, VS
 from cohortlake.operators.governance.rules import INFO, WARNING, RowRule, TableRule
 from cohortlake.operators.governance.validation import screen, validation_reports
 from cohortlake.plans import validation
+from cohortlake.plans.validation.follow_up import CHANGE_AUDIT, REMEDIATION
 from tests.support import (
     EVENT,
     LAB,
     SUBJECT,
     VITAL,
+    at,
     bronze,
+    column,
     deliver_study,
     frame,
     json_lines,
+    notice,
     tuples,
 )
 
@@ -98,8 +103,9 @@ def test_each_file_gets_a_stored_report(spark, three_files, lake):
 
 def test_quarantined_and_passed_rows_make_up_the_input(spark, three_files, lake):
     validation.quarantine_records(spark, three_files, lake.root)
-    assert tuples(lake.read("validated/dm"), "row_id", "warnings") == [(1, ""), (2, "DM_005")]
-    rejected = lake.read("quarantine/rejected/dm").where(F.isnotnull("run_id"))
+    validated = lake.atomic("validated/dm").read()
+    assert tuples(validated, "row_id", "warnings") == [(1, ""), (2, "DM_005")]
+    rejected = lake.atomic("quarantine/rejected/dm").read().where(F.isnotnull("run_id"))
     assert tuples(rejected, "row_id", "age", "failed_rules") == [(n, 40, "DM_001") for n in (3, 4)]
 
 
@@ -140,3 +146,79 @@ def test_failed_ids_are_cut_off_but_all_counted(spark, three_files):
         ("DM_001", 2, 2, 4),
         ("DM_005", 1, 2, 1),
     ]
+
+
+def test_every_bad_entry_of_a_rules_document_is_a_broken_rule(spark, three_files, tmp_path):
+    good = {"name": "good", "type": "not_null", "column": "age"}
+    entries = [good, good, {"type": "not_null", "column": "age"}, "no mapping", None]
+    entries += [
+        {**good, "name": "null", "column": None}, {**good, "name": "list", "column": ["age"]}
+    ]
+    entries += [{**good, "name": "nested", "type": "range", "min": {"a": 1}}]
+    (tmp_path / "rules.json").write_text(json.dumps({"domain": "DM", "rules": entries}))
+    results = validation.configured_rules_run(
+        spark, three_files, rules_file=f"{tmp_path}/rules.json"
+    )
+    broken = ["entry 3", "entry 4", "entry 5", "good (2)", "list", "nested", "null"]
+    assert column(results.where("rule_broken"), "rule_name") == broken
+    assert tuples(results.where("NOT rule_broken"), "rule_name", "passed") == [("good", True)]
+
+
+def test_later_runs_keep_the_reports_and_rows_of_earlier_files(spark, three_files, tmp_path, lake):
+    many = bronze(
+        *({"usubjid": f"s{n}", "sex": None} for n in range(101)), first_id=10, file_id=4, **SUBJECT
+    )
+    later = deliver_study(tmp_path / "later", raw_dm=many)
+    for data_dir in (three_files, later, later):
+        archive = validation.validation_report_archive(spark, data_dir, lake.root)
+        rejected = validation.quarantine_records(spark, data_dir, lake.root)
+    assert tuples(archive.drop("domain", "usubjid")) == [
+        (1, "passed", None, 0, None, None),
+        (2, "passed_with_warnings", "DM_005", 1, 1, 2),
+        (3, "failed", "DM_001", 2, 1, 3),
+        (3, "failed", "DM_001", 2, 2, 4),
+        *((4, "failed", "DM_004", 101, n + 1, n + 10) for n in range(100)),
+    ]
+    assert (rejected.count(), lake.atomic("quarantine/rejected/dm").read().count()) == (101, 103)
+
+
+def test_quarantined_rows_are_resolved_by_their_earliest_later_sound_version(spark, inbox, lake):
+    bad = {"aesev": "EXTREME"}
+    rows = bronze(
+        {},
+        bad,
+        {"ingested_at": at(days=1)},
+        {"ingested_at": at(minutes=2, seconds=1.9)},
+        {**bad, "ingested_at": at(days=1), "file_id": 2},
+        {**bad, "aeseq": None},
+        {"aeseq": None},
+        **EVENT,
+    )
+    notices = [notice(1, "landing/edc/ae/a+b.exe")] * 2
+    data_dir = deliver_study(inbox, raw_ae=rows, landing_files=notices)
+    resolutions = validation.quarantine_resolution(spark, data_dir, lake.root)
+    assert tuples(resolutions.drop("domain", "usubjid", "failed_rules")) == [
+        (2, "edc", "landing/edc/ae/a b.exe", "resolved", 4, 1),
+        (5, None, None, "open", None, None),
+        (6, "edc", "landing/edc/ae/a b.exe", "unidentified", None, None),
+    ]
+    listed = lake.atomic(f"{REMEDIATION}/ae").read()
+    assert tuples(listed, "row_id", "aesev") == [(5, "EXTREME"), (6, "EXTREME")]
+
+
+def test_audit_lists_real_changes_once(spark, inbox, lake):
+    rows = bronze(
+        {"vsstresn": 0.0},
+        {"vsstresn": -0.0},
+        {"vsstresn": math.nan, "visit": ""},
+        {"vsstresn": math.inf, "visit": ""},
+        {"vsseq": None},
+        {"vsseq": None, "visit": "other"},
+        **VITAL,
+    )
+    data_dir = deliver_study(inbox, raw_vs=rows)
+    for _ in range(2):
+        changes = validation.record_change_audit(spark, data_dir, lake.root)
+    shown = "row_id column_name previous_row_id old_text new_text old_number new_number".split()
+    expected = [(3, "visit", 2, None, "", None, None), (3, "vsstresn", 2, None, None, 0.0, None)]
+    assert tuples(changes, *shown) == tuples(lake.atomic(CHANGE_AUDIT).read(), *shown) == expected
