@@ -6,7 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.support.arrays import changes, runs
@@ -14,6 +14,7 @@ from cohortlake.llm.support.arrays import changes, runs
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 20
+PARTITION_BYTES = 8 << 20
 
 
 class Corpus:
@@ -39,6 +40,11 @@ class Corpus:
         return self.rows.agg(F.sum(F.octet_length("text").cast("long") + 8)).first()[0] or 0
 
 
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """As many partitions as give each the work on a few megabytes of text, at least the usual."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // PARTITION_BYTES))
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Drop rows without an id, and keep the row with the greatest text of each other id.
 
@@ -65,13 +71,17 @@ class Texts:
         return np.diff(self.offsets)
 
 
-def texts_of(batch: pa.RecordBatch) -> Texts:
-    """A view of the columns ``doc_id`` and ``text``."""
-    column = batch["text"].cast(pa.large_binary())
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A view of the bytes of all values of a column, and the offsets at which each begins."""
+    column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return Texts(batch["doc_id"].to_numpy(), data, offsets - offsets[0])
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def texts_of(batch: pa.RecordBatch) -> Texts:
+    """A view of the columns ``doc_id`` and ``text``."""
+    return Texts(batch["doc_id"].to_numpy(), *flat_bytes(batch["text"]))
 
 
 def small_batches(batches: Batches, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,9 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-from collections.abc import Iterator
+import os
+import re
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +13,16 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortlake.llm.support.arrays import offsets_of, owners, ranges
-from cohortlake.llm.support.corpus import Batches, Corpus, Texts, chunks
+from cohortlake.llm.support.corpus import Batches, Corpus, Texts, chunks, flat_bytes, small_batches
 
 TOKEN = np.dtype("<u4")
 
+# The ids of some texts, and the offsets at which each text's begin.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CHUNK_BYTES = 2 << 20
-_REMEMBERED_SEGMENTS = 500_000
-_LONGEST_REMEMBERED = 40
-_SEGMENTS_PER_CALL = 256
+_BYTES_AT_ONCE = 32 << 20
+_WORDS_PER_CALL = 100
 
 
 def token_pieces(
@@ -38,75 +42,90 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
-        for texts in chunks(batches, _CHUNK_BYTES):
-            ids, offsets = encoder.encode(texts)
-            yield _cut(texts.ids, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        own, token_bytes = shared.value
+        for batch in small_batches(batches, _BYTES_AT_ONCE):
+            parts = list(chunks([batch]))
+            if token_bytes is None:
+                encoded = _encode_whole(own, parts)
+            else:
+                encoded = _encode_by_words(own, token_bytes, parts)
+            for texts, (ids, bounds) in zip(parts, encoded):
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield _cut(texts.ids, ended, np.diff(bounds) + 1, capacity)
 
     rows = Corpus(docs).rows.withColumn("text", F.make_valid_utf8("text"))
     return rows.mapInArrow(tokenize, _PIECES)
 
 
-class _Encoder:
-    """Gives the ids of whole texts while the tokenizer sees each distinct segment only once.
-
-    A byte-level tokenizer never joins a visible character to a following space, so its texts are
-    cut into segments there. For any other kind, each text is one segment.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_spaces = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and tokenizer.normalizer is None
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets at which each text's begin."""
-        cuts = self._cuts(texts)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)
-        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        encoded = self._encode_distinct(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        which = segments.indices.to_numpy()
-        lengths = sizes[which]
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(offsets_of(sizes)[which], lengths)]
-        return ids, offsets_of(lengths)[cuts.searchsorted(texts.offsets)]
-
-    def _cuts(self, texts: Texts) -> np.ndarray:
-        data = texts.data
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            ends_visible = (data > 0x20) & (data < 0x7F)
-            # Two-byte characters from U+00C0 on include no white space.
-            ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            is_cut[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
-        is_cut[texts.offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def _encode_distinct(self, segments: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_SEGMENTS or not self._cuts_at_spaces:
-            self._known.clear()
-        encoded = list(map(self._known.get, segments))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            numbers = unknown[first : first + _SEGMENTS_PER_CALL]
-            words = [segments[number] for number in numbers]
-            tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(tokens.ids, TOKEN).tobytes()
-            ends = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-            for number, word, start, end in zip(numbers, words, ends.tolist(), ends[1:].tolist()):
-                encoded[number] = ids[start:end]
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = encoded[number]
-        return encoded
+def _encode_whole(tokenizer: Tokenizer, parts: list[Texts]) -> Iterator[Encoded]:
+    for texts in parts:
+        ids = [_ids(tokenizer, texts.data[a:b]) for a, b in pairwise(texts.offsets)]
+        yield np.concatenate(ids), offsets_of(list(map(len, ids)))
+
+
+def _encode_by_words(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, parts: list[Texts]
+) -> Iterator[Encoded]:
+    """The same ids, while the tokenizer sees each distinct word only once."""
+    cuts = [np.flatnonzero(_word_starts(texts.data, texts.offsets)) for texts in parts]
+    words = pa.chunked_array(map(_slices, (texts.data for texts in parts), cuts))
+    words = words.dictionary_encode().combine_chunks()
+    # The distinct words go to the tokenizer as a few long texts, which is fastest.
+    data, offsets = flat_bytes(words.dictionary)
+    ends_call = ~_word_starts(data)[offsets] | (np.arange(len(offsets)) % _WORDS_PER_CALL == 0)
+    calls = (_ids(tokenizer, data[a:b]) for a, b in pairwise(offsets[ends_call]))
+    ids = np.concatenate([np.empty(0, TOKEN), *calls])
+    firsts = offsets_of(token_bytes[ids]).searchsorted(offsets)
+    of_parts = np.split(words.indices.to_numpy(), np.cumsum([len(own) - 1 for own in cuts]))
+    for texts, own_cuts, which in zip(parts, cuts, of_parts):
+        lengths = firsts[which + 1] - firsts[which]
+        bounds = offsets_of(lengths)[own_cuts.searchsorted(texts.offsets)]
+        yield ids[ranges(firsts[which], lengths)], bounds
+
+
+def _word_starts(data: np.ndarray, borders: Sequence[int] = ()) -> np.ndarray:
+    """Mark the borders and each space after a visible character, which no byte-level token spans."""
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    # Two-byte characters from U+00C0 on include no white space.
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    marks = np.zeros(len(data) + 1, bool)
+    marks[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    marks.put(borders, True)
+    return marks
+
+
+def _ids(tokenizer: Tokenizer, data: np.ndarray) -> np.ndarray:
+    (tokens,) = tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)
+    return np.array(tokens.ids, TOKEN)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if texts may be cut at spaces; else ``None``."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    vocabulary = tokenizer.get_vocab()
+    if not (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and all(re.fullmatch("[!-~]+", t.content) and not (t.lstrip or t.rstrip) for t in added)
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
+def _slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two bounds, without copying them."""
+    offsets = bounds if values.itemsize == 1 else bounds * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _cut(doc_ids: np.ndarray, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -114,13 +133,12 @@ def _cut(doc_ids: np.ndarray, ids: np.ndarray, sizes: np.ndarray, capacity: int)
     document, piece = owners(counts), ranges(np.zeros_like(counts), counts)
     ends = sizes[document] - (counts[document] - 1 - piece) * capacity
     lengths = np.minimum(ends, capacity)
-    buffers = [None, pa.py_buffer(offsets_of(lengths) * TOKEN.itemsize), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids[document],
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(piece), buffers).cast(pa.binary()),
+            "ids": _slices(ids, offsets_of(lengths)).cast(pa.binary()),
         }
     )

@@ -1,6 +1,5 @@
 """Token pieces against the tokenizer itself, and the laws of best-two-fit."""
 
-import os
 from collections import defaultdict
 from random import Random
 
@@ -14,13 +13,13 @@ from tokenizers import Tokenizer
 from cohortlake.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from cohortlake.llm.tokenization import TOKEN, token_pieces
 from tests.llm.corpora import ODD_ROWS, corpus, documents, prose
-from tests.support import records, tuples
+from tests.support import given_path, records, tuples
 
 FRAGMENTS = [*" \n\t  \x85\x1fa1.é日🙂'", "  ", "'s", " the", "<|endoftext|>"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return given_path("TOKENIZER_DIR", name)
 
 
 def bins_of(lengths, capacity):
