@@ -1,6 +1,6 @@
 """The tokens of the language model, coded so that frequent ones take few bytes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cohortlake.llm.support.arrays import GOLDEN, find, owners
+from cohortlake.llm.support.arrays import GOLDEN, finder, owners
 from cohortlake.llm.support.corpus import Batches, Corpus, Texts, chunks
 from cohortlake.llm.support.words import split_words
 from cohortlake.llm.support.workspace import Workspace
@@ -52,12 +52,14 @@ class Lexicon:
         ranked = chosen.sort_by([("class", "descending"), ("token", "ascending")])
         return cls(ranked["token"].to_numpy().view(np.uint64))
 
-    def bigrams(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, the index of its document, the code of its context and its own code."""
-        document, hashes = _tokens(texts)
-        ranks = find(self.common, hashes)
-        codes = np.where(ranks < 0, hashes | _RARE, ranks.view(np.uint64))
-        return document, np.roll(codes, 1), codes
+    def bigrams(self, all_texts: Iterable[Texts]) -> Iterator[dict[str, np.ndarray]]:
+        """For each chunk, the ``doc_id`` of every token and the codes of ``context`` and ``word``."""
+        rank_of = finder(self.common)
+        for texts in all_texts:
+            document, hashes = _tokens(texts)
+            ranks = rank_of(hashes)
+            codes = np.where(ranks < 0, hashes | _RARE, ranks.view(np.uint64))
+            yield {"doc_id": texts.ids[document], "context": np.roll(codes, 1), "word": codes}
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

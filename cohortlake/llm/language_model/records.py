@@ -61,7 +61,7 @@ class Channels(NamedTuple):
             "quotes": (word + longs("asker", "opened") + [("weight", "f4")], lambda r: r["asker"]),
             "totals": (longs("distinct", "count", "serve", "tables"), "count"),
             "detours": (token, "context"),
-            "lookups": (token + [("opened", "f4", each)], _by_bigram),
+            "lookups": (token + [("opened", "u4", each)], _by_bigram),
             "scores": (
                 longs("doc_id", "n_tokens", "n_known") + [("base_score", "f8"), ("score", "f4")],
                 "doc_id",

@@ -16,19 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.language_model.lexicon import Lexicon, is_rare
 from cohortlake.llm.language_model.records import Channels
 from cohortlake.llm.language_model.training import PitmanYorModel, Settings, parent_probability
-from cohortlake.llm.support.arrays import Groups, find, hash_pairs, take_or_zero
+from cohortlake.llm.support.arrays import Groups, finder, hash_pairs, take_or_zero
 from cohortlake.llm.support.corpus import Batches, Corpus, chunks
 from cohortlake.llm.support.exchange import Inbox, Outgoing
+from cohortlake.llm.support.workspace import Workspace
 
 # Bigrams among this many of the commonest tokens are broadcast as a matrix.
 _COMMONEST = 1024
-_CHUNK_BYTES = 2 << 20
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -44,16 +45,17 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     documents give no rows.
     """
     exchange, scorer, rows = model.exchange, _scorer_for(model), Corpus(docs).rows
-    # Reading the texts twice is cheaper than taking all tokens along on the detour.
+    store = Workspace(docs.sparkSession).store
+
+    def scored(lookups: DataFrame) -> DataFrame:
+        return store(exchange.step(scorer.look_up, model.words, model.singles, model.dishes, lookups))
+
+    # The two kinds of tokens take turns, so that only one kind is on disk at a time.
+    direct = scored(exchange.send(rows, scorer.submit_lookups))
     detours = exchange.send(rows, scorer.submit_detours)
-    scored = exchange.step(
-        scorer.look_up,
-        *(model.words, model.singles, model.dishes),
-        exchange.send(rows, scorer.submit_lookups),
-        exchange.step(scorer.add_contexts, model.words, detours),
-    )
+    by_detour = scored(exchange.step(scorer.add_contexts, model.words, detours))
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return exchange.receive(scorer.finish, schema, scored).select(
+    return exchange.receive(scorer.finish, schema, direct, by_detour).select(
         *("doc_id", "n_tokens", "n_known"),
         F.lit(int(model.totals["count"][0])).cast("long").alias("train_tokens"),
         *("base_score", "score"),
@@ -67,49 +69,52 @@ class _Scorer:
 
     settings: Settings
     channels: Channels
-    lexicon: Lexicon
     totals: np.ndarray
-    common_words: np.ndarray
-    commonest_bigrams: np.ndarray
+    common_hashes: Broadcast
+    common_figures: Broadcast
+    commonest_bigrams: Broadcast
 
     def submit_detours(self, batches: Batches) -> Outgoing:
         """Send the tokens with a rare context to its owner."""
         channel = self.channels.detours
         for tokens in self._tokens(batches):
-            tokens = tokens.compress(is_rare(tokens["context"]))
-            yield channel, channel.records(**{name: tokens[name] for name in channel.dtype.names})
+            yield channel, channel.records(**_chosen(tokens, is_rare(tokens["context"])))
 
     def submit_lookups(self, batches: Batches) -> Outgoing:
         """Score the commonest bigrams at once, and send the others with a common context on."""
+        channel = self.channels.lookups
         for tokens in self._tokens(batches):
             is_near = np.maximum(tokens["context"], tokens["word"]) < _COMMONEST
-            yield self.channels.lookups, tokens.compress(~is_near & ~is_rare(tokens["context"]))
-            near = tokens.compress(is_near)
-            words = self.common_words.take(near["word"].astype(np.int64))
-            yield from self._score(near, words, self.commonest_bigrams[near["context"], near["word"]])
+            yield channel, channel.records(**_chosen(tokens, ~is_near & ~is_rare(tokens["context"])))
+            near = _chosen(tokens, is_near)
+            weights = self.commonest_bigrams.value[near["context"], near["word"]]
+            opened = self._common(near["context"])["opened"]
+            yield from self._score(near["doc_id"], opened, self._common(near["word"]), weights)
 
     def add_contexts(self, inbox: Inbox) -> Outgoing:
         """Note the tables of each token's rare context."""
         words, channel = inbox.all(self.channels.words), self.channels.lookups
+        word_of = finder(words["word"])
         for tokens in inbox.pieces(self.channels.detours):
-            opened = take_or_zero(words["opened"], find(words["word"], tokens["context"]))
+            opened = take_or_zero(words["opened"], word_of(tokens["context"]))
             columns = {name: tokens[name] for name in tokens.dtype.names}
             yield channel, channel.records(**columns, opened=opened)
 
     def look_up(self, inbox: Inbox) -> Outgoing:
         """Score the tokens whose bigram belongs to this partition."""
-        own_words = inbox.all(self.channels.words)
+        words = inbox.all(self.channels.words)
         singles, dishes = inbox.all(self.channels.singles), inbox.all(self.channels.dishes)
         context, word, weights = _bigram_weights(singles, dishes, self.settings)
-        bigrams = hash_pairs(context, word)
+        word_of, bigram_of = finder(words["word"]), finder(hash_pairs(context, word))
+        own_figures = _figures(words, self.totals, self.settings)
         for tokens in inbox.pieces(self.channels.lookups):
-            rare = is_rare(tokens["word"])
-            tokens = np.concatenate([tokens.compress(rare), tokens.compress(~rare)])
-            rare_codes, ranks = np.split(tokens["word"], [rare.sum()])
-            rare_words = take_or_zero(own_words, find(own_words["word"], rare_codes))
-            words = np.concatenate([rare_words, self.common_words.take(ranks.astype(np.int64))])
-            seen = find(bigrams, hash_pairs(tokens["context"], tokens["word"]))
-            yield from self._score(tokens, words, take_or_zero(weights, seen))
+            rare, opened = is_rare(tokens["word"]), tokens["opened"]
+            figures = self._common(np.where(rare, 0, tokens["word"]))
+            figures.put(np.flatnonzero(rare), own_figures.take(word_of(tokens["word"][rare])))
+            if not is_rare(tokens["context"]).any():
+                opened = self._common(tokens["context"])["opened"]
+            seen = bigram_of(hash_pairs(tokens["context"], tokens["word"]))
+            yield from self._score(tokens["doc_id"], opened, figures, take_or_zero(weights, seen))
         yield from inbox.forward(self.channels.scores)
 
     def finish(self, inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -122,23 +127,21 @@ class _Scorer:
         }
         yield pa.record_batch({"doc_id": documents.keys, **sums})
 
-    def _tokens(self, batches: Batches) -> Iterator[np.ndarray]:
-        for texts in chunks(batches, _CHUNK_BYTES):
-            document, context, word = self.lexicon.bigrams(texts)
-            doc_ids = texts.ids[document]
-            yield self.channels.lookups.records(doc_id=doc_ids, context=context, word=word)
-
-    def _score(self, tokens: np.ndarray, words: np.ndarray, weights: np.ndarray) -> Outgoing:
-        """Sum up tokens by document, given each one's word and the weight of its tables."""
-        prior, parent_prior = self.settings.context_prior, self.settings.parent_prior
-        opened, known = tokens["opened"].astype(np.float64), ~is_rare(tokens["context"])
-        opened[known] = self.common_words["opened"][tokens["context"][known]]
-        in_parent = parent_prior.old_tables(words["serve"], words["tables"])
-        passed_up = prior.new_table(opened) * parent_probability(in_parent, self.totals, parent_prior)
-        count, totals = words["count"], self.totals[0]
+    def _tokens(self, batches: Batches) -> Iterator[dict[str, np.ndarray]]:
+        return Lexicon(self.common_hashes.value).bigrams(chunks(batches))
+
+    def _common(self, ranks: np.ndarray) -> np.ndarray:
+        return self.common_figures.value.take(ranks.astype(np.int64))
+
+    def _score(
+        self, doc_ids: np.ndarray, opened: np.ndarray, words: np.ndarray, weights: np.ndarray
+    ) -> Outgoing:
+        """Sum up tokens by document, given their contexts' tables, words and bigram weights."""
+        prior, count, totals = self.settings.context_prior, words["count"], self.totals[0]
+        passed_up = np.einsum("ij,ij->i", prior.new_table(opened), words["parent"]) / len(self.totals)
+        predictive = (weights + passed_up) / (prior.strength + count)
         unigram = (count + 0.5) / (totals["count"] + 0.5 * (totals["distinct"] + 1))
-        predictive = (weights + passed_up.mean(axis=1)) / (prior.strength + count)
-        documents = Groups(tokens["doc_id"])
+        documents = Groups(doc_ids)
         sums = self.channels.scores.records(
             doc_id=documents.keys,
             n_tokens=documents.sizes,
@@ -165,7 +168,30 @@ def _scorer_for(model: PitmanYorModel) -> _Scorer:
     matrix = np.zeros((_COMMONEST, _COMMONEST), np.float32)
     matrix[context, word] = weights
     by_rank = words.take(np.argsort(words["word"]))
-    return _Scorer(model.settings, channels, model.lexicon, model.totals, by_rank, matrix)
+    shared = model.lexicon.common, _figures(by_rank, model.totals, model.settings), matrix
+    broadcast = model.words.sparkSession.sparkContext.broadcast
+    return _Scorer(model.settings, channels, model.totals, *map(broadcast, shared))
+
+
+def _figures(words: np.ndarray, totals: np.ndarray, settings: Settings) -> np.ndarray:
+    """All that scoring needs of tokens: ``count``, and per seating ``opened`` and ``parent``.
+
+    One more row at the end, at the index -1, describes the unknown word.
+    """
+    words = np.concatenate([words, np.zeros(1, words.dtype)])
+    each, prior = (settings.samples,), settings.parent_prior
+    figures = np.empty(len(words), [("count", "i8"), ("opened", "f4", each), ("parent", "f4", each)])
+    figures["count"], figures["opened"] = words["count"], words["opened"]
+    weights = prior.old_tables(words["serve"], words["tables"])
+    figures["parent"] = parent_probability(weights, totals, prior)
+    return figures
+
+
+def _chosen(tokens: dict[str, np.ndarray], is_chosen: np.ndarray) -> dict[str, np.ndarray]:
+    """Some tokens, with the rare words together, where their long codes compress best."""
+    rare = is_rare(tokens["word"])
+    rows = np.concatenate([np.flatnonzero(is_chosen & ~rare), np.flatnonzero(is_chosen & rare)])
+    return {name: values[rows] for name, values in tokens.items()}
 
 
 def _bigram_weights(

@@ -12,10 +12,10 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortlake.llm.language_model.lexicon import CHUNK_BYTES, Lexicon
+from cohortlake.llm.language_model.lexicon import CHUNK_BYTES, Lexicon, is_rare
 from cohortlake.llm.language_model.records import Channels
 from cohortlake.llm.language_model.seating import Prior, sample_tables
-from cohortlake.llm.support.arrays import Groups, find, hash_pairs
+from cohortlake.llm.support.arrays import Groups, find, finder, hash_pairs
 from cohortlake.llm.support.corpus import Batches, Corpus, chunks
 from cohortlake.llm.support.exchange import Exchange, Inbox, Outgoing
 from cohortlake.llm.support.workspace import Workspace
@@ -115,9 +115,9 @@ class _Sampler:
     def count(self, lexicon: Lexicon, batches: Batches) -> Outgoing:
         """Count the bigrams of each chunk of text."""
         channel = self.channels.counts
-        for texts in chunks(batches, CHUNK_BYTES):
-            _, context, word = lexicon.bigrams(texts)
-            yield channel, _merged(channel.records(context=context, word=word, count=1))
+        for tokens in lexicon.bigrams(chunks(batches, CHUNK_BYTES)):
+            bigrams = channel.records(context=tokens["context"], word=tokens["word"], count=1)
+            yield channel, _merged(bigrams)
 
     def seat(self, inbox: Inbox) -> Outgoing:
         """Sum up the counts and give each dish the tables that are typical of its size."""
@@ -136,10 +136,11 @@ class _Sampler:
         dishes, quotes = inbox.all(self.channels.dishes), inbox.all(self.channels.quotes)
         dishes = dishes.take(np.lexsort((dishes["word"], dishes["context"])))
         before = dishes["tables"][:, 0].copy()
-        weights = quotes["weight"][find(quotes["word"], dishes["word"])].astype(np.float64)
+        quote_of = finder(quotes["word"])
+        weights = quotes["weight"][quote_of(dishes["word"])].astype(np.float64)
         tables = sample_tables(
             dishes["count"],
-            quotes["opened"][find(quotes["word"], dishes["context"])] - before,
+            quotes["opened"][quote_of(dishes["context"])] - before,
             parent_probability(weights, totals, self.settings.parent_prior),
             self.settings.context_prior,
             self._random(inbox, sweep, level=1),
@@ -213,9 +214,10 @@ class _Sampler:
 
 
 def _merged(bigrams: np.ndarray) -> np.ndarray:
-    """One record per bigram with the sum of its counts, in the order of their contexts."""
+    """One record per bigram with the sum of its counts, in an order that compresses well."""
     equal = Groups(hash_pairs(bigrams["context"], bigrams["word"]))
     order = np.argsort(bigrams["context"][equal.first])
+    order = order[np.argsort(is_rare(bigrams["word"])[equal.first[order]], kind="stable")]
     merged = bigrams.take(equal.first[order])
     merged["count"] = equal.sum(bigrams["count"])[order]
     return merged

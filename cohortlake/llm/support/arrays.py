@@ -1,8 +1,10 @@
 """Hashing, grouping and ragged indexing on the numpy arrays of one task."""
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -56,9 +58,14 @@ def runs(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the index among the distinct ``keys`` of each value, or -1."""
+    return pd.Index(keys).get_indexer
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index in ``keys`` of each wanted value, or -1."""
-    return pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy().astype(np.int64)
+    """Use a :func:`finder` once."""
+    return finder(keys)(wanted)
 
 
 def take_or_zero(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:

@@ -90,6 +90,7 @@ class RepeatFinder:
 
     def _inform(self, inbox: Inbox) -> Outgoing:
         delegates = inbox.all(self._delegate)
+        delegates = delegates.take(Groups(delegates["key"]).first)
         for waiting in inbox.pieces(self._waiting):
             informed = waiting["who"].copy()
             informed["count"] = delegates["count"][find(delegates["key"], informed["key"])]

@@ -118,8 +118,8 @@ def test_scores_are_the_averaged_predictive_probabilities(model, seating, scores
     assert sum(probability(0, word) for word in [*tokens, None]) == pytest.approx(1)
     for doc_id, text in documents(TRAINING[:20] + HELD_OUT).items():
         (batch,) = arrow_table("doc_id long, text string", [(doc_id, text)]).to_batches()
-        _, contexts, codes = model.lexicon.bigrams(texts_of(batch))
-        expected = sum(math.log10(probability(*pair)) for pair in zip(contexts, codes))
+        (coded,) = model.lexicon.bigrams([texts_of(batch)])
+        expected = sum(map(math.log10, map(probability, coded["context"], coded["word"])))
         assert scores[doc_id]["score"] == pytest.approx(expected, rel=1e-5)
 
 
