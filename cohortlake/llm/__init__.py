@@ -2,10 +2,3 @@
 
 All operators read a corpus in the same way; see :class:`cohortlake.llm.support.corpus.Corpus`.
 """
-
-from pyspark import cloudpickle
-
-import cohortlake
-
-# Tasks carry the library's code with them, so executors need only its third-party packages.
-cloudpickle.register_pickle_by_value(cohortlake)

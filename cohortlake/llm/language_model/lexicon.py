@@ -53,7 +53,7 @@ class Lexicon:
         return cls(ranked["token"].to_numpy().view(np.uint64))
 
     def bigrams(self, all_texts: Iterable[Texts]) -> Iterator[dict[str, np.ndarray]]:
-        """For each chunk, the ``doc_id`` of every token and the codes of ``context`` and ``word``."""
+        """For each chunk, every token's ``doc_id`` and its codes of ``context`` and ``word``."""
         rank_of = finder(self.common)
         for texts in all_texts:
             document, hashes = _tokens(texts)

@@ -1,8 +1,11 @@
 """The records of which the language model consists, and where each kind lives."""
 
+from collections.abc import Callable
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
+from numpy.typing import DTypeLike
 
 from cohortlake.llm.language_model.lexicon import is_rare
 from cohortlake.llm.support.arrays import hash_pairs, mix
@@ -46,30 +49,26 @@ class Channels(NamedTuple):
     @classmethod
     def keeping(cls, samples: int) -> Self:
         """The channels of a model that keeps so many seatings."""
-
-        def longs(*names: str, shape: tuple[int, ...] = ()) -> list[tuple]:
-            return [(name, "i8", shape) for name in names]
-
-        word, bigram, each = [("word", "u8")], [("context", "u8"), ("word", "u8")], (samples,)
-        token = longs("doc_id") + bigram
-        layouts = {
-            "words": (word + longs("count") + longs("opened", "serve", "tables", shape=each), "word"),
-            "singles": (bigram, _by_bigram),
-            "dishes": (bigram + longs("count") + longs("tables", shape=each), _by_bigram),
-            "counts": (bigram + longs("count"), _by_bigram),
-            "tallies": (word + longs("asker", "count", "opened", "serve"), "word"),
-            "quotes": (word + longs("asker", "opened") + [("weight", "f4")], lambda r: r["asker"]),
-            "totals": (longs("distinct", "count", "serve", "tables"), "count"),
-            "detours": (token, "context"),
-            "lookups": (token + [("opened", "u4", each)], _by_bigram),
-            "scores": (
-                longs("doc_id", "n_tokens", "n_known") + [("base_score", "f8"), ("score", "f4")],
-                "doc_id",
-            ),
-        }
+        code, long, history = "u8", "i8", ("i8", (samples,))
+        bigram, by_word = {"context": code, "word": code}, by_field("word")
+        seating = dict.fromkeys(("opened", "serve", "tables"), history)
+        tally = dict.fromkeys(("asker", "count", "opened", "serve"), long)
+        totals = dict.fromkeys(("distinct", "count", "serve", "tables"), long)
+        quote = {"asker": long, "opened": long, "weight": "f4"}
+        sums = {"n_tokens": long, "n_known": long, "base_score": "f8", "score": "f4"}
         return cls(
-            **{
-                name: Channel(name, np.dtype(fields), route if callable(route) else by_field(route))
-                for name, (fields, route) in layouts.items()
-            }
+            _channel("words", by_word, word=code, count=long, **seating),
+            _channel("singles", _by_bigram, **bigram),
+            _channel("dishes", _by_bigram, **bigram, count=long, tables=history),
+            _channel("counts", _by_bigram, **bigram, count=long),
+            _channel("tallies", by_word, word=code, **tally),
+            _channel("quotes", itemgetter("asker"), word=code, **quote),
+            _channel("totals", by_field("count"), **totals),
+            _channel("detours", by_field("context"), doc_id=long, **bigram),
+            _channel("lookups", _by_bigram, doc_id=long, **bigram, opened=("u4", (samples,))),
+            _channel("scores", by_field("doc_id"), doc_id=long, **sums),
         )
+
+
+def _channel(name: str, route: Callable[[np.ndarray], np.ndarray], **fields: DTypeLike) -> Channel:
+    return Channel(name, np.dtype(list(fields.items())), route)

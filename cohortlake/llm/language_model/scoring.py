@@ -48,7 +48,8 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     store = Workspace(docs.sparkSession).store
 
     def scored(lookups: DataFrame) -> DataFrame:
-        return store(exchange.step(scorer.look_up, model.words, model.singles, model.dishes, lookups))
+        tables = model.words, model.singles, model.dishes
+        return store(exchange.step(scorer.look_up, *tables, lookups))
 
     # The two kinds of tokens take turns, so that only one kind is on disk at a time.
     direct = scored(exchange.send(rows, scorer.submit_lookups))
@@ -85,7 +86,8 @@ class _Scorer:
         channel = self.channels.lookups
         for tokens in self._tokens(batches):
             is_near = np.maximum(tokens["context"], tokens["word"]) < _COMMONEST
-            yield channel, channel.records(**_chosen(tokens, ~is_near & ~is_rare(tokens["context"])))
+            travels = ~is_near & ~is_rare(tokens["context"])
+            yield channel, channel.records(**_chosen(tokens, travels))
             near = _chosen(tokens, is_near)
             weights = self.commonest_bigrams.value[near["context"], near["word"]]
             opened = self._common(near["context"])["opened"]
@@ -101,7 +103,7 @@ class _Scorer:
             yield channel, channel.records(**columns, opened=opened)
 
     def look_up(self, inbox: Inbox) -> Outgoing:
-        """Score the tokens whose bigram belongs to this partition."""
+        """Score the tokens whose bigram lives here. Their contexts are all rare or all common."""
         words = inbox.all(self.channels.words)
         singles, dishes = inbox.all(self.channels.singles), inbox.all(self.channels.dishes)
         context, word, weights = _bigram_weights(singles, dishes, self.settings)
@@ -138,8 +140,8 @@ class _Scorer:
     ) -> Outgoing:
         """Sum up tokens by document, given their contexts' tables, words and bigram weights."""
         prior, count, totals = self.settings.context_prior, words["count"], self.totals[0]
-        passed_up = np.einsum("ij,ij->i", prior.new_table(opened), words["parent"]) / len(self.totals)
-        predictive = (weights + passed_up) / (prior.strength + count)
+        passed_up = np.einsum("ij,ij->i", prior.new_table(opened), words["parent"])
+        predictive = (weights + passed_up / self.settings.samples) / (prior.strength + count)
         unigram = (count + 0.5) / (totals["count"] + 0.5 * (totals["distinct"] + 1))
         documents = Groups(doc_ids)
         sums = self.channels.scores.records(
@@ -180,7 +182,8 @@ def _figures(words: np.ndarray, totals: np.ndarray, settings: Settings) -> np.nd
     """
     words = np.concatenate([words, np.zeros(1, words.dtype)])
     each, prior = (settings.samples,), settings.parent_prior
-    figures = np.empty(len(words), [("count", "i8"), ("opened", "f4", each), ("parent", "f4", each)])
+    fields = [("count", "i8"), ("opened", "f4", each), ("parent", "f4", each)]
+    figures = np.empty(len(words), fields)
     figures["count"], figures["opened"] = words["count"], words["opened"]
     weights = prior.old_tables(words["serve"], words["tables"])
     figures["parent"] = parent_probability(weights, totals, prior)

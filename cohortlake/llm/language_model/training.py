@@ -204,9 +204,10 @@ class _Sampler:
         weights = random.standard_gamma(self.settings.parent_prior.old_tables(serve, tables))
         askers, asked = (tallies[name][tallies["asker"] >= 0] for name in ("asker", "word"))
         at = find(words["word"], asked)
+        answers = quotes.records(word=asked, asker=askers, opened=opened[at], weight=weights[at])
         sums = {"count": words["count"].sum(), "serve": serve.sum(), "tables": tables.sum()}
         yield self.channels.words, words
-        yield quotes, quotes.records(word=asked, asker=askers, opened=opened[at], weight=weights[at])
+        yield quotes, answers
         yield totals, totals.records(distinct=[len(words)], **sums)
 
     def _random(self, inbox: Inbox, sweep: int, level: int) -> np.random.Generator:

@@ -43,8 +43,9 @@ def scan_licenses(docs: DataFrame, catalog: Catalog = BUILT_IN) -> DataFrame:
     identified = F.transform(sentences, lambda sentence: _identify(sentence, catalog))
     rows = _with(rows, identifiers=F.coalesce(identified, F.array())).drop("text", "lowered")
     sequence = F.concat(F.lit(" "), F.array_join("identifiers", " "), F.lit(" "))
-    rewritten = F.when(F.size("identifiers") > 0, reduce(_apply, enumerate(catalog.rules), sequence))
-    numbers = F.coalesce(F.regexp_extract_all(rewritten, F.lit(r" #(\d+)")), F.array())
+    rewritten = reduce(_apply, enumerate(catalog.rules), sequence)
+    numbers = F.regexp_extract_all(rewritten, F.lit(r" #(\d+)"))
+    numbers = F.when(F.size("identifiers") > 0, numbers).otherwise(F.array())
     rows = _with(rows, matched=F.transform(numbers, lambda n: _outcomes(catalog)[n.cast("int")]))
     has_grant = F.exists("matched", lambda rule: ~rule["fallback"])
     grants = F.when(has_grant, F.filter("matched", lambda rule: ~rule["fallback"]))

@@ -67,7 +67,7 @@ def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when repeats of 100 bytes are cut, and a digest of the rest."""
     trimmed = remove_repeated_spans(read_table(spark, data_dir, "documents"))
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    n_removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return trimmed.select(
         "doc_id",
         (F.length("kept") + n_removed).alias("n_bytes"),
@@ -96,7 +96,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and its licence sentences, as lists with commas."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentences")})
+    lists = {name: F.array_join(name, ",") for name in ("licenses", "sentences")}
+    return scanned.withColumns(lists)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def longest_run(length: int) -> int:
 def anchored_runs(texts: Texts, length: int) -> Iterator[dict[str, np.ndarray]]:
     """Cut all windows of ``length`` bytes into runs that share an anchor.
 
-    Yields columns: the anchor's hash as ``key``, ``doc_id``, ``start`` and the number of ``windows``.
+    Yields the columns ``key`` (the anchor's hash), ``doc_id``, ``start`` and ``windows``.
     """
     choices = longest_run(length)
     borders = np.concatenate([texts.offsets, texts.offsets - length + 1])

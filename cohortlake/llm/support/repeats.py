@@ -9,6 +9,7 @@ from cohortlake.llm.support.arrays import Groups, find
 from cohortlake.llm.support.corpus import Batches, Corpus, Texts, chunks
 from cohortlake.llm.support.exchange import Channel, Exchange, Inbox, Outgoing, by_field
 from cohortlake.llm.support.workspace import Workspace
+from cohortlake.sources.formats import Schema
 
 _CROWD = 8
 _DOCUMENT = Channel("document", np.dtype([("doc_id", "i8"), ("n_keys", "i8")]), by_field("doc_id"))
@@ -39,7 +40,7 @@ class RepeatFinder:
         corpus: Corpus,
         extract: Callable[[Texts], np.ndarray],
         describe: Callable[[np.ndarray, list[np.ndarray]], Batches],
-        schema: str,
+        schema: Schema,
         workspace: Workspace,
     ) -> DataFrame:
         """A stored table of what ``describe`` makes of the occurrences that ``extract`` finds.
@@ -99,5 +100,6 @@ class RepeatFinder:
     def _by_document(self, inbox: Inbox) -> tuple[np.ndarray, list[np.ndarray]]:
         repeated, documents = inbox.all(self._counted), inbox.all(_DOCUMENT)
         repeated = repeated.take(np.argsort(repeated["doc_id"]))
-        bounds = (repeated["doc_id"].searchsorted(documents["doc_id"], s) for s in ("left", "right"))
+        ids = repeated["doc_id"]
+        bounds = (ids.searchsorted(documents["doc_id"], side) for side in ("left", "right"))
         return documents, [repeated[start:end] for start, end in zip(*bounds)]

@@ -88,7 +88,7 @@ def _encode_by_words(
 
 
 def _word_starts(data: np.ndarray, borders: Sequence[int] = ()) -> np.ndarray:
-    """Mark the borders and each space after a visible character, which no byte-level token spans."""
+    """Mark the borders and each space after a visible character; no byte-level token spans it."""
     ends_visible = (data > 0x20) & (data < 0x7F)
     # Two-byte characters from U+00C0 on include no white space.
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)

@@ -6,10 +6,10 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+
+from cohortlake.sources.object_store import open_file
 
 BLANK_LINE = b"\r\n\r\n"
 
@@ -41,11 +41,6 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
 
 
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop qualifies it, and the path within it."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
-
-
 class Split:
     """A range of an archive in memory. Bytes beyond it are fetched when a record runs on."""
 
@@ -100,8 +95,7 @@ class Split:
 @contextmanager
 def open_split(path: str, start: int, end: int) -> Iterator[Split]:
     """The bytes from ``start`` to ``end`` of an archive."""
-    store, inner_path = open_store(path)
-    with store.open_input_file(inner_path) as file:
+    with open_file(path) as file:
         yield Split(file, start, end)
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.support.corpus import Batches, one_row_per_id
 from cohortlake.llm.support.workspace import Workspace
-from cohortlake.llm.warc.records import BLANK_LINE, format_record, open_store, payload_digest
+from cohortlake.llm.warc.records import BLANK_LINE, format_record, payload_digest
 from cohortlake.operators.relational.joins import lookup
 from cohortlake.sources import files
+from cohortlake.sources.object_store import open_store
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"

@@ -39,7 +39,9 @@ def all_components(sets, links):
 
 def varied_rows():
     random, boilerplate, long_text = Random(1), prose(1, 60), prose(2, 30_000)
-    rows = [*ODD_ROWS, (1, long_text), (2, replaced(long_text, 7)), (3, "ONE"), (4, "a b a b a b a")]
+    rows = [
+        *ODD_ROWS, (1, long_text), (2, replaced(long_text, 7)), (3, "ONE"), (4, "a b a b a b a")
+    ]
     for family in range(1, 5):
         original = prose(family + 10, 60 * family)
         for member in range(25):
@@ -69,7 +71,9 @@ def test_components_and_links_equal_those_of_all_pairs(spark, monkeypatch, simil
 def test_a_pair_exactly_on_the_threshold_links(spark):
     text = [f"w{n}" for n in range(14)]
     docs = {1: " ".join(text), 2: " ".join(text[:12]), 3: " ".join(text[3:])}
-    assert tuples(JaccardJoin(corpus(spark, docs)).components()) == [(1, 10, 1), (2, 8, 1), (3, 7, 3)]
+    assert tuples(
+        JaccardJoin(corpus(spark, docs)).components()
+    ) == [(1, 10, 1), (2, 8, 1), (3, 7, 3)]
 
 
 def test_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):

@@ -29,7 +29,9 @@ HELD_OUT = [(n, chained(n, 400)) for n in range(100, 110)] + [(110, "never seen
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_pitman_yor(corpus(spark, TRAINING), Settings(burn_in=1, samples=2, common_words=1500))
+    return fit_pitman_yor(
+        corpus(spark, TRAINING), Settings(burn_in=1, samples=2, common_words=1500)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +107,9 @@ def test_every_table_is_one_customer_of_the_parent(model, seating):
 def test_scores_are_the_averaged_predictive_probabilities(model, seating, scores):
     tokens, bigrams = seating
     unknown = {"count": 0, "opened": 0, "serve": 0, "tables": 0}
-    all_customers, all_tables = (sum(t[name] for t in tokens.values()) for name in ("serve", "tables"))
+    all_customers, all_tables = (
+        sum(t[name] for t in tokens.values()) for name in ("serve", "tables")
+    )
 
     def probability(context, word):
         restaurant, dish = tokens.get(context, unknown), tokens.get(word, unknown)

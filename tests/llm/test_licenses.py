@@ -14,7 +14,7 @@ BSD_NAME = """3. Neither the name of Example Inc. nor the names of its contribut
    endorse or promote products derived from this software without prior written permission."""
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software (the "Software"), to deal in the Software without restriction:"""
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = "The above copyright notice and this permission notice shall be included in copies."
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU_NOTICE = """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU Lesser General Public License as published by
@@ -27,7 +27,9 @@ def lines(*parts, mark=""):
 
 
 CASES = [
-    (lines(BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAME, mark=" * "), ["BSD-3-Clause"], "permissive"),
+    (
+        lines(BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAME, mark=" * "), ["BSD-3-Clause"], "permissive"
+    ),
     (lines(BSD_GRANT, BSD_SOURCE, BSD_BINARY, AS_IS, mark="// "), ["BSD-2-Clause"], "permissive"),
     (lines(BSD_GRANT, BSD_BINARY, BSD_SOURCE), [], "unknown"),
     (lines(BSD_GRANT, BSD_SOURCE, "Something else entirely.", BSD_BINARY), [], "unknown"),
@@ -35,12 +37,18 @@ CASES = [
     (lines(MIT_GRANT, MIT_NOTICE, AS_IS, mark="# "), ["MIT"], "permissive"),
     (lines(MIT_GRANT, AS_IS), ["MIT-0"], "permissive"),
     (GNU_NOTICE, ["LGPL-2.1-or-later"], "copyleft"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    (
+        "This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"
+    ),
     ("SPDX-License-Identifier: GPL-2.0-or-later\nint main;", ["GPL-2.0-or-later"], "copyleft"),
-    ('Licensed under the Apache License, Version 2.0 (the "License");', ["Apache-2.0"], "permissive"),
+    (
+        'Licensed under the Apache License, Version 2.0 (the "License");', ["Apache-2.0"], "permissive"
+    ),
     ("It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("junk *** junk\nLicensed under CC BY-NC 4.0.\nMore prose.", ["CC-BY-NC-4.0"], "restricted"),
-    ("Available under the Creative Commons Attribution-ShareAlike Licence.", ["CC-BY-SA"], "copyleft"),
+    (
+        "Available under the Creative Commons Attribution-ShareAlike Licence.", ["CC-BY-SA"], "copyleft"
+    ),
     ("RELEASED UNDER THE MIT LICENCE. Licensed under GPLv2.", ["GPL-2.0", "MIT"], "copyleft"),
     ("Released under the MIT License. " * 3, ["MIT"], "permissive"),
     ("Copyright 2021 Someone\nAll rights reserved", ["All-Rights-Reserved"], "restricted"),

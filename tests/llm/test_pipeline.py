@@ -23,7 +23,9 @@ def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": corpus(spark, TEXTS),
-        "labels": frame(spark, "doc_id long, quality int", [(n, int(n not in JUNK)) for n in TEXTS]),
+        "labels": frame(
+            spark, "doc_id long, quality int", [(n, int(n not in JUNK)) for n in TEXTS]
+        ),
         "benchmark": frame(spark, "item_id long, text string", [(1, PASSAGE), (2, None)]),
     }
     for name, rows in tables.items():

@@ -63,7 +63,9 @@ def test_unlabelled_documents_are_judged_right_from_a_bounded_sample(spark):
 
 def test_threshold_is_a_quantile_of_all_documents_and_ties_stay_together(spark):
     texts = TEXTS | dict.fromkeys(range(500, 1000), TEXTS[1])
-    preferences = frame(spark, "winner_id long, loser_id long", [(n + 1, n) for n in range(0, 300, 5)])
+    preferences = frame(
+        spark, "winner_id long, loser_id long", [(n + 1, n) for n in range(0, 300, 5)]
+    )
     result = classify_by_preferences(corpus(spark, texts), preferences, reject_share=0.1)
     assert column(result.where("NOT accepted"), "doc_id") == list(range(0, 500, 5))
     assert len(set(column(result.where("doc_id >= 500"), "score"))) == 1

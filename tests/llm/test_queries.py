@@ -1,7 +1,6 @@
 """The queries on the given tables, against their SQL or the laws of their results."""
 
 import zlib
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +14,7 @@ from tests.support import assert_same_rows
 def database(larger_study_data):
     with duckdb.connect() as connection:
         for table in ("documents", "labels", "benchmark", "pages"):
-            connection.read_parquet(str(Path(larger_study_data, f"{table}.parquet"))).create_view(table)
+            connection.read_parquet(f"{larger_study_data}/{table}.parquet").create_view(table)
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         yield connection
 
@@ -41,7 +40,9 @@ def ask(spark, larger_study_data, database):
 )
 def test_result_equals_its_sql(spark, larger_study_data, database, query, statement):
     expected = pa.table(database.sql(queries.result_sql(statement)))
-    assert_same_rows(query(spark, larger_study_data).toArrow().select(expected.column_names), expected)
+    assert_same_rows(
+        query(spark, larger_study_data).toArrow().select(expected.column_names), expected
+    )
 
 
 def test_later_copies_lose_all_bytes_and_untouched_texts_keep_their_digest(ask):
@@ -56,7 +57,8 @@ def test_later_copies_lose_all_bytes_and_untouched_texts_keep_their_digest(ask):
 
 def test_documents_that_hold_an_item_are_flagged_and_few_others(ask):
     sql = """
-        SELECT bool_and(contaminated) FILTER (holds), avg(contaminated::INT) FILTER (NOT holds) < 0.01
+        SELECT bool_and(contaminated) FILTER (holds),
+               avg(contaminated::INT) FILTER (NOT holds) < 0.01
         FROM result JOIN (
             SELECT doc_id, bool_or(contains(d.text, b.text)) AS holds
             FROM documents d, benchmark b GROUP BY doc_id

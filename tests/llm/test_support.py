@@ -50,7 +50,9 @@ def test_records_reach_their_partition_directly_or_by_relays(spark, fan_out):
         records = inbox.all(channel)
         assert (channel.route(records) % 11 == inbox.partition).all()
         keys = np.unique(records["key"])
-        yield pa.record_batch({"key": keys, "sum": np.bincount(records["key"], records["value"])[keys]})
+        yield pa.record_batch(
+            {"key": keys, "sum": np.bincount(records["key"], records["value"])[keys]}
+        )
 
     sent = exchange.send(spark.range(1000), produce)
     totals = exchange.receive(total, "key long, sum double", sent)

@@ -32,7 +32,9 @@ PAGES = [
     (8, "http://example.com/overrun", "WARC/1.0\r\nContent-Length: 99999999\r\n\r\n"),
     (-9, "http://example.com/first", "<p>é 🙂</p>"),
 ]
-ODD_PAGES = [PAGES[0], (7, "http://example.com/same-id", ""), (None, "http://example.com/", "no id")]
+ODD_PAGES = [
+    PAGES[0], (7, "http://example.com/same-id", ""), (None, "http://example.com/", "no id")
+]
 
 
 def pages(spark, rows):
@@ -59,7 +61,8 @@ def test_pages_survive_whatever_the_splits(spark, tmp_path, compress, split_byte
     read = read_warc(spark, folder, split_bytes=split_bytes)
     assert written.count() > 1 and sum(column(written, "n_records")) == len(PAGES)
 
-    payloads, first = {page_id: (html or "").encode() for page_id, _, html in PAGES}, {1: -9, 3: 2, 4: -9}
+    payloads = {page_id: (html or "").encode() for page_id, _, html in PAGES}
+    first = {1: -9, 3: 2, 4: -9}
     expected = [
         (
             page_id,
@@ -91,7 +94,9 @@ def test_gzip_members_inside_a_stored_payload_are_no_records(spark, tmp_path):
     host = format_record({"WARC-Type": "resource", "X-Folded": "a\r\n b"}, inner, compress=False)
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(host, compresslevel=0) * 2)
     read = records(read_warc(spark, str(tmp_path), split_bytes=100))
-    assert [(row["payload"], dict(row["fields"])["x-folded"]) for row in read] == [(inner, "a b")] * 2
+    assert [
+        (row["payload"], dict(row["fields"])["x-folded"]) for row in read
+    ] == [(inner, "a b")] * 2
 
 
 def test_broken_chain_is_reported_or_read_up_to_the_break(spark, tmp_path):
