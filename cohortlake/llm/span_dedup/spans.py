@@ -93,7 +93,7 @@ class _RunSorter:
         self._at_once = _SUFFIXES_AT_ONCE // longest_run(length)
         fields = [("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("windows", "i4")]
         dtype = np.dtype([*fields, ("data", "u1", (self._width,))])
-        self.channel = Channel("run", dtype, by_field("key"))
+        self.channel = Channel("run", dtype, by_field("key"), holds_text=True)
 
     def submit(self, batches: Batches) -> Outgoing:
         """Send each marked run to the owner of its anchor, unless the anchor is hot."""

@@ -19,9 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.support.arrays import changes, mix, runs
-from cohortlake.llm.support.corpus import Batches, Corpus
-
-TEXT_BYTES_PER_PARTITION = 8 << 20
+from cohortlake.llm.support.corpus import Batches, Corpus, partitions_for
 
 _PARCELS = "partition int, channel int, payload binary"
 _BUFFER_BYTES = 24 << 20
@@ -31,11 +29,21 @@ _PIECE_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Channel:
-    """A kind of record. Records with the same ``route`` value meet in one task."""
+    """A kind of record. Records with the same ``route`` value meet in one task.
+
+    Records are compressed in byte planes, which puts the constant high bytes of small numbers next
+    to each other. Records that hold text compress better as they are.
+    """
 
     name: str
     dtype: np.dtype
     route: Callable[[np.ndarray], np.ndarray]
+    holds_text: bool = False
+
+    @property
+    def byte_order(self) -> str:
+        """The numpy order in which a matrix with one row of bytes per record is packed."""
+        return "C" if self.holds_text else "F"
 
     def records(self, **columns: np.ndarray | float) -> np.ndarray:
         """As many records as the first column has values. Fields that are left out are zero."""
@@ -83,9 +91,9 @@ class Inbox:
         width = channel.dtype.itemsize
         parts = []
         while self._next and self._next[0] == self._numbers[channel.name] and n_bytes > 0:
-            planes = zstandard.decompress(self._next[1].as_py())
-            parts.append(np.frombuffer(planes, np.uint8).reshape(width, -1).T)
-            n_bytes -= len(planes)
+            packed = np.frombuffer(zstandard.decompress(self._next[1].as_py()), np.uint8)
+            parts.append(packed.reshape(-1, width, order=channel.byte_order))
+            n_bytes -= len(packed)
             self._next = next(self._parcels, None)
         records = np.empty(sum(map(len, parts)), channel.dtype)
         if parts:
@@ -108,8 +116,7 @@ class Exchange:
     @classmethod
     def sized_for(cls, corpus: Corpus, *channels: Channel) -> Self:
         """An exchange in which a partition gets the records of a few megabytes of text."""
-        least = int(corpus.spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(channels, max(least, -(-corpus.n_bytes // TEXT_BYTES_PER_PARTITION)))
+        return cls(channels, partitions_for(corpus.spark, corpus.n_bytes))
 
     def send(self, rows: DataFrame, produce: Callable[[Batches], Outgoing]) -> DataFrame:
         """The parcels with the records that ``produce`` makes of each task's rows."""
@@ -189,9 +196,8 @@ class Exchange:
         for start, length in zip(*runs(changes(areas[order]) | is_full)):
             first = areas[order[start]] * stride
             partitions.append(first + sender % min(stride, self.partitions - first))
-            # Byte planes put the constant high bytes of small numbers next to each other.
-            planes = records.take(order[start : start + length]).view(np.uint8).reshape(length, -1)
-            payloads.append(compressor.compress(planes.T.copy()))
+            matrix = records.take(order[start : start + length]).view(np.uint8).reshape(length, -1)
+            payloads.append(compressor.compress(matrix.ravel(channel.byte_order)))
         return pa.record_batch(
             {
                 "partition": pa.array(partitions, pa.int32()),
