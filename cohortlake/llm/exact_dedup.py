@@ -12,7 +12,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.support.corpus import Corpus
+from cohortlake.functions.columns import named
+from cohortlake.llm.support.corpus import Corpus, partitions_for
 from cohortlake.llm.support.workspace import Workspace, write_wide_rows
 from cohortlake.operators.relational.joins import lookup
 from cohortlake.sources import scratch
@@ -22,6 +23,7 @@ KeyFunction = Callable[[Column], Column]
 # Bounds the broadcast directory at a million slots. Buckets of this depth grow without splitting.
 MAX_DEPTH = 20
 _SPARE_DEPTH = 3
+_ENTRY_BYTES = 32
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -60,8 +62,9 @@ class HashIndex:
             raise ValueError("bucket_keys and page_documents must be positive")
         spark, workspace = docs.sparkSession, Workspace(docs.sparkSession)
         keyed = Corpus(docs).rows.withColumn("key", key_of(F.col("text")))
-        pages = F.ceil(F.count("*") / page_documents).alias("pages")
-        keys = workspace.store(keyed.groupBy("key").agg(pages))
+        n_bytes = F.sum(F.octet_length("text") + _ENTRY_BYTES)
+        sizes = named(n_bytes=n_bytes, pages=F.ceil(F.count("*") / page_documents))
+        keys = workspace.store(keyed.groupBy("key").agg(*sizes))
         directory, depth = _grow_directory(keys, bucket_keys, workspace)
         directory.write.parquet(f"{folder}/directory")
         pointers = spark.read.parquet(f"{folder}/directory").select("slot", "bucket")
@@ -71,7 +74,8 @@ class HashIndex:
             .withColumns({"slot": _prefix(depth), "page": F.pmod(F.xxhash64("doc_id"), "pages")})
             .join(F.broadcast(pointers), "slot")
         )
-        write_wide_rows(_chain(placed), f"{folder}/buckets")
+        owners = partitions_for(spark, keys.agg(F.sum("n_bytes")).first()[0] or 0)
+        write_wide_rows(_chain(placed, depth, owners), f"{folder}/buckets")
         workspace.discard(keys)
         return cls(spark, folder, key_of)
 
@@ -134,9 +138,14 @@ def _grow_directory(keys: DataFrame, capacity: int, workspace: Workspace) -> tup
     return slots.selectExpr("slot", first_slot, "local_depth"), depth
 
 
-def _chain(placed: DataFrame) -> DataFrame:
-    """Bring texts to their bucket's owner; this is the only shuffle of all texts."""
-    page = ["bucket", "page", "key", "pages"]
-    owned = placed.repartition("bucket", "page")
+def _chain(placed: DataFrame, depth: int, owners: int) -> DataFrame:
+    """Bring texts to the owners of their pages; this is the only shuffle of all texts.
+
+    An owner has a range of neighbouring buckets, and further pages go to the owners after it.
+    """
+    owner = F.expr(f"int((shiftright(bucket * {owners}, {depth}) + page) % {owners})")
+    page = ["owner", "bucket", "key", "page", "pages"]
+    owned = placed.withColumn("owner", owner).repartitionById(owners, "owner")
     entries = owned.groupBy(*page, "text").agg(F.collect_list("doc_id").alias("doc_ids"))
-    return entries.groupBy(*page).agg(F.collect_list(F.struct("text", "doc_ids")).alias("chain"))
+    chains = entries.groupBy(*page).agg(F.collect_list(F.struct("text", "doc_ids")).alias("chain"))
+    return chains.drop("owner")
