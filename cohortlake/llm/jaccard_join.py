@@ -131,7 +131,10 @@ class JaccardJoin:
             stars = self._connect(stars, led.where(self._is_promising()))
             followers = led.where("a.doc_id != b.doc_id").select("shingle", *_ENTRY[:-1])
             placed = followers.join(stars.toDF("doc_id", "component"), "doc_id", "left")
-            entries = store(_contested(placed.withColumn("component", F.nvl("component", "doc_id"))))
+            # Spark splits a hot shingle only in a join whose partitioning no later join reuses.
+            placed = store(placed.withColumn("component", F.coalesce("component", "doc_id")))
+            entries = store(_contested(placed))
+            self._workspace.discard(leaders, placed)
             before = comparisons
             count, comparisons = entries.agg(F.count("*"), F.sum("outsiders")).first()
             if not count or comparisons <= _FEW_COMPARISONS * count or comparisons > before / 2:
