@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import is_true, named
 from cohortlake.functions.dates import utc_date
 from cohortlake.functions.paths import decode_key, last_part, object_location
-from cohortlake.operators.relational.graph import Links, reach
+from cohortlake.operators.relational.graph import follow, reach
 from cohortlake.operators.relational.joins import lookup, union_all
+from cohortlake.operators.relational.partners import Partners
 from cohortlake.session import run_for_each
 from cohortlake.sources.scratch import materialize
 
@@ -115,7 +116,8 @@ class LineageGraph:
             wide = stored.where(is_wide).withColumnRenamed("event_id", "node")
             kinds["into_wide"] = entered.where(is_wide).selectExpr("node", "event_id AS next_node")
             kinds["out_of_wide"] = wide.select("node", leave)
-        self._links = run_for_each(events.sparkSession, lambda kind: Links(kinds[kind]), kinds)
+        spark = events.sparkSession
+        self._links = run_for_each(spark, lambda kind: Partners(kinds[kind], ["node"]), kinds)
 
     def locations_from(self, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
         """Per origin the locations reached, with their smallest ``depth``: 0 for the starts."""
@@ -131,11 +133,11 @@ class LineageGraph:
         return reach(starts.selectExpr("origin", "location AS node"), self._advance, max_depth)
 
     def _advance(self, locations: DataFrame) -> DataFrame:
-        neighbours = self._links["across"].follow(locations)
+        neighbours = follow(locations, self._links["across"])
         if "into_wide" not in self._links:
             return neighbours
-        wide_events = self._links["into_wide"].follow(locations).distinct()
-        return neighbours.union(self._links["out_of_wide"].follow(wide_events))
+        wide_events = follow(locations, self._links["into_wide"]).distinct()
+        return neighbours.union(follow(wide_events, self._links["out_of_wide"]))
 
 
 def _distinct_events(events: DataFrame, *details: str) -> DataFrame:

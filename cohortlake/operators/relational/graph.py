@@ -6,42 +6,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.operators.relational.partners import Partners
 from cohortlake.sources.bucketed import BucketedTable
-from cohortlake.sources.scratch import materialize
-
-LINKS_PER_SHARE = 256
 
 _VISIT = ["origin", "node"]
 
 
-class Links:
-    """Rows that lead away from a ``node``, with those of a hub cut into shares.
-
-    Adaptive execution splits a join by the bytes that go in, so it cannot see that a hub gives
-    the product of its visitors and its links. Here each share of a hub is a key of its own.
-    """
-
-    def __init__(self, links: DataFrame, links_per_share: int = LINKS_PER_SHARE) -> None:
-        shares = F.ceil(F.count("*") / links_per_share).alias("_shares")
-        hubs = materialize(links.groupBy("node").agg(shares).where("_shares > 1"))
-        self._links, self._hubs = links, None if hubs.isEmpty() else hubs
-
-    def joined_to(self, visits: DataFrame) -> DataFrame:
-        """Each visit of a ``node`` with each of that node's links."""
-        if self._hubs is None:
-            return visits.join(self._links, "node")
-        own_share = F.pmod(F.xxhash64(*self._links.columns), "_shares")
-        every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-        sides = (
-            rows.join(self._hubs, "node", "left").fillna({"_shares": 1}).withColumn("_share", share)
-            for rows, share in ((visits, every_share), (self._links, own_share))
-        )
-        visitors, links = (side.drop("_shares") for side in sides)
-        return visitors.join(links, ["node", "_share"]).drop("_share")
-
-    def follow(self, visits: DataFrame) -> DataFrame:
-        """Move each ``origin`` from its ``node`` along all links to their ``next_node``."""
-        return self.joined_to(visits).selectExpr("origin", "next_node AS node")
+def follow(visits: DataFrame, links: Partners) -> DataFrame:
+    """Move each ``origin`` from its ``node`` along all ``links`` to their ``next_node``."""
+    return links.joined_to(visits).selectExpr("origin", "next_node AS node")
 
 
 def reach(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import is_true, record
 from cohortlake.operators.relational.joins import lookup
+from cohortlake.operators.relational.partners import Partners
 
 _DAYS_PER_BIN = 32
 
@@ -15,14 +16,13 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Both sides have ``start_date`` and ``end_date``: both included, in order, a null end being
     open. Two intervals overlap exactly if the later start lies inside the other interval. So each
     row offers its start in one bin of days and looks for starts in the bins it covers. A pair
-    meets once, a hot key spreads over its bins, and intervals far apart are never compared.
+    meets once, a crowded bin is split over tasks, and intervals far apart are never compared.
     """
     starts = left.select(key, "start_date").union(right.select(key, "start_date"))
     # The calendar bounds this set: a dozen bins per year, whatever the number of rows.
     used_bins = starts.groupBy(key).agg(F.collect_set(_bin("start_date")).alias("_bins"))
-    candidates = _in_bins(left, "left", "right", key, used_bins).join(
-        _in_bins(right, "right", "left", key, used_bins), [key, "_bin", "_later"]
-    )
+    partners = Partners(_in_bins(right, "right", "left", key, used_bins), [key, "_bin", "_later"])
+    candidates = partners.joined_to(_in_bins(left, "left", "right", key, used_bins))
     right_is_later = F.col("right.start_date") >= F.col("left.start_date")
     last_start = F.greatest("left.start_date", "right.start_date")
     first_end = F.least("left.end_date", "right.end_date")

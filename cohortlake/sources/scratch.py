@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -14,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it is then given a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until Python exits.
     """
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return folder.rstrip("/")
@@ -22,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlake-"))
+        temporary = tempfile.TemporaryDirectory(prefix="cohortlake-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

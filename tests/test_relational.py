@@ -7,10 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.operators.relational.graph import Links, reach, unseen
+from cohortlake.operators.relational.graph import follow, reach, unseen
 from cohortlake.operators.relational.intervals import overlapping_pairs
 from cohortlake.operators.relational.joins import lookup
 from cohortlake.operators.relational.ordering import nearest_value, number_in_group
+from cohortlake.operators.relational.partners import Partners
 from cohortlake.operators.relational.versions import changed_versions, current_versions
 from cohortlake.sources import bucketed
 from tests.support import at, final_plan, frame, settings, tuples
@@ -113,9 +114,9 @@ def test_search_equals_a_queue_on_a_graph_with_cycles_and_a_hub(spark, monkeypat
                 expected[origin, node] = depth
                 queue.extend((end, depth + 1) for start, end in links if start == node)
     seeds = frame(spark, "origin int, node int", [(0, 0), (0, 0), (4, 4), (99, 99)])
-    graph = Links(frame(spark, "node int, next_node int", links), links_per_share=2)
+    graph = Partners(frame(spark, "node int, next_node int", links), ["node"], per_share=2)
     monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 2)
-    found = reach(seeds, graph.follow, max_depth)
+    found = reach(seeds, lambda nodes: follow(nodes, graph), max_depth)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
     assert tuples(found) == sorted((*pair, depth) for pair, depth in expected.items())
 
@@ -130,10 +131,10 @@ def test_a_level_of_the_search_does_not_shuffle_what_was_visited(spark):
 
 
 def test_a_hub_is_joined_in_many_tasks(spark, many_slices):
-    links = Links(spark.range(400).selectExpr("0 AS node", "id AS next_node"), links_per_share=10)
+    links = Partners(spark.range(400).selectExpr("0 AS node", "id AS next_node"), ["node"], 10)
     visits = spark.range(50).selectExpr("id AS origin", "int(id / 99) AS node")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        sizes = dict(tuples(links.follow(visits).groupBy(F.spark_partition_id()).count())).values()
+        sizes = dict(tuples(follow(visits, links).groupBy(F.spark_partition_id()).count())).values()
     assert sum(sizes) == 50 * 400 and max(sizes) < sum(sizes) / 3
 
 
