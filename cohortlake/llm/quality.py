@@ -23,7 +23,7 @@ MAX_EXAMPLES = 50_000
 
 # Each feature's effect is piecewise linear, with bends at these quantiles of the training pairs.
 _KNOTS = (0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0)
-_RIDGE = 1e-3
+_RIDGE = 1e-6
 _LEAST_PAIRS = 5_000
 # Quantiles are read from a histogram of all strengths, with this many bins to a unit.
 _BINS_PER_UNIT = 128

@@ -28,7 +28,9 @@ def lines(*parts, mark=""):
 
 CASES = [
     (
-        lines(BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAME, mark=" * "), ["BSD-3-Clause"], "permissive"
+        lines(BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAME, mark=" * "),
+        ["BSD-3-Clause"],
+        "permissive",
     ),
     (lines(BSD_GRANT, BSD_SOURCE, BSD_BINARY, AS_IS, mark="// "), ["BSD-2-Clause"], "permissive"),
     (lines(BSD_GRANT, BSD_BINARY, BSD_SOURCE), [], "unknown"),
@@ -38,16 +40,22 @@ CASES = [
     (lines(MIT_GRANT, AS_IS), ["MIT-0"], "permissive"),
     (GNU_NOTICE, ["LGPL-2.1-or-later"], "copyleft"),
     (
-        "This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"
+        "This work is licensed under the GNU General Public License, version 3.",
+        ["GPL-3.0"],
+        "copyleft",
     ),
     ("SPDX-License-Identifier: GPL-2.0-or-later\nint main;", ["GPL-2.0-or-later"], "copyleft"),
     (
-        'Licensed under the Apache License, Version 2.0 (the "License");', ["Apache-2.0"], "permissive"
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        ["Apache-2.0"],
+        "permissive",
     ),
     ("It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("junk *** junk\nLicensed under CC BY-NC 4.0.\nMore prose.", ["CC-BY-NC-4.0"], "restricted"),
     (
-        "Available under the Creative Commons Attribution-ShareAlike Licence.", ["CC-BY-SA"], "copyleft"
+        "Available under the Creative Commons Attribution-ShareAlike Licence.",
+        ["CC-BY-SA"],
+        "copyleft",
     ),
     ("RELEASED UNDER THE MIT LICENCE. Licensed under GPLv2.", ["GPL-2.0", "MIT"], "copyleft"),
     ("Released under the MIT License. " * 3, ["MIT"], "permissive"),

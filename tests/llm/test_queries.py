@@ -25,7 +25,7 @@ def ask(spark, larger_study_data, database):
 
     def first_row(query, sql):
         database.register("result", query(spark, larger_study_data).toArrow())
-        return database.sql(sql).fetchone()
+        return database.sql(sql).fetchall()[0]
 
     return first_row
 
