@@ -1,10 +1,16 @@
 """Scratch tables of one operator run."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.sources import files, formats, scratch
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step runs: free its shuffle files at its end, and hand Python its texts in small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Rows may hold a megabyte each; small row groups bound the memory of writers and readers.
 _WIDE_ROWS = {
@@ -28,12 +34,11 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute a frame once and continue from its files."""
         folder = scratch.new_folder(self._spark, "corpus-step")
-        before = self._spark.conf.get(_FREE_SHUFFLE_FILES)
-        self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        try:
+        with ExitStack() as restore:
+            for key, value in _STEP_SETTINGS.items():
+                restore.callback(self._spark.conf.set, key, self._spark.conf.get(key))
+                self._spark.conf.set(key, value)
             write_wide_rows(rows, folder)
-        finally:
-            self._spark.conf.set(_FREE_SHUFFLE_FILES, before)
         table = formats.read(self._spark, folder, rows.schema)
         self._folders[table] = folder
         return table
