@@ -1,5 +1,6 @@
 """How operators read a table of documents, and how tasks see its texts."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,7 +15,9 @@ from cohortlake.llm.support.arrays import changes, runs
 Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 20
-PARTITION_BYTES = 8 << 20
+
+# Less text than this is never too much for a task, whatever size is advised.
+_LEAST_PARTITION_BYTES = 8 << 20
 
 
 class Corpus:
@@ -40,9 +43,15 @@ class Corpus:
         return self.rows.agg(F.sum(F.octet_length("text").cast("long") + 8)).first()[0] or 0
 
 
-def partitions_for(spark: SparkSession, n_bytes: int) -> int:
-    """As many partitions as give each the work on a few megabytes of text, at least the usual."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // PARTITION_BYTES))
+def partitions_for(spark: SparkSession, n_bytes: int, useful: float = math.inf) -> int:
+    """Enough partitions to give none more text than the session's advisory partition size.
+
+    A smaller corpus gets the session's shuffle partitions, as far as they are ``useful``.
+    """
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(n_bytes / max(size, _LEAST_PARTITION_BYTES)), min(usual, useful))
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

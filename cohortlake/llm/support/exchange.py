@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import isqrt
 from typing import Self
 
 import numpy as np
@@ -22,9 +23,10 @@ from cohortlake.llm.support.arrays import changes, mix, runs
 from cohortlake.llm.support.corpus import Batches, Corpus, partitions_for
 
 _PARCELS = "partition int, channel int, payload binary"
-_BUFFER_BYTES = 24 << 20
+_BUFFER_BYTES = 16 << 20
 _PARCEL_BYTES = 2 << 20
-_PIECE_BYTES = 8 << 20
+_PIECE_BYTES = 4 << 20
+_LEAST_TEXT_PER_PARCEL = 8 << 10
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,13 @@ class Exchange:
 
     @classmethod
     def sized_for(cls, corpus: Corpus, *channels: Channel) -> Self:
-        """An exchange in which a partition gets the records of a few megabytes of text."""
-        return cls(channels, partitions_for(corpus.spark, corpus.n_bytes))
+        """An exchange in which each partition gets the records of a bounded amount of text.
+
+        Every partition writes to every other, so a small corpus gets only as many as keep those
+        parcels worth their overhead.
+        """
+        useful = isqrt(corpus.n_bytes // _LEAST_TEXT_PER_PARCEL) + 1
+        return cls(channels, partitions_for(corpus.spark, corpus.n_bytes, useful))
 
     def send(self, rows: DataFrame, produce: Callable[[Batches], Outgoing]) -> DataFrame:
         """The parcels with the records that ``produce`` makes of each task's rows."""
