@@ -27,8 +27,10 @@ _ENTRY_BYTES = 32
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Group equal texts through an index in the checkpoint folder; see :meth:`HashIndex.groups`."""
-    return HashIndex.build(docs, scratch.new_folder(docs.sparkSession, "hash-index")).groups()
+    """The :meth:`HashIndex.groups` of a temporary index, with ``text_sha256`` for the text."""
+    workspace = Workspace(docs.sparkSession)
+    groups = HashIndex.build(docs, workspace.new_folder()).groups()
+    return workspace.finish(groups.withColumn("text_sha256", F.sha2("text", 256)).drop("text"))
 
 
 class HashIndex:

@@ -74,6 +74,12 @@ class Similarity:
         return (part + whole) * overlap.cast("long") >= part * (F.col("a.size") + F.col("b.size"))
 
 
+def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The :meth:`JaccardJoin.components` of a corpus, with nothing else left on disk."""
+    workspace = Workspace(docs.sparkSession)
+    return workspace.finish(JaccardJoin(docs, similarity, workspace).components())
+
+
 class JaccardJoin:
     """The join of a corpus with itself.
 
@@ -83,9 +89,14 @@ class JaccardJoin:
     and no documents give no rows.
     """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
+    def __init__(
+        self,
+        docs: DataFrame,
+        similarity: Similarity = Similarity(),
+        workspace: Workspace | None = None,
+    ) -> None:
         self._similarity = similarity
-        self._workspace = workspace = Workspace(docs.sparkSession)
+        self._workspace = workspace = workspace or Workspace(docs.sparkSession)
         finder = RepeatFinder()
         sets = finder.run(
             Corpus(docs),
@@ -111,7 +122,7 @@ class JaccardJoin:
         return self._members
 
     def links(self) -> DataFrame:
-        """All links between representatives: ``left_id`` < ``right_id`` and their ``similarity``."""
+        """All links between representatives: ``left_id`` < ``right_id`` and ``similarity``."""
         entries = self._workspace.store(_contested(self._prefix_entries()))
         return self._verify(self._remaining_candidates(entries))
 

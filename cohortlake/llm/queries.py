@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.decontamination import flag_contamination
 from cohortlake.llm.exact_dedup import exact_duplicates
-from cohortlake.llm.jaccard_join import JaccardJoin
+from cohortlake.llm.jaccard_join import near_duplicates
 from cohortlake.llm.language_model import fit_pitman_yor, score_documents
 from cohortlake.llm.licenses import scan_licenses
 from cohortlake.llm.packing import pack_pieces
@@ -85,7 +85,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by a Jaccard similarity of 0.8 on five words."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+    return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one of its exact copies that stays."""
-    groups = exact_duplicates(read_table(spark, data_dir, "documents"))
-    return groups.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

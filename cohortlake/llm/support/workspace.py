@@ -29,25 +29,42 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folders: dict[DataFrame, str] = {}
+        self._folders: set[str] = set()
+        self._tables: dict[DataFrame, str] = {}
+
+    def new_folder(self) -> str:
+        """The path of a folder that belongs to this run."""
+        self._folders.add(folder := scratch.new_folder(self._spark, "corpus-step"))
+        return folder
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute a frame once and continue from its files."""
-        folder = scratch.new_folder(self._spark, "corpus-step")
+        folder = self.new_folder()
         with ExitStack() as restore:
             for key, value in _STEP_SETTINGS.items():
                 restore.callback(self._spark.conf.set, key, self._spark.conf.get(key))
                 self._spark.conf.set(key, value)
             write_wide_rows(rows, folder)
         table = formats.read(self._spark, folder, rows.schema)
-        self._folders[table] = folder
+        self._tables[table] = folder
         return table
 
     def discard(self, *tables: DataFrame) -> None:
         """Delete tables that :meth:`store` made and that nothing will read again."""
         for table in tables:
-            file_system, location = files.locate(self._spark, self._folders.pop(table))
-            file_system.delete(location, True)
+            self._delete(self._tables.pop(table))
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store a run's result and delete all else that the run has made."""
+        stored = self.store(result)
+        for folder in self._folders - {self._tables[stored]}:
+            self._delete(folder)
+        return stored
+
+    def _delete(self, own_folder: str) -> None:
+        self._folders.remove(own_folder)
+        file_system, location = files.locate(self._spark, own_folder)
+        file_system.delete(location, True)
 
 
 def write_wide_rows(rows: DataFrame, folder: str) -> None:

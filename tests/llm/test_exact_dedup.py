@@ -1,6 +1,7 @@
 """The extendible-hash index: its groups, its directory and its chains."""
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,4 +76,7 @@ def test_texts_with_one_key_are_told_apart_by_their_bytes(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_and_no_rows(spark, rows):
-    assert tuples(exact_duplicates(corpus(spark, rows))) == expected_groups(rows)
+    expected = [
+        (*group, sha256(text.encode()).hexdigest()) for *group, text in expected_groups(rows)
+    ]
+    assert tuples(exact_duplicates(corpus(spark, rows))) == expected
