@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.llm.decontamination import benchmark_overlaps
 from cohortlake.llm.exact_dedup import exact_duplicates
-from cohortlake.llm.jaccard_join import JaccardJoin
+from cohortlake.llm.jaccard_join import near_duplicates
 from cohortlake.llm.quality import classify_quality
 from cohortlake.llm.queries import packing_layout, read_table, training_labels
 from cohortlake.llm.support.corpus import one_row_per_id
@@ -32,7 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the one with the smallest id."""
-    return _without(docs, JaccardJoin(docs).components().where("doc_id != component_id"))
+    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
