@@ -25,7 +25,8 @@ MATCH_BYTES = 100
 HOT_ANCHOR = 512
 
 _SPANS = "removed array<struct<start: long, end: long>>"
-_SPAN = Channel("span", np.dtype([(n, "i8") for n in ("doc_id", "start", "end")]), by_field("doc_id"))
+_RANGE = np.dtype([("doc_id", "i8"), ("start", "i8"), ("end", "i8")])
+_SPAN = Channel("span", _RANGE, by_field("doc_id"))
 _MARK = np.dtype([("key", "u8"), ("start", "i4"), ("windows", "i4"), ("is_hot", "?")])
 _SUFFIXES_AT_ONCE = 1 << 17
 
@@ -195,5 +196,5 @@ def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         for number, spans in enumerate(removed.to_pylist()):
             cuts = [0, *(span[side] for span in spans for side in ("start", "end")), None]
             kept[number] = b"".join(kept[number][a:b] for a, b in zip(cuts[::2], cuts[1::2]))
-        columns = {"doc_id": batch["doc_id"], "removed": removed, "kept": pa.array(kept, pa.binary())}
-        yield pa.record_batch(columns)
+        rest = pa.array(kept, pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "removed": removed, "kept": rest})

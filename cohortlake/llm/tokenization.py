@@ -21,7 +21,7 @@ TOKEN = np.dtype("<u4")
 Encoded = tuple[np.ndarray, np.ndarray]
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BYTES_AT_ONCE = 32 << 20
+_BYTES_AT_ONCE = 24 << 20
 _WORDS_PER_CALL = 100
 
 
@@ -71,7 +71,8 @@ def _encode_by_words(
     tokenizer: Tokenizer, token_bytes: np.ndarray, parts: list[Texts]
 ) -> Iterator[Encoded]:
     """The same ids, while the tokenizer sees each distinct word only once."""
-    cuts = [np.flatnonzero(_word_starts(texts.data, texts.offsets)) for texts in parts]
+    starts = (_word_starts(texts.data, texts.offsets) for texts in parts)
+    cuts = [np.flatnonzero(marks).astype(np.int32) for marks in starts]
     words = pa.chunked_array(map(_slices, (texts.data for texts in parts), cuts))
     words = words.dictionary_encode().combine_chunks()
     # The distinct words go to the tokenizer as a few long texts, which is fastest.
@@ -116,16 +117,15 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and all(re.fullmatch("[!-~]+", t.content) and not (t.lstrip or t.rstrip) for t in added)
     ):
         return None
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.uint16)
     sizes[list(vocabulary.values())] = list(map(len, vocabulary))
     return sizes
 
 
 def _slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes between each two bounds, without copying them."""
-    offsets = bounds if values.itemsize == 1 else bounds * values.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _cut(doc_ids: np.ndarray, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -139,6 +139,6 @@ def _cut(doc_ids: np.ndarray, ids: np.ndarray, sizes: np.ndarray, capacity: int)
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": _slices(ids, offsets_of(lengths)).cast(pa.binary()),
+            "ids": _slices(ids, offsets_of(lengths) * TOKEN.itemsize),
         }
     )

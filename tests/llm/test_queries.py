@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlake.llm import queries
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, tuples
 
 
 @pytest.fixture
@@ -103,3 +103,29 @@ def test_eight_shards_have_near_equal_bytes(ask):
         FROM (SELECT sum(size) AS bytes, max(slot) + 1 = count(DISTINCT slot) AS is_gapless
               FROM result GROUP BY shard)"""
     assert ask(queries.balanced_shards, sql) == (8, True, True)
+
+
+@pytest.fixture(scope="module")
+def blank_tables(spark, tmp_path_factory):
+    """Tables in which every text is null or empty."""
+    folder, rows = tmp_path_factory.mktemp("blank"), [(n, [None, ""][n % 2]) for n in range(12)]
+    tables = {
+        "documents": frame(spark, "doc_id long, text string", rows),
+        "benchmark": frame(spark, "item_id long, text string", rows),
+        "pages": frame(spark, "page_id long, html string, url string", rows),
+        "labels": frame(spark, "doc_id long, quality int", [(n, n % 2) for n in range(12)]),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """perplexity_scores repeated_span_removal benchmark_contamination near_duplicate_components
+    packed_sequences document_licenses archived_pages exact_duplicate_groups quality_scores
+    balanced_shards""".split(),
+)
+def test_tables_without_any_text_give_one_row_each(spark, blank_tables, name):
+    result = getattr(queries, name)(spark, blank_tables)
+    assert [row[0] for row in tuples(result)] == list(range(12))
