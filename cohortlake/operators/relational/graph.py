@@ -32,13 +32,14 @@ def reach(
     if max_depth is not None and max_depth < 0:
         raise ValueError("max_depth must not be negative")
     with BucketedTable(seeds.sparkSession, _VISIT, "depth") as visited:
-        level = visited.dealt(seeds.select(*_VISIT)).distinct()
+        # Inside a struct a null origin equals itself, so its visits are recognised too.
+        level = visited.dealt(seeds.selectExpr("struct(origin) AS origin", "node")).distinct()
         for depth in count():
             if visited.append(level, depth) == 0 or depth == max_depth:
                 break
             frontier = visited.read().where(F.col("depth") == depth).drop("depth")
             level = unseen(advance(frontier), visited)
-        return visited.files()
+        return visited.files().select("origin.origin", "node", "depth")
 
 
 def unseen(candidates: DataFrame, visited: BucketedTable) -> DataFrame:

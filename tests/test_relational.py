@@ -121,6 +121,13 @@ def test_search_equals_a_queue_on_a_graph_with_cycles_and_a_hub(spark, monkeypat
     assert tuples(found) == sorted((*pair, depth) for pair, depth in expected.items())
 
 
+def test_search_from_a_null_origin_leaves_a_cycle(spark):
+    links = Partners(frame(spark, "node int, next_node int", [(1, 2), (2, 1)]), ["node"])
+    seeds = frame(spark, "origin int, node int", [(None, 1)])
+    found = reach(seeds, lambda nodes: follow(nodes, links), max_depth=5)
+    assert tuples(found) == [(None, 1, 0), (None, 2, 1)]
+
+
 def test_a_level_of_the_search_does_not_shuffle_what_was_visited(spark):
     visits = spark.range(100).selectExpr("id % 7 AS origin", "id AS node")
     with bucketed.BucketedTable(spark, ["origin", "node"], "depth") as visited:
