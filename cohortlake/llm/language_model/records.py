@@ -8,14 +8,13 @@ import numpy as np
 from numpy.typing import DTypeLike
 
 from cohortlake.llm.language_model.lexicon import is_rare
-from cohortlake.llm.support.arrays import hash_pairs, mix
+from cohortlake.llm.support.arrays import hash_pairs
 from cohortlake.llm.support.exchange import Channel, by_field
 
 
 def _by_bigram(records: np.ndarray) -> np.ndarray:
     """A bigram lives with its word if that is rare; those of a common word spread evenly."""
-    word = records["word"]
-    return np.where(is_rare(word), mix(word), hash_pairs(records["context"], word))
+    return hash_pairs(records["context"] * ~is_rare(records["word"]), records["word"])
 
 
 class Channels(NamedTuple):

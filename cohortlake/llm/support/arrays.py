@@ -23,8 +23,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ordered pair."""
-    return mix(mix(first) + second.astype(np.uint64, copy=False))
+    """A 64-bit hash of each ordered pair; where the first is 0, the :func:`mix` of the second."""
+    return mix(first.astype(np.uint64, copy=False) * GOLDEN + second)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

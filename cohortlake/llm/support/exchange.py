@@ -5,6 +5,7 @@ Tasks therefore pack all records for one partition into a compressed parcel, and
 the parcels.
 """
 
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ _BUFFER_BYTES = 16 << 20
 _PARCEL_BYTES = 2 << 20
 _PIECE_BYTES = 4 << 20
 _LEAST_TEXT_PER_PARCEL = 8 << 10
+_OBJECTS_OF_LIBRARIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -140,6 +142,10 @@ class Exchange:
         arriving = reduce(self._relay, self._strides()[1:], reduce(DataFrame.union, parcels))
         return self._shuffle(arriving, handle, schema)
 
+    def adopt(self, parcels: DataFrame, channel: Channel) -> DataFrame:
+        """Address one channel's parcels anew, which an exchange of another size has sent."""
+        return self.send(parcels, lambda batches: Inbox(self.channels, batches).forward(channel))
+
     def only(self, parcels: DataFrame, *channels: Channel) -> DataFrame:
         """The parcels of some channels."""
         return parcels.where(F.col("channel").isin([self._number(one) for one in channels]))
@@ -192,6 +198,7 @@ class Exchange:
                 yield self._parcels(number, np.concatenate(waiting.pop(number)), stride)
         for number in list(waiting):
             yield self._parcels(number, np.concatenate(waiting.pop(number)), stride)
+        _exempt_libraries_from_collection()
 
     def _parcels(self, number: int, records: np.ndarray, stride: int) -> pa.RecordBatch:
         channel, sender = self.channels[number], TaskContext.get().partitionId()
@@ -212,3 +219,10 @@ class Exchange:
                 "payload": pa.array(payloads, pa.binary()),
             }
         )
+
+
+def _exempt_libraries_from_collection() -> None:
+    """A worker collects garbage after each task, and walking pandas costs more than a short one."""
+    if gc.get_freeze_count() < _OBJECTS_OF_LIBRARIES:
+        gc.collect()
+        gc.freeze()
