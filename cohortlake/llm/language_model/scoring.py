@@ -44,8 +44,9 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     an id are left out, rows that share an id count once, other columns are ignored, and no
     documents give no rows.
     """
-    exchange, scorer, rows = model.exchange, _scorer_for(model), Corpus(docs).rows
-    store = Workspace(docs.sparkSession).store
+    corpus, scorer = Corpus(docs), _scorer_for(model)
+    model = model.spread_for(corpus)
+    exchange, rows, store = model.exchange, corpus.rows, Workspace(corpus.spark).store
 
     def scored(lookups: DataFrame) -> DataFrame:
         tables = model.words, model.singles, model.dishes

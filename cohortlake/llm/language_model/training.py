@@ -6,8 +6,9 @@ restaurant's other tables and a draw of the parent's distribution. Then the chan
 tables reach the tokens' owners, which reseat the parent and answer with the new figures.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -55,6 +56,20 @@ class PitmanYorModel:
     dishes: DataFrame
     totals: np.ndarray
 
+    def spread_for(self, corpus: Corpus) -> Self:
+        """The same model in more partitions, for a corpus much larger than the one it learnt."""
+        channels = Channels(*self.exchange.channels)
+        wider = Exchange.sized_for(corpus, *channels)
+        if wider.partitions <= 2 * self.exchange.partitions:
+            return self
+        return replace(
+            self,
+            exchange=wider,
+            words=wider.adopt(self.words, channels.words),
+            singles=wider.adopt(self.singles, channels.singles),
+            dishes=wider.adopt(self.dishes, channels.dishes),
+        )
+
 
 def fit_pitman_yor(docs: DataFrame, settings: Settings = Settings()) -> PitmanYorModel:
     """Learn from all tokens of the documents: their words with A-Z in lower case, then one end.

@@ -10,7 +10,7 @@ import pytest
 from cohortlake.llm.language_model import Prior, Settings, fit_pitman_yor, score_documents
 from cohortlake.llm.language_model.records import Channels
 from cohortlake.llm.language_model.seating import exact_ratios, saddle_point_ratios, sample_tables
-from cohortlake.llm.support.corpus import texts_of
+from cohortlake.llm.support.corpus import Corpus, texts_of
 from tests.llm.corpora import ODD_ROWS, corpus, documents, prose, words
 from tests.support import arrow_table, records
 
@@ -145,6 +145,15 @@ def test_held_out_prose_is_likelier_than_under_the_unigram_baseline(scores):
     assert all(scores[n]["score"] > 0.8 * scores[n]["base_score"] for n in range(100, 110))
 
 
+def test_small_model_is_spread_out_for_a_large_corpus_and_scores_the_same(spark):
+    small = fit_pitman_yor(corpus(spark, HELD_OUT[:1]), Settings(burn_in=0, samples=1))
+    large = corpus(spark, TRAINING + HELD_OUT)
+    assert small.spread_for(Corpus(large)).exchange.partitions > small.exchange.partitions
+    (alone,) = records(score_documents(corpus(spark, HELD_OUT[1:2]), small))
+    (among_many,) = records(score_documents(large, small).where("doc_id = 101"))
+    assert among_many == pytest.approx(alone, rel=1e-5)
+
+
 def test_without_documents_there_is_only_the_unknown_word(spark, model):
     assert score_documents(corpus(spark, []), model).count() == 0
     blank = fit_pitman_yor(corpus(spark, []), Settings(burn_in=0, samples=1))
