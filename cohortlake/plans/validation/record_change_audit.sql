@@ -1,19 +1,15 @@
-WITH versions AS (
-    SELECT *, lag(row_id) OVER (
-        PARTITION BY domain, usubjid, sequence_number ORDER BY ingested_at, row_id
-    ) AS previous_row_id
-    FROM ${bronze_rows}
-    WHERE usubjid IS NOT NULL AND (domain = 'DM' OR sequence_number IS NOT NULL)
-), cells AS (
+WITH cells AS (
     SELECT domain, row_id, column_name, if(is_text, value, NULL) AS text,
         if(isfinite(number), number, NULL) AS number
     FROM ${sent_cells}
 )
-SELECT versions.domain, versions.row_id, new.column_name, usubjid, sequence_number,
-    previous_row_id, file_id, ingested_at AS changed_at,
-    old.text AS old_text, new.text AS new_text, old.number AS old_number, new.number AS new_number
-FROM versions
-JOIN cells new ON new.domain = versions.domain AND new.row_id = versions.row_id
-JOIN cells old ON old.domain = versions.domain AND old.row_id = previous_row_id
-    AND old.column_name = new.column_name
-WHERE old.text IS DISTINCT FROM new.text OR old.number IS DISTINCT FROM new.number
+SELECT domain, row_id, column_name, usubjid, sequence_number,
+    lag(row_id) OVER versions AS previous_row_id, file_id, ingested_at AS changed_at,
+    lag(text) OVER versions AS old_text, text AS new_text,
+    lag(number) OVER versions AS old_number, number AS new_number
+FROM ${bronze_rows} JOIN cells USING (domain, row_id)
+WHERE usubjid IS NOT NULL AND (domain = 'DM' OR sequence_number IS NOT NULL)
+WINDOW versions AS (
+    PARTITION BY domain, usubjid, sequence_number, column_name ORDER BY ingested_at, row_id)
+QUALIFY previous_row_id IS NOT NULL
+    AND (old_text IS DISTINCT FROM new_text OR old_number IS DISTINCT FROM new_number)

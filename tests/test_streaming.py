@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortlake import streaming
+from cohortlake.plans.ingestion import ingest_landing_to_bronze
 from cohortlake.sources.archive import Archive
 from cohortlake.sources.atomic_table import AtomicTable
 from cohortlake.sources.inputs import BATCH_FILES_SETTING
@@ -107,6 +108,13 @@ def test_replayed_batch_of_notices_stores_no_file_twice(spark, inbox, lake, monk
     assert tuples(counts, "files_admitted", "files_refused", "bytes_admitted") == [(1, 1, 10)]
 
 
+def test_batch_and_stream_ingestion_store_a_file_once(spark, inbox, lake):
+    data_dir = deliver(inbox, landing_files=[notice(1, "a.csv")])
+    ingest_landing_to_bronze(spark, data_dir, lake.root)
+    streaming.stream_landing_to_bronze(spark, data_dir, lake.root)
+    assert len(list(Path(lake.path("bronze")).rglob("*.parquet"))) == 1
+
+
 def test_replayed_and_late_messages_count_once(spark, inbox, lake, monkeypatch):
     complete = run_message(3, "COMPLETE", {"processingStats": {"rowsRead": 7}})
     failure = run_message(2, "FAIL", {"errorMessage": {"message": "first try"}})
