@@ -35,9 +35,9 @@ def demographics_by_arm(subjects: DataFrame) -> DataFrame:
     """Age, sex and race per treatment arm, and a total row that is there even without subjects."""
 
     def having(name: str, value: str) -> Column:
-        return F.sum(F.col(name).eqNullSafe(value).cast("long"))
+        return F.sum(F.col("subjects") * F.col(name).eqNullSafe(value).cast("long"))
 
-    n = F.count("*")
+    n = F.count("subjects")
     figures = named(
         n=n,
         age_mean=F.round(F.avg("age"), 1),
@@ -53,11 +53,15 @@ def demographics_by_arm(subjects: DataFrame) -> DataFrame:
         black_n=having("race", "BLACK OR AFRICAN AMERICAN"),
         asian_n=having("race", "ASIAN"),
     )
-    arms = subjects.groupBy("treatment_arm").agg(*figures)
-    total = subjects.agg(F.lit("ALL").alias("treatment_arm"), *figures)
+    in_arm_and_total = subjects.selectExpr(
+        "stack(2, 'All Subjects', treatment_arm, 'Total', 'ALL') AS (category, treatment_arm)",
+        *("1L AS subjects", "age", "sex", "race"),
+    )
+    blank_total = subjects.sparkSession.sql("SELECT 'Total' AS category, 'ALL' AS treatment_arm")
     return (
-        arms.select(F.lit("All Subjects").alias("category"), "*")
-        .union(total.select(F.lit("Total"), "*"))
+        in_arm_and_total.unionByName(blank_total, allowMissingColumns=True)
+        .groupBy("category", "treatment_arm")
+        .agg(*figures)
         .orderBy("category", F.asc_nulls_last("treatment_arm"))
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.domains import AE, DM, LB, VS, Domain
@@ -28,22 +28,28 @@ def rate_sites(subjects: DataFrame, events: DataFrame) -> DataFrame:
     ``completed_subjects_pct`` is the share of subjects who finished. ``completion_rate_pct``
     weighs each of them by its events, as a join of subjects to events would, and may exceed 100.
     """
-    at_sites = subjects.where(F.isnotnull("site_id"))
-    enrolled = F.count("*")
-    enrolling_days = F.datediff(F.max("enrollment_date"), F.min("enrollment_date"))
+    site = Window.partitionBy("site_id")
+
+    def site_total(of_country: Column) -> Column:
+        return F.sum(of_country).over(site)
+
+    enrolled = site_total(F.count("*"))
+    first_day, last_day = (end(end("enrollment_date")).over(site) for end in (F.min, F.max))
     weight = F.when(F.isnotnull("end_date"), F.coalesce("ae_count", F.lit(1))).otherwise(0)
     figures = named(
         enrolled_subjects=enrolled,
-        subjects_per_month=ratio(enrolled * _DAYS_PER_MONTH, enrolling_days, 2),
-        subjects_with_ae=F.count("ae_count"),
-        serious_ae_count=F.coalesce(F.sum("serious_ae_count"), F.lit(0)),
-        completed_subjects_pct=percent(F.count("end_date"), enrolled, 1),
-        completion_rate_pct=percent(F.sum(weight), enrolled, 1),
+        subjects_per_month=ratio(enrolled * _DAYS_PER_MONTH, F.datediff(last_day, first_day), 2),
+        subjects_with_ae=site_total(F.count("ae_count")),
+        serious_ae_count=F.coalesce(site_total(F.sum("serious_ae_count")), F.lit(0)),
+        completed_subjects_pct=percent(site_total(F.count("end_date")), enrolled, 1),
+        completion_rate_pct=percent(site_total(F.sum(weight)), enrolled, 1),
     )
-    per_site = at_sites.join(events_per_subject(events), "usubjid", "left").groupBy("site_id")
-    countries = at_sites.select("site_id", "country").distinct()
-    return countries.join(per_site.agg(*figures), "site_id").orderBy(
-        F.desc("enrolled_subjects"), "site_id", "country"
+    return (
+        subjects.where(F.isnotnull("site_id"))
+        .join(events_per_subject(events), "usubjid", "left")
+        .groupBy("site_id", "country")
+        .agg(*figures)
+        .orderBy(F.desc("enrolled_subjects"), "site_id", "country")
     )
 
 

@@ -28,5 +28,10 @@ def test_report_on_bronze_reads_only_the_columns_and_rows_it_needs(spark, study_
     assert re.search(r"PushedFilters: .*In\(vstestcd, \[DIABP,SYSBP\]\).*In\(visit", plan)
 
 
+@pytest.mark.parametrize(("name", "tables"), [("demographics_table", 1), ("site_performance", 2)])
+def test_report_with_totals_scans_each_table_once(spark, study_data, name, tables):
+    assert final_plan(getattr(analytics, name)(spark, study_data)).count("FileScan") == tables
+
+
 def test_all_rules_of_a_domain_share_one_scan(spark, study_data):
     assert final_plan(validation.validate_lab_results(spark, study_data)).count("FileScan") == 1
