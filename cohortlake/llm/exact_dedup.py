@@ -24,6 +24,8 @@ KeyFunction = Callable[[Column], Column]
 MAX_DEPTH = 20
 _SPARE_DEPTH = 3
 _ENTRY_BYTES = 32
+# A probe names up to this many buckets to the scan. With more, it reads the whole index.
+_NAMED_BUCKETS = 4096
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ class HashIndex:
         Null and empty texts form one group. Rows without an id are left out, rows that share an
         id count once, other columns are ignored, and no documents give no rows.
         """
-        entries = self._entries().withColumn("group_size", F.size("doc_ids").cast("long"))
+        entries = _entries(self.buckets).withColumn("group_size", F.size("doc_ids").cast("long"))
         paged = entries.where("pages > 1")
         totals = paged.groupBy("key", "text").agg(
             F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
@@ -100,16 +102,30 @@ class HashIndex:
         )
 
     def probe(self, docs: DataFrame) -> DataFrame:
-        """For other documents, the ``keep_id`` of the indexed text that equals theirs, or null."""
+        """For other documents, the ``keep_id`` of the indexed text that equals theirs, or null.
+
+        The directory tells which buckets can hold their keys, so a few documents cost a few row
+        groups of the index. Odd rows are treated as in :meth:`groups`.
+        """
         keyed = Corpus(docs).rows.withColumn("key", self._key_of(F.col("text")))
         wanted = scratch.materialize(keyed.select("key").distinct())
-        chains = self._entries().join(wanted, "key", "left_semi")
+        chains = _entries(self._buckets_of(wanted).join(wanted, "key", "left_semi"))
         kept = chains.groupBy("key", "text").agg(F.max("keep_id").alias("keep_id"))
         return lookup(keyed, kept, ["key", "text"]).select("doc_id", "keep_id")
 
-    def _entries(self) -> DataFrame:
-        entries = self.buckets.select("key", "pages", F.inline("chain"))
-        return entries.withColumn("keep_id", F.array_max("doc_ids"))
+    def _buckets_of(self, keys: DataFrame) -> DataFrame:
+        """At least the buckets to which the directory points for some keys."""
+        slots = keys.select(_prefix(self.directory.count().bit_length() - 1).alias("slot"))
+        pointers = self.directory.join(slots.distinct(), "slot").select("bucket").distinct()
+        wanted = [row.bucket for row in pointers.take(_NAMED_BUCKETS + 1)]
+        if len(wanted) > _NAMED_BUCKETS:
+            return self.buckets
+        return self.buckets.where(F.col("bucket").isin(wanted))
+
+
+def _entries(buckets: DataFrame) -> DataFrame:
+    entries = buckets.select("key", "pages", F.inline("chain"))
+    return entries.withColumn("keep_id", F.array_max("doc_ids"))
 
 
 def _prefix(bits: int) -> Column:

@@ -1,11 +1,13 @@
 """The extendible-hash index: its groups, its directory and its chains."""
 
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlake.llm import exact_dedup
 from cohortlake.llm.exact_dedup import HashIndex, exact_duplicates
 from tests.llm.corpora import ODD_ROWS, corpus, documents, prose
 from tests.support import column, final_plan, records, tuples
@@ -74,6 +76,23 @@ def test_texts_with_one_key_are_told_apart_by_their_bytes(spark, tmp_path):
     assert tuples(probed) == [(1, 175), (2, None), (3, -7), (4, 499)]
 
 
+@pytest.mark.parametrize(("named_buckets", "is_pruned"), [(3, True), (1, False)])
+def test_probe_skips_other_buckets_or_reads_all(
+    spark, folder, monkeypatch, named_buckets, is_pruned
+):
+    monkeypatch.setattr(exact_dedup, "_NAMED_BUCKETS", named_buckets)
+    index = HashIndex(spark, folder)
+    probed = index.probe(corpus(spark, {1: "text 5", 2: "text x", 3: "a hot text"}))
+    assert tuples(probed) == [(1, 175), (2, None), (3, 499)]
+    assert bool(re.search(r"PushedFilters: \[In\(bucket", final_plan(probed))) == is_pruned
+
+
+def test_probe_finds_every_indexed_text_and_takes_no_rows(spark, folder):
+    index = HashIndex(spark, folder)
+    assert tuples(index.probe(corpus(spark, ROWS))) == [row[:2] for row in expected_groups(ROWS)]
+    assert tuples(index.probe(corpus(spark, []))) == []
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_and_no_rows(spark, rows):
     expected = [
