@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlake.llm.support.arrays import as_lists
 from cohortlake.llm.support.corpus import Batches, Corpus, chunks
 from cohortlake.llm.support.words import Words, hash_patterns, split_words
-from cohortlake.sources.scratch import materialize
+from cohortlake.llm.support.workspace import Workspace
 
 _SEEDS = "seed long, doc_id long, position long, n_words long, context array<long>"
 _NO_WORD = 0
@@ -70,12 +70,14 @@ def benchmark_overlaps(
     On both sides, null and empty texts overlap nothing, long ones are searched whole, rows without
     an id are left out, rows that share an id count once, and other columns are ignored.
     """
+    workspace = Workspace(docs.sparkSession)
     items = Corpus(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    item_seeds = materialize(_seeds(items, rule, lambda seeds: np.arange(len(seeds))))
+    item_seeds = workspace.store(_seeds(items, rule, lambda seeds: np.arange(len(seeds))))
     cells = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
     doc_seeds = _seeds(Corpus(docs), rule, lambda seeds: _passing(cells.value, seeds))
     item_side = item_seeds.toDF("seed", "item_id", "item_position", "item_words", "item_context")
-    windows = doc_seeds.join(item_side, "seed").mapInArrow(
+    # Stored in between, seeding and verifying never need two Python workers for one task.
+    windows = workspace.store(doc_seeds).join(item_side, "seed").mapInArrow(
         lambda batches: (_verify(hits, rule) for hits in batches),
         "doc_id long, item_id long, shift long, start long, end long",
     )
@@ -84,7 +86,7 @@ def benchmark_overlaps(
         (F.min("start") - F.col("shift")).alias("item_start"),
         (F.max("end") - F.min("start")).alias("n_words"),
     )
-    return alignments.drop("shift")
+    return workspace.finish(alignments.drop("shift"))
 
 
 def flag_contamination(

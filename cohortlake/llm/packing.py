@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.sources.scratch import materialize
+from cohortlake.llm.support.workspace import Workspace
 
 POOL_PIECES = 20_000
 
@@ -32,7 +32,7 @@ def pack_pieces(
     pool is a fair sample of all lengths, so this costs about one sequence per pool. Pieces of
     equal length are taken in the order of their ids, which makes the result repeatable.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = Workspace(pieces.sparkSession).store(pieces.drop("sequence_id", "offset"))
     pools = max(-(-stored.count() // pool_pieces), 1)
 
     def pack_pool(pool: pa.Table) -> pa.Table:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.support.corpus import Batches, Corpus
+from cohortlake.llm.support.workspace import Workspace
 from cohortlake.llm.text_features import FEATURES, feature_matrix, text_features
-from cohortlake.sources.scratch import materialize
 
 MAX_EXAMPLES = 50_000
 
@@ -72,14 +72,15 @@ def classify_quality(
     Rows without an id are left out, rows that share an id count once, other columns are ignored,
     and no documents give no rows.
     """
-    features = materialize(text_features(Corpus(docs)))
+    workspace = Workspace(docs.sparkSession)
+    features = workspace.store(text_features(Corpus(docs)))
     verdicts = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     labelled = features.join(verdicts.where("label IN (0, 1)"), "doc_id")
     examples = _sample(labelled, ["doc_id"], max_examples)
     matrix, is_good = feature_matrix(examples["features"]), examples["label"].to_numpy() == 1
     winners, losers = _draw_pairs(is_good)
     ranker = Ranker.fit(matrix[winners], matrix[losers])
-    ranked = _rank(features, ranker)
+    ranked = workspace.finish(_rank(features, ranker))
     cuts, shares = _quantiles(ranked)
     if len(winners) == 0:
         reject_share = 0.0
@@ -95,13 +96,14 @@ def classify_by_preferences(
 
     A repeated pair counts as often as it is given; pairs with an unknown document are ignored.
     """
-    features = materialize(text_features(Corpus(docs)))
+    workspace = Workspace(docs.sparkSession)
+    features = workspace.store(text_features(Corpus(docs)))
     described = preferences.select("winner_id", "loser_id")
     for side in ("winner", "loser"):
         described = described.join(features.toDF(f"{side}_id", side), f"{side}_id")
     pairs = _sample(described, ["winner_id", "loser_id"], max_pairs)
     ranker = Ranker.fit(feature_matrix(pairs["winner"]), feature_matrix(pairs["loser"]))
-    ranked = _rank(features, ranker)
+    ranked = workspace.finish(_rank(features, ranker))
     return _judge(ranked, *_quantiles(ranked), reject_share)
 
 
@@ -156,7 +158,7 @@ def _rank(features: DataFrame, ranker: Ranker) -> DataFrame:
             strengths = ranker.strengths(feature_matrix(batch["features"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "strength": strengths})
 
-    return materialize(features.mapInArrow(score, "doc_id long, strength double"))
+    return features.mapInArrow(score, "doc_id long, strength double")
 
 
 def _quantiles(ranked: DataFrame) -> tuple[np.ndarray, np.ndarray]:

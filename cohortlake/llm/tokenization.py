@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortlake.llm.support.arrays import offsets_of, owners, ranges
-from cohortlake.llm.support.corpus import Batches, Corpus, Texts, chunks, flat_bytes, small_batches
+from cohortlake.llm.support.corpus import Batches, Corpus, Texts, chunks, flat_bytes
 
 TOKEN = np.dtype("<u4")
 
@@ -47,8 +47,7 @@ def token_pieces(
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own, token_bytes = shared.value
-        for batch in small_batches(batches, _BYTES_AT_ONCE):
-            parts = list(chunks([batch]))
+        for parts in _gathered(chunks(batches), _BYTES_AT_ONCE):
             if token_bytes is None:
                 encoded = _encode_whole(own, parts)
             else:
@@ -61,6 +60,19 @@ def token_pieces(
     return rows.mapInArrow(tokenize, _PIECES)
 
 
+def _gathered(parts: Iterable[Texts], n_bytes: int) -> Iterator[list[Texts]]:
+    """Consecutive chunks in lists of about ``n_bytes``, however small Spark's batches are."""
+    waiting, size = [], 0
+    for texts in parts:
+        waiting.append(texts)
+        size += texts.data.nbytes + texts.ids.nbytes
+        if size >= n_bytes:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def _encode_whole(tokenizer: Tokenizer, parts: list[Texts]) -> Iterator[Encoded]:
     for texts in parts:
         ids = [_ids(tokenizer, texts.data[a:b]) for a, b in pairwise(texts.offsets)]

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortlake.llm import tokenization
 from cohortlake.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from cohortlake.llm.tokenization import TOKEN, token_pieces
 from tests.llm.corpora import ODD_ROWS, corpus, documents, prose
-from tests.support import given_path, records, tuples
+from tests.support import given_path, records, settings, tuples
 
 FRAGMENTS = [*" \n\t  \x85\x1fa1.é日🙂'", "  ", "'s", " the", "<|endoftext|>"]
 
@@ -48,6 +49,14 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     }
 
 
+def test_pieces_do_not_depend_on_how_texts_are_batched(spark, monkeypatch):
+    docs = corpus(spark, [*ODD_ROWS, *((n, prose(n, n)) for n in range(100))])
+    at_once = tuples(token_pieces(docs, tokenizer_file(), capacity=64))
+    monkeypatch.setattr(tokenization, "_BYTES_AT_ONCE", 2000)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "500"}):
+        assert tuples(token_pieces(docs, tokenizer_file(), capacity=64)) == at_once
+
+
 def test_two_items_replace_the_smallest_and_save_a_bin():
     # Greedy filling alone gives 5+4, 4+3+2 and 2.
     assert bins_of([5, 4, 4, 3, 2, 2], 10) == [[5, 3, 2], [4, 4, 2]]
