@@ -23,6 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def hashed_in_parts(table: DataFrame) -> DataFrame:
+    """Have a join shuffle ``table`` and hash it partition by partition.
+
+    This is for a narrow table with one row per key that grows with the data. It stays off the
+    driver, where Spark would gather it on the strength of its compressed size, and the rows that
+    are joined to it stream past without being sorted. A task must hold one partition of it.
+    """
+    return table.hint("shuffle_hash")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlake.domains import AE, LB, VS, Domain
 from cohortlake.functions.columns import named
 from cohortlake.functions.dates import date_key, text_date
-from cohortlake.operators.relational.joins import lookup, union_all
+from cohortlake.operators.relational.joins import hashed_in_parts, lookup, union_all
 from cohortlake.operators.relational.versions import arrival_order, current_versions
 
 # Days that are holidays in every year, unless a job is given its own calendar.
@@ -43,7 +43,8 @@ def subject_keys(demographics: DataFrame) -> DataFrame:
 
 def with_keys_of(subjects: DataFrame, keyed: DataFrame) -> DataFrame:
     """Give the subjects that ``keyed`` knows the ``subject_key`` that they have there."""
-    known = lookup(subjects, keyed.selectExpr("usubjid", "subject_key AS _key"), ["usubjid"])
+    keys = hashed_in_parts(keyed.selectExpr("usubjid", "subject_key AS _key"))
+    known = lookup(subjects, keys, ["usubjid"])
     return known.withColumn("subject_key", F.coalesce("_key", "subject_key")).drop("_key")
 
 
@@ -113,7 +114,8 @@ def link_subjects(facts: DataFrame, subjects: DataFrame) -> DataFrame:
     """Put ``subject_key`` and ``has_subject`` before ``usubjid``. Unknown subjects' facts stay."""
     names = [name for name in facts.columns if name not in ("subject_key", "has_subject")]
     split = names.index("usubjid")
-    linked = lookup(facts.select(*names), subjects.select("usubjid", "subject_key"), ["usubjid"])
+    keys = hashed_in_parts(subjects.select("usubjid", "subject_key"))
+    linked = lookup(facts.select(*names), keys, ["usubjid"])
     has_subject = F.isnotnull("subject_key").alias("has_subject")
     return linked.select(*names[:split], "subject_key", has_subject, *names[split:])
 

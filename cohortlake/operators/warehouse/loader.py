@@ -7,6 +7,7 @@ sequential loader. A record's id is its position in that block, so a rerun finds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.operators.relational.joins import hashed_in_parts
 from cohortlake.operators.relational.ordering import number_in_group
 
 SERIALS = "file_id bigint, serial bigint"
@@ -23,7 +24,8 @@ def last_serial(serials: DataFrame) -> int:
 
 def new_serials(records: DataFrame, serials: DataFrame) -> DataFrame:
     """The next serial numbers, for the files of ``records`` that have none yet."""
-    unseen = records.select("file_id").distinct().join(serials, "file_id", "left_anti")
+    file_ids = records.select("file_id").distinct()
+    unseen = file_ids.join(hashed_in_parts(serials), "file_id", "left_anti")
     numbered = number_in_group(unseen.withColumn("all", F.lit(0)), ["all"], [F.asc("file_id")], "n")
     return numbered.selectExpr("file_id", f"bigint(n) + {last_serial(serials)} AS serial")
 

@@ -1,12 +1,13 @@
 """Loading the records of admitted files into the bronze domains."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.domains import CORE_DOMAINS, DM, LOADER_COLUMNS, Domain
-from cohortlake.operators.relational.joins import lookup, union_all
+from cohortlake.operators.relational.joins import hashed_in_parts, lookup, union_all
 from cohortlake.operators.warehouse import deliveries, loader
 from cohortlake.operators.warehouse.landing import judge_notices
 from cohortlake.plans.ingestion.landing import INGESTION_LINEAGE, object_path
@@ -22,6 +23,9 @@ from cohortlake.sources.scratch import materialize
 
 FILE_SERIALS = "metadata/file_serials"
 
+# The most file ids that Spark may broadcast. A longer list is joined by a shuffle.
+_BROADCAST_FILE_IDS = 250_000
+
 
 def record_archive(domain: Domain) -> Archive:
     """The rows of a bronze domain that were loaded from landed files."""
@@ -49,7 +53,7 @@ def load_records(inputs: Inputs, lake: Lake, admitted: DataFrame) -> dict[Domain
     file_ids = union_all(records.select("file_id") for records in parsed.values())
     lake.atomic(FILE_SERIALS, ["file_id"]).upsert(loader.new_serials(file_ids, serials(lake)))
     arrivals = admitted.selectExpr("file_id", "event_time AS ingested_at")
-    files = arrivals.join(serials(lake), "file_id")
+    files = hashed_in_parts(materialize(arrivals.join(hashed_in_parts(serials(lake)), "file_id")))
 
     def store(domain: Domain) -> LoadCounts:
         rows = lookup(parsed[domain], files, ["file_id"]).withColumn("row_id", loader.row_id())
@@ -66,20 +70,36 @@ def load_records(inputs: Inputs, lake: Lake, admitted: DataFrame) -> dict[Domain
 def bronze_domains(inputs: Inputs, lake: Lake) -> dict[Domain, DataFrame]:
     """Each domain's loaded records, and the rows of its delivered table whose file is admitted."""
     is_taken = loader.is_loaded(serials(lake))
-    admitted = materialize(INGESTION_LINEAGE.read(lake, "file_id bigint"))
+
+    def table(domain: Domain) -> DataFrame:
+        is_required = domain == DM and not inputs.has_only_landing_folder()
+        read = inputs.read if is_required else inputs.read_or_empty
+        return read(domain.table).where(F.isnotnull("file_id"))
+
+    tables = {domain: table(domain) for domain in CORE_DOMAINS}
+    unadmitted = _unadmitted_files(lake, tables.values())
 
     def whole(domain: Domain) -> DataFrame:
         clash = F.raise_error(f"A row_id of {domain.table} is that of a loaded record")
         checked = F.when(is_taken, clash).otherwise(F.col("row_id"))
-        is_required = domain == DM and not inputs.has_only_landing_folder()
-        read = inputs.read if is_required else inputs.read_or_empty
-        delivered = read(domain.table).join(admitted, "file_id", "left_semi")
+        delivered = tables[domain].join(unadmitted, "file_id", "left_anti")
         loaded = record_archive(domain).read(lake, SCHEMAS[domain.table])
         return delivered.withColumn("row_id", checked).unionByName(inputs.visible(loaded))
 
     return {domain: whole(domain) for domain in CORE_DOMAINS}
 
 
+def _unadmitted_files(lake: Lake, tables: Iterable[DataFrame]) -> DataFrame:
+    """The ids of the files that have rows in ``tables`` but were never admitted.
+
+    Unlike the admitted files they are usually few, and then filter the rows without a shuffle.
+    """
+    admitted = hashed_in_parts(INGESTION_LINEAGE.read(lake, "file_id bigint"))
+    file_ids = union_all(rows.select("file_id") for rows in tables).distinct()
+    others = materialize(file_ids.join(admitted, "file_id", "left_anti"))
+    return others if others.count() <= _BROADCAST_FILE_IDS else hashed_in_parts(others)
+
+
 def _sent_columns(domain: Domain) -> dict[str, str]:
     return {n: kind for n, kind in column_types(domain.table).items() if n not in LOADER_COLUMNS}
 

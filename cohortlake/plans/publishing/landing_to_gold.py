@@ -121,10 +121,13 @@ class _LandingToGold:
 
     def _account(self) -> DataFrame:
         """Count each file's rows in the layers as they are stored."""
+        tasks = int(self._lake.spark.conf.get("spark.sql.shuffle.partitions"))
 
         def tallies(domain: Domain) -> list[DataFrame]:
             silver = self._silver(domain).select("row_id", "file_id")
-            served = GoldTables(self._lake).read(MAIN_TABLES[domain]).join(silver, "row_id")
+            stored = GoldTables(self._lake).read(MAIN_TABLES[domain])
+            # Ids compress so well that Spark would broadcast them, or leave them to a few tasks.
+            served = stored.join(silver.repartition(tasks, "row_id").hint("merge"), "row_id")
             of_facts = "if(has_subject, 'linked', 'without_subject')"
             kind = "'subject_rows'" if domain == DM else of_facts
             return [

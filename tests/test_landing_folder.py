@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -30,11 +31,14 @@ from tests.support import (
     column,
     deliver,
     deliver_study,
+    final_plan,
     frame,
     json_lines,
     notice,
+    settings,
     sql_result,
     tuples,
+    written_plans,
 )
 
 
@@ -135,6 +139,31 @@ def test_at_equal_times_bodies_come_after_raw_rows_and_by_file_whenever_loaded(s
     assert tuples(GoldTables(lake).read("dim_subject"), "age") == [(52,)]
 
 
+def test_no_list_of_rows_files_or_subjects_is_broadcast(spark, inbox, lake, monkeypatch):
+    monkeypatch.setattr("cohortlake.plans.ingestion.records._BROADCAST_FILE_IDS", 1, raising=False)
+    data_dir = deliver_study(
+        inbox,
+        raw_vs=bronze(*({"file_id": file_id} for file_id in (2, 2, 3, 77, None)), **VITAL),
+        landing_files=[
+            notice(1, "landing/s/dm/f.csv", body="USUBJID,SEX,AGE\na,F,40\n"),
+            notice(2, "a.parquet"),
+            notice(3, "a.exe"),
+        ],
+    )
+    broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
+    with written_plans(spark) as plans, settings(spark, broadcasts):
+        account = publishing.landing_to_gold_run(spark, data_dir, lake.root)
+        assert "BroadcastHashJoin [row_id" not in final_plan(account)
+    large = [path for path in plans if re.search("/bronze/records/|/silver/|/gold/fact_", path)]
+    assert large and not [path for path in large if "BroadcastHashJoin" in plans[path]]
+    assert tuples(account) == [
+        (1, "success", 1, 1, 1, 0, 0),
+        (2, "success", 2, 2, 0, 2, 0),
+        (3, "error", 0, 0, 0, 0, 0),
+    ]
+    assert column(GoldTables(lake).read("fact_vital_signs"), "row_id") == [1, 2]
+
+
 def test_account_of_files_without_bodies(spark, odd_data):
     account = publishing.landing_to_gold_run(spark, odd_data)
     assert_same_rows(account.toArrow(), sql_result("files_without_bodies_in_gold", odd_data))
