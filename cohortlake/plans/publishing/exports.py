@@ -26,6 +26,7 @@ def export_domain_files(
 ) -> DataFrame:
     """Export the four domains as CSV, JSON and Parquet, and prove that they read back whole.
 
+    CSV and JSON files are gzipped, since as plain text they are many times the size of the tables.
     The manifest is written last, and only if every export's figures equal those of its source.
     """
     bronze, lake = Inputs(spark, data_dir, lake_root).domains(), Lake(spark, lake_root)
@@ -33,7 +34,8 @@ def export_domain_files(
     def export(target: tuple[Domain, str]) -> dict:
         domain, file_format = target
         table = f"export/{file_format}/{domain.name}"
-        return _control_figures(domain, lake.overwrite(table, bronze[domain], file_format))
+        stored = lake.overwrite(table, bronze[domain], file_format, gzip=True)
+        return _control_figures(domain, stored)
 
     exported, expected = run_together(
         spark,

@@ -27,12 +27,18 @@ _WRITE_OPTIONS = {
 # own marker for null is a text that never occurs.
 _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": {**_CSV, "nullValue": uuid.uuid4().hex}}
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 FILE_FORMATS = tuple(sorted(_WRITE_OPTIONS))
 
 
-def writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
-    """A writer with the options that :func:`read` expects."""
-    return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+def writer(rows: DataFrame, file_format: str = "parquet", *, gzip: bool = False) -> DataFrameWriter:
+    """A writer with the options that :func:`read` expects.
+
+    ``gzip`` compresses CSV and JSON files. Parquet has its own compression either way.
+    """
+    packing = _FAST_GZIP if gzip and file_format != "parquet" else {}
+    return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **packing)
 
 
 def read(

@@ -60,9 +60,11 @@ class Lake:
         """Read a table."""
         return formats.read(self.spark, self.path(table), schema, file_format)
 
-    def overwrite(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def overwrite(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", *, gzip: bool = False
+    ) -> DataFrame:
         """Replace a table and return the rows as they are stored."""
-        formats.writer(rows, file_format).mode("overwrite").save(self.path(table))
+        formats.writer(rows, file_format, gzip=gzip).mode("overwrite").save(self.path(table))
         return self.read(table, rows.schema, file_format)
 
     def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:

@@ -1,5 +1,6 @@
 """The governed refresh, file exports and submission packages."""
 
+import gzip
 import re
 from collections import Counter
 from pathlib import Path
@@ -136,6 +137,17 @@ def test_exports_read_back_cell_by_cell(spark, odd_data, lake):
     assert manifest["row_counts"]["AE"] == source.count() and manifest["exported_at"]
 
 
+def test_text_exports_are_gzipped_to_a_fraction_of_their_size(spark, inbox, lake):
+    rows = bronze(*({"vsseq": number} for number in range(500)), **VITAL)
+    publishing.export_domain_files(spark, deliver_study(inbox, raw_vs=rows), lake.root)
+    for file_format, start, lines in (("csv", b"row_id,", 501), ("json", b'{"row_id":', 500)):
+        (file,) = Path(lake.path(f"export/{file_format}/vs")).glob("part-*")
+        assert file.name.endswith(f".{file_format}.gz")
+        text = gzip.decompress(file.read_bytes())
+        assert text.startswith(start) and len(text.splitlines()) == lines
+        assert file.stat().st_size < len(text) / 4
+
+
 def test_package_holds_all_evidence_of_each_study(spark, study_data, lake):
     manifest = publishing.regulatory_audit_package(spark, study_data, lake.root)
     listed = manifest.where(f"record_count > 0 AND item != '{UNATTRIBUTED}'")
