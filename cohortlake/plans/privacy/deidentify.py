@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.domains import ALL_DOMAINS, Domain
 from cohortlake.operators.governance import privacy
-from cohortlake.operators.relational.joins import across_domains, lookup
+from cohortlake.operators.relational.joins import across_domains, hashed_in_parts, lookup
 from cohortlake.session import run_for_each, run_together
 from cohortlake.sources.inputs import Inputs
 from cohortlake.sources.lake import DEVELOPMENT, Lake
@@ -56,7 +56,7 @@ def pseudonymize_subjects(
         partial(vault_lake.overwrite, "restricted/token_vault", ids),
     )
     tokens = across_domains(stored, lambda _, rows: rows.select("row_id", "subject_token"))
-    return lookup(tokens, vault.drop("usubjid"), ["subject_token"])
+    return lookup(tokens, hashed_in_parts(vault.drop("usubjid")), ["subject_token"])
 
 
 def generalize_enrollments(

@@ -24,6 +24,7 @@ from tests.support import (
     contract_version,
     deliver,
     deliver_study,
+    final_plan,
     json_lines,
     lineage_step,
     notice,
@@ -60,6 +61,16 @@ def test_tokens_are_keyed_hashes_and_ids_stay_in_the_vault(spark, odd_data, lake
         assert not {"usubjid", "subjid"} & set(lake.read(f"deidentified/{domain.name}").columns)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_rows_meet_the_vault_without_a_sort_or_a_broadcast(spark, inbox, threshold):
+    rows = bronze({}, {}, {"usubjid": "b"}, {"usubjid": None}, **VITAL)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        tokens = privacy.pseudonymize_subjects(spark, deliver_study(inbox, raw_vs=rows))
+        plan = final_plan(tokens)
+    assert "Sort" not in plan and "Broadcast" not in plan
+    assert tuples(tokens, "row_id", "token_rows") == [(1, 2), (2, 2), (3, 1), (4, None)]
+
+
 def test_only_a_trial_runs_without_a_secret(spark, odd_data, lake):
     for options in ({"environment": "prod"}, {"lake_root": lake.root}):
         with pytest.raises(ValueError, match=SECRET_SETTING):
