@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlake.domains import LOADER_COLUMNS, Domain
 from cohortlake.functions.columns import named, record
 from cohortlake.functions.dates import text_date
-from cohortlake.operators.relational.joins import across_domains, lookup
+from cohortlake.operators.relational.joins import across_domains, hashed_in_parts, lookup
+from cohortlake.operators.relational.sieve import possible_matches
 from cohortlake.operators.relational.versions import repeated_keys
 from cohortlake.terminology import CODE_LISTS, LAB_FLAGS, OUT_OF_RANGE_FLAGS
 
@@ -22,7 +23,8 @@ def sequence_number(domain: Domain) -> Column:
 def key_violations(domain: Domain, rows: DataFrame) -> DataFrame:
     """The natural keys with several rows, and in how many files and variants they come.
 
-    Repeated keys are found first, so whole contents are compared only among their rows.
+    Repeated keys are found first, so whole contents are compared only among their rows. Most other
+    rows are dropped where they are read, so their contents are never shuffled.
     """
     key = domain.natural_key
     content = F.struct(*(name for name in rows.columns if name not in (*LOADER_COLUMNS, *key)))
@@ -33,7 +35,9 @@ def key_violations(domain: Domain, rows: DataFrame) -> DataFrame:
         first_ingested_at=F.min("ingested_at"),
         last_ingested_at=F.max("ingested_at"),
     )
-    copies = lookup(rows, repeated_keys(rows, key), key, "left_semi")
+    repeated = repeated_keys(rows, key)
+    candidates = possible_matches(rows, repeated, key)
+    copies = lookup(candidates, hashed_in_parts(repeated), key, "left_semi")
     return copies.groupBy("usubjid", sequence_number(domain)).agg(*figures)
 
 

@@ -35,3 +35,9 @@ def test_report_with_totals_scans_each_table_once(spark, study_data, name, table
 
 def test_all_rules_of_a_domain_share_one_scan(spark, study_data):
     assert final_plan(validation.validate_lab_results(spark, study_data)).count("FileScan") == 1
+
+
+def test_rows_of_repeated_keys_are_sieved_without_sorting_the_table(spark, odd_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(validation.primary_key_violations(spark, odd_data))
+    assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftSemi", plan) and "Sort" not in plan

@@ -12,6 +12,7 @@ from cohortlake.operators.relational.intervals import overlapping_pairs
 from cohortlake.operators.relational.joins import lookup
 from cohortlake.operators.relational.ordering import nearest_value, number_in_group
 from cohortlake.operators.relational.partners import Partners
+from cohortlake.operators.relational.sieve import possible_matches
 from cohortlake.operators.relational.versions import changed_versions, current_versions
 from cohortlake.sources import bucketed
 from tests.support import at, final_plan, frame, settings, tuples
@@ -164,3 +165,12 @@ def test_only_newer_versions_change_the_stored_values(spark):
         ("older", "stored", 1, at(days=1)),
         ("unseen", "new", 2, at(days=9)),
     ]
+
+
+@pytest.mark.parametrize(("index_bits", "most"), [(1, 1000), (19, 53)])
+def test_sieve_keeps_every_match_however_full_its_bitmap(spark, index_bits, most):
+    wanted = [(None, None), (None, 1), ("a", None), *(("a", n) for n in range(50))]
+    others = [("b", n) for n in range(2000)]
+    rows, table = (frame(spark, "k string, n long", keys) for keys in (wanted + others, wanted))
+    kept = tuples(possible_matches(rows, table, ["k", "n"], index_bits))
+    assert set(wanted) <= set(kept) and len(set(kept)) == len(kept) <= most
