@@ -28,8 +28,11 @@ class DailyTable:
         """Replace a day and return its number of rows. Unstamped rows get a ``processing_ts``."""
         if "processing_ts" not in rows.columns:
             rows = rows.withColumn("processing_ts", F.current_timestamp())
-        counter = formats.RowCounter(rows.withColumn("processing_date", F.lit(day)))
-        self.lake.overwrite_partitions(self.name, counter.rows, "processing_date")
+        counter = formats.RowCounter(rows)
+        # The day is added last: behind the counter, Spark would not see that it is a constant, and
+        # each task would hold all its rows to sort them by it.
+        dated = counter.rows.withColumn("processing_date", F.lit(day))
+        self.lake.overwrite_partitions(self.name, dated, "processing_date")
         if counter.count == 0:
             # No partition was replaced, so an earlier run's rows would pass for this run's.
             self.lake.overwrite(self.folder(day), rows.limit(0))

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -193,6 +194,32 @@ def written_plans(spark: SparkSession) -> Iterator[dict[str, str]]:
         yield plans
 
 
+@contextmanager
+def executed_writes(spark: SparkSession, folder: Path) -> Iterator[dict[str, set[str]]]:
+    """Collects, by path, the steps of each write in a block, with those that the writer adds.
+
+    They come from an event log in ``folder``, and are known once the block has ended.
+    """
+    jvm, context, steps = spark._jvm, spark._jsc.sc(), {}
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield steps
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        plan = json.dumps(json.loads(line).get("sparkPlanInfo"))
+        if target := re.search(r"InsertIntoHadoopFsRelationCommand file:([^,]+)", plan):
+            steps[target[1]] = set(re.findall(r'"nodeName": "([^"]+)"', plan))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -30,6 +30,7 @@ from tests.support import (
     column,
     deliver,
     deliver_study,
+    executed_writes,
     frame,
     json_lines,
     records,
@@ -191,3 +192,11 @@ def test_silver_crawl_takes_over_what_is_new_and_logs_what_vanished(spark, inbox
     assert column(spark.table("crawled.silver_dm"), "new") == [None, None, True]
     logged = {(entry["kind"], entry["name"]) for entry in json_lines(lake.path(SILVER_CATALOG_LOG))}
     assert logged >= {("table", "gone"), ("partition", "2024-05-01"), ("column", "old")}
+
+
+def test_silver_load_writes_its_rows_without_sorting_them(spark, odd_data, lake, tmp_path):
+    with executed_writes(spark, tmp_path) as steps:
+        silver.bronze_to_silver_run(spark, odd_data, lake.root)
+    for name in ("dm", "ae", "vs", "lb"):
+        assert "Sort" not in steps[lake.path(f"silver/{name}")]
+        assert "Sort" not in steps[lake.path(f"quarantine/dropped/{name}")]
