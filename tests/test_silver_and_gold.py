@@ -200,3 +200,10 @@ def test_silver_load_writes_its_rows_without_sorting_them(spark, odd_data, lake,
     for name in ("dm", "ae", "vs", "lb"):
         assert "Sort" not in steps[lake.path(f"silver/{name}")]
         assert "Sort" not in steps[lake.path(f"quarantine/dropped/{name}")]
+
+
+def test_reported_load_writes_its_rows_without_sorting_them(spark, odd_data, lake, tmp_path):
+    with executed_writes(spark, tmp_path) as steps:
+        silver.run_event_emission(spark, odd_data, lake.root)
+    for name in ("dm", "ae", "vs", "lb"):
+        assert "Sort" not in steps[lake.path(f"silver/{name}")]
