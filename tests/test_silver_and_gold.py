@@ -207,3 +207,12 @@ def test_reported_load_writes_its_rows_without_sorting_them(spark, odd_data, lak
         silver.run_event_emission(spark, odd_data, lake.root)
     for name in ("dm", "ae", "vs", "lb"):
         assert "Sort" not in steps[lake.path(f"silver/{name}")]
+
+
+def test_lab_results_are_stamped_and_written_without_a_sort(spark, inbox, lake, tmp_path):
+    data_dir = deliver(inbox, raw_lb=bronze({}, {"usubjid": None}, {}, **LAB))
+    with executed_writes(spark, tmp_path) as steps:
+        assert column(silver.silver_lab_results(spark, data_dir, lake.root), "row_id") == [1, 3]
+    assert "Sort" not in steps[lake.path("silver/lb")]
+    stamps = [("processing_ts", "timestamp"), ("processing_date", "date")]
+    assert lake.read("silver/lb").dtypes[-2:] == stamps
