@@ -216,3 +216,10 @@ def test_lab_results_are_stamped_and_written_without_a_sort(spark, inbox, lake,
     assert "Sort" not in steps[lake.path("silver/lb")]
     stamps = [("processing_ts", "timestamp"), ("processing_date", "date")]
     assert lake.read("silver/lb").dtypes[-2:] == stamps
+
+
+def test_reprocessing_writes_its_rows_without_sorting_them(spark, odd_data, lake, tmp_path):
+    with executed_writes(spark, tmp_path) as steps:
+        silver.silver_reprocess_diff(spark, odd_data, lake.root)
+    for name in ("ae", "vs", "lb"):
+        assert "Sort" not in steps[lake.path(f"silver_reprocessed/{name}")]
